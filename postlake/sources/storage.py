@@ -1,0 +1,129 @@
+"""Marker files and scratch space, on whichever file system a path names."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import types as T
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a file; ``None`` for a folder or a missing path."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).getLen() if files.isFile(location) else None
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it is missing."""
+    files, location = _locate(spark, path)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(location)) if files.exists(location) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file. An empty one serves as a marker, because it cannot be half written."""
+    files, location = _locate(spark, path)
+    stream = files.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for intermediate data. Only a local session may go without."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postlake-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+class Scratch:
+    """A new folder of this run's own, by default in the shared folder.
+
+    What is saved here outlives any executor. Used in a ``with`` block the folder is removed at the
+    end; otherwise it stays, so that a lazy result can still read from it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        self._spark = spark
+        self._saved = 0
+        self.root = f"{parent or shared_folder(spark) + '/postlake'}/{purpose}-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def path(self, name: str) -> str:
+        """A path inside the folder."""
+        return f"{self.root}/{name}"
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back. That cuts their lineage and gives the planner their true size."""
+        self._saved += 1
+        path = self.path(f"table-{self._saved}")
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def save_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """:meth:`save`, and the value of one aggregate over the rows, taken during the same write."""
+        observation = Observation()
+        saved = self.save(rows.observe(observation, measure.alias("value")))
+        return saved, observation.get["value"]
+
+    def read_all(self, schema: T.StructType) -> DataFrame:
+        """Everything saved so far, as one table."""
+        return self._spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.root)
+
+    def remove(self) -> None:
+        """Remove the folder. Its random name makes sure that it holds nothing but this run's files."""
+        files, location = _locate(self._spark, self.root)
+        files.delete(location, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once and kept in the shared folder."""
+    return Scratch(rows.sparkSession, "table").save(rows)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
