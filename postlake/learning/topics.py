@@ -25,15 +25,20 @@ def weekly_topics(
     under a null topic if it has none of those words. Shares sum to one for each network and week.
     """
     chart = ["platform", "week_start"]
-    bound, is_function_word = function_words.bind(posts, "content")
-    words = F.filter(prose_words(F.col("content")), lambda word: ~is_function_word(word, None))
-    documents = materialize(bound.select("platform", week_start("event_date").alias("week_start"), words.alias("words")))
-    spread = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    bound, function_words_in = function_words.bind(posts, "content")
+    documents = materialize(
+        bound.withColumn("words", prose_words(F.col("content"))).select(
+            "platform",
+            week_start("event_date").alias("week_start"),
+            F.array_except("words", function_words_in(F.col("words"), None)).alias("words"),
+        )
+    )
+    spread = documents.select(F.explode("words").alias("word")).groupBy("word").count()
     vocabulary = [row.word for row in spread.orderBy(F.desc("count"), "word").take(vocabulary_size)]
 
     topic, descriptions = F.lit(None), []
     if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
         vectors = vectorizer.transform(documents)
         model = LDA(k=topics, maxIter=20, subsamplingRate=0.1, learningOffset=2.0, seed=seed).fit(vectors)
         described = model.describeTopics(10).orderBy("topic").collect()

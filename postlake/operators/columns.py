@@ -24,6 +24,11 @@ def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
+def where_costly(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are costly to compute, without computing them a second time."""
+    return with_costly(rows, _wanted=condition).where("_wanted").drop("_wanted")
+
+
 def as_rows(*rows: dict[str, Column]) -> Column:
     """A generator that turns each input row into one output row per given mapping of columns."""
     return F.inline(F.array(*[F.struct(*[value.alias(name) for name, value in row.items()]) for row in rows]))

@@ -19,12 +19,12 @@ def with_language(rows: DataFrame, text: str, markers: Lexicon) -> DataFrame:
 
     Ties go to the first language by name. Short texts and texts without markers are 'unknown'.
     """
-    bound, is_marker = markers.bind(rows, text)
+    bound, markers_in = markers.bind(rows, text)
     tokens = F.when(is_longer_than(F.col(text), MAX_UNTAGGED_LENGTH), letter_runs(F.col(text)))
-    marked = with_costly(bound, _markers=F.filter(tokens, lambda token: is_marker(token, None)))
+    marked = with_costly(bound, _markers=markers_in(tokens, None))
 
     def candidate(language: str) -> Column:
-        hits = F.array_size(F.filter("_markers", lambda token: is_marker(token, language)))
+        hits = F.array_size(markers_in(F.col("_markers"), language))
         return F.struct((-hits).alias("minus_hits"), F.lit(language).alias("language"))
 
     candidates = [candidate(language) for language in markers.labels or [UNKNOWN]]

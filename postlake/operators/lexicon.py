@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.exact import digest
+from postlake.functions.listed import listed_items
 from postlake.functions.text import letter_runs
 from postlake.operators.joins import join_lookup
 
 # Lists up to this size travel inside the query plan; longer ones are joined.
 MAX_INLINE_WORDS = 5000
 
-# Tells whether a lower-case token is listed under a label, or under any label for ``None``.
+# Picks from a list of lower-case tokens those under a label, or under any label for ``None``.
 Matcher = Callable[[Column, str | None], Column]
 
 
@@ -39,8 +40,8 @@ class Lexicon:
             return self._with_used_entries(rows, text), _in_used_entries
         return rows, self._in_plan
 
-    def _in_plan(self, token: Column, label: str | None) -> Column:
-        return token.isin([entry.word for entry in self._inline if label in (None, entry.label)])
+    def _in_plan(self, tokens: Column, label: str | None) -> Column:
+        return listed_items(tokens, [entry.word for entry in self._inline if label in (None, entry.label)])
 
     def _with_used_entries(self, rows: DataFrame, text: str) -> DataFrame:
         keyed = rows.withColumn("_text", digest(text))
@@ -54,10 +55,13 @@ class Lexicon:
         return join_lookup(keyed, used, ["_text"], weight="_copies", spread_by=rows.columns)
 
 
-def _in_used_entries(token: Column, label: str | None) -> Column:
-    if label is None:
-        return F.array_contains("_entries.word", token)
-    return F.array_contains("_entries", F.struct(token.alias("word"), F.lit(label).alias("label")))
+def _in_used_entries(tokens: Column, label: str | None) -> Column:
+    def is_used(token: Column) -> Column:
+        if label is None:
+            return F.array_contains("_entries.word", token)
+        return F.array_contains("_entries", F.struct(token.alias("word"), F.lit(label).alias("label")))
+
+    return F.filter(tokens, is_used)
 
 
 def marker_lexicon(markers: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> Lexicon:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from postlake.functions.names import account_name, bare_names, platform_name, supplied_or_extracted
 from postlake.functions.text import clean_text, post_text
 from postlake.functions.times import parse_time
-from postlake.operators.columns import with_costly
+from postlake.operators.columns import where_costly
 from postlake.schemas import ATTRIBUTES, COMMON_FIELDS, COUNTERS, LONG, RAW, STAGING, STRING, STRINGS
 
 MIN_TEXT_LENGTH = 3
@@ -106,7 +106,7 @@ def normalize_posts(load: DataFrame, rules: StagingRules = PER_LOAD_RULES, keep:
     }
     flags = [name for name in OPTIONAL_FLAGS if name in present]
     common = load.select(*keep, *flags, *[value.alias(name) for name, value in columns.items()])
-    measured = with_costly(common, content_clean=clean_text(F.col("content_raw"))).withColumns(
+    measured = common.withColumn("content_clean", clean_text(F.col("content_raw"))).withColumns(
         {
             "text_length": F.length("content_clean"),
             "hashtag_count": F.size("hashtags"),
@@ -129,4 +129,4 @@ def is_stageable() -> Column:
 
 def stage_posts(load: DataFrame, rules: StagingRules = PER_LOAD_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of the staging zone: cleaned and validated, but with repeats and unreadable times."""
-    return normalize_posts(load, rules, keep).where(is_stageable())
+    return where_costly(normalize_posts(load, rules, keep), is_stageable())

@@ -18,10 +18,10 @@ def with_toxicity(rows: DataFrame, text: str, terms: Lexicon, toxic_score: float
     Most texts hold no insult, and one pass over their letters settles them. Only the rest is split
     into words, unless the caller reads ``words`` itself.
     """
-    bound, is_term = terms.bind(rows, text)
+    bound, terms_in = terms.bind(rows, text)
 
     def offends(piece: Column) -> Column:
-        return F.exists(letter_runs(piece), lambda run: is_term(run, None))
+        return F.array_size(terms_in(letter_runs(piece), None)) > 0
 
     pieces = words(F.col(text))
     counted = with_costly(

@@ -52,7 +52,7 @@ def compact_zone(zone: Zone, target_file_bytes: int = TARGET_FILE_BYTES) -> Repo
                 return planned.repartitionById(tasks, task).select(rows.columns)
 
             keys = [partition.key for partition in crowded]
-            zone.swap_partitions(keys, zone.read().where(zone.partition_key().isin(keys)), one_task_per_file)
+            zone.swap_partitions(keys, zone.read().where(zone.is_in(keys)), one_task_per_file)
     return report("compaction", partitions_rewritten=len(plan), files_replaced=sum(p.files for p in crowded))
 
 

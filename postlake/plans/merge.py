@@ -54,7 +54,7 @@ def merge_posts(
         ).first()
         if summary.keys:
             changed = verdicts.where("changes").select("post_id")
-            staying = stored.where(zone.partition_key().isin(summary.keys)).join(changed, "post_id", "left_anti")
+            staying = stored.where(zone.is_in(summary.keys)).join(changed, "post_id", "left_anti")
             zone.swap_partitions(summary.keys, staying.unionByName(incoming.join(changed, "post_id", "left_semi")))
     return report(
         "merge",
@@ -109,7 +109,7 @@ def refresh_features(
         stale = [key for key, checksum in wanted.items() if found.get(key) != checksum]
         vacated = sorted(found.keys() - wanted.keys())
         if stale:
-            features.overwrite_partitions(fresh.where(features.partition_key().isin(stale)))
+            features.overwrite_partitions(fresh.where(features.is_in(stale)))
         features.empty_partitions(vacated)
     return report("features refresh", partitions_rewritten=len(stale), partitions_emptied=len(vacated))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlake import schemas
+from postlake.functions.listed import is_listed
 from postlake.session import overridden
 from postlake.sources import storage
 
@@ -35,9 +36,13 @@ class Zone:
     partition_by: Sequence[str] = ("event_date", "platform")
 
     def partition_key(self) -> Column:
-        """The key of the partition that a row belongs in. A filter on it prunes folders."""
+        """The key of the partition that a row belongs in."""
         return F.concat_ws("/", *[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by])
 
+    def is_in(self, keys: Sequence[str]) -> Column:
+        """Whether a row belongs in one of the partitions ``keys``. As a filter it prunes folders."""
+        return is_listed(self.partition_key(), keys)
+
     def is_complete(self) -> bool:
         """Whether the last :meth:`overwrite` ran to its end."""
         return storage.exists(self.spark, f"{self.path}/_SUCCESS")
@@ -46,8 +51,7 @@ class Zone:
         """The zone's rows. A swap that stopped halfway is seen as if it had ended."""
         rows = self._scan(self.path)
         for journal in self._open_journals():
-            outside = ~self.partition_key().isin(self._keys_in(journal))
-            rows = rows.where(outside).unionByName(self._scan(f"{journal}/rows"))
+            rows = rows.where(~self.is_in(self._keys_in(journal))).unionByName(self._scan(f"{journal}/rows"))
         return rows
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
