@@ -38,12 +38,10 @@ def history_at_post(posts: DataFrame) -> DataFrame:
     expires from the 24-hour count a day later, and opens an active day if it is that day's first.
     """
     timed = posts.where(has_author()).withColumn("at", F.unix_micros("event_timestamp"))
-    entry = {"post_id": F.col("post_id"), "posted": F.lit(1), "time": F.col("at"), "rate": engagement_rate()}
-    blank = dict.fromkeys(entry, F.lit(None))
-    events = timed.select(
-        "user_id",
-        as_rows({"at": F.col("at"), **entry, "recent": F.lit(1)}, {"at": F.col("at") + DAY, **blank, "recent": F.lit(-1)}),
-    ).withColumn("rated", F.col("rate").isNotNull().cast("int"))
+    post = {"post_id": F.col("post_id"), "posted": F.lit(1), "time": F.col("at"), "rate": engagement_rate()}
+    entry = {"at": F.col("at"), "recent": F.lit(1), **post}
+    expiry = {"at": F.col("at") + DAY, "recent": F.lit(-1), **dict.fromkeys(post, F.lit(None))}
+    events = timed.select("user_id", as_rows(entry, expiry)).withColumn("rated", F.col("rate").isNotNull().cast("int"))
     day_openings = (
         timed.groupBy("user_id", floor_to(F.col("at"), DAY))
         .agg(F.min("at").alias("at"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.metrics import (
     CANONICAL_THRESHOLD,
+    NETWORK_THRESHOLDS,
+    Thresholds,
     canonical_engagement_rate,
     engagement_rate,
     is_trending,
@@ -59,9 +63,8 @@ def rolling_trends(posts: DataFrame) -> DataFrame:
         F.count("*").alias("posts"), F.sum(engagement_rate()).alias("total"), F.count(engagement_rate()).alias("rated")
     )
     span = daily.agg(F.sequence(F.min("event_date"), F.max("event_date"))).scalar()
-    calendar = (
-        daily.select("platform").distinct().withColumn("span", span).select("platform", F.explode("span").alias("event_date"))
-    )
+    networks = daily.select("platform").distinct().withColumn("span", span)
+    calendar = networks.select("platform", F.explode("span").alias("event_date"))
     by_day = Window.partitionBy("platform").orderBy("event_date")
     week = by_day.rowsBetween(-6, 0)
     return (
@@ -95,4 +98,23 @@ def format_performance(posts: DataFrame) -> DataFrame:
         F.count("*").alias("posts"), F.count("rate").alias("rated_posts"), F.avg(virality_score()).alias("avg_virality")
     )
     spread = exact_quantiles(instagram, group, "rate", quantiles, row_id="post_id")
-    return join_null_safe(totals, spread, group, "left").select(*group, "posts", "rated_posts", *quantiles, "avg_virality")
+    figures = join_null_safe(totals, spread, group, "left")
+    return figures.select(*group, "posts", "rated_posts", *quantiles, "avg_virality")
+
+
+def calibrate_thresholds(
+    posts: DataFrame, current: Thresholds = NETWORK_THRESHOLDS, top_percents: Sequence[int] = (20, 10, 5)
+) -> DataFrame:
+    """The share of rated posts that each network's ``current`` threshold flags, and thresholds that flag set shares.
+
+    ``top_<n>_threshold`` is the exact engagement rate above which n percent of the network's rated posts lie.
+    """
+    rated = with_engagement(posts, current).where(F.col("engagement_rate").isNotNull())
+    today = rated.groupBy("platform").agg(
+        F.count("*").alias("rated_posts"),
+        current.of_platform().alias("current_threshold"),
+        (F.count_if("is_trending") / F.count("*")).alias("trending_share"),
+    )
+    quantiles = {f"top_{percent}_threshold": (100 - percent) / 100 for percent in top_percents}
+    proposed = exact_quantiles(rated, ["platform"], "engagement_rate", quantiles, row_id="post_id")
+    return join_null_safe(today, proposed, ["platform"])

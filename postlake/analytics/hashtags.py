@@ -122,7 +122,11 @@ def lifecycle(posts: DataFrame) -> DataFrame:
     cells = (
         tag_uses(posts.where(F.col("platform").isNotNull()), "event_date", "event_timestamp", "platform")
         .groupBy("tag", "event_date", current_platform_name(F.col("platform")).alias("platform"))
-        .agg(F.count("*").alias("posts"), F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
+        .agg(
+            F.count("*").alias("posts"),
+            F.min("event_timestamp").alias("first"),
+            F.max("event_timestamp").alias("last"),
+        )
     )
     of_tag = Window.partitionBy("tag")
     by_day = of_tag.orderBy("event_date")

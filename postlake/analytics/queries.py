@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake.analytics import authors, engagement, hashtags, moderation, reports, sketches, vocabulary
 from postlake.operators import features
 from postlake.operators.toxicity import with_toxicity
-from postlake.sources.storage import materialize
 from postlake.sources.tables import Tables
+from postlake.storage import materialize
 
 
 def report_platform_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +131,11 @@ def content_format_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.format_performance(_posts(spark, data_dir))
 
 
+def calibrate_trending_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts each network's trending threshold flags, and which thresholds would flag a set share."""
+    return engagement.calibrate_thresholds(_posts(spark, data_dir))
+
+
 def weekly_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words most talked about each week in each language, without function words."""
     tables = Tables(spark, data_dir)

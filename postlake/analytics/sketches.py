@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.analytics.hashtags import tag_uses
@@ -13,7 +13,7 @@ from postlake.operators.columns import as_rows
 from postlake.operators.features import with_engagement
 from postlake.operators.pairs import comparison_grid
 from postlake.operators.ranking import top_overall
-from postlake.sources.storage import materialize
+from postlake.storage import materialize
 
 # Distinct-count sketches keep 2^14 entries, for a standard error of about 0.8%.
 LOG_SKETCH_SIZE = 14
@@ -33,11 +33,12 @@ def daily_author_sketches(posts: DataFrame) -> DataFrame:
 def active_authors(sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """``authors_<n>d``: the distinct authors in the n days up to each date, from the daily sketches alone."""
     by_day = Window.partitionBy("platform").orderBy(F.unix_date("event_date"))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(1 - days, 0))).alias(f"authors_{days}d")
-        for days in periods
-    ]
-    return sketches.select("platform", "event_date", "posts", *estimates)
+
+    def estimate(days: int) -> Column:
+        merged = F.hll_union_agg("sketch").over(by_day.rangeBetween(1 - days, 0))
+        return F.hll_sketch_estimate(merged).alias(f"authors_{days}d")
+
+    return sketches.select("platform", "event_date", "posts", *map(estimate, periods))
 
 
 def engagement_quantiles(posts: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 5000) -> DataFrame:

@@ -16,10 +16,14 @@ class Thresholds:
     default: float = 0.06
     by_platform: Mapping[str, float] = field(default_factory=dict)
 
+    def of_platform(self) -> Column:
+        """The threshold that applies to a row's ``platform``."""
+        own = [F.when(F.col("platform") == name, limit) for name, limit in self.by_platform.items()]
+        return F.coalesce(*own, F.lit(self.default))
+
     def exceeded_by(self, rate: Column) -> Column:
         """The trending flag of a post; null where it has no rate."""
-        own = [F.when(F.col("platform") == name, limit) for name, limit in self.by_platform.items()]
-        return rate > F.coalesce(*own, F.lit(self.default))
+        return rate > self.of_platform()
 
 
 UNIFORM_THRESHOLD = Thresholds()

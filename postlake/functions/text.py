@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"\p{IsWhite_Space}"
 NON_SPACE = r"\P{IsWhite_Space}"
 
-# Cleaning also takes the four ASCII separator controls for white space.
-_BLANK = rf"{SPACE}\x1c\x1d\x1e\x1f"
-
-# Pattern and replacement, applied in this order: emoji, markup and other signs, punctuation runs,
-# white-space runs, and what white space is then left at the ends.
-_CLEANING_RULES = (
-    (r"[\x{10000}-\x{10FFFF}\x{2600}-\x{27BF}\x{FE00}-\x{FE0F}]", ""),
-    (rf"""[^\p{{L}}{_BLANK}\p{{N}}_.,;:\-'"?!#@]""", " "),
-    (r"([!?.])[!?.]+", "$1"),
-    (rf"[{_BLANK}]{{2,}}", " "),
-    (rf"[{_BLANK}](?:\z|(?<!(?s)..))", ""),
-)
+# The characters that cleaning deletes, those that it keeps, and those that it takes for white space.
+_EMOJI = r"\x{10000}-\x{10FFFF}\x{2600}-\x{27BF}\x{FE00}-\x{FE0F}"
+_KEPT = r"""\p{L}\p{N}_.,;:\-'"?!#@"""
+_BLANK = rf"{SPACE}\x1c-\x1f"
 
 
 def post_text(caption: Column, text: Column, title: Column, body: Column) -> Column:
@@ -29,10 +24,16 @@ def post_text(caption: Column, text: Column, title: Column, body: Column) -> Col
 
 
 def clean_text(text: Column) -> Column:
-    """``text`` without emoji, markup and punctuation noise; null when nothing is left."""
-    for pattern, replacement in _CLEANING_RULES:
-        text = F.regexp_replace(text, pattern, replacement)
-    return F.nullif(text, F.lit(""))
+    """``text`` without emoji, markup and punctuation noise; null when nothing is left.
+
+    Whatever stands between two kept characters becomes one space, unless it is a lone tab, line break or
+    other blank. Padding the text makes the same pass take care of its ends.
+    """
+    text = F.regexp_replace(text, f"[{_EMOJI}]", "")
+    text = F.regexp_replace(text, "([!?.])[!?.]+", "$1")
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    spaced = F.regexp_replace(padded, f"[^{_KEPT}](?:[^{_KEPT}]+|(?<![{_BLANK}]))", " ")
+    return F.nullif(F.trim(spaced), F.lit(""))
 
 
 def squeeze_spaces(text: Column) -> Column:
@@ -55,6 +56,17 @@ def letter_runs(text: Column) -> Column:
     return lowered(matches(text, r"\p{L}+"))
 
 
+def may_hold(text: Column, wanted: Iterable[str]) -> Column:
+    """A cheap test that is true if ``text`` holds one of some lower-case words in any case, and seldom otherwise.
+
+    It looks for a stretch in which each ASCII character is one that some word has in that place.
+    """
+    # Lower-casing leaves each letter in its place, except that it puts a combining dot behind the i of İ.
+    places = zip(*(word.replace("\u0307", "") for word in wanted))
+    letters = ("".join(sorted(set(place).intersection(string.ascii_lowercase))) for place in places)
+    return text.rlike("".join(rf"[{lower}{lower.upper()}\P{{ASCII}}]" for lower in letters))
+
+
 def words(text: Column) -> Column:
     """The non-empty pieces between white space."""
     return matches(text, f"{NON_SPACE}+")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlake.graph.links import Links
 from postlake.operators.columns import as_rows
 from postlake.operators.joins import join_lookup
-from postlake.sources.storage import Scratch
+from postlake.storage import Scratch, materialize
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,36 +19,36 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A score is ``damping`` times what the node receives plus a base that all nodes share. Scores sum to
     one, so the base follows from the total received, and covers nodes without links at no extra cost.
     """
-    scratch = Scratch(edges.sparkSession, "pagerank")
-    edges = scratch.save(edges)
+    with Scratch(edges.sparkSession, "pagerank") as scratch:
+        edges = scratch.save(edges)
+        nodes, size = scratch.save_measured(_degrees(edges), F.greatest(F.count("*"), F.lit(1)))
+        senders = nodes.select(F.col("node").alias("source"), "out_links", "out_weight")
+        shares = join_lookup(edges, senders, ["source"], weight="out_links", spread_by=["target"]).select(
+            "source", "target", (F.col("weight") / F.col("out_weight")).alias("share")
+        )
+
+        received, score = nodes.select("node", F.lit(0.0).alias("received")), F.lit(1 / size)
+        with Links(scratch.save(shares)) as links:
+            for _ in range(iterations):
+                flows = links.follow(received, "left").groupBy(F.col("target").alias("node"))
+                received, total = scratch.save_measured(
+                    flows.agg(F.sum(score * F.col("share")).alias("received")), F.zeroifnull(F.sum("received"))
+                )
+                score = (1 - damping * total) / size + damping * F.zeroifnull("received")
+        return materialize(nodes.join(received, "node", "left").select("node", score.alias("score"), "in_links"))
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
     ends = as_rows({"node": F.col("source"), "sent": F.col("weight")}, {"node": F.col("target"), "sent": F.lit(None)})
-    nodes, size = scratch.save_measured(
+    return (
         edges.select(ends)
         .groupBy("node")
         .agg(
             F.count("sent").alias("out_links"),
             F.sum("sent").alias("out_weight"),
             F.count_if(F.col("sent").isNull()).alias("in_links"),
-        ),
-        F.count("*"),
+        )
     )
-    senders = nodes.select(F.col("node").alias("source"), "out_links", "out_weight")
-    shares = join_lookup(edges, senders, ["source"], weight="out_links", spread_by=["target"]).select(
-        "source", "target", (F.col("weight") / F.col("out_weight")).alias("share")
-    )
-
-    size = max(size, 1)
-    received, base = nodes.select("node", F.lit(0.0).alias("received")), 1 / size
-    with Links(scratch.save(shares)) as links:
-        for _ in range(iterations):
-            score = base + damping * F.zeroifnull("received")
-            flows = links.follow(received, "left").groupBy(F.col("target").alias("node"))
-            received, total = scratch.save_measured(
-                flows.agg(F.sum(score * F.col("share")).alias("received")), F.sum("received")
-            )
-            base = (1 - damping * (total or 0.0)) / size
-    score = base + damping * F.zeroifnull("received")
-    return nodes.join(received, "node", "left").select("node", score.alias("score"), "in_links")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,16 +58,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014). It never adds to the number of edges, and folds a long chain in logarithmically
     many steps.
     """
-    scratch = Scratch(edges.sparkSession, "components")
     links = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    links = scratch.save(links.where(F.col("high") != F.col("low")).distinct())
-    while True:
-        links, lowered = scratch.save_measured(_large_star(links), F.count_if("moved"))
-        links, merged = scratch.save_measured(_small_star(links), F.count_if("moved"))
-        if lowered == merged == 0:
-            break
-    roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
-    return roots.union(links.select("high", "low"))
+    with Scratch(edges.sparkSession, "components") as scratch:
+        links = scratch.save(links.where(F.col("high") != F.col("low")).distinct())
+        while True:
+            links, lowered = scratch.save_measured(_large_star(links), F.count_if("moved"))
+            links, merged = scratch.save_measured(_small_star(links), F.count_if("moved"))
+            if lowered == merged == 0:
+                break
+        roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+        return materialize(roots.union(links.select("high", "low")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -95,10 +95,10 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     A breadth-first search from all origins at once. Each step follows only the newly reached nodes.
     """
-    scratch = Scratch(edges.sparkSession, "search")
     levels = Scratch(edges.sparkSession, "levels")
     frontier = levels.save(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")).distinct())
-    with Links(scratch.save(edges.select("source", "target").distinct())) as links:
+    steps = edges.select("source", "target").distinct()
+    with Scratch(edges.sparkSession, "search") as scratch, Links(scratch.save(steps)) as links:
         for hops in count(1):
             offers = links.follow(frontier).groupBy(F.col("target").alias("node"))
             best = offers.agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
@@ -116,21 +116,21 @@ def propagate_labels(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
     for its own label as strongly as its closest neighbour does, which keeps two nodes from swapping
     labels for ever. Ties go to the least label, so the outcome is the same on every run.
     """
-    scratch = Scratch(edges.sparkSession, "labels")
     ends = (F.col("source"), F.col("target"))
     both_ways_and_loops = as_rows(*[{"source": a, "target": b, "weight": F.col("weight")} for a in ends for b in ends])
-    votes = scratch.save(edges.select(both_ways_and_loops).groupBy(*ends).agg(F.max("weight").alias("weight")))
-    labels = votes.where(ends[0] == ends[1]).select(ends[0].alias("node"), ends[0].alias("label"))
-    seen = set()
-    with Links(votes) as links:
-        for _ in range(max_iterations):
-            ballots = links.follow(labels).groupBy("target", "label").agg(F.sum("weight").alias("weight"))
-            winner = F.min(F.struct(-F.col("weight"), "label"))["label"]
-            labels, checksum = scratch.save_measured(
-                ballots.groupBy(F.col("target").alias("node")).agg(winner.alias("label")),
-                F.bit_xor(F.xxhash64("node", "label")),
-            )
-            if checksum in seen:
-                break
-            seen.add(checksum)
-    return labels
+    winner = F.min(F.struct(-F.col("weight"), "label"))["label"]
+    with Scratch(edges.sparkSession, "labels") as scratch:
+        votes = scratch.save(edges.select(both_ways_and_loops).groupBy(*ends).agg(F.max("weight").alias("weight")))
+        labels = votes.where(ends[0] == ends[1]).select(ends[0].alias("node"), ends[0].alias("label"))
+        seen = set()
+        with Links(votes) as links:
+            for _ in range(max_iterations):
+                ballots = links.follow(labels).groupBy("target", "label").agg(F.sum("weight").alias("weight"))
+                labels, checksum = scratch.save_measured(
+                    ballots.groupBy(F.col("target").alias("node")).agg(winner.alias("label")),
+                    F.bit_xor(F.xxhash64("node", "label")),
+                )
+                if checksum in seen:
+                    break
+                seen.add(checksum)
+        return materialize(labels)

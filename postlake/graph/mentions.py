@@ -11,7 +11,7 @@ from postlake.graph.algorithms import connected_components, page_rank
 from postlake.operators.columns import as_rows
 from postlake.operators.joins import join_lookup
 from postlake.operators.timelines import with_prior
-from postlake.sources.storage import materialize
+from postlake.storage import materialize
 
 
 def mention_graph(posts: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def mention_graph(posts: DataFrame) -> DataFrame:
         }
 
     upward = F.col("upward")
-    ties = _mentions(posts).groupBy("low", "high").agg(as_rows(edge("low", "high", upward), edge("high", "low", ~upward)))
+    both_ways = as_rows(edge("low", "high", upward), edge("high", "low", ~upward))
+    ties = _mentions(posts).groupBy("low", "high").agg(both_ways)
     return ties.drop("low", "high").where(F.col("posts") > 0)
 
 
@@ -68,7 +69,8 @@ def circles(posts: DataFrame) -> DataFrame:
     members = connected_components(ties).toDF("user_id", "circle_id")
     sizes = members.groupBy("circle_id").agg(F.count("*").alias("circle_size"))
     partners = ties.groupBy(F.col("source").alias("user_id")).agg(F.count("*").alias("partners"))
-    return join_lookup(members, sizes, ["circle_id"], weight="circle_size", spread_by=["user_id"]).join(partners, "user_id")
+    sized = join_lookup(members, sizes, ["circle_id"], weight="circle_size", spread_by=["user_id"])
+    return sized.join(partners, "user_id")
 
 
 def _mentions(posts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from postlake.analytics import hashtags
 from postlake.functions.times import week_start
 from postlake.graph.algorithms import propagate_labels
 from postlake.operators.joins import join_lookup
-from postlake.sources.storage import materialize
+from postlake.storage import materialize
 
 
 def hashtag_themes(posts: DataFrame, min_lift: float = 2.0) -> DataFrame:

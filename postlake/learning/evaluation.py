@@ -41,9 +41,10 @@ def binary_quality(rows: DataFrame, probability: str, truth: str) -> dict[str, f
         F.count("*"), F.count_if(actual), F.count_if(flagged), F.count_if(flagged & actual)
     ).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability, labelCol=truth)
+    has_both_kinds = 0 < positives < examples
     return {
         "examples": examples,
-        "roc_auc": evaluator.evaluate(known.withColumn(truth, actual.cast("int"))) if 0 < positives < examples else None,
+        "roc_auc": evaluator.evaluate(known.withColumn(truth, actual.cast("int"))) if has_both_kinds else None,
         "precision": hits / flags if flags else None,
         "recall": hits / positives if positives else None,
     }

@@ -28,16 +28,16 @@ def forecast_daily_posts(posts: DataFrame, horizon_days: int = 7, history_days:
     )
     network, weekday = Window.partitionBy("platform"), Window.partitionBy("platform", F.pmod(day, F.lit(7)))
     past = F.when(day < 0, F.col("count"))
+    factor = F.coalesce(F.try_divide(F.avg(past).over(weekday), F.avg(past).over(network)), F.lit(1.0))
     adjusted = F.try_divide(past, F.col("factor"))
     line = F.regr_intercept(adjusted, day).over(network) + F.regr_slope(adjusted, day).over(network) * day
-    level = F.coalesce(
-        F.when(F.count(adjusted).over(network) >= _MIN_TREND_DAYS, line), F.avg(past).over(network)
-    )
+    level = F.coalesce(F.when(F.count(adjusted).over(network) >= _MIN_TREND_DAYS, line), F.avg(past).over(network))
     return (
         calendar.join(daily, ["platform", "day"], "left")
         .fillna({"count": 0})
-        .withColumn("factor", F.coalesce(F.try_divide(F.avg(past).over(weekday), F.avg(past).over(network)), F.lit(1.0)))
+        .withColumn("factor", factor)
         .withColumn("forecast_posts", F.greatest(level * F.col("factor"), F.lit(0.0)))
         .where(day >= 0)
-        .select("platform", F.date_add(start, day).alias("event_date"), F.col("count").alias("actual_posts"), "forecast_posts")
+        .withColumn("event_date", F.date_add(start, day))
+        .select("platform", "event_date", F.col("count").alias("actual_posts"), "forecast_posts")
     )

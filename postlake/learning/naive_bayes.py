@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.operators.joins import MIN_HOT_ROWS, join_lookup
-from postlake.sources.storage import materialize
+from postlake.storage import materialize
 
 FOLDS = 10
 PIECE_LENGTH = 4
@@ -30,49 +30,54 @@ _UNLABELLED = FOLDS
 _RULED_OUT = -1e6
 
 
-def cross_fit(texts: DataFrame, label: Column, model_path: str) -> DataFrame:
+def cross_fit(texts: DataFrame, label: Column, model_path: str, keys: Sequence[str]) -> DataFrame:
     """Score each text's ``content`` with a model that never saw its label, and save the model of all labels.
 
-    Returns ``text_id``, the ``label`` and ``scores``, a map from each label to its log-probability up to
-    a constant. Texts that read the same share a fold, so a copy cannot give a label away.
+    Returns the ``keys``, which tell the texts apart, the ``label`` and ``scores``, a map from each label to its
+    log-probability up to a constant. Texts that read the same share a fold, so a copy cannot give a label away.
     """
     fold = F.when(label.isNull(), _UNLABELLED).otherwise(F.pmod(F.hash(_letters(F.col("content"))), F.lit(FOLDS)))
     examples = materialize(
-        texts.select("text_id", label.alias("label"), fold.alias("fold"), _pieces(F.col("content")).alias("pieces"))
+        texts.select(*keys, label.alias("label"), fold.alias("fold"), _pieces(F.col("content")).alias("pieces"))
     )
-    sizes = examples.dropna(subset="label").groupBy("fold", "label").agg(F.sum(F.size("pieces"))).collect()
-    labels = sorted({name for _, name, _ in sizes})
-
-    def shares_without(held_out: int) -> list[float]:
-        pieces = Counter()
-        for other, name, size in sizes:
-            pieces[name] += size * (other != held_out)
-        return [pieces[name] / (pieces.total() or 1) for name in labels]
-
-    shares = F.lit([shares_without(held_out) for held_out in range(FOLDS + 1)]).cast("array<array<double>>")
-    uses = examples.select("text_id", "label", "fold", F.explode("pieces").alias("piece"))
-    own = [f"own_{index}" for index in range(len(labels))]
+    labels, shares = _label_shares(examples)
+    uses = examples.select(*keys, "label", "fold", F.explode("pieces").alias("piece"))
+    in_fold = {f"in_fold_{index}": F.count_if(F.col("label") == name) for index, name in enumerate(labels)}
     counts = materialize(
-        uses.groupBy("piece", "fold").agg(
-            F.count("*").alias("uses"), *[F.count_if(F.col("label") == n).alias(c) for n, c in zip(labels, own)]
-        )
+        uses.groupBy("piece", "fold").agg(F.count("*").alias("uses"), *[c.alias(name) for name, c in in_fold.items()])
     )
 
-    complete = counts.groupBy("piece").agg(F.sum("uses").alias("uses"), _longs([F.sum(c) for c in own]).alias("seen"))
+    everywhere = _longs([F.sum(name) for name in in_fold])
+    complete = counts.groupBy("piece").agg(F.sum("uses").alias("uses"), everywhere.alias("seen"))
     model = _with_evidence(complete, shares[_UNLABELLED]).select("piece", "uses", "evidence", _strings(labels))
     # Common pieces stay even without evidence, so that a later join knows them to be hot keys.
-    model.where(F.col("evidence").isNotNull() | (F.col("uses") >= MIN_HOT_ROWS)).write.mode("overwrite").parquet(model_path)
+    is_needed = F.col("evidence").isNotNull() | (F.col("uses") >= MIN_HOT_ROWS)
+    model.where(is_needed).write.mode("overwrite").parquet(model_path)
 
-    elsewhere = _longs([F.sum(c).over(Window.partitionBy("piece")) - F.col(c) for c in own])
+    elsewhere = _longs([F.sum(name).over(Window.partitionBy("piece")) - F.col(name) for name in in_fold])
     by_fold = _with_evidence(counts.withColumn("seen", elsewhere), shares[F.col("fold")])
-    return _score(uses, by_fold, ["piece", "fold"], ["text_id", "label"], labels)
+    return _score(uses, by_fold, ["piece", "fold"], [*keys, "label"], labels)
 
 
-def apply_model(texts: DataFrame, model_path: str, key: str, text: str) -> DataFrame:
-    """The ``scores`` that a saved model gives to each ``text``, by its unique ``key``."""
+def apply_model(texts: DataFrame, model_path: str, keys: Sequence[str], text: str) -> DataFrame:
+    """The ``scores`` that a saved model gives to each ``text``, after the ``keys`` that tell the texts apart."""
     model = texts.sparkSession.read.parquet(model_path)
     labels = [name for row in model.select("labels").take(1) for name in row.labels]
-    return _score(texts.select(key, F.explode(_pieces(F.col(text))).alias("piece")), model, ["piece"], [key], labels)
+    return _score(texts.select(*keys, F.explode(_pieces(F.col(text))).alias("piece")), model, ["piece"], keys, labels)
+
+
+def _label_shares(examples: DataFrame) -> tuple[list[str], Column]:
+    """The labels in order, and for each fold their shares of the pieces in all other folds."""
+    sizes = examples.dropna(subset="label").groupBy("fold", "label").agg(F.sum(F.size("pieces"))).collect()
+    labels = sorted({label for _, label, _ in sizes})
+
+    def shares_without(held_out: int) -> list[float]:
+        pieces = Counter()
+        for fold, label, size in sizes:
+            pieces[label] += size * (fold != held_out)
+        return [pieces[label] / (pieces.total() or 1) for label in labels]
+
+    return labels, F.lit([shares_without(fold) for fold in range(FOLDS + 1)]).cast("array<array<double>>")
 
 
 def _letters(text: Column) -> Column:
@@ -108,7 +113,7 @@ def _with_evidence(counts: DataFrame, shares: Column) -> DataFrame:
     )
 
 
-def _score(uses: DataFrame, model: DataFrame, on: list[str], keys: list[str], labels: Sequence[str]) -> DataFrame:
+def _score(uses: DataFrame, model: DataFrame, on: list[str], keys: Sequence[str], labels: Sequence[str]) -> DataFrame:
     evidence = join_lookup(uses, model.select(*on, "uses", "evidence"), on, weight="uses", spread_by=keys)
     sums = F.array(*[F.sum(F.col("evidence")[index]) for index in range(len(labels))]).cast("array<double>")
     return evidence.groupBy(*keys).agg(F.map_from_arrays(_strings(labels), sums).alias("scores"))

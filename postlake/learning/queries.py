@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.learning import forecast, recommendations, segments, text_labels, topics, trending
-from postlake.sources.storage import Scratch
 from postlake.sources.tables import Tables
+from postlake.storage import Scratch
 
 
 def learn_language(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -45,4 +45,16 @@ def forecast_daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics that posts talk about, with each one's weekly share per network."""
     tables = Tables(spark, data_dir)
-    return topics.weekly_topics(tables.read_spread("curated_posts"), tables.markers())
+    posts = tables.read_spread("curated_posts")
+    return topics.weekly_shares(posts, topics.learn_topics(posts, tables.read("language_markers")))
+
+
+def relabel_curated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each curated post's language and toxicity by the saved models, beside its stored language."""
+    tables, models = Tables(spark, data_dir), Scratch(spark, "models")
+    texts, language, toxicity = tables.read_spread("labeled_texts"), models.path("language"), models.path("toxicity")
+    text_labels.learn_language(texts, language)
+    text_labels.learn_toxicity(texts, toxicity)
+    posts = tables.read_spread("curated_posts").select("post_id", "content", "detected_language")
+    scores = text_labels.predict_toxicity(posts, toxicity)
+    return text_labels.predict_language(posts, language, keep=["detected_language"]).join(scores, "post_id")

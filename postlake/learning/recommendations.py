@@ -15,7 +15,7 @@ from postlake.graph.themes import hashtag_themes, with_theme
 from postlake.learning.evaluation import Evaluated, evaluated, holdout_start
 from postlake.operators.joins import join_lookup
 from postlake.operators.ranking import top_per_group, with_position
-from postlake.sources.storage import materialize
+from postlake.storage import materialize
 
 # The group that all authors are in. No theme has this name, because no tag is empty.
 _EVERYONE = ""
@@ -45,7 +45,8 @@ def recommend_hashtags(posts: DataFrame, count: int = 5, test_days: int = 14) ->
         .agg(_any_taken_up(F.col("ours")).alias("hit_rate"), _any_taken_up(~F.col("ours")).alias("popular_hit_rate"))
     )
     rates = [F.avg(name).alias(name) for name in ("hit_rate", "popular_hit_rate")]
-    return evaluated("hashtag suggestions", suggestions, outcomes.agg(F.count("*").alias("authors"), *rates).first().asDict())
+    quality = outcomes.agg(F.count("*").alias("authors"), *rates).first()
+    return evaluated("hashtag suggestions", suggestions, quality.asDict())
 
 
 def _any_taken_up(among: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.metrics import is_trending
 from postlake.functions.names import has_author
-from postlake.sources.storage import materialize
+from postlake.storage import materialize
 
 
 def segment_authors(posts: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,38 +11,47 @@ from postlake.functions.text import is_longer_than
 from postlake.learning.evaluation import Evaluated, binary_quality, evaluated
 from postlake.learning.naive_bayes import apply_model, cross_fit
 from postlake.operators.language import MAX_UNTAGGED_LENGTH, UNKNOWN
-from postlake.sources.storage import materialize
+from postlake.storage import materialize
 
 
 def learn_language(texts: DataFrame, model_path: str) -> Evaluated:
     """Give every text a ``predicted_lang``, save the detector, and measure its accuracy on each language."""
-    scored = cross_fit(texts, F.col("lang"), model_path)
-    tagged = materialize(texts.join(scored, "text_id").select("text_id", "lang", _language("content")))
-    judged = tagged.where(F.col("lang").isNotNull() & (F.col("predicted_lang") != UNKNOWN))
-    accuracy = judged.groupBy("lang").agg(F.avg((F.col("predicted_lang") == F.col("lang")).cast("int")))
-    return evaluated("language accuracy", tagged.drop("lang"), dict(sorted(accuracy.collect())))
+    scored = cross_fit(_with_length_check(texts, "content"), F.col("lang"), model_path, ["text_id", "is_telling"])
+    tagged = materialize(scored.select("text_id", "label", _language()))
+    judged = tagged.where(F.col("label").isNotNull() & (F.col("predicted_lang") != UNKNOWN))
+    accuracy = judged.groupBy("label").agg(F.avg((F.col("predicted_lang") == F.col("label")).cast("int")))
+    return evaluated("language accuracy", tagged.drop("label"), dict(sorted(accuracy.collect())))
 
 
-def predict_language(rows: DataFrame, model_path: str, key: str = "post_id", text: str = "content") -> DataFrame:
-    """Add ``predicted_lang`` from a saved detector to rows with a unique ``key``."""
-    return rows.join(apply_model(rows, model_path, key, text), key).select(*rows.columns, _language(text))
+def predict_language(
+    rows: DataFrame, model_path: str, key: str = "post_id", text: str = "content", keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``predicted_lang`` of each row by a saved detector, after its unique ``key`` and the columns to ``keep``."""
+    scored = apply_model(_with_length_check(rows, text), model_path, [key, *keep, "is_telling"], text)
+    return scored.select(key, *keep, _language())
 
 
 def learn_toxicity(texts: DataFrame, model_path: str) -> Evaluated:
     """Give every text a ``toxic_probability``, save the model, and measure how well it ranks toxic texts."""
-    scored = cross_fit(texts, F.col("toxic").cast("string"), model_path)
+    scored = cross_fit(texts, F.col("toxic").cast("string"), model_path, ["text_id"])
     rated = materialize(scored.select("text_id", (F.col("label") == "true").alias("toxic"), *_toxicity()))
     return evaluated("toxicity", rated.drop("toxic"), binary_quality(rated, "toxic_probability", "toxic"))
 
 
-def predict_toxicity(rows: DataFrame, model_path: str, key: str = "post_id", text: str = "content") -> DataFrame:
-    """Add ``toxic_probability`` and ``predicted_toxic`` from a saved model to rows with a unique ``key``."""
-    return rows.join(apply_model(rows, model_path, key, text), key).select(*rows.columns, *_toxicity())
+def predict_toxicity(
+    rows: DataFrame, model_path: str, key: str = "post_id", text: str = "content", keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``toxic_probability`` of each row by a saved model, after its unique ``key`` and the columns to ``keep``."""
+    return apply_model(rows, model_path, [key, *keep], text).select(key, *keep, *_toxicity())
+
+
+def _with_length_check(rows: DataFrame, text: str) -> DataFrame:
+    return rows.withColumn("is_telling", is_longer_than(F.col(text), MAX_UNTAGGED_LENGTH))
 
 
-def _language(text: str) -> Column:
+def _language() -> Column:
     ranked = F.transform(F.map_entries("scores"), lambda entry: F.struct(-entry["value"], entry["key"].alias("lang")))
-    likeliest = F.when(is_longer_than(F.col(text), MAX_UNTAGGED_LENGTH), F.array_min(ranked)["lang"])
+    likeliest = F.when(F.col("is_telling"), F.array_min(ranked)["lang"])
     return F.coalesce(likeliest, F.lit(UNKNOWN)).alias("predicted_lang")
 
 

@@ -1,57 +1,116 @@
-"""Topics learned from the words of posts."""
+"""Topics: groups of words that are used in the same contexts.
+
+A post is too short to show which words belong together, and a model fitted to single posts finds little but
+their languages. So posts are pooled by hashtag, as in Mehrotra et al., "Improving LDA Topic Models for
+Microblogs via Tweet Pooling and Automatic Labeling" (2013). Each pool is linked to the words that it uses
+more than their language does, and the communities of that graph are the topics. They span languages, their
+number need not be known, and the model is a table like any other.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlake.functions.names import tags_of_post
 from postlake.functions.text import prose_words
 from postlake.functions.times import week_start
+from postlake.graph.algorithms import propagate_labels
 from postlake.operators.columns import with_costly
-from postlake.operators.lexicon import Lexicon
-from postlake.sources.storage import materialize
+from postlake.operators.joins import join_lookup
+from postlake.operators.ranking import top_per_group
+from postlake.storage import Scratch, materialize
+
+# A pool is linked to a word if chance would give it that many uses less than once in a thousand times.
+MIN_DEVIANCE = 11.0
+
+
+def learn_topics(posts: DataFrame, function_words: DataFrame) -> DataFrame:
+    """Every ``word`` with its ``uses`` and, if it is topical, its ``topic`` and its ``weight`` there.
+
+    A topic is named after its weightiest word. The words in ``function_words.word`` belong to none.
+    """
+    with Scratch(posts.sparkSession, "topics") as scratch:
+        counts = scratch.save(_pooled_counts(posts))
+        stop_words = function_words.select(F.lower("word").alias("target"))
+        links = scratch.save(_typical_words(counts).join(stop_words, "target", "left_anti"))
+        labels = propagate_labels(links, max_iterations=6).withColumnRenamed("node", "word")
+        weights = links.groupBy(F.col("target").alias("word")).agg(F.ceil(F.sqrt(F.sum("weight"))).alias("weight"))
+        words = labels.join(weights, "word")
+        names = words.groupBy("label").agg(_heaviest("word").alias("topic"), F.count("*").alias("size"))
+        named = join_lookup(words, names, ["label"], weight="size", spread_by=["word"]).drop("label", "size")
+        uses = counts.where(F.col("pool").isNull()).groupBy("word").agg(F.sum("uses").alias("uses"))
+        return materialize(uses.join(named, "word", "left"))
 
 
-def weekly_topics(
-    posts: DataFrame, function_words: Lexicon, topics: int = 8, vocabulary_size: int = 20_000, seed: int = 1
-) -> DataFrame:
-    """Each topic's ``posts`` and ``share`` per network and week, with the ``top_words`` that describe it.
+def assign_topics(posts: DataFrame, model: DataFrame, *columns: str) -> DataFrame:
+    """The ``post_id`` and some ``columns`` of each post with topical words, and the ``topic`` that weighs most.
 
-    Topics come from online latent Dirichlet allocation over the most widespread words, so the model's
-    size is fixed by ``topics`` times ``vocabulary_size``. A post counts under its strongest topic, or
-    under a null topic if it has none of those words. Shares sum to one for each network and week.
+    Hashtags play no part here, so posts without any get a topic too.
     """
+    words = posts.select("post_id", *columns, F.explode(_words()).alias("word"))
+    return (
+        join_lookup(words, model, ["word"], weight="uses", spread_by=["post_id"])
+        .where(F.col("topic").isNotNull())
+        .groupBy("post_id", *columns, "topic")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("post_id", *columns)
+        .agg(_heaviest("topic").alias("topic"))
+    )
+
+
+def weekly_shares(posts: DataFrame, model: DataFrame, shown_words: int = 10) -> DataFrame:
+    """Each topic's ``posts`` and its ``share`` of all posts per network and week, with its ``top_words``."""
     chart = ["platform", "week_start"]
-    bound, function_words_in = function_words.bind(posts, "content")
-    documents = materialize(
-        bound.withColumn("words", prose_words(F.col("content"))).select(
-            "platform",
-            week_start("event_date").alias("week_start"),
-            F.array_except("words", function_words_in(F.col("words"), None)).alias("words"),
-        )
+    dated = posts.withColumn("week_start", week_start("event_date"))
+    counts = assign_topics(dated, model, *chart).groupBy(*chart, "topic").agg(F.count("*").alias("posts"))
+    descriptions = (
+        top_per_group(model.dropna(subset="topic"), ["topic"], [F.desc("weight"), "word"], shown_words)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("top_words"))
+    )
+    return (
+        join_lookup(counts, dated.groupBy(*chart).count(), chart, weight="count", spread_by=["topic"])
+        .join(descriptions, "topic")
+        .select(*chart, "topic", "top_words", "posts", (F.col("posts") / F.col("count")).alias("share"))
     )
-    spread = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in spread.orderBy(F.desc("count"), "word").take(vocabulary_size)]
-
-    topic, descriptions = F.lit(None), []
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        vectors = vectorizer.transform(documents)
-        model = LDA(k=topics, maxIter=20, subsamplingRate=0.1, learningOffset=2.0, seed=seed).fit(vectors)
-        described = model.describeTopics(10).orderBy("topic").collect()
-        descriptions = [[vocabulary[index] for index in row.termIndices] for row in described]
-        documents = with_costly(model.transform(vectors), weights=vector_to_array("topicDistribution"))
-        strongest = F.array_max("weights")
-        topic = F.when(strongest > 0, F.array_position("weights", strongest) - 1)
-
-    counts = documents.groupBy(*chart, topic.cast("int").alias("topic")).agg(F.count("*").alias("posts"))
-    return counts.select(
-        *chart,
-        "topic",
-        F.get(F.lit(descriptions).cast("array<array<string>>"), "topic").alias("top_words"),
-        "posts",
-        (F.col("posts") / F.sum("posts").over(Window.partitionBy(*chart))).alias("share"),
+
+
+def _words() -> Column:
+    return F.array_distinct(prose_words(F.col("content")))
+
+
+def _heaviest(name: str) -> Column:
+    return F.min(F.struct(-F.col("weight"), name))[name]
+
+
+def _pooled_counts(posts: DataFrame) -> DataFrame:
+    """How many posts of each ``pool`` and ``language`` use each ``word``. The null pool holds all posts."""
+    pools = F.array_append(F.coalesce(tags_of_post(), F.array()), F.lit(None).cast("string"))
+    return (
+        with_costly(posts, words=_words())
+        .select(F.col("detected_language").alias("language"), "words", F.explode(pools).alias("pool"))
+        .select("language", "pool", F.explode("words").alias("word"))
+        .groupBy("language", "pool", "word")
+        .agg(F.count("*").alias("uses"))
+    )
+
+
+def _typical_words(counts: DataFrame) -> DataFrame:
+    """Edges from each pool to the words that it uses far more than a pool of its size and language would."""
+    overall, pooled = counts.where(F.col("pool").isNull()), counts.where(F.col("pool").isNotNull())
+    totals = {
+        "in_pool": pooled.groupBy("language", "pool"),
+        "of_word": overall.groupBy("language", "word"),
+        "in_language": overall.groupBy("language"),
+    }
+    repeated = pooled.where(F.col("uses") > 1)
+    for name, groups in totals.items():
+        total = groups.agg(F.sum("uses").alias(name))
+        repeated = join_lookup(repeated, total, total.columns[:-1], weight=name, spread_by=["pool", "word"])
+
+    uses, expected = F.col("uses"), F.col("in_pool") * (F.col("of_word") / F.col("in_language"))
+    deviance = 2 * (uses * F.log(uses / expected) - uses + expected)
+    return repeated.where((uses > 2 * expected) & (deviance >= MIN_DEVIANCE)).select(
+        F.concat(F.lit("#"), "pool").alias("source"), F.col("word").alias("target"), F.ceil(deviance).alias("weight")
     )

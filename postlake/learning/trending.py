@@ -13,7 +13,7 @@ from postlake.functions.times import utc_hour
 from postlake.learning.evaluation import Evaluated, binary_quality, evaluated, holdout_start
 from postlake.operators.features import with_engagement
 from postlake.operators.joins import join_lookup
-from postlake.sources.storage import materialize
+from postlake.storage import materialize
 
 # An author's record is read as if it had this many more posts, all right on the threshold.
 _PRIOR_POSTS = 2

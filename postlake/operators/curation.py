@@ -26,12 +26,15 @@ def version() -> Column:
     return F.struct((-F.unix_micros("event_timestamp")).alias("age"), "event_timestamp", *_TIE_BREAKERS)
 
 
-def latest_versions(staged: DataFrame) -> DataFrame:
-    """The copy to keep of each staged post. Incomplete copies go first, so they displace nothing."""
+def latest_versions(staged: DataFrame, *figures: Column) -> DataFrame:
+    """The copy to keep of each staged post, with any ``figures`` aggregated over its complete copies.
+
+    Incomplete copies go first, so they displace nothing. Works on streams too.
+    """
     complete = staged.dropna(subset=["post_id", "content_clean", "timestamp"]).withColumnsRenamed(
         {"content_clean": "content", "timestamp": "event_timestamp"}
     )
-    return _least_copy(complete, version()).withColumns(
+    return _least_copy(complete, version(), *figures).withColumns(
         {"platform": none_if_empty("platform"), "event_date": utc_date("event_timestamp")}
     )
 
@@ -68,9 +71,9 @@ def curate_canonical_posts(feed: DataFrame, markers: Lexicon, loaded_at: datetim
     return _tag_and_stamp(kept, markers, loaded_at).select(CANONICAL_CURATED.names)
 
 
-def _least_copy(copies: DataFrame, copy: Column) -> DataFrame:
+def _least_copy(copies: DataFrame, copy: Column, *figures: Column) -> DataFrame:
     """An aggregate, not a window: a much repeated id shrinks to one row per map task before the shuffle."""
-    return copies.groupBy("post_id").agg(F.min(copy).alias("kept")).select("post_id", "kept.*").drop("age")
+    return copies.groupBy("post_id").agg(F.min(copy).alias("kept"), *figures).select("*", "kept.*").drop("kept", "age")
 
 
 def _tag_and_stamp(posts: DataFrame, markers: Lexicon, loaded_at: datetime | None) -> DataFrame:

@@ -32,8 +32,8 @@ STORED_DECIMALS = {
 
 def with_engagement(posts: DataFrame, thresholds: Thresholds = UNIFORM_THRESHOLD) -> DataFrame:
     """Add ``engagement_rate``, ``virality_score`` and ``is_trending``."""
-    rated = posts.withColumns({"engagement_rate": metrics.engagement_rate(), "virality_score": metrics.virality_score()})
-    return rated.withColumn("is_trending", thresholds.exceeded_by(F.col("engagement_rate")))
+    rates = {"engagement_rate": metrics.engagement_rate(), "virality_score": metrics.virality_score()}
+    return posts.withColumns(rates).withColumn("is_trending", thresholds.exceeded_by(F.col("engagement_rate")))
 
 
 def rank_hashtags(posts: DataFrame) -> DataFrame:

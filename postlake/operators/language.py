@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.text import is_longer_than, letter_runs
+from postlake.functions.text import is_longer_than
 from postlake.operators.columns import with_costly
 from postlake.operators.lexicon import Lexicon
 
@@ -19,12 +19,11 @@ def with_language(rows: DataFrame, text: str, markers: Lexicon) -> DataFrame:
 
     Ties go to the first language by name. Short texts and texts without markers are 'unknown'.
     """
-    bound, markers_in = markers.bind(rows, text)
-    tokens = F.when(is_longer_than(F.col(text), MAX_UNTAGGED_LENGTH), letter_runs(F.col(text)))
-    marked = with_costly(bound, _markers=markers_in(tokens, None))
+    is_telling = is_longer_than(F.col(text), MAX_UNTAGGED_LENGTH)
+    marked = with_costly(markers.attach(rows, text), _markers=F.when(is_telling, markers.found_in(F.col(text))))
 
     def candidate(language: str) -> Column:
-        hits = F.array_size(markers_in(F.col("_markers"), language))
+        hits = F.array_size(markers.among(F.col("_markers"), language))
         return F.struct((-hits).alias("minus_hits"), F.lit(language).alias("language"))
 
     candidates = [candidate(language) for language in markers.labels or [UNKNOWN]]

@@ -2,48 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.exact import digest
 from postlake.functions.listed import listed_items
-from postlake.functions.text import letter_runs
+from postlake.functions.text import letter_runs, may_hold
 from postlake.operators.joins import join_lookup
 
 # Lists up to this size travel inside the query plan; longer ones are joined.
 MAX_INLINE_WORDS = 5000
 
-# Picks from a list of lower-case tokens those under a label, or under any label for ``None``.
-Matcher = Callable[[Column, str | None], Column]
 
+class Lexicon(ABC):
+    """Lower-cased words, each under one or more ``labels``. Load it once and use it for any number of loads."""
 
-class Lexicon:
-    """Lower-cased words, each under one or more labels. Load it once and use it for any number of loads."""
+    labels: list[str]
 
-    def __init__(self, table: DataFrame, word: str, label: Column, max_inline: int = MAX_INLINE_WORDS):
-        self._entries = table.select(F.lower(word).alias("word"), label.alias("label")).dropna()
-        head = self._entries.take(max_inline + 1)
-        self._inline = sorted(set(head)) if len(head) <= max_inline else None
-        labelled = self._entries.select("label").distinct().collect() if self._inline is None else head
-        self.labels = sorted({row.label for row in labelled})
+    @abstractmethod
+    def attach(self, rows: DataFrame, text: str) -> DataFrame:
+        """``rows`` with the helper columns, if any, that the other methods need to match their ``text``."""
 
-    def bind(self, rows: DataFrame, text: str) -> tuple[DataFrame, Matcher]:
-        """Prepare ``rows`` for matching the letter runs of their ``text``.
+    @abstractmethod
+    def among(self, tokens: Column, label: str | None = None) -> Column:
+        """Those of some lower-case ``tokens`` that are listed under ``label``, or under any label."""
 
-        A short list becomes a hash set in the plan, so matching needs no shuffle at all. With a long
-        one, every row is given the few entries that its own text uses. Either way the matcher is
-        valid on the returned rows, which may have helper columns.
-        """
-        if self._inline is None:
-            return self._with_used_entries(rows, text), _in_used_entries
-        return rows, self._in_plan
+    @abstractmethod
+    def found_in(self, text: Column) -> Column:
+        """The letter runs of ``text`` that are listed, in lower case and with their repeats."""
 
-    def _in_plan(self, tokens: Column, label: str | None) -> Column:
-        return listed_items(tokens, [entry.word for entry in self._inline if label in (None, entry.label)])
 
-    def _with_used_entries(self, rows: DataFrame, text: str) -> DataFrame:
+class InlineLexicon(Lexicon):
+    """A short list of ``(word, label)``. It becomes a hash set in the plan, so matching needs no shuffle."""
+
+    def __init__(self, entries: Iterable[tuple[str, str]]):
+        self._entries = set(entries)
+        self.labels = sorted({label for _, label in self._entries})
+
+    def attach(self, rows: DataFrame, text: str) -> DataFrame:
+        return rows
+
+    def among(self, tokens: Column, label: str | None = None) -> Column:
+        return listed_items(tokens, sorted({word for word, under in self._entries if label in (None, under)}))
+
+    def found_in(self, text: Column) -> Column:
+        is_suspect = may_hold(text, [word for word, _ in self._entries])
+        return F.when(is_suspect, self.among(letter_runs(text))).otherwise(F.array())
+
+
+class JoinedLexicon(Lexicon):
+    """A table of ``word`` and ``label``, of any size. Each row is given the few entries that its text uses."""
+
+    def __init__(self, entries: DataFrame):
+        self._entries = entries
+        self.labels = sorted(label for (label,) in entries.select("label").distinct().collect())
+
+    def attach(self, rows: DataFrame, text: str) -> DataFrame:
         keyed = rows.withColumn("_text", digest(text))
         tokens = keyed.select("_text", F.explode(F.array_distinct(letter_runs(F.col(text)))).alias("word"))
         hits = tokens.join(self._entries, "word").select("_text", F.struct("word", "label").alias("entry"))
@@ -54,21 +71,29 @@ class Lexicon:
         )
         return join_lookup(keyed, used, ["_text"], weight="_copies", spread_by=rows.columns)
 
+    def among(self, tokens: Column, label: str | None = None) -> Column:
+        def is_listed(token: Column) -> Column:
+            if label is None:
+                return F.array_contains("_entries.word", token)
+            return F.array_contains("_entries", F.struct(token.alias("word"), F.lit(label).alias("label")))
 
-def _in_used_entries(tokens: Column, label: str | None) -> Column:
-    def is_used(token: Column) -> Column:
-        if label is None:
-            return F.array_contains("_entries.word", token)
-        return F.array_contains("_entries", F.struct(token.alias("word"), F.lit(label).alias("label")))
+        return F.filter(tokens, is_listed)
 
-    return F.filter(tokens, is_used)
+    def found_in(self, text: Column) -> Column:
+        return self.among(letter_runs(text))
 
 
 def marker_lexicon(markers: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> Lexicon:
     """Common words by language, from a table of ``word`` and ``lang``."""
-    return Lexicon(markers, "word", F.col("lang"), max_inline)
+    return _load(markers.select("word", F.col("lang").alias("label")), max_inline)
 
 
 def offensive_lexicon(terms: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> Lexicon:
     """Insults, from a table of ``term``."""
-    return Lexicon(terms, "term", F.lit("offensive"), max_inline)
+    return _load(terms.select(F.col("term").alias("word"), F.lit("offensive").alias("label")), max_inline)
+
+
+def _load(table: DataFrame, max_inline: int) -> Lexicon:
+    entries = table.withColumn("word", F.lower("word")).dropna()
+    head = entries.take(max_inline + 1)
+    return InlineLexicon(head) if len(head) <= max_inline else JoinedLexicon(entries)

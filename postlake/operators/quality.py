@@ -15,7 +15,7 @@ from postlake.operators.curation import version
 from postlake.operators.decoding import decode_payloads
 from postlake.operators.staging import ALL_NETWORK_RULES, MIN_TEXT_LENGTH, normalize_posts
 from postlake.schemas import RAW
-from postlake.sources.storage import materialize
+from postlake.storage import materialize
 
 DISCARD_REASONS = ("no_id", "no_text", "short_text", "no_time", "duplicate")
 

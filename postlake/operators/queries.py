@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.metrics import NETWORK_THRESHOLDS, UNIFORM_THRESHOLD, Thresholds
 from postlake.functions.times import utc_date, utc_hour
-from postlake.operators import features, quality
+from postlake.operators import expectations, features, quality
 from postlake.operators.language import with_language
 from postlake.operators.staging import ALL_NETWORK_RULES, normalize_posts
 from postlake.operators.toxicity import with_toxicity
@@ -110,3 +110,13 @@ def post_language(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     tagged = with_language(tables.read_spread("staged_posts"), "content_clean", tables.markers())
     return tagged.select("post_id", "detected_language", "marker_hits")
+
+
+def curated_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many curated posts fail each check of plausibility, with an example of each."""
+    return expectations.count_faults(Tables(spark, data_dir).read("curated_posts"), expectations.curated_faults())
+
+
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each network's posts reach the curated zone, and so when a day's figures are final."""
+    return expectations.load_delays(Tables(spark, data_dir).read("curated_posts"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.operators.joins import join_null_safe
-from postlake.sources.storage import materialize
+from postlake.storage import materialize
 
 
 def top_per_group(

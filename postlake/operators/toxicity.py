@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.text import letter_runs, words
+from postlake.functions.text import words
 from postlake.operators.columns import with_costly
 from postlake.operators.lexicon import Lexicon
 
@@ -18,15 +18,13 @@ def with_toxicity(rows: DataFrame, text: str, terms: Lexicon, toxic_score: float
     Most texts hold no insult, and one pass over their letters settles them. Only the rest is split
     into words, unless the caller reads ``words`` itself.
     """
-    bound, terms_in = terms.bind(rows, text)
 
     def offends(piece: Column) -> Column:
-        return F.array_size(terms_in(letter_runs(piece), None)) > 0
+        return F.array_size(terms.found_in(piece)) > 0
 
     pieces = words(F.col(text))
-    counted = with_costly(
-        bound, offensive_words=F.when(offends(F.col(text)), F.size(F.filter(pieces, offends))).otherwise(0)
-    )
+    offensive_words = F.when(offends(F.col(text)), F.size(F.filter(pieces, offends))).otherwise(0)
+    counted = with_costly(terms.attach(rows, text), offensive_words=offensive_words)
     hits = F.col("offensive_words")
     scored = with_costly(counted, _score=F.when(hits > 0, F.bround(hits / F.size(pieces), 4)).otherwise(0.0))
     return scored.select(

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlake import storage
 from postlake.operators.joins import join_null_safe
 from postlake.plans.reporting import Report, report
-from postlake.sources import storage
 from postlake.sources.zones import Zone
 
 TARGET_FILE_BYTES = 128 << 20

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake import storage
 from postlake.functions.times import utc_date, week_start
 from postlake.operators.staging import PER_LOAD_RULES, StagingRules, stage_posts
 from postlake.plans.reporting import Report, Tally, report
 from postlake.schemas import BOOLEAN, INT, STAGING, STRING, TIMESTAMP, record, retyped
-from postlake.sources import storage
 from postlake.sources.deliveries import posts_in, split_files
 from postlake.sources.zones import Zone, as_they_come
 

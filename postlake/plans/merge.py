@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlake import storage
 from postlake.functions.metrics import UNIFORM_THRESHOLD, Thresholds
 from postlake.operators.columns import conform
 from postlake.operators.curation import version
 from postlake.operators.features import build_features
 from postlake.operators.lexicon import Lexicon
 from postlake.plans.reporting import Report, report
-from postlake.sources import storage
 from postlake.sources.zones import Zone
 
+ACTIONS = ("inserted", "updated", "ignored")
+
 # Tells from the versions of an incoming and a stored copy whether the incoming one takes over.
 Precedence = Callable[[Column, Column], Column]
 
@@ -35,43 +38,53 @@ def merge_posts(
 ) -> Report:
     """Upsert curated ``posts``, one per ``post_id``, into a curated zone, which may not exist yet.
 
-    Only partitions whose rows really change are rewritten, among them those that a post moves out of.
-    A merge that stopped can simply be run again. ``actions_path`` gets each incoming ``post_id`` with
-    its ``action``: 'inserted', 'updated' or 'ignored'.
+    New posts are appended. A partition is rewritten only if one of its stored posts really changes, or
+    moves in or out. A merge that stopped can simply be run again. ``actions_path`` gets each incoming
+    ``post_id`` with its ``action``: 'inserted', 'updated' or 'ignored'.
     """
     storage.make_folder(zone.spark, zone.path)
     zone.recover()
     stored = zone.read()
     with storage.Scratch(zone.spark, "merge") as scratch:
-        incoming = scratch.save(posts)
-        verdicts = scratch.save(_judge(zone, stored, incoming, precedence))
+        incoming, days = scratch.save_measured(posts, F.collect_set("event_date"))
+        verdicts, summary = scratch.save_measured(_judge(zone, stored, incoming, days, precedence), _summary())
         if actions_path:
             verdicts.select("post_id", "action").write.mode("overwrite").parquet(actions_path)
 
-        summary = verdicts.agg(
-            *[F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated", "ignored")],
-            F.array_union(*[F.collect_set(F.when(F.col("changes"), F.col(key))) for key in ("from", "to")]).alias("keys"),
-        ).first()
-        if summary.keys:
-            changed = verdicts.where("changes").select("post_id")
-            staying = stored.where(zone.is_in(summary.keys)).join(changed, "post_id", "left_anti")
-            zone.swap_partitions(summary.keys, staying.unionByName(incoming.join(changed, "post_id", "left_semi")))
+        changed = verdicts.where("changes").select("post_id")
+        arriving = incoming.join(changed, "post_id", "left_semi")
+        if summary.rewritten:
+            staying = stored.join(changed, "post_id", "left_anti")
+            zone.swap_partitions(summary.rewritten, staying.unionByName(arriving).where(zone.is_in(summary.rewritten)))
+        if summary.appended:
+            zone.append(arriving.where(zone.is_in(summary.appended)))
     return report(
         "merge",
-        inserted=summary.inserted,
-        updated=summary.updated,
-        ignored=summary.ignored,
-        partitions_rewritten=len(summary.keys),
+        **{action: summary[action] for action in ACTIONS},
+        partitions_rewritten=len(summary.rewritten),
+        partitions_appended=len(summary.appended),
+    )
+
+
+def _summary() -> Column:
+    """Over all verdicts: how often each action is taken, and which partitions are rewritten and appended to."""
+    action = F.col("action")
+    replaces = (action == "updated") & F.col("changes")
+    rewritten = F.array_union(*[F.collect_set(F.when(replaces, F.col(end))) for end in ("from", "to")])
+    return F.struct(
+        *[F.count_if(action == name).alias(name) for name in ACTIONS],
+        rewritten.alias("rewritten"),
+        F.array_except(F.collect_set(F.when(action == "inserted", F.col("to"))), rewritten).alias("appended"),
     )
 
 
-def _judge(zone: Zone, stored: DataFrame, incoming: DataFrame, precedence: Precedence) -> DataFrame:
+def _judge(zone: Zone, stored: DataFrame, incoming: DataFrame, days: list[date], precedence: Precedence) -> DataFrame:
     """Each incoming post's ``action``, whether it ``changes`` the zone, and its ``from`` and ``to`` partitions.
 
     A stored copy from another day differs in time, which settles the matter. So outside the load's own
-    days the scan reads nothing but ids and times.
+    ``days`` the scan reads nothing but ids and times.
     """
-    on_load_days = F.col("event_date").isin([day for (day,) in incoming.select("event_date").distinct().collect()])
+    on_load_days = F.col("event_date").isin(days)
     far = stored.where(~on_load_days).select("post_id", "event_timestamp", *zone.partition_by)
     matches = (
         stored.where(on_load_days)

@@ -22,8 +22,8 @@ from postlake.plans.publishing import publish
 from postlake.plans.refresh import Lake, refresh_lake
 from postlake.sources import zones
 from postlake.sources.raw import write_json_lines
-from postlake.sources.storage import Scratch
 from postlake.sources.tables import Tables
+from postlake.storage import Scratch
 
 
 class Sandbox:
@@ -95,7 +95,8 @@ def canonical_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical feed's features: engagement by followers, zero without a base, and one trending bar."""
     box = Sandbox(spark, data_dir)
-    jobs.derive_canonical_features(spark, _curate_canonical(spark, box).path, box.lake.features.path, box.tables.terms())
+    curated = _curate_canonical(spark, box)
+    jobs.derive_canonical_features(spark, curated.path, box.lake.features.path, box.tables.terms())
     return _without_load_time(zones.canonical_features_zone(spark, box.lake.features.path))
 
 
@@ -110,12 +111,18 @@ def upsert_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     zone, actions_path = box.fill_curated(), f"{box.root}/actions"
     merge_posts(zone, _staged_load(box.tables), actions_path=actions_path)
     actions = spark.read.parquet(actions_path).where(F.col("action") != "ignored")
-    return (
-        zone.read()
-        .select("post_id", "platform", "user_id", "content", "likes", "hashtags", "event_timestamp", "event_date", "detected_language")
-        .join(actions, "post_id", "left")
-        .fillna({"action": "kept"})
+    posts = zone.read().select(
+        "post_id",
+        "platform",
+        "user_id",
+        "content",
+        "likes",
+        "hashtags",
+        "event_timestamp",
+        "event_date",
+        "detected_language",
     )
+    return posts.join(actions, "post_id", "left").fillna({"action": "kept"})
 
 
 def overwrite_touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake import storage
 from postlake.functions.metrics import UNIFORM_THRESHOLD, Thresholds
 from postlake.operators.lexicon import Lexicon
 from postlake.operators.staging import PER_LOAD_RULES, StagingRules
 from postlake.plans import jobs
 from postlake.plans.reporting import Report, log
-from postlake.sources import storage
 from postlake.sources.zones import Zone, curated_zone, features_zone, staging_zone
 
 # Seconds to wait before the first and the second retry of a failed job.

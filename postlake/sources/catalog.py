@@ -6,7 +6,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from postlake.sources import storage
+from postlake import storage
 from postlake.sources.zones import Zone
 
 

@@ -66,10 +66,5 @@ def split_files(files: DataFrame) -> DataFrame:
 
 def posts_in(split: DataFrame, fields: Sequence[str] = tuple(RAW.names)) -> DataFrame:
     """The raw posts of split files, each with its ``file_path`` and its ``position`` there, from 1."""
-    payloads = split.select("file_path", F.posexplode("payloads").alias("index", "payload"))
-    return decode_payloads(payloads, fields).select("file_path", (F.col("index") + 1).alias("position"), *fields)
-
-
-def damaged_in(split: DataFrame) -> DataFrame:
-    """The files whose reading ended early, with the number of posts that were saved from each."""
-    return split.where("damaged").select("file_path", "landed_at", F.size("payloads").alias("posts_recovered"))
+    payloads = split.select("file_path", F.posexplode("payloads").alias("position", "payload"))
+    return decode_payloads(payloads, fields).withColumn("position", F.col("position") + 1).drop("payload")

@@ -6,30 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.text import post_text
-from postlake.operators.decoding import decode_payloads
 from postlake.operators.staging import TEXT_FIELDS
 from postlake.schemas import COMMON_FIELDS
-from postlake.sources.deliveries import damaged_in, posts_in, split_files
-from postlake.sources.storage import Scratch
 from postlake.sources.tables import Tables
+from postlake.sources.unpacking import unpack_files, unpack_records
+from postlake.storage import Scratch
 
 
-def read_landed_files(spark: SparkSession, data_dir: str, damaged_path: str | None = None) -> DataFrame:
-    """Every post in the delivery files, whatever their layout. Damaged files are listed at ``damaged_path``."""
-    split = split_files(Tables(spark, data_dir).read("landed_files"))
-    damaged_in(split).write.mode("overwrite").parquet(damaged_path or Scratch(spark, "files").path("damaged"))
-    return posts_in(split, [*COMMON_FIELDS, *TEXT_FIELDS, "hashtags"]).select(
-        "file_path", "position", *COMMON_FIELDS, post_text(*map(F.col, TEXT_FIELDS)).alias("content_raw"), "hashtags"
-    )
+def read_landed_files(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Every post in the delivery files, whatever their layout, with the damaged files listed apart."""
+    files = Tables(spark, data_dir).read("landed_files")
+    output_path = output_path or Scratch(spark, "files").root
+    posts = unpack_files(files, output_path, [*COMMON_FIELDS, *TEXT_FIELDS, "hashtags"]).where("readable")
+    content = post_text(*map(F.col, TEXT_FIELDS))
+    return posts.select("file_path", "position", *COMMON_FIELDS, content.alias("content_raw"), "hashtags")
 
 
-def decode_stream_records(spark: SparkSession, data_dir: str, unreadable_path: str | None = None) -> DataFrame:
-    """Each distinct stream record as a typed raw post. Unreadable ones are also kept at ``unreadable_path``."""
-    records = Tables(spark, data_dir).read("stream_records").distinct()
-    unreadable = decode_payloads(records, fields=()).where(~F.col("readable")).drop("readable")
-    unreadable.write.mode("overwrite").parquet(unreadable_path or Scratch(spark, "records").path("unreadable"))
+def decode_stream_records(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Each distinct stream record as a typed raw post, with the unreadable ones kept apart."""
+    records = Tables(spark, data_dir).read("stream_records")
+    output_path = output_path or Scratch(spark, "records").root
     flat = [*COMMON_FIELDS, "hashtags", "likes", "upvotes"]
-    return decode_payloads(records, [*flat, "coordenadas", "musica", "comentarios_top"]).select(
+    return unpack_records(records, output_path, [*flat, "coordenadas", "musica", "comentarios_top"]).select(
         "seq_no",
         "readable",
         *flat,

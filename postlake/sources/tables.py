@@ -6,9 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake import schemas
+from postlake import schemas, storage
 from postlake.operators.lexicon import Lexicon, marker_lexicon, offensive_lexicon
-from postlake.sources import storage
 
 TABLE_SCHEMAS = {
     "raw_posts": schemas.RAW,

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlake import schemas
+from postlake import schemas, storage
 from postlake.functions.listed import is_listed
 from postlake.session import overridden
-from postlake.sources import storage
 
 # Decides which task writes which rows, and so how many files a partition gets.
 Layout = Callable[[DataFrame], DataFrame]
@@ -56,12 +55,17 @@ class Zone:
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the whole zone."""
-        self._write(rows, "static", layout)
+        self._write(rows, layout, "overwrite", partitionOverwriteMode="static")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files beside those that are there."""
+        self.recover()
+        self._write(rows, None, "append")
 
     def overwrite_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the files of all others alone."""
         self.recover()
-        self._write(rows, "dynamic", layout)
+        self._write(rows, layout, "overwrite", partitionOverwriteMode="dynamic")
 
     def empty_partitions(self, keys: Sequence[str]) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite cannot do."""
@@ -119,7 +123,7 @@ class Zone:
 
     def _apply(self, journal: str, layout: Layout | None = None) -> None:
         rows = self._scan(f"{journal}/rows")
-        self._write(rows, "dynamic", layout)
+        self._write(rows, layout, "overwrite", partitionOverwriteMode="dynamic")
         filled = {key for (key,) in rows.select(self.partition_key()).distinct().collect()}
         self.empty_partitions([key for key in self._keys_in(journal) if key not in filled])
 
@@ -127,12 +131,11 @@ class Zone:
         with self._tuned():
             return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, layout: Layout | None = None) -> None:
+    def _write(self, rows: DataFrame, layout: Layout | None, mode: str, **options: str) -> None:
         """By default a small partition gets one file, and adaptive execution splits a large one by size."""
         arranged = layout(rows) if layout else rows.hint("rebalance", *self.partition_by)
         with self._tuned():
-            writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-            writer.partitionBy(*self.partition_by).parquet(self.path)
+            arranged.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
 
     def _tuned(self) -> AbstractContextManager[None]:
         """Listing and creating files costs by the file, not by the byte, so size the tasks by the cores."""

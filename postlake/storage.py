@@ -10,8 +10,13 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
+from postlake.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Below the shared folder, this one holds the scratch space of this process and nothing else.
+_OWN_FOLDER = f"postlake-{uuid.uuid4().hex}"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -68,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postlake-"))
     return spark.sparkContext.getCheckpointDir()
@@ -78,13 +83,13 @@ class Scratch:
     """A new folder of this run's own, by default in the shared folder.
 
     What is saved here outlives any executor. Used in a ``with`` block the folder is removed at the
-    end; otherwise it stays, so that a lazy result can still read from it.
+    end; otherwise it stays until :func:`clear_scratch`, so that a lazy result can still read from it.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self._spark = spark
         self._saved = 0
-        self.root = f"{parent or shared_folder(spark) + '/postlake'}/{purpose}-{uuid.uuid4().hex}"
+        self.root = f"{parent or _own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
     def __enter__(self) -> Scratch:
         return self
@@ -124,6 +129,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession, "table").save(rows)
 
 
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this process has written. Call it once all results are used or saved."""
+    files, location = _locate(spark, _own_folder(spark))
+    files.delete(location, True)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -12,7 +12,7 @@ from postlake.operators.lexicon import Lexicon
 from postlake.operators.staging import TEXT_FIELDS, normalize_posts
 from postlake.operators.toxicity import with_toxicity
 from postlake.schemas import STRING, record
-from postlake.sources.storage import Scratch
+from postlake.storage import Scratch
 from postlake.streaming.batch_log import BatchLog
 from postlake.streaming.runtime import FLUSH_SECONDS, start_batches
 
@@ -27,7 +27,11 @@ def toxicity_alerts(records: DataFrame, terms: Lexicon) -> DataFrame:
 
 
 def raise_toxicity_alerts(
-    records: DataFrame, output_path: str, checkpoint_path: str, terms: Lexicon, flush_seconds: int | None = FLUSH_SECONDS
+    records: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    terms: Lexicon,
+    flush_seconds: int | None = FLUSH_SECONDS,
 ) -> StreamingQuery:
     """Append each alert once, however much later its post is sent again.
 

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from postlake import storage
 from postlake.operators.columns import conform
-from postlake.sources import storage
 
 # Runs of this many batches are summed up in one folder, so a reader opens few folders however old the log.
 SUMMARY_SPANS = (32**3, 32**2, 32)

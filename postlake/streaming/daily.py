@@ -1,28 +1,32 @@
 """The daily report per network, corrected as late and revised posts arrive.
 
-A streaming aggregation cannot take a replaced version back out of a sum. So the job remembers the kept
-version of every post, and each batch publishes signed corrections: plus the new, minus the old.
+A streaming aggregation cannot take a replaced version back out of a sum. So Spark's state only picks the
+version to keep of each post, and the sums are kept like accounts: a ledger holds what each post has added
+to them, and every batch books the difference between that and what the post should add now.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlake.functions.exact import SUMMABLE, mean_of
-from postlake.operators.columns import as_rows
-from postlake.operators.curation import latest_versions, version
+from postlake.functions.times import utc_date
+from postlake.operators.curation import latest_versions
 from postlake.operators.decoding import decode_payloads
 from postlake.operators.features import with_engagement
 from postlake.operators.lexicon import Lexicon
 from postlake.operators.staging import PER_LOAD_RULES, StagingRules, stage_posts
 from postlake.operators.toxicity import with_toxicity
 from postlake.schemas import DATE, LONG, STRING, record
-from postlake.sources.storage import Scratch
+from postlake.storage import Scratch
 from postlake.streaming.batch_log import BatchLog
 from postlake.streaming.runtime import FLUSH_SECONDS, start_batches
 
+_GROUP = {"event_date": DATE, "platform": STRING}
 _SUMS = {"posts": LONG, "rated": LONG, "trending": LONG, "engagement": SUMMABLE, "toxicity": SUMMABLE}
 
 
@@ -34,71 +38,66 @@ def track_daily_evolution(
     flush_seconds: int | None = FLUSH_SECONDS,
     rules: StagingRules = PER_LOAD_RULES,
 ) -> StreamingQuery:
-    """Publish after each batch how the figures of each day and network have changed."""
-
-    def correct(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        posts = latest_versions(stage_posts(decode_payloads(batch, rules.raw_fields()), rules))
-        with Scratch(spark, "daily") as scratch:
-            incoming = scratch.save(_entries(posts, terms))
-            versions = BatchLog(spark, f"{output_path}/versions", incoming.schema, _kept_entries)
-            earlier = versions.changes(before=batch_id).join(incoming.select("post_id"), "post_id", "left_semi")
-            replacements = scratch.save(
-                incoming.join(_kept_entries(earlier).withColumnRenamed("entry", "old"), "post_id", "left").where(
-                    F.col("old").isNull() | (F.col("entry.version") < F.col("old.version"))
-                )
+    """Publish after each batch how the figures of each day and network have changed.
+
+    Only a post that came more than once can be in the ledger already, and not before the date of its earliest
+    copy. So a batch reads the ledger only as far back as its oldest repeated post.
+    """
+    booked_since = F.when(F.count("*") > 1, utc_date(F.min("event_timestamp"))).alias("booked_since")
+    kept = latest_versions(stage_posts(decode_payloads(records, rules.raw_fields()), rules), booked_since)
+
+    def book(posts: DataFrame, batch_id: int) -> None:
+        ledger, figures = _ledger(posts.sparkSession, output_path), _figures(posts.sparkSession, output_path)
+        with Scratch(posts.sparkSession, "daily") as scratch:
+            due, since = scratch.save_measured(_shares(posts, terms), F.min("booked_since"))
+            reversals = (
+                ledger.changes(before=batch_id)
+                .where(F.col("event_date") >= F.lit(since))
+                .join(due.dropna(subset="booked_since"), "post_id", "left_semi")
+                .withColumns({name: -F.col(name) for name in _SUMS})
             )
-            corrections = replacements.select(as_rows(_signed("entry", 1), _signed("old", -1))).dropna(subset="posts")
-            _figures(spark, output_path).append(_net(corrections), batch_id)
-            versions.append(replacements, batch_id)
+            ledger.append(ledger.fold(due.drop("booked_since").unionByName(reversals)), batch_id)
+        figures.append(figures.fold(ledger.changes(batch_id, batch_id + 1)), batch_id)
 
-    return start_batches(records, correct, checkpoint_path, flush_seconds)
+    return start_batches(kept, book, checkpoint_path, flush_seconds)
 
 
 def read_daily_evolution(spark: SparkSession, path: str) -> DataFrame:
     """The report as it stands. A day and network whose posts have all moved elsewhere is not in it."""
-    return (
-        _figures(spark, path)
-        .current()
-        .where(F.col("posts") > 0)
-        .select(
-            "event_date",
-            "platform",
-            F.col("posts").alias("posts_del_dia"),
-            (100 * mean_of(F.col("engagement"), F.col("rated"))).alias("engagement_promedio"),
-            F.col("trending").alias("posts_trending"),
-            mean_of(F.col("toxicity"), F.col("posts")).alias("toxicidad_promedio"),
-        )
+    sums = _figures(spark, path).current()
+    return sums.select(
+        *_GROUP,
+        F.col("posts").alias("posts_del_dia"),
+        (100 * mean_of(F.col("engagement"), F.col("rated"))).alias("engagement_promedio"),
+        F.col("trending").alias("posts_trending"),
+        mean_of(F.col("toxicity"), F.col("posts")).alias("toxicidad_promedio"),
     )
 
 
-def _entries(posts: DataFrame, terms: Lexicon) -> DataFrame:
-    """Each post's ``entry``: its version, and what it adds to the sums of its day and network."""
-    entry = F.struct(
-        version().alias("version"),
-        "event_date",
-        "platform",
+def _shares(posts: DataFrame, terms: Lexicon) -> DataFrame:
+    """What each post adds to the sums of its day and network."""
+    return with_toxicity(with_engagement(posts), "content", terms).select(
+        "post_id",
+        "booked_since",
+        *_GROUP,
         F.lit(1).alias("posts"),
         F.col("engagement_rate").isNotNull().cast("int").alias("rated"),
         F.zeroifnull(F.col("is_trending").cast("int")).alias("trending"),
         F.zeroifnull("engagement_rate").cast(SUMMABLE).alias("engagement"),
         F.col("toxicity_score").cast(SUMMABLE).alias("toxicity"),
     )
-    return with_toxicity(with_engagement(posts), "content", terms).select("post_id", entry.alias("entry"))
-
-
-def _kept_entries(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("post_id").agg(F.min("entry").alias("entry"))
 
 
-def _signed(entry: str, sign: int) -> dict[str, Column]:
-    values = {name: F.col(entry)[name] for name in ("event_date", "platform", *_SUMS)}
-    return {name: -value if sign < 0 and name in _SUMS else value for name, value in values.items()}
+def _net(keys: list[str], entries: DataFrame) -> DataFrame:
+    """The sums of each key, unless they all cancel out."""
+    sums = entries.groupBy(keys).agg(*[F.sum(name).alias(name) for name in _SUMS])
+    return sums.where(F.greatest(*[F.col(name) != 0 for name in _SUMS]))
 
 
-def _net(corrections: DataFrame) -> DataFrame:
-    return corrections.groupBy("event_date", "platform").agg(*[F.sum(name).alias(name) for name in _SUMS])
+def _ledger(spark: SparkSession, path: str) -> BatchLog:
+    schema = record(post_id=STRING, **_GROUP, **_SUMS)
+    return BatchLog(spark, f"{path}/ledger", schema, partial(_net, ["post_id", *_GROUP]))
 
 
 def _figures(spark: SparkSession, path: str) -> BatchLog:
-    return BatchLog(spark, f"{path}/figures", record(event_date=DATE, platform=STRING, **_SUMS), _net)
+    return BatchLog(spark, f"{path}/figures", record(**_GROUP, **_SUMS), partial(_net, list(_GROUP)))

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postlake.plans.refresh import Lake, refresh_lake
 from postlake.schemas import ATTRIBUTES
 from postlake.sources.raw import HOUR_FOLDERS, read_landed_records
-from postlake.sources.storage import Scratch
 from postlake.sources.tables import Tables
 from postlake.sources.zones import curated_zone
+from postlake.storage import Scratch
 from postlake.streaming import alerts, authors, curated, daily, hashtags, health, ingest
 from postlake.streaming.runtime import DRAIN, read_records
 
@@ -24,6 +25,14 @@ def ingest_stream_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select("seq_no", "partition_key", hour.alias("arrival_hour"), "payload")
 
 
+def lake_refresh_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features zone after the whole way: the stream lands in the raw zone, and the three batch jobs follow."""
+    tables, lake_path = Tables(spark, data_dir), Scratch(spark, "lake").root
+    raw_path = _drain(spark, data_dir, ingest.land_records)
+    refresh_lake(spark, raw_path, lake_path, tables.markers(), tables.terms(), layout="records")
+    return Lake.at(spark, lake_path).features.read().drop("ingestion_timestamp")
+
+
 def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post of the stream once, although producers retry and the stream redelivers."""
     passed = ingest.read_passed_posts(spark, _drain(spark, data_dir, ingest.pass_posts_once))

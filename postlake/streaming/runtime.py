@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postlake import storage
 from postlake.functions.times import parse_time
 from postlake.operators.columns import with_costly
 from postlake.operators.decoding import decode_payloads
 from postlake.schemas import STREAM_RECORDS
 from postlake.session import overridden
-from postlake.sources import storage
 
 FLUSH_SECONDS = 60
 # In place of a flush interval: work off what has arrived, then stop.
