@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlake import storage
 from postlake.functions.times import utc_date, week_start
 from postlake.operators.staging import PER_LOAD_RULES, StagingRules, stage_posts
-from postlake.plans.reporting import Report, Tally, report
+from postlake.plans.reporting import Report, report
 from postlake.schemas import BOOLEAN, INT, STAGING, STRING, TIMESTAMP, record, retyped
 from postlake.sources.deliveries import posts_in, split_files
 from postlake.sources.zones import Zone, as_they_come
@@ -53,17 +53,16 @@ class FileLoader:
         if count == 0:
             return report("file load", files=0, staged=0)
 
-        tally = Tally(staged=F.lit(True))
         split = split_files(unseen.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest)))).persist()
         try:
             posts = stage_posts(posts_in(split, self.rules.raw_fields()), self.rules, keep=["file_path"])
-            self.zone().overwrite_partitions(tally.watch(posts).withColumn("load_id", F.lit(load_id)), as_they_come)
+            staged = self.zone().overwrite_partitions(posts.withColumn("load_id", F.lit(load_id)), as_they_come)
             entries = split.select("file_path", "landed_at", F.size("payloads").alias("posts_read"), "damaged")
             entries.write.mode("overwrite").parquet(f"{self.ledger_path}/load_id={load_id}")
             storage.write_note(self.spark, f"{self.ledger_path}/load_id={load_id}/_FINISHED")
         finally:
             split.unpersist()
-        return report("file load", files=count, **tally.counts())
+        return report("file load", files=count, staged=staged)
 
     def weekly_summary(self) -> DataFrame:
         """For each UTC week of landing: the files loaded, the posts in them, and how many of those are staged."""

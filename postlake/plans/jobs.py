@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlake import schemas
@@ -12,7 +12,7 @@ from postlake.operators.features import build_canonical_features, build_features
 from postlake.operators.lexicon import Lexicon
 from postlake.operators.quality import discarded_rows, row_accounting
 from postlake.operators.staging import PER_LOAD_RULES, StagingRules, is_stageable, normalize_posts
-from postlake.plans.reporting import Report, Tally, report
+from postlake.plans.reporting import Report, report
 from postlake.sources import zones
 from postlake.sources.raw import RAW_READERS, read_json_lines
 
@@ -24,18 +24,18 @@ def stage(
 
     ``layout`` names the reader for the raw files; see :data:`postlake.sources.raw.RAW_READERS`.
     """
-    tally = Tally(read=F.lit(True), kept=is_stageable(), discarded=~is_stageable())
-    posts = tally.watch(normalize_posts(RAW_READERS[layout](spark, input_path), rules))
-    zones.staging_zone(spark, output_path).overwrite(posts.where(is_stageable()), layout=zones.as_they_come)
-    return report("staging", **tally.counts())
+    loaded = Observation()
+    # Counting here also keeps Spark from moving the filter below the cleaning, which would then run twice.
+    posts = normalize_posts(RAW_READERS[layout](spark, input_path), rules).observe(loaded, F.count("*").alias("rows"))
+    kept = zones.staging_zone(spark, output_path).overwrite(posts.where(is_stageable()), zones.as_they_come)
+    read = loaded.get["rows"]
+    return report("staging", read=read, kept=kept, discarded=read - kept)
 
 
 def curate(spark: SparkSession, input_path: str, output_path: str, markers: Lexicon) -> Report:
     """Overwrite the curated zone with the latest complete copy of each post in the staging zone."""
-    tally = Tally(written=F.lit(True))
     posts = curate_posts(zones.staging_zone(spark, input_path).read(), markers)
-    zones.curated_zone(spark, output_path).overwrite(tally.watch(posts))
-    return report("curated", **tally.counts())
+    return report("curated", written=zones.curated_zone(spark, output_path).overwrite(posts))
 
 
 def derive_features(
@@ -47,20 +47,16 @@ def derive_features(
     replace_all: bool = False,
 ) -> Report:
     """Write the features of a curated zone. Partitions that get no rows stay, unless ``replace_all``."""
-    tally = Tally(written=F.lit(True))
     curated = zones.curated_zone(spark, input_path).read()
     zone = zones.features_zone(spark, output_path)
     write = zone.overwrite if replace_all else zone.overwrite_partitions
-    write(tally.watch(build_features(curated, terms, thresholds)))
-    return report("features", read=curated.count(), **tally.counts())
+    return report("features", read=curated.count(), written=write(build_features(curated, terms, thresholds)))
 
 
 def curate_canonical(spark: SparkSession, input_path: str, output_path: str, markers: Lexicon) -> Report:
     """Overwrite the canonical feed's curated zone from its JSON lines."""
-    tally = Tally(written=F.lit(True))
     posts = curate_canonical_posts(read_json_lines(spark, input_path, schemas.CANONICAL), markers)
-    zones.canonical_curated_zone(spark, output_path).overwrite(tally.watch(posts))
-    return report("canonical curated", **tally.counts())
+    return report("canonical curated", written=zones.canonical_curated_zone(spark, output_path).overwrite(posts))
 
 
 def derive_canonical_features(
@@ -70,10 +66,8 @@ def derive_canonical_features(
     curated = zones.canonical_curated_zone(spark, input_path)
     if not curated.is_complete():
         raise FileNotFoundError(f"no finished curated zone at {input_path}")
-    tally = Tally(written=F.lit(True))
     features = build_canonical_features(curated.read(), terms, thresholds)
-    zones.canonical_features_zone(spark, output_path).overwrite(tally.watch(features))
-    return report("canonical features", **tally.counts())
+    return report("canonical features", written=zones.canonical_features_zone(spark, output_path).overwrite(features))
 
 
 def account_for_rows(raw: DataFrame, discarded_path: str) -> DataFrame:

@@ -4,30 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
-
 Report = dict[str, int]
 
 log = logging.getLogger("postlake")
 
 
-class Tally:
-    """Counts rows as they pass through a job's own write, instead of in extra passes."""
-
-    def __init__(self, **conditions: Column):
-        self._conditions = conditions
-        self._observation = Observation()
-
-    def watch(self, rows: DataFrame) -> DataFrame:
-        """``rows``, counted by the first action on them."""
-        return rows.observe(self._observation, *[F.count_if(c).alias(name) for name, c in self._conditions.items()])
-
-    def counts(self) -> Report:
-        """How many rows met each condition. Waits for the action to end."""
-        return self._observation.get
-
-
 def report(job: str, **counts: int) -> Report:
     """Log a job's counts and return them."""
     log.info("%s: %s", job, ", ".join(f"{name}={count}" for name, count in counts.items()))

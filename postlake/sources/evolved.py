@@ -16,9 +16,9 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 def read_mixed_layouts(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """All Parquet files below ``path`` as one table, although partition discovery would refuse their folders.
 
-    Without a ``schema`` the columns are the union of the files' columns. ``platform`` and ``event_date``
-    come from the folder names, else from the files. A date that neither has is that of
-    ``event_timestamp``. ``date_source`` tells which it was: 'path', 'file' or 'timestamp'.
+    ``schema`` declares the union of the files' columns; without it, a pass over all footers finds that union.
+    ``platform`` and ``event_date`` come from the folder names, else from the files. A date that neither has
+    is that of ``event_timestamp``. ``date_source`` tells which it was: 'path', 'file' or 'timestamp'.
     """
     reader = spark.read.option("recursiveFileLookup", True)
     rows = (reader.schema(schema) if schema else reader.option("mergeSchema", True)).parquet(path)

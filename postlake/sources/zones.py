@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,19 +53,19 @@ class Zone:
             rows = rows.where(~self.is_in(self._keys_in(journal))).unionByName(self._scan(f"{journal}/rows"))
         return rows
 
-    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Replace the whole zone."""
-        self._write(rows, layout, "overwrite", partitionOverwriteMode="static")
+    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> int:
+        """Replace the whole zone. Like the other writes, this returns the number of rows written."""
+        return self._write(rows, layout, "overwrite", partitionOverwriteMode="static")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files beside those that are there."""
+    def overwrite_partitions(self, rows: DataFrame, layout: Layout | None = None) -> int:
+        """Replace the partitions that ``rows`` fall in, and leave the files of all others alone."""
         self.recover()
-        self._write(rows, None, "append")
+        return self._write(rows, layout, "overwrite", partitionOverwriteMode="dynamic")
 
-    def overwrite_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the files of all others alone."""
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` as new files beside those that are there."""
         self.recover()
-        self._write(rows, layout, "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(rows, None, "append")
 
     def empty_partitions(self, keys: Sequence[str]) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite cannot do."""
@@ -131,11 +131,17 @@ class Zone:
         with self._tuned():
             return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
 
-    def _write(self, rows: DataFrame, layout: Layout | None, mode: str, **options: str) -> None:
-        """By default a small partition gets one file, and adaptive execution splits a large one by size."""
+    def _write(self, rows: DataFrame, layout: Layout | None, mode: str, **options: str) -> int:
+        """By default a small partition gets one file, and adaptive execution splits a large one by size.
+
+        Rows are counted behind the last shuffle, where Spark neither repeats a task nor skips an empty stage.
+        """
+        written = Observation()
         arranged = layout(rows) if layout else rows.hint("rebalance", *self.partition_by)
+        writer = arranged.observe(written, F.count("*").alias("rows")).write.partitionBy(*self.partition_by)
         with self._tuned():
-            arranged.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
+            writer.mode(mode).options(**options).parquet(self.path)
+        return written.get["rows"]
 
     def _tuned(self) -> AbstractContextManager[None]:
         """Listing and creating files costs by the file, not by the byte, so size the tasks by the cores."""
