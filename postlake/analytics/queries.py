@@ -7,6 +7,7 @@ equals the same report on a written zone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlake.analytics import authors, engagement, hashtags, moderation, reports, sketches, vocabulary
 from postlake.operators import features
@@ -32,13 +33,16 @@ def report_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_hashtag_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each network's tagged posts spread over best hashtag ranks."""
-    return reports.hashtag_ranks(features.ranks_of_tagged_posts(features.as_filed(_posts(spark, data_dir))))
+    posts = features.as_filed(_posts(spark, data_dir))
+    return reports.hashtag_ranks(features.ranks_of_tagged_posts(posts, ["post_id", "platform"]))
 
 
-def report_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most active profiles of author, network and language."""
+def report_active_users(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The most active profiles of author, network and language."""
     rated = features.with_engagement(features.as_filed(_posts(spark, data_dir)))
-    return reports.active_users(features.as_stored(features.with_author_activity(rated, rated)))
+    # Every author has a profile, so the first profiles belong to no more than as many authors.
+    leaders = features.author_activity(rated).orderBy(F.desc("total_posts_by_user"), "user_id").limit(top)
+    return reports.active_users(rated.join(F.broadcast(features.as_stored(leaders)), "user_id"), top)
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1,4 @@
-"""Models learned from posts and labelled texts. Whatever predicts is measured on data that it did not see."""
+"""Models learned from posts and labelled texts. Whatever predicts is measured on data that it did not see.
+
+A ``model_path`` names a new folder, so that learning never replaces a model that other jobs are using.
+"""

@@ -52,7 +52,7 @@ def cross_fit(texts: DataFrame, label: Column, model_path: str, keys: Sequence[s
     model = _with_evidence(complete, shares[_UNLABELLED]).select("piece", "uses", "evidence", _strings(labels))
     # Common pieces stay even without evidence, so that a later join knows them to be hot keys.
     is_needed = F.col("evidence").isNotNull() | (F.col("uses") >= MIN_HOT_ROWS)
-    model.where(is_needed).write.mode("overwrite").parquet(model_path)
+    model.where(is_needed).write.parquet(model_path)
 
     elsewhere = _longs([F.sum(name).over(Window.partitionBy("piece")) - F.col(name) for name in in_fold])
     by_fold = _with_evidence(counts.withColumn("seen", elsewhere), shares[F.col("fold")])

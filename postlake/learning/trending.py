@@ -37,7 +37,7 @@ def predict_trending(posts: DataFrame, model_path: str, test_days: int = 14) ->
     train = vectors.where(~F.col("is_test")).withColumn("label", F.col("is_trending").cast("double"))
     test, probability = vectors.where("is_test"), F.lit(0.5)
     if train.select("label").distinct().count() == 2:
-        LogisticRegression(maxIter=15, regParam=0.005, tol=1e-4).fit(train).write().overwrite().save(model_path)
+        LogisticRegression(maxIter=15, regParam=0.005, tol=1e-4).fit(train).save(model_path)
         # Unlike the fitted model, the saved one has no training summary, which Spark cannot always ship to tasks.
         model = LogisticRegressionModel.load(model_path)
         test, probability = model.transform(test), vector_to_array("probability")[1]

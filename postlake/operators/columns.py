@@ -16,17 +16,12 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that are computed once per row, however later steps use them.
+    """Add or replace columns such that they are computed once per row, however later steps use them.
 
     Catalyst pushes a filter down by copying the expressions that it depends on, so a filter on a
     parsed or cleaned text would parse or clean it again. It cannot push one through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
-def where_costly(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are costly to compute, without computing them a second time."""
-    return with_costly(rows, _wanted=condition).where("_wanted").drop("_wanted")
+    return rows.select(*[name for name in rows.columns if name not in columns], as_rows(columns))
 
 
 def as_rows(*rows: dict[str, Column]) -> Column:

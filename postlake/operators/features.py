@@ -5,7 +5,9 @@ Each family is its own operator, so a report that needs one of them does not pay
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions import metrics
@@ -43,8 +45,11 @@ def rank_hashtags(posts: DataFrame) -> DataFrame:
     return ranked.withColumn("hashtag_rank", F.col("hashtag_rank").cast("int"))
 
 
-def ranks_of_tagged_posts(posts: DataFrame) -> DataFrame:
-    """The mean and best hashtag rank of each post that has a platform and a tag. Repeats count each time."""
+def ranks_of_tagged_posts(posts: DataFrame, keys: Sequence[str] = ("post_id",)) -> DataFrame:
+    """The mean and best hashtag rank of each post that has a platform and a tag. Repeats count each time.
+
+    Add 'platform' to the ``keys`` to have it in the result.
+    """
     placed = posts.where(F.col("platform").isNotNull())
     uses = join_lookup(
         _hashtag_uses(placed),
@@ -53,17 +58,14 @@ def ranks_of_tagged_posts(posts: DataFrame) -> DataFrame:
         weight="hashtag_frequency",
         spread_by=["post_id"],
     )
-    return uses.groupBy("post_id").agg(
-        F.min("platform").alias("platform"),
-        F.avg("hashtag_rank").alias("avg_hashtag_rank"),
-        F.min("hashtag_rank").alias("best_hashtag_rank"),
+    return uses.groupBy(*keys).agg(
+        F.avg("hashtag_rank").alias("avg_hashtag_rank"), F.min("hashtag_rank").alias("best_hashtag_rank")
     )
 
 
-def with_hashtag_ranks(rows: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add ``hashtag_count`` and the ranks that the hashtags of ``rows`` have among ``posts``."""
-    counted = rows.withColumn("hashtag_count", F.coalesce(F.array_size("hashtags"), F.lit(0)))
-    return counted.join(ranks_of_tagged_posts(posts).drop("platform"), "post_id", "left")
+def with_hashtag_ranks(posts: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add each post's ``hashtag_count`` and its row of ``ranks``, if it has one."""
+    return posts.withColumn("hashtag_count", F.zeroifnull(F.array_size("hashtags"))).join(ranks, "post_id", "left")
 
 
 def author_activity(rated: DataFrame) -> DataFrame:
@@ -81,10 +83,9 @@ def author_activity(rated: DataFrame) -> DataFrame:
     )
 
 
-def with_author_activity(rows: DataFrame, rated: DataFrame) -> DataFrame:
-    """Add each post's author figures over ``rated``. A null author has none, and a frequency of zero."""
-    activity = author_activity(rated)
-    joined = join_lookup(rows, activity, ["user_id"], weight="total_posts_by_user", spread_by=["post_id"])
+def with_author_activity(posts: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add to each post its author's row of ``activity``. A null author has no figures, and a frequency of zero."""
+    joined = join_lookup(posts, activity, ["user_id"], weight="total_posts_by_user", spread_by=["post_id"])
     figures = {name: F.when(F.col("user_id").isNotNull(), F.col(name)) for name in activity.columns[1:]}
     figures["posting_frequency"] = F.coalesce(figures["posting_frequency"], F.lit(0.0))
     return joined.withColumns(figures)
@@ -96,16 +97,21 @@ def as_filed(posts: DataFrame) -> DataFrame:
 
 
 def as_stored(rows: DataFrame) -> DataFrame:
-    """Whichever feature columns ``rows`` has, with the decimals and types of the features zone."""
-    present = set(rows.columns)
-    cut = rows.withColumns({name: F.round(name, digits) for name, digits in STORED_DECIMALS.items() if name in present})
-    return cut.select([F.col(field.name).cast(field.dataType) for field in FEATURES if field.name in present])
+    """Give whichever feature columns ``rows`` has the decimals and types of the features zone."""
+
+    def stored(name: str) -> Column:
+        value = F.round(name, STORED_DECIMALS[name]) if name in STORED_DECIMALS else F.col(name)
+        return value.cast(FEATURES[name].dataType)
+
+    return rows.withColumns({name: stored(name) for name in rows.columns if name in FEATURES.names})
 
 
 def build_features(curated: DataFrame, terms: Lexicon, thresholds: Thresholds = UNIFORM_THRESHOLD) -> DataFrame:
     """The rows of the features zone: one for each curated post."""
     rated = with_engagement(as_filed(curated), thresholds)
-    return as_stored(_with_context(rated, "content", terms))
+    posts = as_stored(_with_own_features(rated, "content", terms))
+    ranked = with_hashtag_ranks(posts, as_stored(ranks_of_tagged_posts(rated)))
+    return conform(with_author_activity(ranked, as_stored(author_activity(rated))), FEATURES)
 
 
 def build_canonical_features(
@@ -120,13 +126,13 @@ def build_canonical_features(
             "is_trending": thresholds.exceeded_by(rate.cast("double")),
         }
     )
-    return conform(_with_context(rated, "content_clean", terms), CANONICAL_FEATURES)
+    ranked = with_hashtag_ranks(_with_own_features(rated, "content_clean", terms), ranks_of_tagged_posts(rated))
+    return conform(with_author_activity(ranked, author_activity(rated)), CANONICAL_FEATURES)
 
 
-def _with_context(rated: DataFrame, text: str, terms: Lexicon) -> DataFrame:
+def _with_own_features(rated: DataFrame, text: str, terms: Lexicon) -> DataFrame:
     """The text is scored in the scan, so that only narrow rows go through the two joins."""
-    scored = with_toxicity(rated, text, terms).withColumn("hour_of_day", utc_hour("event_timestamp"))
-    return with_author_activity(with_hashtag_ranks(scored, rated), rated)
+    return with_toxicity(rated, text, terms).withColumn("hour_of_day", utc_hour("event_timestamp"))
 
 
 def _hashtag_uses(posts: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ def join_lookup(
     salt = F.when(F.col("_hot").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64(*spread_by))
     salted = join_null_safe(rows, F.broadcast(hot), keys, "left").withColumn("_salt", salt)
     found = F.coalesce("_hot", "_cold")
-    return join_null_safe(salted, cold, [*keys, "_salt"], "left").select(
+    # With the hash as the first key, a sort-merge join hardly ever has to compare the keys themselves.
+    return join_null_safe(salted, cold, ["_salt", *keys], "left").select(
         *rows.columns, *[found[name].alias(name) for name in values]
     )

@@ -102,13 +102,14 @@ def profile_counters(raw: DataFrame, counters: Sequence[str] = RAW_COUNTERS) ->
 
 def resolve_aliases(raw: DataFrame) -> DataFrame:
     """The spellings of each account's handle and the networks that it posts on."""
-    rows = raw.select(account_name("usuario").alias("user_id"), "usuario", "red_social", "id")
-    names = rows.groupBy("user_id").agg(
+    account = account_name("usuario").alias("user_id")
+    as_sent = raw.groupBy("usuario", "red_social").count()
+    names = as_sent.groupBy(account).agg(
         F.sort_array(F.collect_set("usuario")).alias("spellings"),
         F.sort_array(F.collect_set(platform_name("red_social"))).alias("platforms"),
-        F.count("*").alias("raw_rows"),
+        F.sum("count").alias("raw_rows"),
     )
-    return names.join(rows.groupBy("user_id").agg(F.count_distinct("id").alias("posts")), "user_id")
+    return names.join(raw.groupBy(account).agg(F.count_distinct("id").alias("posts")), "user_id")
 
 
 def census_fields(records: DataFrame) -> DataFrame:

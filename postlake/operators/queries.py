@@ -89,7 +89,7 @@ def hashtag_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_hashtag_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and best rank that each curated post's hashtags have on its network."""
     posts = Tables(spark, data_dir).read("curated_posts")
-    ranked = features.with_hashtag_ranks(posts, posts)
+    ranked = features.with_hashtag_ranks(posts, features.ranks_of_tagged_posts(posts))
     return ranked.select("post_id", "hashtag_count", "avg_hashtag_rank", "best_hashtag_rank")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from postlake.functions.names import account_name, bare_names, platform_name, supplied_or_extracted
 from postlake.functions.text import clean_text, post_text
 from postlake.functions.times import parse_time
-from postlake.operators.columns import where_costly
+from postlake.operators.columns import with_costly
 from postlake.schemas import ATTRIBUTES, COMMON_FIELDS, COUNTERS, LONG, RAW, STAGING, STRING, STRINGS
 
 MIN_TEXT_LENGTH = 3
@@ -129,4 +129,6 @@ def is_stageable() -> Column:
 
 def stage_posts(load: DataFrame, rules: StagingRules = PER_LOAD_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of the staging zone: cleaned and validated, but with repeats and unreadable times."""
-    return where_costly(normalize_posts(load, rules, keep), is_stageable())
+    posts = normalize_posts(load, rules, keep)
+    checked = {name: F.col(name) for name in ("content_clean", "text_length", "timestamp")}
+    return with_costly(posts, **checked).where(is_stageable()).select(posts.columns)

@@ -11,7 +11,7 @@ from postlake.operators.curation import curate_canonical_posts, curate_posts
 from postlake.operators.features import build_canonical_features, build_features
 from postlake.operators.lexicon import Lexicon
 from postlake.operators.quality import discarded_rows, row_accounting
-from postlake.operators.staging import PER_LOAD_RULES, StagingRules, is_stageable, normalize_posts
+from postlake.operators.staging import PER_LOAD_RULES, StagingRules, stage_posts
 from postlake.plans.reporting import Report, report
 from postlake.sources import zones
 from postlake.sources.raw import RAW_READERS, read_json_lines
@@ -25,9 +25,8 @@ def stage(
     ``layout`` names the reader for the raw files; see :data:`postlake.sources.raw.RAW_READERS`.
     """
     loaded = Observation()
-    # Counting here also keeps Spark from moving the filter below the cleaning, which would then run twice.
-    posts = normalize_posts(RAW_READERS[layout](spark, input_path), rules).observe(loaded, F.count("*").alias("rows"))
-    kept = zones.staging_zone(spark, output_path).overwrite(posts.where(is_stageable()), zones.as_they_come)
+    raw = RAW_READERS[layout](spark, input_path).observe(loaded, F.count("*").alias("rows"))
+    kept = zones.staging_zone(spark, output_path).overwrite(stage_posts(raw, rules), zones.as_they_come)
     read = loaded.get["rows"]
     return report("staging", read=read, kept=kept, discarded=read - kept)
 

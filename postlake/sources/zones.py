@@ -136,6 +136,9 @@ class Zone:
 
         Rows are counted behind the last shuffle, where Spark neither repeats a task nor skips an empty stage.
         """
+        declared = {field.name: field.dataType.simpleString() for field in self.schema}
+        if misfits := {name: kind for name, kind in rows.dtypes if declared.get(name, kind) != kind}:
+            raise TypeError(f"the zone at {self.path} could not read these columns back: {misfits}")
         written = Observation()
         arranged = layout(rows) if layout else rows.hint("rebalance", *self.partition_by)
         writer = arranged.observe(written, F.count("*").alias("rows")).write.partitionBy(*self.partition_by)

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlake.functions.names import bare_names, supplied_or_extracted
 from postlake.functions.text import post_text
-from postlake.functions.times import HOUR
+from postlake.functions.times import HOUR, truncate
 from postlake.operators.ranking import top_per_group
 from postlake.operators.staging import TEXT_FIELDS
 from postlake.schemas import INT, LONG, STRING, TIMESTAMP, record
 from postlake.streaming.batch_log import BatchLog
-from postlake.streaming.runtime import FLUSH_SECONDS, first_sightings, forgetting, start_batches, timed_posts
+from postlake.streaming.runtime import FLUSH_SECONDS, forgetting, start_batches, thinned_out, timed_posts
 
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
@@ -40,17 +40,18 @@ def track_trending_hashtags(
     posts = timed_posts(records, ["hashtags", *TEXT_FIELDS])
     delay = F.unix_micros("arrived_at") - F.unix_micros("event_timestamp")
     tags = bare_names(supplied_or_extracted(F.col("hashtags"), post_text(*map(F.col, TEXT_FIELDS)), "#"), "#")
-    uses = (
-        posts.where(delay.between(0, MAX_DELAY_HOURS * HOUR))
-        .select("id", "event_timestamp", F.explode(tags).alias("tag"))
-        .select(F.window("event_timestamp", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours"), "tag", "id")
-        .select(F.col("window.start").alias("window_start"), "tag", "id")
+    # All instants of one slide lie in the same windows.
+    uses = posts.where(delay.between(0, MAX_DELAY_HOURS * HOUR)).select(
+        "id", truncate("event_timestamp", SLIDE_HOURS * HOUR).alias("slide"), F.explode(tags).alias("tag")
     )
-    lifetime = None if max_disorder is None else max_disorder + timedelta(hours=WINDOW_HOURS + MAX_DELAY_HOURS)
+    lifetime = None if max_disorder is None else max_disorder + timedelta(hours=SLIDE_HOURS + MAX_DELAY_HOURS)
     counts = (
-        first_sightings(forgetting(uses, "window_start", lifetime), uses.columns)
-        .groupBy("window_start", "tag")
+        thinned_out(forgetting(uses, "slide", lifetime), uses.columns)
+        .select(F.window("slide", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours"), "tag", "id")
+        .distinct()
+        .groupBy("window", "tag")
         .agg(F.count("*").alias("posts"))
+        .select(F.col("window.start").alias("window_start"), "tag", "posts")
     )
 
     def publish(changed: DataFrame, batch_id: int) -> None:

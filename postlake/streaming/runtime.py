@@ -55,15 +55,19 @@ def forgetting(rows: DataFrame, time: str, after: timedelta | None) -> DataFrame
     return rows if after is None else rows.withWatermark(time, f"{int(after.total_seconds())} seconds")
 
 
-def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key in the stream.
+def thinned_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least one and at most ``DEDUP_SALTS`` rows of each key in the stream.
 
-    Streaming deduplication has no map-side step, so a storm of retries would land on one task. A salted
-    pass comes first and lets through at most one copy per salt. The salt is the input split, which is the
-    same when a task is retried.
+    Streaming deduplication has no map-side step, so a storm of retries would land on one task. This pass
+    spreads it by a salt. The salt is the input split, which is the same when a task is retried.
     """
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(DEDUP_SALTS)))
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
+
+
+def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in the stream, however many copies there are."""
+    return thinned_out(rows, keys).dropDuplicates(list(keys))
 
 
 def start(

@@ -17,7 +17,7 @@ FILLERS = ["".join(letters) for letters in product("bcdfg", "aeiou", "lmn")]
 
 def test_held_out_languages_are_mostly_right(spark, large_tables, tmp_path):
     texts = Tables(spark, large_tables).read_spread("labeled_texts")
-    learned = text_labels.learn_language(texts, str(tmp_path))
+    learned = text_labels.learn_language(texts, f"{tmp_path}/model")
     judged = learned.rows.join(texts, "text_id").where(F.col("predicted_lang") != "unknown")
     assert values(judged, F.avg((F.col("predicted_lang") == F.col("lang")).cast("int")))[0] > 0.93
     assert min(learned.quality[language] for language in ("en", "es", "fr", "pt")) > 0.85
@@ -26,7 +26,7 @@ def test_held_out_languages_are_mostly_right(spark, large_tables, tmp_path):
 
 def test_held_out_toxic_texts_rank_high(spark, large_tables, tmp_path):
     texts = Tables(spark, large_tables).read_spread("labeled_texts")
-    assert text_labels.learn_toxicity(texts, str(tmp_path)).quality["roc_auc"] > 0.85
+    assert text_labels.learn_toxicity(texts, f"{tmp_path}/model").quality["roc_auc"] > 0.85
 
 
 def test_no_text_is_scored_by_its_own_label_or_that_of_a_copy(table, tmp_path):
@@ -34,7 +34,7 @@ def test_no_text_is_scored_by_its_own_label_or_that_of_a_copy(table, tmp_path):
         taught = [(f"{filler} {word}", word == "zorkle") for filler in FILLERS for word in ("zorkle", "lovely")]
         probes = [("so Z0RKLE!", None), (None, None), *[("quuxquux", label)] * 30]
         rows = [(number, text, None, toxic) for number, (text, toxic) in enumerate(probes + taught)]
-        learned = text_labels.learn_toxicity(table(LABELED_TEXTS, *rows), str(tmp_path))
+        learned = text_labels.learn_toxicity(table(LABELED_TEXTS, *rows), f"{tmp_path}/{label}")
         return dict(tuples(learned.rows, "text_id", "toxic_probability"))
 
     as_toxic, as_harmless = probabilities(True), probabilities(False)
@@ -47,10 +47,10 @@ def test_a_saved_detector_tags_new_texts_unless_they_are_short(table, tmp_path):
     phrases = {"en": "the weather was", "es": "cuando llueve mucho"}
     taught = [(f"{phrase} {filler}", language, None) for language, phrase in phrases.items() for filler in FILLERS]
     texts = table(LABELED_TEXTS, *[(number, *row) for number, row in enumerate(taught)])
-    text_labels.learn_language(texts, str(tmp_path))
+    text_labels.learn_language(texts, f"{tmp_path}/model")
 
     posts = table("post_id int, content string", (1, "WHAT WEATHER"), (2, "hoy no llueve"), (3, " weather "), (4, None))
-    tagged = text_labels.predict_language(posts, str(tmp_path))
+    tagged = text_labels.predict_language(posts, f"{tmp_path}/model")
     assert tuples(tagged) == [(1, "en"), (2, "es"), (3, "unknown"), (4, "unknown")]
 
 

@@ -45,6 +45,6 @@ def test_absent_fields_are_typed_nulls_and_optional_flags_pass(table):
 
 
 def test_staging_cleans_each_text_once_and_does_not_shuffle(spark, small_tables):
-    plan = physical_plan(stage_posts(Tables(spark, small_tables).read("raw_posts")))
+    plan = physical_plan(stage_posts(Tables(spark, small_tables).read("raw_posts")).dropna(subset="content_clean"))
     assert "Exchange" not in plan
     assert plan.count("([!?.])[!?.]+") == 1

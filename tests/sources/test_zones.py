@@ -26,6 +26,13 @@ def test_awkward_partition_values_come_back_as_written(zone):
     assert dict(tuples(zone.read(), "post_id", "platform")) == PLATFORMS
 
 
+def test_a_column_of_another_type_is_refused_before_anything_is_replaced(zone, table):
+    rows = table(CURATED, curated_post("e"))
+    with pytest.raises(TypeError, match="likes"):
+        zone.overwrite(rows.withColumn("likes", rows.likes / 2))
+    assert zone.read().count() == len(PLATFORMS)
+
+
 def test_overwriting_partitions_leaves_the_files_of_the_others(zone, table):
     before = data_files(zone.path)
     zone.overwrite_partitions(table(CURATED, curated_post("e")))
