@@ -9,10 +9,11 @@ from postlake.functions.metrics import engagement_rate
 from postlake.functions.names import current_platform_name, has_author
 from postlake.functions.times import DAY, MINUTE, floor_to, week_start
 from postlake.operators.columns import as_rows
+from postlake.operators.joins import join_lookup
 from postlake.operators.language import UNKNOWN
 from postlake.operators.pairs import comparison_grid
 from postlake.operators.ranking import top_overall
-from postlake.operators.timelines import session_slots, with_prior
+from postlake.operators.timelines import prior_figures, session_slots
 
 
 def top_authors(posts: DataFrame, top: int = 20) -> DataFrame:
@@ -38,7 +39,7 @@ def history_at_post(posts: DataFrame) -> DataFrame:
     expires from the 24-hour count a day later, and opens an active day if it is that day's first.
     """
     timed = posts.where(has_author()).withColumn("at", F.unix_micros("event_timestamp"))
-    post = {"post_id": F.col("post_id"), "posted": F.lit(1), "time": F.col("at"), "rate": engagement_rate()}
+    post = {"posted": F.lit(1), "time": F.col("at"), "rate": engagement_rate()}
     entry = {"at": F.col("at"), "recent": F.lit(1), **post}
     expiry = {"at": F.col("at") + DAY, "recent": F.lit(-1), **dict.fromkeys(post, F.lit(None))}
     events = timed.select("user_id", as_rows(entry, expiry)).withColumn("rated", F.col("rate").isNotNull().cast("int"))
@@ -48,8 +49,8 @@ def history_at_post(posts: DataFrame) -> DataFrame:
         .select("user_id", "at", F.lit(1).alias("days"))
     )
     figures = {**dict.fromkeys(("posted", "days", "recent", "rate", "rated"), F.sum), "time": F.max}
-    timeline = with_prior(events.unionByName(day_openings, allowMissingColumns=True), ["user_id"], "at", figures)
-    return timeline.where(F.col("post_id").isNotNull()).select(
+    timeline = prior_figures(events.unionByName(day_openings, allowMissingColumns=True), ["user_id"], "at", figures)
+    return join_lookup(timed, timeline, ["user_id", "at"], weight="posted", spread_by=["post_id"]).select(
         "post_id",
         "user_id",
         F.zeroifnull("prior_posted").alias("prior_posts"),

@@ -10,7 +10,7 @@ from postlake.functions.times import HOUR, SECOND, whole
 from postlake.graph.algorithms import connected_components, page_rank
 from postlake.operators.columns import as_rows
 from postlake.operators.joins import join_lookup
-from postlake.operators.timelines import with_prior
+from postlake.operators.timelines import prior_figures
 from postlake.storage import materialize
 
 
@@ -45,11 +45,13 @@ def answer_delays(posts: DataFrame, max_hours: int = 24) -> DataFrame:
     """
     upward, at = F.col("upward"), F.unix_micros("event_timestamp")
     post = F.struct(at.alias("at"), "post_id")
-    events = _mentions(posts).withColumns({"countdown": -at, "up": F.when(upward, post), "down": F.when(~upward, post)})
+    mentions, keys = _mentions(posts).withColumn("countdown", -at), ["low", "high"]
+    events = mentions.withColumns({"made": F.lit(1), "up": F.when(upward, post), "down": F.when(~upward, post)})
+    timeline = prior_figures(events, keys, "countdown", {"made": F.sum, "up": F.min, "down": F.min})
     answer = F.when(upward, F.col("prior_down")).otherwise(F.col("prior_up"))
     delay = answer["at"] - at
     in_time = delay <= max_hours * HOUR
-    return with_prior(events, ["low", "high"], "countdown", {"up": F.min, "down": F.min}).select(
+    return join_lookup(mentions, timeline, [*keys, "countdown"], weight="made", spread_by=["post_id"]).select(
         "post_id",
         F.when(upward, F.col("high")).otherwise(F.col("low")).alias("target"),
         F.when(in_time, answer["post_id"]).alias("answer_post_id"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most rows that a lookup ever broadcasts. Any key left out has under 1/4096 of the rows.
@@ -21,13 +21,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, weight: str, spread_by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, weight: str, spread_by: Sequence[Column | str]
 ) -> DataFrame:
-    """Left-join ``rows`` to a table with one row per key, however unevenly the keys are used.
+    """Left-join ``rows`` to a table with one row per key, however unevenly the keys are used. Null is a key too.
 
-    ``weight`` is the lookup's column that tells how many rows a key has. The heaviest keys, a bounded
-    number, are served from a broadcast, and their rows cross the shuffle salted by ``spread_by``
-    instead of piling up on their key. All other rows meet the lookup in an ordinary shuffle join.
+    ``weight`` is the lookup's column that tells how many rows a key has; keys without any are left out.
+    The heaviest keys, a bounded number, are served from a broadcast, and their rows cross the shuffle
+    salted by ``spread_by`` instead of piling up on their key. All other rows meet the lookup in an
+    ordinary shuffle join.
     """
     values = [name for name in lookup.columns if name not in keys]
     lookup = lookup.where(F.col(weight) > 0)

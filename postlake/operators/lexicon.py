@@ -69,7 +69,8 @@ class JoinedLexicon(Lexicon):
             .groupBy("_text")
             .agg(F.collect_set("entry").alias("_entries"), F.count_if(F.col("entry").isNull()).alias("_copies"))
         )
-        return join_lookup(keyed, used, ["_text"], weight="_copies", spread_by=rows.columns)
+        # Exact copies of a row differ in nothing but the input split that holds them.
+        return join_lookup(keyed, used, ["_text"], weight="_copies", spread_by=[F.spark_partition_id()])
 
     def among(self, tokens: Column, label: str | None = None) -> Column:
         def is_listed(token: Column) -> Column:

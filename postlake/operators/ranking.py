@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.operators.joins import join_null_safe
+from postlake.operators.joins import join_lookup, join_null_safe
 from postlake.storage import materialize
 
 
@@ -32,14 +32,12 @@ def with_rank(items: DataFrame, groups: Sequence[str], count: str, name: str) ->
     """Give every item 1 plus the number of items in its group with a greater ``count``.
 
     A rank depends on the count alone, so the window runs over a histogram of the counts. Counts that
-    sum to n take fewer than sqrt(2n) distinct values. Both sides of the join back are shuffled
-    afresh, which lets adaptive execution broadcast the histogram by its measured size, or else
-    split the crowd of items with a count of one.
+    sum to n take fewer than sqrt(2n) distinct values. In the join back, a count of one is a hot key.
     """
     histogram = items.groupBy(*groups, count).agg(F.count("*").alias("_items"))
     from_the_top = Window.partitionBy(*groups).orderBy(F.desc(count))
-    ranks = histogram.select(*groups, count, (F.sum("_items").over(from_the_top) - F.col("_items") + 1).alias(name))
-    return join_null_safe(items, ranks, [*groups, count], "left")
+    ranks = histogram.withColumn(name, F.sum("_items").over(from_the_top) - F.col("_items") + 1)
+    return join_lookup(items, ranks, [*groups, count], weight="_items", spread_by=items.columns).drop("_items")
 
 
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

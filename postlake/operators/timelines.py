@@ -10,26 +10,28 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.times import MINUTE, floor_to
+from postlake.functions.times import HOUR, floor_to
 
 
-def with_prior(
+def prior_figures(
     events: DataFrame,
     keys: Sequence[str],
     clock: str,
     figures: Mapping[str, Callable[[str], Column]],
-    slot: int = 15 * MINUTE,
+    slot: int = HOUR,
 ) -> DataFrame:
-    """Add ``prior_<column>``: an aggregate of that column over the key's events with a smaller clock.
+    """For each key and instant: the aggregate of each column there and, as ``prior_<column>``, before it.
 
     ``clock`` is a column of microseconds, and ``figures`` maps columns to ``F.sum``, ``F.min`` or
-    ``F.max``. Each slot is handed the aggregate of all earlier slots as one extra, opening event.
+    ``F.max``. Events of one instant are merged before the first shuffle. Each slot is then handed the
+    aggregate of all earlier slots as one extra, opening row.
     """
-    slotted = events.withColumn("_slot", floor_to(F.col(clock), slot))
+    merged = [combine(name).alias(name) for name, combine in figures.items()]
+    instants = events.groupBy(*keys, clock).agg(*merged).withColumn("_slot", floor_to(F.col(clock), slot))
     earlier_slots = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        slotted.groupBy(*keys, "_slot")
-        .agg(*[combine(name).alias(name) for name, combine in figures.items()])
+        instants.groupBy(*keys, "_slot")
+        .agg(*merged)
         .select(
             *keys,
             "_slot",
@@ -39,9 +41,9 @@ def with_prior(
         )
         .where(F.col("_slots_before") > 0)
     )
-    earlier = Window.partitionBy(*keys, "_slot").orderBy(clock).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys, "_slot").orderBy(clock).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        slotted.unionByName(openings, allowMissingColumns=True)
+        instants.unionByName(openings, allowMissingColumns=True)
         .withColumns({f"prior_{name}": combine(name).over(earlier) for name, combine in figures.items()})
         .where(F.col("_slots_before").isNull())
         .drop("_slot", "_slots_before")

@@ -21,6 +21,9 @@ def file_inventory(zone: Zone) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` in each partition. No file is opened."""
     schema = T.StructType([*T.StructType.fromDDL(_FILE_COLUMNS), *(zone.schema[name] for name in zone.partition_by)])
     files = zone.spark.read.format("binaryFile").schema(schema).load(zone.path)
+    if not any("=" in name for name in storage.children(zone.spark, zone.path)):
+        # Without partition folders, a scan would look for the partition columns inside the files.
+        files = files.limit(0)
     return files.groupBy(*zone.partition_by).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,15 @@ def lake_refresh_all_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_refresh(spark, data_dir, ALL_NETWORK_RULES, NETWORK_THRESHOLDS)
 
 
+def resume_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post counts of all zones, after a refresh that was run up to the staging zone and then resumed."""
+    box = Sandbox(spark, data_dir)
+    refresh = partial(refresh_lake, spark, box.land("raw_posts"), box.root, box.tables.markers(), box.tables.terms())
+    refresh(until="staging")
+    refresh()
+    return box.lake.reconcile()
+
+
 def canonical_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated zone of the feed that already has common field names."""
     return _without_load_time(_curate_canonical(spark, Sandbox(spark, data_dir)))

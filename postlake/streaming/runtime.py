@@ -17,6 +17,7 @@ from postlake.operators.decoding import decode_payloads
 from postlake.schemas import STREAM_RECORDS
 from postlake.session import overridden
 
+BATCH_BYTES = 256 << 30
 FLUSH_SECONDS = 60
 # In place of a flush interval: work off what has arrived, then stop.
 DRAIN = None
@@ -32,16 +33,16 @@ _STATE_SETTINGS = {
 }
 
 
-def read_records(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_records(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The stream records in a Parquet file, or in those that appear in a folder.
 
+    A backlog is worked off in batches of ``batch_bytes``, so a failure costs one of them and not all.
     Any other source, such as Kafka, serves as well once it is selected into the same four columns.
     """
     if storage.file_size(spark, path) is not None:
         # The file source takes folders and patterns, so name a lone file by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    reader = spark.readStream.schema(STREAM_RECORDS)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    return spark.readStream.schema(STREAM_RECORDS).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def timed_posts(records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from postlake.functions.times import MINUTE
 from postlake.operators import joins, pairs
 from postlake.operators.quantiles import exact_quantiles
 from postlake.operators.ranking import top_per_group, with_position, with_rank
-from postlake.operators.timelines import session_slots, with_prior
+from postlake.operators.timelines import prior_figures, session_slots
 from postlake.session import overridden
 from tests.samples import at, physical_plan, tuples, values
 
@@ -76,10 +76,9 @@ def test_quantiles_are_exact_whatever_the_sketch(events, accuracy):
 def test_prior_figures_by_slots_equal_a_window(events):
     timed = events.select("id", "key", (F.col("id") % 700 - 350).alias("clock"), "value", F.col("value").alias("peak"))
     earlier = Window.partitionBy("key").orderBy("clock").rangeBetween(Window.unboundedPreceding, -1)
-    slotted = with_prior(timed, ["key"], "clock", {"value": F.sum, "peak": F.max}, slot=25)
-    assert tuples(slotted, "id", "prior_value", "prior_peak") == tuples(
-        timed, "id", F.sum("value").over(earlier), F.max("peak").over(earlier)
-    )
+    windowed = timed.select("key", "clock", F.sum("value").over(earlier), F.max("peak").over(earlier)).distinct()
+    slotted = prior_figures(timed, ["key"], "clock", {"value": F.sum, "peak": F.max}, slot=25)
+    assert tuples(slotted, "key", "clock", "prior_value", "prior_peak") == tuples(windowed)
 
 
 def test_a_session_goes_on_at_exactly_the_gap(table):

@@ -43,3 +43,7 @@ def test_a_stop_loses_and_doubles_no_rows(zone, step):
     compact_zone(zone)
     assert tuples(zone.read()) == rows
     assert len(data_files(zone.path)) == 3
+
+
+def test_an_empty_zone_has_nothing_to_compact(spark, tmp_path):
+    assert compact_zone(curated_zone(spark, str(tmp_path))) == {"partitions_rewritten": 0, "files_replaced": 0}

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from postlake.schemas import STREAM_RECORDS
+from postlake.session import overridden
 from postlake.sources.raw import HOUR_FOLDERS, read_landed_records
 from postlake.sources.tables import Tables
 from postlake.sources.zones import curated_zone
@@ -42,7 +43,9 @@ def feed(spark, tmp_path):
         drain("earlier")
         return output
 
-    return run
+    # Each partition of state costs files in every batch, and two are enough to show a wrong key.
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield run
 
 
 def read_curated(spark, path):
