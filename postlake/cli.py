@@ -80,8 +80,10 @@ def load_files(spark: SparkSession, args: Namespace) -> Report:
 
 def upsert(spark: SparkSession, args: Namespace) -> Report:
     """Merge a staging zone into the curated zone."""
-    posts = curate_posts(zones.staging_zone(spark, args.input).read(), _markers(spark, args))
-    return merge.merge_posts(zones.curated_zone(spark, args.output), posts)
+    staged = zones.numbered_staging_zone(spark, args.input).read()
+    if args.from_load is not None:
+        staged = staged.where(staged.load_id >= args.from_load)
+    return merge.merge_posts(zones.curated_zone(spark, args.output), curate_posts(staged, _markers(spark, args)))
 
 
 def update_features(spark: SparkSession, args: Namespace) -> Report:
@@ -179,6 +181,7 @@ OPTIONS = {
     "--threshold": {"type": _threshold, "action": "append", "default": [], "metavar": "[PLATFORM=]RATE"},
     "--retry-waits": {"type": float, "nargs": "*", "default": RETRY_WAITS, "metavar": "SECONDS"},
     "--ledger": {"required": True, "help": "the folder that records the loaded files"},
+    "--from-load": {"type": int, "help": "take only this load_id of load-files and the later ones"},
     "--zone": {"choices": ZONES, "required": True, "help": "which kind of zone the input is"},
     "--target-file-bytes": {"type": int, "default": compaction.TARGET_FILE_BYTES},
     "--table": {"default": "features_social_posts", "help": "the name of the features table"},
@@ -195,7 +198,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], object], str] = {
     canonical_curate: "--input --output --markers",
     canonical_features: "--input --output --terms --threshold",
     load_files: "--input --output --ledger --all-networks",
-    upsert: "--input --output --markers",
+    upsert: "--input --output --markers --from-load",
     update_features: "--input --output --terms --threshold",
     compact: "--input --zone --target-file-bytes",
     publish: "--input --output --table",

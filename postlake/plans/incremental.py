@@ -11,9 +11,9 @@ from postlake import storage
 from postlake.functions.times import utc_date, week_start
 from postlake.operators.staging import PER_LOAD_RULES, StagingRules, stage_posts
 from postlake.plans.reporting import Report, report
-from postlake.schemas import BOOLEAN, INT, STAGING, STRING, TIMESTAMP, record, retyped
+from postlake.schemas import BOOLEAN, INT, STRING, TIMESTAMP, record
 from postlake.sources.deliveries import posts_in, split_files
-from postlake.sources.zones import Zone, as_they_come
+from postlake.sources.zones import Zone, as_they_come, numbered_staging_zone
 
 LEDGER = record(file_path=STRING, landed_at=TIMESTAMP, posts_read=INT, damaged=BOOLEAN, load_id=INT)
 
@@ -33,9 +33,8 @@ class FileLoader:
     rules: StagingRules = PER_LOAD_RULES
 
     def zone(self) -> Zone:
-        """The staging zone, whose rows also name their file and their load."""
-        schema = retyped(STAGING, file_path=STRING, load_id=INT)
-        return Zone(self.spark, self.staging_path, schema, ("platform", "load_id"))
+        """The staging zone that the loads go to."""
+        return numbered_staging_zone(self.spark, self.staging_path)
 
     def ledger(self) -> DataFrame:
         """The files of all finished runs."""
@@ -51,7 +50,7 @@ class FileLoader:
         unseen = files.join(self._ledger_before(load_id).select("file_path"), "file_path", "left_anti")
         count, earliest = unseen.agg(F.count("*"), F.unix_micros(F.min("landed_at"))).first()
         if count == 0:
-            return report("file load", files=0, staged=0)
+            return report("file load", load_id=load_id, files=0, staged=0)
 
         split = split_files(unseen.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest)))).persist()
         try:
@@ -62,7 +61,7 @@ class FileLoader:
             storage.write_note(self.spark, f"{self.ledger_path}/load_id={load_id}/_FINISHED")
         finally:
             split.unpersist()
-        return report("file load", files=count, staged=staged)
+        return report("file load", load_id=load_id, files=count, staged=staged)
 
     def weekly_summary(self) -> DataFrame:
         """For each UTC week of landing: the files loaded, the posts in them, and how many of those are staged."""

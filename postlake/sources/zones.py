@@ -165,6 +165,12 @@ def staging_zone(spark: SparkSession, path: str) -> Zone:
     return Zone(spark, path, schemas.STAGING, ("platform",))
 
 
+def numbered_staging_zone(spark: SparkSession, path: str) -> Zone:
+    """A staging zone that grows load by load. Its rows also name their file and their load."""
+    schema = schemas.retyped(schemas.STAGING, file_path=schemas.STRING, load_id=schemas.INT)
+    return Zone(spark, path, schema, ("platform", "load_id"))
+
+
 def curated_zone(spark: SparkSession, path: str) -> Zone:
     """One row per post, by date and platform."""
     return Zone(spark, path, schemas.CURATED)

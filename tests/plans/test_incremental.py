@@ -17,13 +17,13 @@ LATE = ("late", at(), json.dumps(raw_post("c")))
 
 def test_each_file_is_staged_once_despite_stops_and_late_files(spark, table, tmp_path):
     loader = FileLoader(spark, f"{tmp_path}/staging", f"{tmp_path}/ledger")
-    assert loader.load(table(LANDED_FILES, FIRST)) == {"files": 1, "staged": 1}
+    assert loader.load(table(LANDED_FILES, FIRST)) == {"load_id": 0, "files": 1, "staged": 1}
     with stopped_at(storage, "write_note"):
         loader.load(table(LANDED_FILES, FIRST, DAMAGED))
 
     everything = table(LANDED_FILES, FIRST, DAMAGED, LATE)
-    assert loader.load(everything) == {"files": 2, "staged": 2}
-    assert loader.load(everything) == {"files": 0, "staged": 0}
+    assert loader.load(everything) == {"load_id": 1, "files": 2, "staged": 2}
+    assert loader.load(everything) == {"load_id": 2, "files": 0, "staged": 0}
     assert tuples(loader.weekly_summary()) == [(day(0), 1, 1, 1), (day(7), 2, 3, 2)]
     assert tuples(loader.ledger().where("damaged"), "file_path") == [("damaged",)]
     assert tuples(staging_zone(spark, loader.staging_path).read(), "post_id") == [("a",), ("b",), ("c",)]
@@ -31,5 +31,5 @@ def test_each_file_is_staged_once_despite_stops_and_late_files(spark, table, tmp
 
 def test_a_load_of_nothing_but_an_empty_file_is_recorded(spark, table, tmp_path):
     loader = FileLoader(spark, f"{tmp_path}/staging", f"{tmp_path}/ledger")
-    assert loader.load(table(LANDED_FILES, ("empty", at(), ""))) == {"files": 1, "staged": 0}
+    assert loader.load(table(LANDED_FILES, ("empty", at(), ""))) == {"load_id": 0, "files": 1, "staged": 0}
     assert tuples(loader.weekly_summary()) == [(day(0), 1, 0, 0)]

@@ -37,7 +37,8 @@ def test_refresh_and_ask_in_sql(spark, run, raw, tmp_path):
 
 def test_incremental_commands_follow_each_other(run, raw):
     assert json.loads(run("load-files --input ~/raw --output ~/staging --ledger ~/ledger"))["staged"] == 2
-    assert json.loads(run("upsert --input ~/staging --output ~/curated --markers MARKERS"))["inserted"] == 2
+    upsert = "upsert --input ~/staging --output ~/curated --markers MARKERS --from-load"
+    assert [json.loads(run(f"{upsert} {load_id}"))["inserted"] for load_id in (1, 0)] == [0, 2]
     assert json.loads(run("compact --input ~/curated --zone curated"))["files_replaced"] == 0
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,37 +14,39 @@ from tests.samples import physical_plan
 
 QUERIES, STATEMENTS = all_queries(), load_statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
-# These write zones, and take their time by the folder rather than by the row.
-JOBS = [name for name in STATED if QUERIES[name].__module__.split(".")[1] in ("plans", "streaming")]
-ANALYSES = [name for name in STATED if name not in JOBS]
-
-
-def check(spark, name: str, data_dir: str) -> None:
-    rows = QUERIES[name](spark, data_dir)
+# Jobs write zones and take their time by the folder, so only the main ones also get usual rows.
+MAIN_JOBS = ["lake_refresh", "canonical_to_features", "refresh_features_after_upsert", "stream_to_curated"]
+ANALYSES = [name for name in STATED if QUERIES[name].__module__.split(".")[1] not in ("plans", "streaming")]
+
+CASES = [
+    *[(name, "odd_tables") for name in STATED],
+    *[(name, "medium_tables") for name in ANALYSES],
+    *[(name, tables) for name in MAIN_JOBS for tables in ("small_tables", "empty_tables")],
+]
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected cases, running side by side, because one small query leaves most cores idle."""
+
+    def run(name: str, data_dir: str):
+        rows = QUERIES[name](spark.newSession(), data_dir)
+        return rows, rows.toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_equals_statement]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_equals_statement(request, runs, name, tables):
+    rows, result = runs[name, tables].result()
+    assert_same_rows(result, run_sql(STATEMENTS[name], request.getfixturevalue(tables)))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
-    assert_same_rows(rows.toArrow(), run_sql(STATEMENTS[name], data_dir))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_on_odd_rows(spark, odd_tables, name):
-    check(spark, name, odd_tables)
-
-
-@pytest.mark.parametrize("name", ANALYSES)
-def test_analysis_on_usual_rows(spark, medium_tables, name):
-    check(spark, name, medium_tables)
-
-
-@pytest.mark.parametrize("name", ["raw_to_staging", "lake_refresh", "canonical_to_features", "upsert_curated"])
-def test_job_on_usual_rows(spark, small_tables, name):
-    check(spark, name, small_tables)
-
-
-@pytest.mark.parametrize(
-    "name", ["lake_refresh", "refresh_features_after_upsert", "publish_reports", "load_row_accounting"]
-)
-def test_job_without_rows(spark, empty_tables, name):
-    check(spark, name, empty_tables)
 
 
 @pytest.mark.parametrize(
