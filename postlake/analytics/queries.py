@@ -13,7 +13,7 @@ from postlake.analytics import authors, engagement, hashtags, moderation, report
 from postlake.operators import features
 from postlake.operators.toxicity import with_toxicity
 from postlake.sources.tables import Tables
-from postlake.storage import materialize
+from postlake.storage import Scratch
 
 
 def report_platform_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +181,12 @@ def coordinated_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     return moderation.coordinated_waves(_posts(spark, data_dir))
 
 
-def approx_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_authors(spark: SparkSession, data_dir: str, sketch_path: str | None = None) -> DataFrame:
     """Daily, weekly and four-week active authors per network, estimated from stored daily sketches."""
-    return sketches.active_authors(materialize(sketches.daily_author_sketches(_posts(spark, data_dir))))
+    sketch_path = sketch_path or Scratch(spark, "sketches").root
+    daily = sketches.daily_author_sketches(_posts(spark, data_dir))
+    daily.write.parquet(sketch_path)
+    return sketches.active_authors(spark.read.schema(daily.schema).parquet(sketch_path))
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

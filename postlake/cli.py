@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake import storage
 from postlake.functions.metrics import CANONICAL_THRESHOLD, NETWORK_THRESHOLDS, UNIFORM_THRESHOLD, Thresholds
 from postlake.operators.curation import curate_posts
-from postlake.operators.lexicon import Lexicon, marker_lexicon, offensive_lexicon
+from postlake.operators.lexicon import Lexicon
 from postlake.operators.staging import ALL_NETWORK_RULES, PER_LOAD_RULES, StagingRules
 from postlake.plans import compaction, jobs, merge, publishing
 from postlake.plans.incremental import FileLoader
@@ -25,6 +25,7 @@ from postlake.sources import zones
 from postlake.sources.catalog import register_zone
 from postlake.sources.deliveries import read_delivery_files
 from postlake.sources.raw import RAW_READERS
+from postlake.sources.word_lists import read_markers, read_terms
 from postlake.streaming import alerts, authors, curated, daily, hashtags, health, ingest
 from postlake.streaming.runtime import DRAIN, FLUSH_SECONDS, read_records
 
@@ -125,13 +126,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def _markers(spark: SparkSession, args: Namespace) -> Lexicon:
     if not args.markers:
         raise SystemExit("this job needs --markers")
-    return marker_lexicon(spark.read.parquet(args.markers))
+    return read_markers(spark, args.markers)
 
 
 def _terms(spark: SparkSession, args: Namespace) -> Lexicon:
     if not args.terms:
         raise SystemExit("this job needs --terms")
-    return offensive_lexicon(spark.read.parquet(args.terms))
+    return read_terms(spark, args.terms)
 
 
 def _rules(args: Namespace) -> StagingRules:
@@ -174,8 +175,8 @@ OPTIONS = {
     "--input": {"required": True, "help": "the folder to read"},
     "--output": {"required": True, "help": "the folder to write"},
     "--save": {"help": "a new folder for the whole result as Parquet; without it the first rows are shown"},
-    "--markers": {"help": "Parquet table of word and lang"},
-    "--terms": {"help": "Parquet table of offensive terms"},
+    "--markers": {"help": "common words by language: Parquet, or a .csv file of word,lang"},
+    "--terms": {"help": "offensive terms: Parquet, or a .txt file with one on each line"},
     "--layout": {"choices": RAW_READERS, "default": "lines", "help": "the form of the raw files"},
     "--all-networks": {"action": "store_true", "help": "use each network's own counters, and strip tags of signs"},
     "--threshold": {"type": _threshold, "action": "append", "default": [], "metavar": "[PLATFORM=]RATE"},

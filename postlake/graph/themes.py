@@ -16,7 +16,7 @@ def hashtag_themes(posts: DataFrame, min_lift: float = 2.0) -> DataFrame:
     """Every ``tag`` with its ``posts`` and its ``theme``, which is named after the theme's most used tag.
 
     Two tags are linked if they share posts at least ``min_lift`` times as often as by chance, so the
-    tags that everybody uses do not glue themes together. A link weighs by the tags' cosine similarity.
+    tags that everybody uses do not bind themes together. A link weighs by the tags' cosine similarity.
     A tag without links is a theme of its own. ``theme_tags`` and ``theme_uses`` give a theme's size.
     """
     cosine = F.col("posts_both") / F.sqrt("posts_a") / F.sqrt("posts_b")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.operators.joins import MIN_HOT_ROWS, join_lookup
+from postlake.operators.joins import MIN_HOT_ROWS, join_saved_lookup
 from postlake.storage import materialize
 
 FOLDS = 10
@@ -114,7 +114,7 @@ def _with_evidence(counts: DataFrame, shares: Column) -> DataFrame:
 
 
 def _score(uses: DataFrame, model: DataFrame, on: list[str], keys: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    evidence = join_lookup(uses, model.select(*on, "uses", "evidence"), on, weight="uses", spread_by=keys)
+    evidence = join_saved_lookup(uses, model.select(*on, "uses", "evidence"), on, weight="uses", spread_by=keys)
     sums = F.array(*[F.sum(F.col("evidence")[index]) for index in range(len(labels))]).cast("array<double>")
     return evidence.groupBy(*keys).agg(F.map_from_arrays(_strings(labels), sums).alias("scores"))
 

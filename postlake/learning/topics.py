@@ -17,7 +17,7 @@ from postlake.functions.text import prose_words
 from postlake.functions.times import week_start
 from postlake.graph.algorithms import propagate_labels
 from postlake.operators.columns import with_costly
-from postlake.operators.joins import join_lookup
+from postlake.operators.joins import join_lookup, join_saved_lookup
 from postlake.operators.ranking import top_per_group
 from postlake.storage import Scratch, materialize
 
@@ -50,7 +50,7 @@ def assign_topics(posts: DataFrame, model: DataFrame, *columns: str) -> DataFram
     """
     words = posts.select("post_id", *columns, F.explode(_words()).alias("word"))
     return (
-        join_lookup(words, model, ["word"], weight="uses", spread_by=["post_id"])
+        join_saved_lookup(words, model, ["word"], weight="uses", spread_by=["post_id"])
         .where(F.col("topic").isNotNull())
         .groupBy("post_id", *columns, "topic")
         .agg(F.sum("weight").alias("weight"))

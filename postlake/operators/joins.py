@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows that a lookup ever broadcasts. Any key left out has under 1/4096 of the rows.
+# The most keys of a lookup that count as hot. Any key left out has under 1/4096 of the rows.
 MAX_HOT_KEYS = 4096
 # A key with fewer rows than this cannot hold up a task.
 MIN_HOT_ROWS = 1000
+# A written lookup of narrow rows is broadcast whole up to this size, about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,3 +48,12 @@ def join_lookup(
     return join_null_safe(salted, cold, ["_salt", *keys], "left").select(
         *rows.columns, *[found[name].alias(name) for name in values]
     )
+
+
+def join_saved_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, weight: str, spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """:func:`join_lookup` for a written table, whose size is cheap to check. If it is small, nothing is shuffled."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(lookup), keys, "left")
+    return join_lookup(rows, lookup, keys, weight=weight, spread_by=spread_by)

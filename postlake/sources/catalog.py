@@ -16,6 +16,8 @@ def register_zone(zone: Zone, table: str) -> None:
     A table of that name with another location is an error: it is somebody else's and stays as it is.
     """
     spark, name = zone.spark, quoted(table)
+    if not storage.exists(spark, zone.path):
+        raise FileNotFoundError(f"no zone at {zone.path}")
     location = storage.qualified(spark, zone.path)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({zone.schema.toDDL()}) USING parquet "

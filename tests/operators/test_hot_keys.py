@@ -47,6 +47,15 @@ def test_lookup_gives_all_tasks_about_the_same_work(events):
     assert max(loads.values()) < 1.25 * ROWS / 8
 
 
+@pytest.mark.parametrize(("max_rows", "is_shuffled"), [(2, False), (1, True)])
+def test_a_saved_lookup_is_broadcast_whole_only_while_small(events, table, monkeypatch, max_rows, is_shuffled):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_rows)
+    lookup = table("key string, uses int", ("hot", 10_000), (None, 5000))
+    joined = joins.join_saved_lookup(events, lookup, ["key"], weight="uses", spread_by=["id"])
+    assert ("SortMergeJoin" in physical_plan(joined)) == is_shuffled
+    assert tuples(joined.groupBy("uses").count()) == [(None, 15_000), (5000, 5000), (10_000, 10_000)]
+
+
 def test_rank_by_histogram_equals_a_window(events):
     rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
     assert tuples(with_rank(events, ["key"], "value", "rank"), "id", "rank") == tuples(events, "id", rank)

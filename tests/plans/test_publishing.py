@@ -30,7 +30,13 @@ def test_days_that_land_later_become_visible_by_name(spark, table, zone):
 def test_a_name_that_belongs_to_another_zone_is_refused(spark, zone, tmp_path):
     register_zone(zone, "taken")
     with pytest.raises(ValueError, match="already names"):
-        register_zone(features_zone(spark, f"{tmp_path}/other"), "taken")
+        register_zone(features_zone(spark, str(tmp_path)), "taken")
+
+
+def test_a_missing_zone_is_not_registered(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        register_zone(features_zone(spark, f"{tmp_path}/missing"), "missing")
+    assert not spark.catalog.tableExists("missing")
 
 
 def test_an_export_is_one_file_with_a_header_in_report_order(zone, tmp_path):
