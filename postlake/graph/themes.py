@@ -38,10 +38,10 @@ def hashtag_themes(posts: DataFrame, min_lift: float = 2.0) -> DataFrame:
 
 
 def with_theme(uses: DataFrame, themes: DataFrame, spread_by: str) -> DataFrame:
-    """The ``uses`` of tags that share a theme with other tags, each with that ``theme``."""
+    """Add to the ``uses`` of tags their ``theme``, which is null for a tag that shares it with no other."""
     lookup = themes.select("tag", "theme", "theme_tags", F.col("posts").alias("_uses"))
     joined = join_lookup(uses, lookup, ["tag"], weight="_uses", spread_by=[spread_by])
-    return joined.where(F.col("theme_tags") > 1).select(*uses.columns, "theme")
+    return joined.select(*uses.columns, F.when(F.col("theme_tags") > 1, F.col("theme")).alias("theme"))
 
 
 def weekly_trends(posts: DataFrame, themes: DataFrame) -> DataFrame:
@@ -50,6 +50,7 @@ def weekly_trends(posts: DataFrame, themes: DataFrame) -> DataFrame:
     dated = posts.withColumn("week_start", week_start("event_date"))
     counts = (
         with_theme(hashtags.tag_uses(dated, "post_id", *chart), themes, "post_id")
+        .dropna(subset="theme")
         .groupBy(*chart, "theme")
         .agg(F.count_distinct("post_id").alias("posts"))
     )

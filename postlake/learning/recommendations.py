@@ -78,23 +78,27 @@ def _offers(posts: DataFrame, count: int) -> DataFrame:
     )
     first_free = top_per_group(free, ["user_id", "peers"], ["position"], count, name="choice")
     sizes = members.groupBy("peers").agg(F.count("*").alias("members"))
-    scored = join_lookup(ranking, sizes, ["peers"], weight="members", spread_by=["tag"])
-    return (
-        join_lookup(first_free, scored, ["peers", "position"], weight="users", spread_by=["user_id"])
-        .where(F.col("tag").isNotNull())
-        .select("user_id", "peers", "tag", (F.col("users") / (F.col("members") + _SILENT_PEERS)).alias("score"))
+    scored = join_lookup(ranking, sizes, ["peers"], weight="members", spread_by=["tag"]).withColumns(
+        {
+            "score": F.col("users") / (F.col("members") + _SILENT_PEERS),
+            # Nearly all members are offered the first positions, and ever fewer the later ones.
+            "demand": F.ceil(F.col("members") * count / F.col("position")),
+        }
     )
+    offers = join_lookup(first_free, scored, ["peers", "position"], weight="demand", spread_by=["user_id"])
+    return offers.dropna(subset="tag").select("user_id", "peers", "tag", "score")
 
 
 def _peer_uses(posts: DataFrame) -> DataFrame:
     """Each author's distinct tags, once among everyone and once among the ``peers`` of their main theme."""
     uses = materialize(tag_uses(posts, "user_id").groupBy("user_id", "tag").count())
-    by_theme = with_theme(uses, hashtag_themes(posts), "user_id").groupBy("user_id", "theme").agg(
-        F.count("*").alias("tags"), F.sum("count").alias("uses")
-    )
-    main = by_theme.groupBy("user_id").agg(
-        F.max(F.struct("tags", "uses", "theme"))["theme"].alias("theme"), F.sum("tags").alias("tags")
+    by_theme = (
+        with_theme(uses, hashtag_themes(posts), "user_id")
+        .groupBy("user_id", "theme")
+        .agg(F.count("*").alias("tags"), F.sum("count").alias("uses"))
     )
+    favourite = F.max(F.when(F.col("theme").isNotNull(), F.struct("tags", "uses", "theme")))
+    main = by_theme.groupBy("user_id").agg(favourite["theme"].alias("theme"), F.sum("tags").alias("tags"))
     return join_lookup(uses, main, ["user_id"], weight="tags", spread_by=["tag"]).select(
         "user_id", "tag", F.explode(F.array_compact(F.array(F.lit(_EVERYONE), "theme"))).alias("peers")
     )

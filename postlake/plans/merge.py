@@ -34,17 +34,22 @@ def as_if_one_load(incoming: Column, stored: Column) -> Column:
 
 
 def merge_posts(
-    zone: Zone, posts: DataFrame, precedence: Precedence = unless_earlier, actions_path: str | None = None
+    zone: Zone,
+    posts: DataFrame,
+    precedence: Precedence = unless_earlier,
+    actions_path: str | None = None,
+    stored_on: list[date] | None = None,
 ) -> Report:
     """Upsert curated ``posts``, one per ``post_id``, into a curated zone, which may not exist yet.
 
     New posts are appended. A partition is rewritten only if one of its stored posts really changes, or
     moves in or out. A merge that stopped can simply be run again. ``actions_path`` gets each incoming
-    ``post_id`` with its ``action``: 'inserted', 'updated' or 'ignored'.
+    ``post_id`` with its ``action``: 'inserted', 'updated' or 'ignored'. A caller who knows on which dates
+    copies of the posts can be ``stored_on`` spares the merge its search through all others.
     """
     storage.make_folder(zone.spark, zone.path)
     zone.recover()
-    stored = zone.read()
+    stored = zone.read() if stored_on is None else zone.read().where(F.col("event_date").isin(stored_on))
     with storage.Scratch(zone.spark, "merge") as scratch:
         incoming, days = scratch.save_measured(posts, F.collect_set("event_date"))
         verdicts, summary = scratch.save_measured(_judge(zone, stored, incoming, days, precedence), _summary())

@@ -8,22 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlake.functions.names import targets_of_post
 from postlake.operators.decoding import decode_payloads
-from postlake.operators.lexicon import Lexicon
+from postlake.operators.lexicon import JoinedLexicon, Lexicon
 from postlake.operators.staging import TEXT_FIELDS, normalize_posts
 from postlake.operators.toxicity import with_toxicity
 from postlake.schemas import STRING, record
 from postlake.storage import Scratch
 from postlake.streaming.batch_log import BatchLog
-from postlake.streaming.runtime import FLUSH_SECONDS, start_batches
+from postlake.streaming.runtime import FLUSH_SECONDS, first_sightings, start_batches
 
 ALERTS = record(post_id=STRING, user_id=STRING, target=STRING)
 
 
 def toxicity_alerts(records: DataFrame, terms: Lexicon) -> DataFrame:
-    """The distinct alerts for a batch of records: one per toxic post and mentioned account, or with none."""
+    """An alert for each toxic record and account that it mentions, or one without a target."""
     decoded = decode_payloads(records, ["id", "usuario", "menciones", *TEXT_FIELDS]).dropna(subset="id")
     toxic = with_toxicity(normalize_posts(decoded), "content_clean", terms).where("is_toxic")
-    return toxic.select("post_id", "user_id", F.explode_outer(targets_of_post()).alias("target")).distinct()
+    return toxic.select("post_id", "user_id", F.explode_outer(targets_of_post()).alias("target"))
 
 
 def raise_toxicity_alerts(
@@ -35,17 +35,23 @@ def raise_toxicity_alerts(
 ) -> StreamingQuery:
     """Append each alert once, however much later its post is sent again.
 
-    Alerts are few and narrow beside posts, so the alerts folder itself serves as the memory of them.
+    Spark's state remembers the alerts. A list of terms that is too long for the plan can only be joined
+    batch by batch, and then each batch is checked against the alerts folder instead.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        log = _log(batch.sparkSession, output_path)
+    def append(alerts: DataFrame, batch_id: int) -> None:
+        _log(alerts.sparkSession, output_path).append(alerts, batch_id)
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        raised = _log(batch.sparkSession, output_path).changes(before=batch_id)
         with Scratch(batch.sparkSession, "alerts") as scratch:
-            alerts = scratch.save(toxicity_alerts(batch, terms))
-            raised = log.changes(before=batch_id).join(alerts.select("post_id"), "post_id", "left_semi")
-            log.append(alerts.subtract(raised), batch_id)
+            alerts = scratch.save(toxicity_alerts(batch, terms).distinct())
+            append(alerts.subtract(raised.join(alerts, "post_id", "left_semi")), batch_id)
 
-    return start_batches(records, publish, checkpoint_path, flush_seconds)
+    if isinstance(terms, JoinedLexicon):
+        return start_batches(records, append_unseen, checkpoint_path, flush_seconds)
+    unseen = first_sightings(toxicity_alerts(records, terms), ALERTS.names)
+    return start_batches(unseen, append, checkpoint_path, flush_seconds)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:

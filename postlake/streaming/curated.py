@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postlake.functions.times import utc_date
 from postlake.operators.curation import curate_posts
 from postlake.operators.decoding import decode_payloads
 from postlake.operators.lexicon import Lexicon
@@ -15,7 +16,7 @@ from postlake.operators.staging import PER_LOAD_RULES, StagingRules, is_stageabl
 from postlake.plans.merge import as_if_one_load, merge_posts
 from postlake.plans.reporting import Report, report
 from postlake.sources.zones import curated_zone
-from postlake.streaming.runtime import FLUSH_SECONDS, start_batches
+from postlake.streaming.runtime import FLUSH_SECONDS, start_batches, timed_posts
 
 
 def curate_stream(
@@ -26,29 +27,44 @@ def curate_stream(
     flush_seconds: int | None = FLUSH_SECONDS,
     rules: StagingRules = PER_LOAD_RULES,
     on_report: Callable[[Report], None] | None = None,
+    sole_writer: bool = False,
 ) -> StreamingQuery:
     """Clean, validate, tag and upsert each batch, so that the zone is what one batch job over all would give.
 
     A replayed batch finds its copies stored already and writes nothing. The counts of each batch are
     logged and handed to ``on_report``.
+
+    Each batch looks for its ids in the whole zone, unless this stream is the ``sole_writer`` that the zone
+    has ever had. Then Spark's state tells on which dates the ids were seen, and only those are searched.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = normalize_posts(decode_payloads(batch, rules.raw_fields()), rules, keep=["readable"])
+        rows = normalize_posts(decode_payloads(batch, rules.raw_fields()), rules, keep=["readable", "seen_on"])
         rows = rows.drop("content_raw").persist()
         try:
-            usable = is_stageable() & F.col("timestamp").isNotNull()
-            counts = rows.agg(
-                F.count("*").alias("read"),
-                F.count_if(~F.col("readable")).alias("unreadable"),
-                F.count_if(F.col("readable") & ~usable).alias("discarded"),
+            is_record, usable = F.col("seen_on").isNull(), is_stageable() & F.col("timestamp").isNotNull()
+            read, unreadable, discarded, dates = rows.agg(
+                F.count_if(is_record),
+                F.count_if(is_record & ~F.col("readable")),
+                F.count_if(F.col("readable") & ~usable),
+                F.collect_set("seen_on"),
             ).first()
-            zone = curated_zone(batch.sparkSession, output_path)
-            merged = merge_posts(zone, curate_posts(rows.where(usable), markers), as_if_one_load)
+            zone, posts = curated_zone(batch.sparkSession, output_path), curate_posts(rows.where(usable), markers)
+            merged = merge_posts(zone, posts, as_if_one_load, stored_on=dates if sole_writer else None)
         finally:
             rows.unpersist()
-        summary = report("stream to curated", batch=batch_id, **counts.asDict(), **merged)
+        counts = {"batch": batch_id, "read": read, "unreadable": unreadable, "discarded": discarded, **merged}
+        report("stream to curated", **counts)
         if on_report:
-            on_report(summary)
+            on_report(counts)
+
+    stream = records.withColumn("seen_on", F.lit(None).cast("date"))
+    if sole_writer:
+        stream = stream.unionByName(_dates_seen(records), allowMissingColumns=True)
+    return start_batches(stream, upsert, checkpoint_path, flush_seconds)
+
 
-    return start_batches(records, upsert, checkpoint_path, flush_seconds)
+def _dates_seen(records: DataFrame) -> DataFrame:
+    """In each batch, every date that one of its ids has had so far."""
+    dates = timed_posts(records).groupBy("id").agg(F.collect_set(utc_date("event_timestamp")).alias("dates"))
+    return dates.select(F.explode("dates").alias("seen_on"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated zone as the stream leaves it."""
-    path = _drain(spark, data_dir, curated.curate_stream, Tables(spark, data_dir).markers())
+    path = _drain(spark, data_dir, partial(curated.curate_stream, sole_writer=True), Tables(spark, data_dir).markers())
     return curated_zone(spark, path).read().drop("display_name", "ingestion_timestamp", *ATTRIBUTES)
 
 

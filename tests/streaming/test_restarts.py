@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import shutil
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from postlake.schemas import STREAM_RECORDS
+from postlake.operators.lexicon import offensive_lexicon
+from postlake.schemas import CURATED, STREAM_RECORDS
 from postlake.session import overridden
 from postlake.sources.raw import HOUR_FOLDERS, read_landed_records
 from postlake.sources.tables import Tables
@@ -18,7 +20,7 @@ from postlake.streaming import alerts, authors, curated, daily, hashtags, health
 from postlake.streaming.runtime import DRAIN, read_records
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import ODD_TABLES
-from tests.samples import MARKERS, TERMS, arrow_table, at, day, raw_post, stream_record, tuples
+from tests.samples import MARKERS, TERMS, arrow_table, at, curated_post, day, raw_post, stream_record, tuples
 
 RECORDS = ODD_TABLES["stream_records"]
 
@@ -55,7 +57,7 @@ def read_curated(spark, path):
 @pytest.mark.parametrize(
     ("statement", "job", "lexicons", "read"),
     [
-        ("stream_to_curated", curated.curate_stream, [MARKERS], read_curated),
+        ("stream_to_curated", partial(curated.curate_stream, sole_writer=True), [MARKERS], read_curated),
         ("stream_daily_evolution", daily.track_daily_evolution, [TERMS], daily.read_daily_evolution),
         ("stream_trending_hashtags", hashtags.track_trending_hashtags, [], hashtags.read_trending_hashtags),
         ("stream_author_activity", authors.track_author_activity, [], authors.read_author_activity),
@@ -70,6 +72,18 @@ def test_result_equals_the_statement_over_all_records(spark, feed, odd_tables, s
     assert_same_rows(read(spark, path).select(expected.column_names).toArrow(), expected)
 
 
+def test_alerts_are_raised_once_with_a_joined_list_too(spark, feed, odd_tables):
+    terms = offensive_lexicon(Tables(spark, odd_tables).read("offensive_terms"), max_inline=1)
+    raised = alerts.read_alerts(spark, feed(alerts.raise_toxicity_alerts, [RECORDS[::2], RECORDS], terms))
+    assert_same_rows(raised.toArrow(), run_sql(load_statements()["stream_toxicity_alerts"], odd_tables))
+
+
+def test_a_stream_replaces_a_post_that_another_job_stored(spark, feed, table, tmp_path):
+    curated_zone(spark, f"{tmp_path}/output").overwrite(table(CURATED, curated_post("a", at(days=-90))))
+    path = feed(curated.curate_stream, [[], [stream_record(1, raw_post("a"))]], MARKERS)
+    assert tuples(read_curated(spark, path), "post_id", "event_date") == [("a", day(0))]
+
+
 def test_every_record_lands_once_in_the_folder_of_its_hour(spark, feed, odd_tables):
     landed = read_landed_records(spark, feed(ingest.land_records, [RECORDS[1::2], [], RECORDS[::2]]))
     assert tuples(landed, *STREAM_RECORDS.names) == tuples(Tables(spark, odd_tables).read("stream_records"))
