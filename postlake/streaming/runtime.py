@@ -15,7 +15,7 @@ from postlake.functions.times import parse_time
 from postlake.operators.columns import with_costly
 from postlake.operators.decoding import decode_payloads
 from postlake.schemas import STREAM_RECORDS
-from postlake.session import overridden
+from postlake.session import is_local, overridden
 
 BATCH_BYTES = 256 << 30
 FLUSH_SECONDS = 60
@@ -25,10 +25,11 @@ DRAIN = None
 # The copies of one key in a batch are first thinned out on this many tasks.
 DEDUP_SALTS = 256
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-# State grows with the number of posts, so it is kept off the heap unless the session says otherwise.
+# State grows with the number of posts, so it is kept off the heap.
 _STATE_SETTINGS = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -76,7 +77,7 @@ def start(
 ) -> StreamingQuery:
     """Start a query that writes a batch every ``flush_seconds``, or that drains the stream."""
     trigger = {"availableNow": True} if flush_seconds is DRAIN else {"processingTime": f"{flush_seconds} seconds"}
-    with overridden(spark, {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_SETTINGS):
+    with overridden(spark, _missing_settings(spark)):
         return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
 
 
@@ -92,3 +93,12 @@ def start_batches(
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle_adaptively)
     return start(rows.sparkSession, writer, checkpoint_path, flush_seconds)
+
+
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for state that the session does not choose itself."""
+    wanted = dict(_STATE_SETTINGS)
+    if is_local(spark.sparkContext.master):
+        # Partitions of state are never merged, and Spark's default of 200 is far too many for one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}

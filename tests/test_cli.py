@@ -35,6 +35,20 @@ def test_refresh_and_ask_in_sql(spark, run, raw, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/answer")) == [("a", True), ("b", False)]
 
 
+def test_the_jobs_run_one_by_one(run, raw):
+    assert json.loads(run("stage --input ~/raw --output ~/staging --layout deliveries"))["kept"] == 2
+    assert json.loads(run("curate --input ~/staging --output ~/curated --markers MARKERS"))["written"] == 2
+    paths = "--input ~/curated --output ~/features --terms TERMS --threshold 0.5"
+    assert json.loads(run(f"features {paths}"))["written"] == 2
+    assert json.loads(run(f"update-features {paths}"))["partitions_rewritten"] == 0
+
+
+def test_the_canonical_feed_has_its_own_commands(run, tmp_path):
+    (tmp_path / "feed.json").write_text(json.dumps({"post_id": "a", "content": "", "timestamp": "2024-03-04"}))
+    run("canonical-curate --input ~/feed.json --output ~/curated --markers MARKERS")
+    assert json.loads(run("canonical-features --input ~/curated --output ~/features --terms TERMS"))["written"] == 1
+
+
 def test_incremental_commands_follow_each_other(run, raw):
     assert json.loads(run("load-files --input ~/raw --output ~/staging --ledger ~/ledger"))["staged"] == 2
     upsert = "upsert --input ~/staging --output ~/curated --markers MARKERS --from-load"
