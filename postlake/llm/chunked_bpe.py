@@ -19,7 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import as_bytes, rolling_hashes
-from postlake.llm.corpus import KEY, Workspace, document_key, keep, map_batches, whole_text
+from postlake.llm.corpus import (
+    BATCH_BYTES,
+    KEY,
+    Workspace,
+    bound_batches,
+    document_key,
+    keep,
+    map_batches,
+    map_task,
+    whole_text,
+)
 from postlake.llm.tokenizer import ID_TYPE, Codec, SharedTokenizer
 from postlake.operators.joins import join_lookup
 
@@ -29,27 +39,37 @@ MIN_CHUNK_BYTES = 32
 FIRST_REACH = 8
 
 _ID_BYTES = ID_TYPE.itemsize
+# Prose seldom shrinks by more than this factor.
+_MOST_USUAL_PACKING = 3
 # A space after a visible ASCII character: no token of a word-based vocabulary reaches over it.
 _WORD_END = re.compile(rb"(?<=[!-~]) ")
 
 
-def encode_documents(docs: DataFrame, tokenizer: SharedTokenizer, chunk_bytes: int = 512) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: SharedTokenizer, chunk_bytes: int = 512, decode: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` of each row, equal to those of its text encoded in one piece.
 
     The ids are a binary of little-endian unsigned 32-bit integers, and ``chunk_bytes`` is the usual size of
-    a chunk. A null or empty text has no ids. Every row gets one result, whether or not its id is null or
-    repeated; other columns are ignored, and no rows give none.
+    a chunk. ``decode`` adds the column of :func:`decode_documents` without a second Python worker for each task.
+
+    A null or empty text has no ids. Every row gets one result, whether or not its id is null or repeated;
+    other columns are ignored, and no rows give none.
     """
     texts = docs.select(*document_key(), F.col("doc_id").cast("long"), whole_text())
 
-    def encode(batch: pa.RecordBatch) -> tuple:
-        unpacked = map(zstandard.ZstdDecompressor().decompress, as_bytes(batch["packed"]))
-        reused = dict(zip(*map(as_bytes, batch["reused"].flatten().flatten())))
-        return batch["doc_id"], _encode_around(tokenizer.codec(), list(unpacked), reused, chunk_bytes)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for part in (part for batch in batches for part in _parts(batch)):
+            unpacked = map(zstandard.ZstdDecompressor().decompress, as_bytes(part["packed"]))
+            reused = dict(zip(*map(as_bytes, part["reused"].flatten().flatten())))
+            ids = pa.array(_encode_around(tokenizer.codec(), list(unpacked), reused, chunk_bytes), pa.binary())
+            yield [part["doc_id"], ids, tokenizer.codec().decode(ids)] if decode else [part["doc_id"], ids]
 
     joined = _packed(texts).join(shared_encodings(texts, tokenizer, chunk_bytes), KEY, "left")
-    encoded = map_batches(joined.select("doc_id", "packed", "reused"), encode, "doc_id long, token_ids binary")
-    return encoded.select("doc_id", (F.length("token_ids") / _ID_BYTES).cast("long").alias("n_tokens"), "token_ids")
+    columns = "doc_id long, token_ids binary" + ", decoded string" * decode
+    encoded = map_task(joined.select("doc_id", "packed", "reused"), encode, columns)
+    n_tokens = (F.length("token_ids") / _ID_BYTES).cast("long")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), *encoded.columns[1:])
 
 
 def decode_documents(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
@@ -62,6 +82,7 @@ def decode_documents(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFram
     def decode(ids: pa.Array) -> pa.Array:
         return tokenizer.codec().decode(ids).cast(pa.string())
 
+    bound_batches(encoded.sparkSession)
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
@@ -160,6 +181,12 @@ def _packed(texts: DataFrame) -> DataFrame:
     return map_batches(texts, pack, "key_id long, key_text long, doc_id long, packed binary")
 
 
+def _parts(packed: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """A batch in parts that are no larger than other batches once their texts are unpacked."""
+    parts = 1 + _MOST_USUAL_PACKING * packed.nbytes // BATCH_BYTES
+    return pa.table(packed).to_batches(-(-len(packed) // parts))
+
+
 def _word_end_before(text: bytes, place: int) -> int:
     while place > 0 and not _WORD_END.match(text, place):
         place = text.rfind(b" ", 0, place)

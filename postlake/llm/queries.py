@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.chunked_bpe import decode_documents, encode_documents
+from postlake.llm.chunked_bpe import encode_documents
 from postlake.llm.corpus import Workspace, spread
 from postlake.llm.decontamination import contamination
 from postlake.llm.html_extraction import extract_main_text
@@ -34,9 +34,7 @@ def default_tokenizer(spark: SparkSession) -> SharedTokenizer:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = default_tokenizer(spark)
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    return encode_documents(read_table(spark, data_dir, "documents"), default_tokenizer(spark), decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

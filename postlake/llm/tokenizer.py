@@ -114,13 +114,18 @@ class Codec:
         """The ids of distinct words, of which only those not seen lately are encoded."""
         if self._known_words.nbytes + self._known_ids.nbytes > MAX_MEMO_BYTES:
             self._forget()
-        known = len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        new = coded.dictionary[known:].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        # The known words are looked up among the batch's, which make the far smaller hash table.
+        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(matches) + np.arange(len(new))
+
+        spelled = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        calls = (spelled[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
         self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_together, calls)])
-        self._known_words = coded.dictionary
-        return self._known_ids.take(coded.indices[known:])
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        return self._known_ids.take(places)
 
     def _encode_together(self, words: list[str]) -> pa.Array:
         """The ids of each word. One call for all costs the library far less than one for each."""
