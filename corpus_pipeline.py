@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.chunked_bpe import decode_documents, encode_documents
+from postlake.llm.chunked_bpe import encode_documents
 from postlake.llm.corpus import Workspace, spread
 from postlake.llm.decontamination import drop_contaminated
 from postlake.llm.language_profiles import keep_identified, learn_profiles
@@ -53,8 +53,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null text, with digests of them and of the text that they decode to."""
-    tokenizer = default_tokenizer(spark)
-    decoded = decode_documents(encode_documents(docs, tokenizer), tokenizer)
+    decoded = encode_documents(docs, default_tokenizer(spark), decode=True)
     digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
     return decoded.select("doc_id", "n_tokens", *digests, "token_ids")
 
