@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from postlake.session import overridden
 # These two columns identify a document and put it in order, also where ids are null or repeated.
 KEY = ["key_id", "key_text"]
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _LAST_ID = 2**63 - 1
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -86,6 +88,7 @@ def map_task(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in function(batches):
             yield pa.record_batch(list(result) or [[] for _ in schema], schema=schema)
+        _release_memory()
 
     return rows.mapInArrow(run, columns)
 
@@ -107,3 +110,10 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], columns:
 def rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     """The rows of a batch as tuples of Python values."""
     return zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

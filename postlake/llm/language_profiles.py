@@ -28,6 +28,7 @@ MAX_LANGUAGES = 2000
 
 # An n-gram is held as one integer, with this many bits for each character.
 _CHARACTER_BITS = 21
+_CHARACTERS_AT_ONCE = 1 << 16
 _SPACE = ord(" ")
 
 
@@ -115,12 +116,24 @@ def _out_of_place(text: str, size: int, folding: np.ndarray, known: np.ndarray,
 
 def _count_grams(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text in ascending order, and how often each occurs."""
-    letters = folding[np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")].astype(np.int64)
-    in_word = letters != _SPACE
-    pairs = letters[:-1] << _CHARACTER_BITS | letters[1:]
-    triples = pairs[:-1] << _CHARACTER_BITS | letters[2:]
-    grams = [letters[in_word], pairs[in_word[:-1] | in_word[1:]], triples[in_word[1:-1]]]
-    return np.unique(np.concatenate(grams), return_counts=True)
+    padded = f" {text}  "
+    parts = (padded[start : start + _CHARACTERS_AT_ONCE + 2] for start in range(0, len(text) + 1, _CHARACTERS_AT_ONCE))
+    counted = [np.unique(_grams(part, folding), return_counts=True) for part in parts]
+    if len(counted) == 1:
+        return counted[0]
+    grams, counts = map(np.concatenate, zip(*counted))
+    grams, places = np.unique(grams, return_inverse=True)
+    return grams, np.bincount(places, counts).astype(np.int64)
+
+
+def _grams(text: str, folding: np.ndarray) -> np.ndarray:
+    """The n-grams that begin before the last two characters of a text."""
+    letters = folding[np.frombuffer(text.encode("utf-32-le"), "<u4")].astype(np.int64)
+    first, second, third = letters[:-2], letters[1:-1], letters[2:]
+    pairs = first << _CHARACTER_BITS | second
+    triples = pairs << _CHARACTER_BITS | third
+    in_word, in_next = first != _SPACE, second != _SPACE
+    return np.concatenate([first[in_word], pairs[in_word | in_next], triples[in_next]])
 
 
 @cache

@@ -34,6 +34,11 @@ def test_profiles_and_scores_equal_plain_counting(table):
         assert tuples(found, "lang_pred", "score") == [(lang, pytest.approx(1 - distance / len(own) / 30))]
 
 
+def test_a_long_text_is_counted_in_full(table):
+    text = prose(1, 30_000) + " zzz" * 9000
+    assert learn_profiles(table(LABELLED, ("xx", text)), profile_size=5000) == {"xx": profile(text, 5000)}
+
+
 def test_ties_go_to_the_first_name(table):
     found = identify_languages(table(DOCS, (1, "a")), {"y": ["a"], "x": ["a"]})
     assert tuples(found, "lang_pred", "score") == [("x", 1.0)]
