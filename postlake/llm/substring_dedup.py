@@ -19,7 +19,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import Words, as_bytes, rolling_hashes, runs
@@ -36,7 +36,7 @@ from postlake.llm.corpus import (
     whole_text,
 )
 from postlake.llm.suffix_automaton import SuffixAutomaton
-from postlake.operators.joins import join_lookup
+from postlake.operators.joins import MAX_HOT_KEYS, MIN_HOT_ROWS, join_lookup
 
 MINIMIZER_WORDS = 8
 # A passage has at most this many windows, and a shard at most this many passages: about 70,000 words.
@@ -118,8 +118,8 @@ def _numbered_passages(texts: DataFrame, window: int, scratch: Workspace) -> Dat
     with Workspace(texts.sparkSession, "minimizers") as own:
         picked = own.save(map_batches(texts, pick_minimizers, "key_id long, key_text long, hash long, place int"))
         repeated = own.save(picked.groupBy("hash").agg(F.count("*").alias("uses")).where(F.col("uses") > 1))
-        found = join_lookup(picked, repeated, ["hash"], weight="uses", spread_by=[*KEY, "place"])
-        places = own.save(found.where(F.isnotnull("uses")).groupBy(*KEY).agg(F.collect_set("place").alias("places")))
+        found = _join_hashes(picked, repeated, F.lit(True).alias("is_repeated"))
+        places = own.save(found.groupBy(*KEY).agg(F.collect_set("place").alias("places")))
         suspects = texts.join(places, KEY).select(*KEY, F.col("text").cast("binary"), "places")
         passages = map_rows(suspects, cut_passages, "key_id long, key_text long, offset int, text binary")
         ordered = own.save(passages.distinct()).orderBy(*KEY, "offset")
@@ -138,8 +138,7 @@ def _match(passages: DataFrame, window: int, max_broadcast_bytes: int, scratch:
     windows = map_batches(passages.select("passage", "text"), hash_windows, "hash long, passage long")
     firsts = windows.groupBy("hash").agg(F.min("passage").alias("source"), F.count("*").alias("uses"))
     firsts = scratch.save(firsts.where(F.col("uses") > 1))
-    found = join_lookup(windows, firsts, ["hash"], weight="uses", spread_by=["passage"]).where(F.isnotnull("source"))
-    links = scratch.save(found.select("passage", "source").distinct())
+    links = scratch.save(_join_hashes(windows, firsts, F.col("source")).distinct())
     links = links.withColumn("shard", F.expr(f"source div {SHARD_PASSAGES}"))
 
     sources = links.select(F.col("source").alias("passage"), "shard").distinct()
@@ -152,6 +151,20 @@ def _match(passages: DataFrame, window: int, max_broadcast_bytes: int, scratch:
     return _stream_in_lanes(passages, routes, reference, window)
 
 
+def _join_hashes(rows: DataFrame, repeated: DataFrame, value: Column) -> DataFrame:
+    """The rows whose ``hash`` is among the ``repeated``, with that table's ``value`` in place of the hash.
+
+    The most used hashes are served from a broadcast. Their rows cross the shuffle under a hash of their own,
+    which spreads them and keeps the join key a single long.
+    """
+    (name,) = repeated.select(value).columns
+    hot = repeated.where(F.col("uses") >= MIN_HOT_ROWS).orderBy(F.desc("uses"), "hash").limit(MAX_HOT_KEYS)
+    served = rows.join(F.broadcast(hot.select("hash", value.alias("hot"))), "hash", "left")
+    salted = served.withColumn("hash", F.when(F.isnull("hot"), F.col("hash")).otherwise(F.xxhash64(*rows.columns)))
+    joined = salted.join(repeated.select("hash", value), "hash", "left")
+    return joined.withColumn(name, F.coalesce("hot", name)).where(F.isnotnull(name)).drop("hash", "hot")
+
+
 def _stream_past_broadcast(visits: DataFrame, reference: DataFrame, min_words: int) -> DataFrame:
     """Build each shard's automaton in a task, and broadcast them all."""
 

@@ -46,7 +46,7 @@ def test_matching_statistics_look_only_backwards(texts, holds_it):
 
 @pytest.mark.parametrize(("window", "max_broadcast_bytes"), [(20, 1 << 20), (20, 0), (5, 0)])
 def test_documents_pieced_together_from_each_other(table, monkeypatch, window, max_broadcast_bytes):
-    for name, size in {"PASSAGE_WINDOWS": 16, "SHARD_PASSAGES": 4, "LANE_PASSAGES": 8}.items():
+    for name, size in {"PASSAGE_WINDOWS": 16, "SHARD_PASSAGES": 4, "LANE_PASSAGES": 8, "MIN_HOT_ROWS": 8}.items():
         monkeypatch.setattr(substring_dedup, name, size)
     chance, stock = random.Random(0), (prose(0, 400) + " " + prose(1, 200, vocabulary=2)).split()
 
