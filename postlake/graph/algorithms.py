@@ -109,12 +109,13 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
                 return levels.read_all(frontier.schema)
 
 
-def propagate_labels(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
+def propagate_labels(edges: DataFrame) -> DataFrame:
     """Communities of an undirected graph with integer ``weight``: each ``node`` with its community's ``label``.
 
     Every node takes the label with most weight among its neighbours, until nothing changes. It also votes
     for its own label as strongly as its closest neighbour does, which keeps two nodes from swapping
-    labels for ever. Ties go to the least label, so the outcome is the same on every run.
+    labels for ever. Should the labels go round in a cycle all the same, the first that come again are the result.
+    Ties go to the least label, so the outcome is the same on every run.
     """
     ends = (F.col("source"), F.col("target"))
     both_ways_and_loops = as_rows(*[{"source": a, "target": b, "weight": F.col("weight")} for a in ends for b in ends])
@@ -124,7 +125,7 @@ def propagate_labels(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
         labels = votes.where(ends[0] == ends[1]).select(ends[0].alias("node"), ends[0].alias("label"))
         seen = set()
         with Links(votes) as links:
-            for _ in range(max_iterations):
+            while True:
                 ballots = links.follow(labels).groupBy("target", "label").agg(F.sum("weight").alias("weight"))
                 labels, checksum = scratch.save_measured(
                     ballots.groupBy(F.col("target").alias("node")).agg(winner.alias("label")),

@@ -2,41 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postlake.learning.evaluation import holdout_start
 
-# A trend is fitted only to a history of at least this many days.
-_MIN_TREND_DAYS = 21
+# The variance of two weeks of days. A history that short gets half of its slope, and a longer one ever more.
+_SLOPE_DAMPING = 14**2 / 12
 
 
-def forecast_daily_posts(posts: DataFrame, horizon_days: int = 7, history_days: int = 56) -> DataFrame:
-    """Forecast the last ``horizon_days`` dates from the ``history_days`` before them, beside what happened.
+def forecast_daily_posts(posts: DataFrame, horizon_days: int = 7, half_life_days: float = 56) -> DataFrame:
+    """Forecast the last ``horizon_days`` dates from all earlier ones, beside what happened.
 
     A network's forecast is a straight trend line times a factor for the day of the week. Both are fitted
-    to its daily counts, so after the one aggregation only a few rows per network are left.
+    to its daily counts, and a day's weight halves with every ``half_life_days`` of age. After the one
+    aggregation, a network has a row per day.
     """
     start = F.lit(holdout_start(posts, horizon_days))
     day = F.col("day")
     daily = posts.dropna(subset="platform").groupBy("platform", F.datediff("event_date", start).alias("day")).count()
     calendar = (
         daily.groupBy("platform")
-        .agg(F.greatest(F.min("day"), F.lit(-history_days)).alias("first"))
+        .agg(F.min("day").alias("first"))
         .where(F.col("first") < 0)
         .select("platform", F.explode(F.sequence("first", F.lit(horizon_days - 1))).alias("day"))
     )
     network, weekday = Window.partitionBy("platform"), Window.partitionBy("platform", F.pmod(day, F.lit(7)))
-    past = F.when(day < 0, F.col("count"))
-    factor = F.coalesce(F.try_divide(F.avg(past).over(weekday), F.avg(past).over(network)), F.lit(1.0))
-    adjusted = F.try_divide(past, F.col("factor"))
-    line = F.regr_intercept(adjusted, day).over(network) + F.regr_slope(adjusted, day).over(network) * day
-    level = F.coalesce(F.when(F.count(adjusted).over(network) >= _MIN_TREND_DAYS, line), F.avg(past).over(network))
+
+    def mean(value: Column, over: WindowSpec = network) -> Column:
+        weight = F.when(value.isNotNull(), F.pow(2, day / half_life_days))
+        return F.try_divide(F.sum(weight * value).over(over), F.sum(weight).over(over))
+
+    past, adjusted, offset = F.when(day < 0, F.col("count")), F.col("adjusted"), F.col("offset")
+    slope = mean(offset * adjusted) / (mean(F.when(adjusted.isNotNull(), offset * offset)) + _SLOPE_DAMPING)
     return (
         calendar.join(daily, ["platform", "day"], "left")
         .fillna({"count": 0})
-        .withColumn("factor", factor)
-        .withColumn("forecast_posts", F.greatest(level * F.col("factor"), F.lit(0.0)))
+        .withColumn("factor", F.coalesce(F.try_divide(mean(past, weekday), mean(past)), F.lit(1.0)))
+        .withColumn("adjusted", F.try_divide(past, F.col("factor")))
+        .withColumn("offset", day - mean(F.when(adjusted.isNotNull(), day)))
+        .withColumn("forecast_posts", F.greatest((mean(adjusted) + slope * offset) * F.col("factor"), F.lit(0.0)))
         .where(day >= 0)
         .withColumn("event_date", F.date_add(start, day))
         .select("platform", "event_date", F.col("count").alias("actual_posts"), "forecast_posts")

@@ -1,10 +1,10 @@
 """Topics: groups of words that are used in the same contexts.
 
-A post is too short to show which words belong together, and a model fitted to single posts finds little but
-their languages. So posts are pooled by hashtag, as in Mehrotra et al., "Improving LDA Topic Models for
-Microblogs via Tweet Pooling and Automatic Labeling" (2013). Each pool is linked to the words that it uses
-more than their language does, and the communities of that graph are the topics. They span languages, their
-number need not be known, and the model is a table like any other.
+Words that stand near each other far more often than their language would have it are linked, and the
+communities of that graph are groups of words. That needs no hashtag. Where posts do have hashtags, they are
+also pooled by them, as in Mehrotra et al., "Improving LDA Topic Models for Microblogs via Tweet Pooling and
+Automatic Labeling" (2013). The pools join the groups of one subject across languages, and bring in its rarer
+words. The number of topics need not be known, and the model is a table like any other.
 """
 
 from __future__ import annotations
@@ -23,24 +23,39 @@ from postlake.storage import Scratch, materialize
 
 # A pool is linked to a word if chance would give it that many uses less than once in a thousand times.
 MIN_DEVIANCE = 11.0
+# Far more pairs of words are tried, so for them it is once in a million times.
+MIN_PAIR_DEVIANCE = 24.0
+# Words are near each other up to this many places apart, so a long post costs no more per word than a short one.
+NEAR_WORDS = 12
 
 
-def learn_topics(posts: DataFrame, function_words: DataFrame) -> DataFrame:
+def learn_topics(posts: DataFrame, function_words: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every ``word`` with its ``uses`` and, if it is topical, its ``topic`` and its ``weight`` there.
 
-    A topic is named after its weightiest word. The words in ``function_words.word`` belong to none.
+    A topic is named after its weightiest word. The words in ``function_words.word`` belong to none. A topic with
+    less than ``min_share`` of all uses of topical words joins the larger one that its words stand near most often.
     """
     with Scratch(posts.sparkSession, "topics") as scratch:
-        counts = scratch.save(_pooled_counts(posts))
-        stop_words = function_words.select(F.lower("word").alias("target"))
-        links = scratch.save(_typical_words(counts).join(stop_words, "target", "left_anti"))
-        labels = propagate_labels(links, max_iterations=6).withColumnRenamed("node", "word")
-        weights = links.groupBy(F.col("target").alias("word")).agg(F.ceil(F.sqrt(F.sum("weight"))).alias("weight"))
-        words = labels.join(weights, "word")
+        pools = F.array_append(F.coalesce(tags_of_post(), F.array()), F.lit(None).cast("string"))
+        texts = scratch.save(
+            posts.select(F.col("detected_language").alias("language"), pools.alias("pools"), _words().alias("words"))
+        )
+        counts = scratch.save(_count(texts.withColumn("pool", F.explode("pools")), F.col("words")))
+        overall = counts.where(F.col("pool").isNull())
+        uses = overall.groupBy("word").agg(F.sum("uses").alias("uses"))
+        eligible = uses.join(function_words.select(F.lower("word").alias("word")), "word", "left_anti")
+
+        places = texts.select("language", "words", F.posexplode("words").alias("place", "pool"))
+        following = _count(places, F.slice("words", F.col("place") + 2, NEAR_WORDS))
+        both_ways = following.union(following.select("language", "word", "pool", "uses"))
+        near = scratch.save(both_ways.groupBy("language", "pool", "word").agg(F.sum("uses").alias("uses")))
+
+        grouped = scratch.save(_word_groups(near, overall, eligible))
+        labelled = scratch.save(_topical_words(counts, grouped))
+        words = _with_small_topics_merged(labelled, near, min_share)
         names = words.groupBy("label").agg(_heaviest("word").alias("topic"), F.count("*").alias("size"))
-        named = join_lookup(words, names, ["label"], weight="size", spread_by=["word"]).drop("label", "size")
-        uses = counts.where(F.col("pool").isNull()).groupBy("word").agg(F.sum("uses").alias("uses"))
-        return materialize(uses.join(named, "word", "left"))
+        named = join_lookup(words, names, ["label"], weight="size", spread_by=["word"])
+        return materialize(uses.join(named.select("word", "weight", "topic"), "word", "left"))
 
 
 def assign_topics(posts: DataFrame, model: DataFrame, *columns: str) -> DataFrame:
@@ -84,19 +99,70 @@ def _heaviest(name: str) -> Column:
     return F.min(F.struct(-F.col("weight"), name))[name]
 
 
-def _pooled_counts(posts: DataFrame) -> DataFrame:
-    """How many posts of each ``pool`` and ``language`` use each ``word``. The null pool holds all posts."""
-    pools = F.array_append(F.coalesce(tags_of_post(), F.array()), F.lit(None).cast("string"))
-    return (
-        with_costly(posts, words=_words())
-        .select(F.col("detected_language").alias("language"), "words", F.explode(pools).alias("pool"))
-        .select("language", "pool", F.explode("words").alias("word"))
-        .groupBy("language", "pool", "word")
-        .agg(F.count("*").alias("uses"))
+def _count(rows: DataFrame, words: Column) -> DataFrame:
+    """How often each ``pool`` and ``language`` has each of its rows' ``words``. The null pool holds all posts."""
+    uses = rows.select("language", "pool", F.explode(words).alias("word"))
+    return uses.groupBy("language", "pool", "word").agg(F.count("*").alias("uses"))
+
+
+def _relabelled(rows: DataFrame, words: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose ``columns`` all hold one of the ``words``, with its ``label`` in its place."""
+    for column in columns:
+        labels = words.select(F.col("word").alias(column), "label", F.col("uses").alias("_uses"))
+        joined = join_lookup(rows, labels, [column], weight="_uses", spread_by=rows.columns)
+        rows = joined.dropna(subset="label").withColumn(column, F.col("label")).select(rows.columns)
+    return rows
+
+
+def _word_groups(near: DataFrame, overall: DataFrame, eligible: DataFrame) -> DataFrame:
+    """The eligible words with the ``label`` of their group. A word without links is its own, and not ``is_linked``.
+
+    Words are linked only in the language that uses them most. In a wrongly tagged post, any two look related.
+    """
+    homes = (
+        overall.withColumnRenamed("uses", "weight")
+        .join(eligible, "word")
+        .groupBy("word", "uses")
+        .agg(_heaviest("language").alias("home"))
+    )
+    links = materialize(_typical_words(near.union(overall), MIN_PAIR_DEVIANCE))
+    for end in ("source", "target"):
+        joined = join_lookup(links, homes.withColumnRenamed("word", end), [end], weight="uses", spread_by=links.columns)
+        links = joined.where(F.col("home") == F.col("language")).select(links.columns)
+    labelled = eligible.join(propagate_labels(links).withColumnRenamed("node", "word"), "word", "left")
+    return labelled.withColumns({"is_linked": F.isnotnull("label"), "label": F.coalesce("label", "word")})
+
+
+def _topical_words(counts: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The topical words with their ``label``: that of the hashtags which favour them, or else most of their group.
+
+    A word's ``weight`` grows with how clearly hashtags favour it.
+    """
+    links = _typical_words(counts, MIN_DEVIANCE).withColumn("source", F.concat(F.lit("#"), "source"))
+    links = materialize(links.join(grouped.withColumnRenamed("word", "target"), "target", "left_semi"))
+    evidence = links.groupBy(F.col("target").alias("word")).agg(F.sum("weight").alias("evidence"))
+    words = grouped.join(propagate_labels(links).toDF("word", "pooled"), "word", "left")
+    votes = words.where("is_linked").groupBy("label", "pooled").agg(F.sum("uses").alias("weight"))
+    usual = votes.groupBy("label").agg(F.coalesce(_heaviest("pooled"), "label").alias("usual"))
+    weight = F.ceil(F.sqrt(1 + F.zeroifnull("evidence"))).alias("weight")
+    labelled = words.join(evidence, "word", "left").join(usual, "label", "left")
+    return labelled.select("word", "uses", weight, F.coalesce("pooled", "usual").alias("label")).dropna(subset="label")
+
+
+def _with_small_topics_merged(words: DataFrame, near: DataFrame, min_share: float) -> DataFrame:
+    sizes = words.groupBy("label").agg(F.sum("uses").alias("size"))
+    is_large = F.col("size") >= min_share * words.agg(F.sum("uses")).scalar()
+    meetings = _relabelled(near, words, "pool", "word").groupBy("pool", "word").agg(F.sum("uses").alias("weight"))
+    hosts = (
+        meetings.join(sizes.where(is_large).select(F.col("label").alias("word")), "word")
+        .groupBy(F.col("pool").alias("label"))
+        .agg(_heaviest("word").alias("host"))
+        .join(sizes.where(~is_large), "label", "left_semi")
     )
+    return materialize(words.join(hosts, "label", "left").withColumn("label", F.coalesce("host", "label")))
 
 
-def _typical_words(counts: DataFrame) -> DataFrame:
+def _typical_words(counts: DataFrame, min_deviance: float) -> DataFrame:
     """Edges from each pool to the words that it uses far more than a pool of its size and language would."""
     overall, pooled = counts.where(F.col("pool").isNull()), counts.where(F.col("pool").isNotNull())
     totals = {
@@ -111,6 +177,6 @@ def _typical_words(counts: DataFrame) -> DataFrame:
 
     uses, expected = F.col("uses"), F.col("in_pool") * (F.col("of_word") / F.col("in_language"))
     deviance = 2 * (uses * F.log(uses / expected) - uses + expected)
-    return repeated.where((uses > 2 * expected) & (deviance >= MIN_DEVIANCE)).select(
-        F.concat(F.lit("#"), "pool").alias("source"), F.col("word").alias("target"), F.ceil(deviance).alias("weight")
+    return repeated.where((uses > 2 * expected) & (deviance >= min_deviance)).select(
+        "language", F.col("pool").alias("source"), F.col("word").alias("target"), F.ceil(deviance).alias("weight")
     )

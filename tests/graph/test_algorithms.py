@@ -58,3 +58,8 @@ def test_labels_do_not_cross_a_weak_bridge(table):
     cliques = [(a, b, 10) for nodes in (range(6), range(10, 14), (20, 21)) for a, b in combinations(nodes, 2)]
     labels = algorithms.propagate_labels(table(EDGES, *cliques, (5, 10, 1)))
     assert tuples(labels) == [(node, node // 10 * 10) for node in (*range(6), *range(10, 14), 20, 21)]
+
+
+def test_a_label_travels_as_far_as_it_takes(table):
+    labels = algorithms.propagate_labels(table(EDGES, *[(a, b, 1) for a, b in pairwise(range(16))]))
+    assert tuples(labels) == [(node, 0) for node in range(16)]

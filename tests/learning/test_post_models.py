@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postlake.analytics.hashtags import tag_uses
+from postlake.graph.themes import hashtag_themes
 from postlake.learning import forecast, recommendations, segments, topics, trending
 from postlake.learning.evaluation import holdout_start
 from postlake.schemas import CURATED
@@ -100,3 +102,36 @@ def test_topics_span_languages_and_reach_untagged_posts(table):
     model = topics.learn_topics(posts, table("word string", ("The",), ("los",)))
     shares = tuples(topics.weekly_shares(posts, model), F.sort_array("top_words"), "posts", "share")
     assert shares == sorted((sorted(words["en"] + words["es"]), 120, 0.3) for words in vocabulary.values())
+
+
+def test_a_forecast_learns_from_the_oldest_days_too(table):
+    def first_forecast(old_volume: int) -> float:
+        volumes = [old_volume] * 100 + [2] * 107
+        posts = [curated_post(f"{days} {n}", at(days=days)) for days, count in enumerate(volumes) for n in range(count)]
+        return tuples(forecast.forecast_daily_posts(table(CURATED, *posts)))[0][-1]
+
+    assert first_forecast(2) == pytest.approx(2)
+    assert first_forecast(1) > 2.05
+
+
+def test_topics_need_no_hashtag_and_a_tiny_one_joins_its_neighbour(table):
+    subjects = [[start + end for end in ("ab", "ec", "id", "of")] for start in ("spor", "foo", "beac", "film", "jaz")]
+    draw = random.Random(1)
+    texts = [" ".join(["the", *draw.sample(words, 3)]) for words in subjects for _ in range(60)]
+    texts += ["offside referee"] * 4 + ["offside referee sporab"]
+    posts = table(CURATED, *[curated_post(str(number), content=text) for number, text in enumerate(texts)])
+    model = topics.learn_topics(posts, table("word string", ("the",)), min_share=0.05)
+    by_topic = model.dropna(subset="topic").groupBy("topic").agg(F.sort_array(F.collect_list("word")))
+    found = tuples(by_topic.drop("topic"))
+    assert found == sorted((sorted(words),) for words in [subjects[0] + ["offside", "referee"], *subjects[1:]])
+
+
+def test_topics_learned_without_hashtags_agree_with_the_themes_of_the_hashtags(spark, large_tables, posts):
+    untagged = posts.withColumn("hashtags", F.lit(None).cast("array<string>"))
+    model = topics.learn_topics(untagged, Tables(spark, large_tables).read("language_markers"))
+    themed = tag_uses(posts, "post_id").join(hashtag_themes(posts).where("theme_tags > 1"), "tag")
+    both = themed.join(topics.assign_topics(untagged, model), "post_id").select("post_id", "topic", "theme").distinct()
+    counts = both.groupBy("topic", "theme").count().toPandas()
+    purity = counts.groupby("topic")["count"].max().sum() / counts["count"].sum()
+    by_chance = counts.groupby("theme")["count"].sum().max() / counts["count"].sum()
+    assert purity > 2 * by_chance and 10 <= counts.topic.nunique() <= 150
