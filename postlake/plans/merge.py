@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake import storage
+from postlake.functions.exact import digest
 from postlake.functions.metrics import UNIFORM_THRESHOLD, Thresholds
 from postlake.operators.columns import conform
 from postlake.operators.curation import version
@@ -89,23 +90,26 @@ def _judge(zone: Zone, stored: DataFrame, incoming: DataFrame, days: list[date],
     A stored copy from another day differs in time, which settles the matter. So outside the load's own
     ``days`` the scan reads nothing but ids and times.
     """
+    values = digest(*[name for name in zone.schema.names if name != "ingestion_timestamp"])
     on_load_days = F.col("event_date").isin(days)
     far = stored.where(~on_load_days).select("post_id", "event_timestamp", *zone.partition_by)
     matches = (
         stored.where(on_load_days)
         .unionByName(conform(far, zone.schema))
         .join(incoming.select("post_id"), "post_id", "left_semi")
-        .select("post_id", version().alias("stored"), zone.partition_key().alias("from"))
+        .select("post_id", version().alias("stored"), values.alias("stored_values"), zone.partition_key().alias("from"))
     )
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(precedence(version(), F.col("stored")), "updated")
         .otherwise("ignored")
     )
+    # The digest has times to the millisecond only, so the versions are compared as well.
+    is_same = version().eqNullSafe(F.col("stored")) & values.eqNullSafe(F.col("stored_values"))
     return incoming.join(matches, "post_id", "left").select(
         "post_id",
         action.alias("action"),
-        ((action != "ignored") & ~version().eqNullSafe(F.col("stored"))).alias("changes"),
+        ((action != "ignored") & ~is_same).alias("changes"),
         "from",
         zone.partition_key().alias("to"),
     )

@@ -72,3 +72,12 @@ def test_features_catch_up_with_a_merge(spark, zone, table, tmp_path):
     assert refresh_features(zone, features, TERMS) == {"partitions_rewritten": 3, "partitions_emptied": 1}
     assert ("neighbour", 4) in tuples(features.read(), "post_id", "total_posts_by_user")
     assert refresh_features(zone, features, TERMS) == {"partitions_rewritten": 0, "partitions_emptied": 0}
+
+
+def test_a_post_that_differs_only_in_its_language_is_replaced(spark, zone, table, tmp_path):
+    features = features_zone(spark, f"{tmp_path}/features")
+    features.overwrite(build_features(zone.read(), TERMS))
+    merge_posts(zone, table(CURATED, curated_post("neighbour", detected_language="fr")))
+    refresh_features(zone, features, TERMS)
+    for rows in (zone.read(), features.read()):
+        assert ("neighbour", "fr") in tuples(rows, "post_id", "detected_language")
