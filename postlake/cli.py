@@ -6,20 +6,23 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake import storage
 from postlake.functions.metrics import CANONICAL_THRESHOLD, NETWORK_THRESHOLDS, UNIFORM_THRESHOLD, Thresholds
+from postlake.learning import text_labels
 from postlake.operators.curation import curate_posts
-from postlake.operators.lexicon import Lexicon
+from postlake.operators.lexicon import InlineLexicon, Lexicon
 from postlake.operators.staging import ALL_NETWORK_RULES, PER_LOAD_RULES, StagingRules
 from postlake.plans import compaction, jobs, merge, publishing
 from postlake.plans.incremental import FileLoader
 from postlake.plans.refresh import RETRY_WAITS, refresh_lake
 from postlake.plans.reporting import Report
 from postlake.queries import all_queries
+from postlake.schemas import LABELED_TEXTS
 from postlake.session import build_session
 from postlake.sources import zones
 from postlake.sources.catalog import register_zone
@@ -30,6 +33,7 @@ from postlake.streaming import alerts, authors, curated, daily, hashtags, health
 from postlake.streaming.runtime import DRAIN, FLUSH_SECONDS, read_records
 
 ZONES = {"curated": zones.curated_zone, "features": zones.features_zone}
+MODELS = {"language": text_labels.learn_language, "toxicity": text_labels.learn_toxicity}
 
 
 def stage(spark: SparkSession, args: Namespace) -> Report:
@@ -39,13 +43,20 @@ def stage(spark: SparkSession, args: Namespace) -> Report:
 
 def curate(spark: SparkSession, args: Namespace) -> Report:
     """Keep the latest copy of each staged post in the curated zone."""
-    return jobs.curate(spark, args.input, args.output, _markers(spark, args))
+    markers = InlineLexicon([]) if args.language_model else _markers(spark, args)
+    return jobs.curate(spark, args.input, args.output, markers, args.language_model)
 
 
 def features(spark: SparkSession, args: Namespace) -> Report:
     """Derive the features zone from the curated zone."""
     thresholds = _thresholds(args, UNIFORM_THRESHOLD)
-    return jobs.derive_features(spark, args.input, args.output, _terms(spark, args), thresholds)
+    terms = InlineLexicon([]) if args.toxicity_model else _terms(spark, args)
+    return jobs.derive_features(spark, args.input, args.output, terms, thresholds, toxicity_model=args.toxicity_model)
+
+
+def learn(spark: SparkSession, args: Namespace) -> dict[str, float]:
+    """Learn a model from a Parquet table of labelled texts, save it, and report its held-out quality."""
+    return MODELS[args.model](spark.read.schema(LABELED_TEXTS).parquet(args.input), args.output).quality
 
 
 def refresh(spark: SparkSession, args: Namespace) -> dict[str, Report]:
@@ -120,6 +131,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job, *word_lists = STREAMS[args.job]
     records, lexicons = read_records(spark, args.input), [load(spark, args) for load in word_lists]
     flush_seconds = DRAIN if args.drain else args.flush_seconds
+    if args.job == "curated":
+        job = partial(job, sole_writer=args.sole_writer)
     job(records, args.output, args.checkpoint, *lexicons, flush_seconds=flush_seconds).awaitTermination()
 
 
@@ -171,13 +184,16 @@ STREAMS = {
 OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of %(choices)s"},
     "job": {"choices": STREAMS},
+    "model": {"choices": MODELS},
     "file": {"type": Path, "help": "a local file with one SQL statement"},
     "--input": {"required": True, "help": "the folder to read"},
     "--output": {"required": True, "help": "the folder to write"},
     "--save": {"help": "a new folder for the whole result as Parquet; without it the first rows are shown"},
     "--markers": {"help": "common words by language: Parquet, or a .csv file of word,lang"},
     "--terms": {"help": "offensive terms: Parquet, or a .txt file with one on each line"},
-    "--layout": {"choices": RAW_READERS, "default": "lines", "help": "the form of the raw files"},
+    "--language-model": {"help": "a model saved by learn, in place of --markers"},
+    "--toxicity-model": {"help": "a model saved by learn, in place of --terms"},
+    "--layout": {"choices": RAW_READERS, "default": "any", "help": "the form of the raw files"},
     "--all-networks": {"action": "store_true", "help": "use each network's own counters, and strip tags of signs"},
     "--threshold": {"type": _threshold, "action": "append", "default": [], "metavar": "[PLATFORM=]RATE"},
     "--retry-waits": {"type": float, "nargs": "*", "default": RETRY_WAITS, "metavar": "SECONDS"},
@@ -189,12 +205,14 @@ OPTIONS = {
     "--checkpoint": {"required": True, "help": "the folder that holds the stream's progress"},
     "--flush-seconds": {"type": int, "default": FLUSH_SECONDS},
     "--drain": {"action": "store_true", "help": "work off what has arrived, then stop"},
+    "--sole-writer": {"action": "store_true", "help": "only this stream has ever written the curated zone"},
 }
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], object], str] = {
     stage: "--input --output --layout --all-networks",
-    curate: "--input --output --markers",
-    features: "--input --output --terms --threshold",
+    curate: "--input --output --markers --language-model",
+    features: "--input --output --terms --toxicity-model --threshold",
+    learn: "model --input --output",
     refresh: "--input --output --markers --terms --layout --all-networks --threshold --retry-waits",
     canonical_curate: "--input --output --markers",
     canonical_features: "--input --output --terms --threshold",
@@ -205,7 +223,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], object], str] = {
     publish: "--input --output --table",
     sql: "file --input --table --save",
     query: "name --input --save",
-    stream: "job --input --output --checkpoint --markers --terms --flush-seconds --drain",
+    stream: "job --input --output --checkpoint --markers --terms --flush-seconds --drain --sole-writer",
 }
 
 

@@ -12,10 +12,13 @@ from postlake.functions.text import squeeze_spaces
 from postlake.functions.times import parse_time, utc_date
 from postlake.operators.language import with_language
 from postlake.operators.lexicon import Lexicon
-from postlake.schemas import ATTRIBUTES, CANONICAL_CURATED, COUNTERS, CURATED
+from postlake.schemas import ATTRIBUTES, CANONICAL_CURATED, COUNTERS, CURATED, OPTIONAL_FLAGS
 
 # What tells two copies of a post with the same time apart, most telling first.
-_TIE_BREAKERS = ("content", "platform", "user_id", "display_name", *COUNTERS, "hashtags", "mentions", *ATTRIBUTES)
+_TIE_BREAKERS = (
+    *("content", "platform", "user_id", "display_name", *COUNTERS, "hashtags", "mentions", *ATTRIBUTES),
+    *("content_raw", *OPTIONAL_FLAGS),
+)
 
 
 def version() -> Column:
@@ -26,22 +29,24 @@ def version() -> Column:
     return F.struct((-F.unix_micros("event_timestamp")).alias("age"), "event_timestamp", *_TIE_BREAKERS)
 
 
-def latest_versions(staged: DataFrame, *figures: Column) -> DataFrame:
-    """The copy to keep of each staged post, with any ``figures`` aggregated over its complete copies.
-
-    Incomplete copies go first, so they displace nothing. Works on streams too.
-    """
+def latest_versions(staged: DataFrame) -> DataFrame:
+    """The copy to keep of each staged post. Incomplete copies go first, so they displace nothing."""
     complete = staged.dropna(subset=["post_id", "content_clean", "timestamp"]).withColumnsRenamed(
         {"content_clean": "content", "timestamp": "event_timestamp"}
     )
-    return _least_copy(complete, version(), *figures).withColumns(
+    return _least_copy(complete, version()).withColumns(
         {"platform": none_if_empty("platform"), "event_date": utc_date("event_timestamp")}
     )
 
 
 def curate_posts(staged: DataFrame, markers: Lexicon, loaded_at: datetime | None = None) -> DataFrame:
     """The rows of the curated zone. Only the kept copies are tagged with a language."""
-    return _tag_and_stamp(latest_versions(staged), markers, loaded_at).select(CURATED.names)
+    sizes = {
+        "text_length": F.length("content"),
+        "hashtag_count": F.array_size("hashtags"),
+        "mention_count": F.array_size("mentions"),
+    }
+    return _tag_and_stamp(latest_versions(staged), markers, loaded_at).withColumns(sizes).select(CURATED.names)
 
 
 def curate_canonical_posts(feed: DataFrame, markers: Lexicon, loaded_at: datetime | None = None) -> DataFrame:
@@ -71,9 +76,9 @@ def curate_canonical_posts(feed: DataFrame, markers: Lexicon, loaded_at: datetim
     return _tag_and_stamp(kept, markers, loaded_at).select(CANONICAL_CURATED.names)
 
 
-def _least_copy(copies: DataFrame, copy: Column, *figures: Column) -> DataFrame:
+def _least_copy(copies: DataFrame, copy: Column) -> DataFrame:
     """An aggregate, not a window: a much repeated id shrinks to one row per map task before the shuffle."""
-    return copies.groupBy("post_id").agg(F.min(copy).alias("kept"), *figures).select("*", "kept.*").drop("kept", "age")
+    return copies.groupBy("post_id").agg(F.min(copy).alias("kept")).select("*", "kept.*").drop("kept", "age")
 
 
 def _tag_and_stamp(posts: DataFrame, markers: Lexicon, loaded_at: datetime | None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.payloads import field_texts, typed
 from postlake.operators.columns import with_costly
-from postlake.schemas import RAW
+from postlake.schemas import RAW, RAW_WITH_FLAGS
 
 
 def decode_payloads(records: DataFrame, fields: Sequence[str] = tuple(RAW.names)) -> DataFrame:
@@ -22,5 +22,5 @@ def decode_payloads(records: DataFrame, fields: Sequence[str] = tuple(RAW.names)
     return with_costly(records, _texts=field_texts(F.col("payload"), fields)).select(
         *records.columns,
         texts.isNotNull().alias("readable"),
-        *[typed(texts[name], RAW[name].dataType).alias(name) for name in fields],
+        *[typed(texts[name], RAW_WITH_FLAGS[name].dataType).alias(name) for name in fields],
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
@@ -22,6 +24,10 @@ class Lexicon(ABC):
 
     labels: list[str]
 
+    @abstractmethod
+    def digest(self) -> str:
+        """A short text that changes with the entries, but not with their order."""
+
     @abstractmethod
     def attach(self, rows: DataFrame, text: str) -> DataFrame:
         """``rows`` with the helper columns, if any, that the other methods need to match their ``text``."""
@@ -42,6 +48,9 @@ class InlineLexicon(Lexicon):
         self._entries = set(entries)
         self.labels = sorted({label for _, label in self._entries})
 
+    def digest(self) -> str:
+        return hashlib.sha256(json.dumps(sorted(self._entries)).encode()).hexdigest()
+
     def attach(self, rows: DataFrame, text: str) -> DataFrame:
         return rows
 
@@ -60,10 +69,16 @@ class JoinedLexicon(Lexicon):
         self._entries = entries
         self.labels = sorted(label for (label,) in entries.select("label").distinct().collect())
 
+    def digest(self) -> str:
+        return str(self._entries.distinct().agg(F.bit_xor(F.xxhash64("word", "label"))).first()[0])
+
     def attach(self, rows: DataFrame, text: str) -> DataFrame:
         keyed = rows.withColumn("_text", digest(text))
         tokens = keyed.select("_text", F.explode(F.array_distinct(letter_runs(F.col(text)))).alias("word"))
-        hits = tokens.join(self._entries, "word").select("_text", F.struct("word", "label").alias("entry"))
+        entries = self._entries.groupBy("word").agg(F.collect_set(F.struct("word", "label")).alias("entries"))
+        listed = tokens.groupBy("word").count().join(entries, "word", "left")
+        found = join_lookup(tokens, listed, ["word"], weight="count", spread_by=["_text", F.spark_partition_id()])
+        hits = found.select("_text", F.explode("entries").alias("entry"))
         used = (
             hits.unionByName(keyed.select("_text"), allowMissingColumns=True)
             .groupBy("_text")

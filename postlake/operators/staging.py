@@ -14,16 +14,13 @@ from postlake.functions.names import account_name, bare_names, platform_name, su
 from postlake.functions.text import clean_text, post_text
 from postlake.functions.times import parse_time
 from postlake.operators.columns import with_costly
-from postlake.schemas import ATTRIBUTES, COMMON_FIELDS, COUNTERS, LONG, RAW, STAGING, STRING, STRINGS
+from postlake.schemas import ATTRIBUTES, COMMON_FIELDS, COUNTERS, LONG, OPTIONAL_FLAGS, RAW, STAGING, STRING, STRINGS
 
 MIN_TEXT_LENGTH = 3
 
 # The raw fields that may hold a post's text, in the order that ``post_text`` takes them.
 TEXT_FIELDS = ("caption", "texto", "titulo", "body")
 
-# Flags that only some producers send. They are kept when a load has them.
-OPTIONAL_FLAGS = ("is_verified", "is_sponsored")
-
 
 @dataclass(frozen=True)
 class StagingRules:
@@ -42,7 +39,7 @@ class StagingRules:
         """The declared raw fields that staging reads under these rules."""
         counters = [name for sources in self.counter_sources.values() for name in sources]
         used = {*COMMON_FIELDS, "nombre_completo", "hashtags", "menciones", *TEXT_FIELDS, *ATTRIBUTES, *counters}
-        return [name for name in RAW.names if name in used]
+        return [*(name for name in RAW.names if name in used), *OPTIONAL_FLAGS]
 
 
 PER_LOAD_RULES = StagingRules(
@@ -102,10 +99,9 @@ def normalize_posts(load: DataFrame, rules: StagingRules = PER_LOAD_RULES, keep:
         "hashtags": names("hashtags", "#"),
         "mentions": names("menciones", "@"),
         "timestamp": parse_time(source(STRING, "timestamp")),
-        **{name: source(kind, name) for name, kind in ATTRIBUTES.items()},
+        **{name: source(kind, name) for name, kind in (ATTRIBUTES | OPTIONAL_FLAGS).items()},
     }
-    flags = [name for name in OPTIONAL_FLAGS if name in present]
-    common = load.select(*keep, *flags, *[value.alias(name) for name, value in columns.items()])
+    common = load.select(*keep, *[value.alias(name) for name, value in columns.items()])
     measured = common.withColumn("content_clean", clean_text(F.col("content_raw"))).withColumns(
         {
             "text_length": F.length("content_clean"),
@@ -113,7 +109,7 @@ def normalize_posts(load: DataFrame, rules: StagingRules = PER_LOAD_RULES, keep:
             "mention_count": F.size("mentions"),
         }
     )
-    return measured.select(*keep, *STAGING.names, *flags)
+    return measured.select(*keep, *STAGING.names)
 
 
 def normalize_loads(loads: Mapping[str, DataFrame], rules: StagingRules = PER_LOAD_RULES) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from postlake import schemas
 from postlake.functions.metrics import CANONICAL_THRESHOLD, UNIFORM_THRESHOLD, Thresholds
+from postlake.learning.text_labels import predict_language, predict_toxicity
+from postlake.operators.columns import conform
 from postlake.operators.curation import curate_canonical_posts, curate_posts
 from postlake.operators.features import build_canonical_features, build_features
 from postlake.operators.lexicon import Lexicon
@@ -14,27 +16,42 @@ from postlake.operators.quality import discarded_rows, row_accounting
 from postlake.operators.staging import PER_LOAD_RULES, StagingRules, stage_posts
 from postlake.plans.reporting import Report, report
 from postlake.sources import zones
+from postlake.sources.evolved import read_mixed_layouts
 from postlake.sources.raw import RAW_READERS, read_json_lines
+from postlake.storage import Scratch, children
 
 
 def stage(
-    spark: SparkSession, input_path: str, output_path: str, rules: StagingRules = PER_LOAD_RULES, layout: str = "lines"
+    spark: SparkSession, input_path: str, output_path: str, rules: StagingRules = PER_LOAD_RULES, layout: str = "any"
 ) -> Report:
     """Clean and validate the raw posts at ``input_path``, and overwrite the staging zone with them.
 
-    ``layout`` names the reader for the raw files; see :data:`postlake.sources.raw.RAW_READERS`.
+    ``layout`` names the reader for the raw files; see :data:`postlake.sources.raw.RAW_READERS`. If files are
+    damaged, the report counts and lists them, and each damaged place is one discarded row.
     """
-    loaded = Observation()
-    raw = RAW_READERS[layout](spark, input_path).observe(loaded, F.count("*").alias("rows"))
+    loaded, raw = Observation(), RAW_READERS[layout](spark, input_path, rules.raw_fields())
+    damaged_file = F.col("damaged_file") if "damaged_file" in raw.columns else F.lit(None).cast("string")
+    raw = raw.observe(loaded, F.count("*").alias("rows"), F.collect_set(damaged_file).alias("damaged"))
     kept = zones.staging_zone(spark, output_path).overwrite(stage_posts(raw, rules), zones.as_they_come)
-    read = loaded.get["rows"]
-    return report("staging", read=read, kept=kept, discarded=read - kept)
+    read, damaged = loaded.get["rows"], sorted(loaded.get["damaged"])
+    damage = {"damaged": len(damaged), "damaged_files": damaged} if damaged else {}
+    return report("staging", read=read, kept=kept, discarded=read - kept, **damage)
 
 
-def curate(spark: SparkSession, input_path: str, output_path: str, markers: Lexicon) -> Report:
-    """Overwrite the curated zone with the latest complete copy of each post in the staging zone."""
+def curate(
+    spark: SparkSession, input_path: str, output_path: str, markers: Lexicon, language_model: str | None = None
+) -> Report:
+    """Overwrite the curated zone with the latest complete copy of each post in the staging zone.
+
+    With the path of a saved ``language_model``, that model tells the languages in place of the markers.
+    """
     posts = curate_posts(zones.staging_zone(spark, input_path).read(), markers)
-    return report("curated", written=zones.curated_zone(spark, output_path).overwrite(posts))
+    with Scratch(spark, "curate") as scratch:
+        if language_model:
+            posts = scratch.save(posts.drop("detected_language"))
+            languages = predict_language(posts, language_model).toDF("post_id", "detected_language")
+            posts = posts.join(languages, "post_id").select(schemas.CURATED.names)
+        return report("curated", written=zones.curated_zone(spark, output_path).overwrite(posts))
 
 
 def derive_features(
@@ -44,12 +61,25 @@ def derive_features(
     terms: Lexicon,
     thresholds: Thresholds = UNIFORM_THRESHOLD,
     replace_all: bool = False,
+    toxicity_model: str | None = None,
 ) -> Report:
-    """Write the features of a curated zone. Partitions that get no rows stay, unless ``replace_all``."""
-    curated = zones.curated_zone(spark, input_path).read()
+    """Write the features of a curated zone. Partitions that get no rows stay, unless ``replace_all``.
+
+    The zone may also have folders by platform alone, as older loads left them. With the path of a saved
+    ``toxicity_model``, the toxicity score is that model's probability in place of the share of listed terms.
+    """
+    if any(name.startswith("platform=") for name in children(spark, input_path)):
+        curated = read_mixed_layouts(spark, input_path, schemas.CURATED)
+    else:
+        curated = zones.curated_zone(spark, input_path).read()
+    features = build_features(curated, terms, thresholds)
+    if toxicity_model:
+        scores = predict_toxicity(curated, toxicity_model).toDF("post_id", "toxicity_score", "is_toxic")
+        features = conform(features.drop("toxicity_score", "is_toxic").join(scores, "post_id"), schemas.FEATURES)
     zone = zones.features_zone(spark, output_path)
-    write = zone.overwrite if replace_all else zone.overwrite_partitions
-    return report("features", read=curated.count(), written=write(build_features(curated, terms, thresholds)))
+    written = zone.overwrite(features) if replace_all else zone.overwrite_partitions(features)
+    # Every curated post has exactly one row of features.
+    return report("features", read=written, written=written)
 
 
 def curate_canonical(spark: SparkSession, input_path: str, output_path: str, markers: Lexicon) -> Report:

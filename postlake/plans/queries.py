@@ -21,6 +21,7 @@ from postlake.plans import jobs
 from postlake.plans.merge import merge_posts, refresh_features
 from postlake.plans.publishing import publish
 from postlake.plans.refresh import Lake, refresh_lake
+from postlake.schemas import DETAILS, OPTIONAL_FLAGS
 from postlake.sources import zones
 from postlake.sources.raw import write_json_lines
 from postlake.sources.tables import Tables
@@ -55,7 +56,7 @@ def raw_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging zone: the raw posts of all networks in one cleaned, validated shape."""
     box = Sandbox(spark, data_dir)
     jobs.stage(spark, box.land("raw_posts"), box.lake.staging.path)
-    return box.lake.staging.read()
+    return box.lake.staging.read().drop(*OPTIONAL_FLAGS)
 
 
 def staging_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def staging_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     box.lake.staging.overwrite(box.tables.read("staged_posts"), zones.as_they_come)
     jobs.curate(spark, box.lake.staging.path, box.lake.curated.path, box.tables.markers())
-    return _without_load_time(box.lake.curated)
+    return _without_load_time(box.lake.curated).drop(*DETAILS)
 
 
 def curated_to_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,15 +74,15 @@ def refresh_lake(
     *,
     rules: StagingRules = PER_LOAD_RULES,
     thresholds: Thresholds = UNIFORM_THRESHOLD,
-    layout: str = "lines",
+    layout: str = "any",
     retry_waits: Sequence[float] = RETRY_WAITS,
     until: str = "features",
 ) -> dict[str, Report]:
     """Rebuild the zones of the lake from the raw posts, and return the report of each job that ran.
 
-    Every job that ends leaves a marker. If the last refresh had the same arguments but did not get to
-    the end, because it failed, was stopped or ran only ``until`` an earlier zone, this one begins at
-    its first unmarked job. That job overwrites its zone, so a half-written zone is never read.
+    Every job that ends leaves a marker. If the last refresh had the same arguments and word lists but
+    did not get to the end, because it failed, was stopped or ran only ``until`` an earlier zone, this one
+    begins at its first unmarked job. That job overwrites its zone, so a half-written zone is never read.
     """
     lake = Lake.at(spark, lake_path)
     steps: dict[str, Callable[[], Report]] = {
@@ -93,7 +93,8 @@ def refresh_lake(
         ),
     }
     wanted = list(steps)[: list(steps).index(until) + 1]
-    run = _current_run(spark, f"{lake_path}/_refreshes", repr((raw_path, rules, thresholds, layout)))
+    arguments = (raw_path, rules, thresholds, layout, markers.digest(), terms.digest())
+    run = _current_run(spark, f"{lake_path}/_refreshes", repr(arguments))
     reports = {}
     for job in wanted:
         if not storage.exists(spark, f"{run}/{job}.done"):

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-Report = dict[str, int]
+Report = dict[str, int | list[str]]
 
 log = logging.getLogger("postlake")
 
 
-def report(job: str, **counts: int) -> Report:
+def report(job: str, **counts: int | list[str]) -> Report:
     """Log a job's counts and return them."""
     log.info("%s: %s", job, ", ".join(f"{name}={count}" for name, count in counts.items()))
     return counts

@@ -5,7 +5,7 @@ SELECT * FROM (
     SELECT post_id, platform, detected_language, event_date, hour(posted_at)::INTEGER AS hour_of_day, user_id,
            round(engagement_rate::DECIMAL(38, 12), 6)::DOUBLE AS engagement_rate,
            round(virality_score::DECIMAL(38, 12), 6)::DOUBLE AS virality_score,
-           is_trending, hashtag_count,
+           is_trending, ranks.hashtag_count,
            round(avg_hashtag_rank::DECIMAL(18, 8), 2)::DOUBLE AS avg_hashtag_rank,
            best_hashtag_rank,
            total_posts_by_user::INTEGER AS total_posts_by_user,
@@ -14,7 +14,7 @@ SELECT * FROM (
            round(avg_engagement_per_user::DECIMAL(38, 12), 6)::DOUBLE AS avg_engagement_per_user,
            toxicity_score, is_toxic
     FROM ${rated_posts}
-    JOIN ${post_hashtag_ranks} USING (post_id)
+    JOIN ${post_hashtag_ranks} ranks USING (post_id)
     JOIN ${user_activity} USING (user_id)
     JOIN ${post_toxicity} USING (post_id)
 )

@@ -36,6 +36,12 @@ ATTRIBUTES = {
     "filtro_usado": STRING,
 }
 
+# Flags that only some producers send.
+OPTIONAL_FLAGS = dict.fromkeys(("is_verified", "is_sponsored"), BOOLEAN)
+
+# What the curated zone keeps of a post for the record, although no feature needs it.
+DETAILS = {"content_raw": STRING, "text_length": INT, "hashtag_count": INT, "mention_count": INT, **OPTIONAL_FLAGS}
+
 # The fields that the networks send, under their own names.
 COMMON_FIELDS = dict.fromkeys(("id", "red_social", "usuario", "timestamp"), STRING)
 X_AND_INSTAGRAM_FIELDS = {"hashtags": STRINGS, "menciones": STRINGS, "likes": LONG}
@@ -66,6 +72,8 @@ INSTAGRAM_FIELDS = {
 
 RAW = record(**COMMON_FIELDS, **X_AND_INSTAGRAM_FIELDS, **X_FIELDS, **REDDIT_FIELDS, **INSTAGRAM_FIELDS)
 
+RAW_WITH_FLAGS = retyped(RAW, **OPTIONAL_FLAGS)
+
 STREAM_RECORDS = record(seq_no=LONG, arrived_at=TIMESTAMP, partition_key=STRING, payload=STRING)
 
 LANDED_FILES = record(file_path=STRING, landed_at=TIMESTAMP, file_text=STRING)
@@ -85,6 +93,7 @@ STAGING = record(
     mention_count=INT,
     timestamp=TIMESTAMP,
     **ATTRIBUTES,
+    **OPTIONAL_FLAGS,
 )
 
 CURATED = record(
@@ -101,6 +110,7 @@ CURATED = record(
     ingestion_timestamp=TIMESTAMP,
     detected_language=STRING,
     **ATTRIBUTES,
+    **DETAILS,
 )
 
 FEATURES = record(

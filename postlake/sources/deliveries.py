@@ -64,6 +64,12 @@ def split_files(files: DataFrame) -> DataFrame:
     return with_costly(files, _parts=split("file_text")).select(*others, "_parts.*")
 
 
+def with_damage_marked(split: DataFrame) -> DataFrame:
+    """Split files in which an unreadable payload stands for the place where reading ended."""
+    damage = F.when(F.col("damaged"), F.array(F.lit(""))).otherwise(F.array())
+    return split.withColumn("payloads", F.concat("payloads", damage))
+
+
 def posts_in(split: DataFrame, fields: Sequence[str] = tuple(RAW.names)) -> DataFrame:
     """The raw posts of split files, each with its ``file_path`` and its ``position`` there, from 1."""
     payloads = split.select("file_path", F.posexplode("payloads").alias("position", "payload"))

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlake.functions.listed import is_listed
 from postlake.functions.payloads import typed
 from postlake.operators.decoding import decode_payloads
-from postlake.schemas import LONG, RAW, STREAM_RECORDS, STRING, retyped
-from postlake.sources.deliveries import posts_in, read_delivery_files, split_files
+from postlake.schemas import LONG, RAW_WITH_FLAGS, STREAM_RECORDS, STRING, retyped
+from postlake.sources.deliveries import read_delivery_files, split_files, with_damage_marked
 
 HOUR_FOLDERS = ("year", "month", "day", "hour")
+ALL_FIELDS = tuple(RAW_WITH_FLAGS.names)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = RAW) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = RAW_WITH_FLAGS) -> DataFrame:
     """JSON files with one object per line, in any depth of folders. Counters may be sent in quotes."""
     counters = [field.name for field in schema if field.dataType == LONG]
     reader = spark.read.schema(retyped(schema, **dict.fromkeys(counters, STRING)))
@@ -34,9 +36,35 @@ def read_inferred_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", True).json(path)
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Files whose objects stand back to back, one per line, indented or in an array."""
-    return posts_in(split_files(read_delivery_files(spark, path))).select(RAW.names)
+def read_any_files(spark: SparkSession, path: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """Every post in files of any layout. Damage gives a row of nulls that names its ``damaged_file``.
+
+    A first scan, which parses nothing, finds the files that are not mostly one object per line. Only those are
+    read whole. All others are read by the line, so they can be split, and damage costs them just that line.
+    """
+
+    def read(whole: bool) -> DataFrame:
+        texts = spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
+        return texts.select("_metadata.file_path", F.make_valid_utf8("value").alias("file_text"))
+
+    text = F.col("file_text")
+    lines = read(whole=False).where(F.trim(text) != "")
+    is_one_object = text.startswith("{") & F.rtrim(text).endswith("}") & ~text.rlike(r"\}\s*\{")
+    shares = lines.groupBy("file_path").agg(F.avg((~is_one_object).cast("int")).alias("share"))
+    # These are no more names than Spark has listed for the scan.
+    odd = shares.where(F.col("share") > 0).collect()
+    is_read_whole = is_listed(F.col("file_path"), [file.file_path for file in odd if file.share >= 0.5])
+
+    payloads = lines.where(~is_read_whole & is_one_object) if odd else lines
+    if odd:
+        unsplit = read(whole=True).where(is_read_whole).union(lines.where(~is_read_whole & ~is_one_object))
+        payloads = payloads.union(_payloads(unsplit))
+    return _decoded(payloads, fields)
+
+
+def read_deliveries(spark: SparkSession, path: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """:func:`read_any_files` without the first scan, for files that are all small enough to be read whole."""
+    return _decoded(_payloads(read_delivery_files(spark, path)), fields)
 
 
 def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
@@ -44,14 +72,25 @@ def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(retyped(STREAM_RECORDS, **dict.fromkeys(HOUR_FOLDERS, STRING))).parquet(path)
 
 
-def read_landed_posts(spark: SparkSession, path: str) -> DataFrame:
+def read_landed_posts(spark: SparkSession, path: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """The posts in the landed stream records; an unreadable record gives a row of nulls."""
-    return decode_payloads(read_landed_records(spark, path)).select(RAW.names)
+    return decode_payloads(read_landed_records(spark, path), fields).select(*fields)
+
+
+def _payloads(files: DataFrame) -> DataFrame:
+    return with_damage_marked(split_files(files)).select("file_path", F.explode("payloads"))
+
+
+def _decoded(payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
+    posts = decode_payloads(payloads.toDF("file_path", "payload"), fields)
+    return posts.select(*fields, F.when(~F.col("readable"), F.col("file_path")).alias("damaged_file"))
 
 
-RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "lines": read_json_lines,
-    "inferred": read_inferred_json,
+# Each takes a session, a path and, if not all are needed, the fields. Spark's own reader prunes those by itself.
+RAW_READERS: dict[str, Callable[..., DataFrame]] = {
+    "any": read_any_files,
+    "lines": lambda spark, path, fields=(): read_json_lines(spark, path),
+    "inferred": lambda spark, path, fields=(): read_inferred_json(spark, path),
     "deliveries": read_deliveries,
     "records": read_landed_posts,
 }

@@ -43,9 +43,11 @@ class Tables:
     def read_spread(self, name: str) -> DataFrame:
         """A table for text-heavy work. A single modest file, which one task would scan, goes to all cores."""
         rows = self.read(name)
-        if (storage.file_size(self.spark, self.path(name)) or 0) in _SPREAD_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism)
-        return rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism) if self.is_lone_file(name) else rows
+
+    def is_lone_file(self, name: str) -> bool:
+        """Whether a table is a single modest file."""
+        return (storage.file_size(self.spark, self.path(name)) or 0) in _SPREAD_BYTES
 
     def markers(self) -> Lexicon:
         """The common words of each language."""

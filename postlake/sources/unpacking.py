@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlake.operators.decoding import decode_payloads
 from postlake.schemas import RAW
-from postlake.sources.deliveries import posts_in, split_files
+from postlake.sources.deliveries import posts_in, split_files, with_damage_marked
 from postlake.sources.zones import Zone, as_they_come
 
 
@@ -28,9 +28,7 @@ def unpack_files(files: DataFrame, output_path: str, fields: Sequence[str] = tup
 
     The folder ``readable=false`` lists the damaged files, each with the ``position`` at which reading ended.
     """
-    damage = F.when(F.col("damaged"), F.array(F.lit(""))).otherwise(F.array())
-    split = split_files(files).withColumn("payloads", F.concat("payloads", damage))
-    return _write_apart(posts_in(split, fields), output_path)
+    return _write_apart(posts_in(with_damage_marked(split_files(files)), fields), output_path)
 
 
 def _write_apart(rows: DataFrame, path: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlake.functions.names import targets_of_post
 from postlake.operators.decoding import decode_payloads
-from postlake.operators.lexicon import JoinedLexicon, Lexicon
+from postlake.operators.lexicon import Lexicon
 from postlake.operators.staging import TEXT_FIELDS, normalize_posts
 from postlake.operators.toxicity import with_toxicity
 from postlake.schemas import STRING, record
-from postlake.storage import Scratch
+from postlake.storage import make_folder
 from postlake.streaming.batch_log import BatchLog
-from postlake.streaming.runtime import FLUSH_SECONDS, first_sightings, start_batches
+from postlake.streaming.runtime import FLUSH_SECONDS, Relay, start_batches
 
 ALERTS = record(post_id=STRING, user_id=STRING, target=STRING)
 
@@ -32,26 +32,27 @@ def raise_toxicity_alerts(
     checkpoint_path: str,
     terms: Lexicon,
     flush_seconds: int | None = FLUSH_SECONDS,
-) -> StreamingQuery:
+) -> Relay:
     """Append each alert once, however much later its post is sent again.
 
-    Spark's state remembers the alerts. A list of terms that is too long for the plan can only be joined
-    batch by batch, and then each batch is checked against the alerts folder instead.
+    One query scores each batch into a folder of candidates, and a second lets through those that its state
+    has not seen. No state depends on the terms, so the list may change in any way between two runs.
     """
+    spark, candidates_path = records.sparkSession, f"{output_path}/candidates"
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        toxicity_alerts(batch, terms).distinct().write.parquet(candidates_path, "append")
 
     def append(alerts: DataFrame, batch_id: int) -> None:
         _log(alerts.sparkSession, output_path).append(alerts, batch_id)
 
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        raised = _log(batch.sparkSession, output_path).changes(before=batch_id)
-        with Scratch(batch.sparkSession, "alerts") as scratch:
-            alerts = scratch.save(toxicity_alerts(batch, terms).distinct())
-            append(alerts.subtract(raised.join(alerts, "post_id", "left_semi")), batch_id)
+    def start_appending() -> StreamingQuery:
+        unseen = spark.readStream.schema(ALERTS).parquet(candidates_path).dropDuplicates()
+        return start_batches(unseen, append, f"{checkpoint_path}/appending", flush_seconds)
 
-    if isinstance(terms, JoinedLexicon):
-        return start_batches(records, append_unseen, checkpoint_path, flush_seconds)
-    unseen = first_sightings(toxicity_alerts(records, terms), ALERTS.names)
-    return start_batches(unseen, append, checkpoint_path, flush_seconds)
+    make_folder(spark, candidates_path)
+    scoring = start_batches(records, score, f"{checkpoint_path}/scoring", flush_seconds)
+    return Relay(scoring, start_appending, flush_seconds)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
@@ -60,4 +61,4 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, path: str) -> BatchLog:
-    return BatchLog(spark, path, ALERTS, fold=lambda alerts: alerts)
+    return BatchLog(spark, f"{path}/alerts", ALERTS, fold=lambda alerts: alerts)

@@ -40,7 +40,7 @@ def curate_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = normalize_posts(decode_payloads(batch, rules.raw_fields()), rules, keep=["readable", "seen_on"])
-        rows = rows.drop("content_raw").persist()
+        rows.persist()
         try:
             is_record, usable = F.col("seen_on").isNull(), is_stageable() & F.col("timestamp").isNotNull()
             read, unreadable, discarded, dates = rows.agg(

@@ -1,21 +1,19 @@
 """The daily report per network, corrected as late and revised posts arrive.
 
-A streaming aggregation cannot take a replaced version back out of a sum. So Spark's state only picks the
-version to keep of each post, and the sums are kept like accounts: a ledger holds what each post has added
-to them, and every batch books the difference between that and what the post should add now.
+A streaming aggregation cannot take a replaced version back out of a sum. So the sums are kept like accounts:
+a ledger holds the version of each post that is booked, with what it added, and every batch books the
+difference that its better versions make. Spark's state holds nothing but the dates on which an id was seen.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlake.functions.exact import SUMMABLE, mean_of
 from postlake.functions.times import utc_date
-from postlake.operators.curation import latest_versions
+from postlake.operators.curation import latest_versions, version
 from postlake.operators.decoding import decode_payloads
 from postlake.operators.features import with_engagement
 from postlake.operators.lexicon import Lexicon
@@ -24,7 +22,7 @@ from postlake.operators.toxicity import with_toxicity
 from postlake.schemas import DATE, LONG, STRING, record
 from postlake.storage import Scratch
 from postlake.streaming.batch_log import BatchLog
-from postlake.streaming.runtime import FLUSH_SECONDS, start_batches
+from postlake.streaming.runtime import FLUSH_SECONDS, start_batches, timed_posts
 
 _GROUP = {"event_date": DATE, "platform": STRING}
 _SUMS = {"posts": LONG, "rated": LONG, "trending": LONG, "engagement": SUMMABLE, "toxicity": SUMMABLE}
@@ -40,26 +38,32 @@ def track_daily_evolution(
 ) -> StreamingQuery:
     """Publish after each batch how the figures of each day and network have changed.
 
-    Only a post that came more than once can be in the ledger already, and not before the date of its earliest
-    copy. So a batch reads the ledger only as far back as its oldest repeated post.
+    Only a post that came more than once can be in the ledger already, and only under a date that one of its
+    copies has. So a batch reads just those dates of the ledger.
     """
-    booked_since = F.when(F.count("*") > 1, utc_date(F.min("event_timestamp"))).alias("booked_since")
-    kept = latest_versions(stage_posts(decode_payloads(records, rules.raw_fields()), rules), booked_since)
-
-    def book(posts: DataFrame, batch_id: int) -> None:
-        ledger, figures = _ledger(posts.sparkSession, output_path), _figures(posts.sparkSession, output_path)
-        with Scratch(posts.sparkSession, "daily") as scratch:
-            due, since = scratch.save_measured(_shares(posts, terms), F.min("booked_since"))
-            reversals = (
-                ledger.changes(before=batch_id)
-                .where(F.col("event_date") >= F.lit(since))
-                .join(due.dropna(subset="booked_since"), "post_id", "left_semi")
-                .withColumns({name: -F.col(name) for name in _SUMS})
-            )
-            ledger.append(ledger.fold(due.drop("booked_since").unionByName(reversals)), batch_id)
-        figures.append(figures.fold(ledger.changes(batch_id, batch_id + 1)), batch_id)
-
-    return start_batches(kept, book, checkpoint_path, flush_seconds)
+    staged = stage_posts(decode_payloads(records, rules.raw_fields()), rules)
+    # The raw text changes no figure, so it need not decide between copies.
+    copies = staged.withColumn("content_raw", F.lit(None).cast(STRING))
+    sightings = timed_posts(records).groupBy(F.col("id").alias("post_id"))
+    dates = F.when(F.count("*") > 1, F.collect_set(utc_date("event_timestamp")))
+    repeats = sightings.agg(dates.alias("dates")).select("post_id", F.explode("dates").alias("seen_on"))
+
+    def book(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with Scratch(spark, "daily") as scratch:
+            batch, seen_on = scratch.save_measured(batch, F.collect_set("seen_on"))
+            arriving = _entries(latest_versions(batch), terms)
+            ledger = BatchLog(spark, f"{output_path}/ledger", arriving.schema.toNullable(), _best_entries)
+            earlier = ledger.changes(before=batch_id).where(F.col("event_date").isin(seen_on))
+            booked = _best_entries(earlier.join(batch.dropna(subset="seen_on"), "post_id", "left_semi"))
+            compared = arriving.join(booked.select("post_id", F.col("entry").alias("booked")), "post_id", "left")
+            better = scratch.save(compared.where("booked IS NULL OR entry.version < booked.version"))
+
+            reversals = better.dropna(subset="booked").select("booked.*").withColumns({n: -F.col(n) for n in _SUMS})
+            ledger.append(better.sortWithinPartitions("event_date"), batch_id)
+            _figures(spark, output_path).append(_net(better.select("entry.*").union(reversals)), batch_id)
+
+    return start_batches(copies.unionByName(repeats, allowMissingColumns=True), book, checkpoint_path, flush_seconds)
 
 
 def read_daily_evolution(spark: SparkSession, path: str) -> DataFrame:
@@ -74,11 +78,10 @@ def read_daily_evolution(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _shares(posts: DataFrame, terms: Lexicon) -> DataFrame:
-    """What each post adds to the sums of its day and network."""
-    return with_toxicity(with_engagement(posts), "content", terms).select(
-        "post_id",
-        "booked_since",
+def _entries(posts: DataFrame, terms: Lexicon) -> DataFrame:
+    """Each post's ``entry``: its version, and what it adds to the sums of its day and network."""
+    entry = F.struct(
+        version().alias("version"),
         *_GROUP,
         F.lit(1).alias("posts"),
         F.col("engagement_rate").isNotNull().cast("int").alias("rated"),
@@ -86,18 +89,20 @@ def _shares(posts: DataFrame, terms: Lexicon) -> DataFrame:
         F.zeroifnull("engagement_rate").cast(SUMMABLE).alias("engagement"),
         F.col("toxicity_score").cast(SUMMABLE).alias("toxicity"),
     )
+    return with_toxicity(with_engagement(posts), "content", terms).select("post_id", "event_date", entry.alias("entry"))
 
 
-def _net(keys: list[str], entries: DataFrame) -> DataFrame:
-    """The sums of each key, unless they all cancel out."""
-    sums = entries.groupBy(keys).agg(*[F.sum(name).alias(name) for name in _SUMS])
-    return sums.where(F.greatest(*[F.col(name) != 0 for name in _SUMS]))
+def _best_entries(ledger: DataFrame) -> DataFrame:
+    """The entry of each post that counts. They are put in order of date, so that a scan can skip most of them."""
+    best = ledger.groupBy("post_id").agg(F.min("entry").alias("entry"))
+    return best.select("post_id", "entry.event_date", "entry").sortWithinPartitions("event_date")
 
 
-def _ledger(spark: SparkSession, path: str) -> BatchLog:
-    schema = record(post_id=STRING, **_GROUP, **_SUMS)
-    return BatchLog(spark, f"{path}/ledger", schema, partial(_net, ["post_id", *_GROUP]))
+def _net(entries: DataFrame) -> DataFrame:
+    """The sums of each day and network, unless they all cancel out."""
+    sums = entries.groupBy(*_GROUP).agg(*[F.sum(name).alias(name) for name in _SUMS])
+    return sums.where(F.greatest(*[F.col(name) != 0 for name in _SUMS]))
 
 
 def _figures(spark: SparkSession, path: str) -> BatchLog:
-    return BatchLog(spark, f"{path}/figures", record(**_GROUP, **_SUMS), partial(_net, list(_GROUP)))
+    return BatchLog(spark, f"{path}/figures", record(**_GROUP, **_SUMS), _net)

@@ -15,20 +15,24 @@ PASSED = retyped(STREAM_RECORDS, post_id=STRING, event_timestamp=TIMESTAMP)
 
 
 def land_records(
-    records: DataFrame, output_path: str, checkpoint_path: str, flush_seconds: int | None = FLUSH_SECONDS
+    records: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    flush_seconds: int | None = FLUSH_SECONDS,
+    spread_hours: bool = False,
 ) -> StreamingQuery:
     """Land every record, untouched and exactly once, in a folder for its UTC hour of arrival.
 
-    Records are cut into ranges of arrival. A backlog then leaves about one file per hour, while a live
-    batch, which lies within one hour, is still written by all tasks.
+    Nothing is shuffled: each input split, which Spark sizes by bytes, leaves one file for each of its hours.
+    ``spread_hours`` has all cores write those same files, for a backlog of very many hours in few splits.
     """
     date = utc_date("arrived_at")
     parts = (F.year(date), F.month(date), F.day(date), utc_hour("arrived_at"))
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filed = records.repartitionByRange(tasks, "arrived_at", "seq_no").withColumns(
-        {folder: F.format_string("%02d", part) for folder, part in zip(HOUR_FOLDERS, parts)}
-    )
-    writer = filed.writeStream.format("parquet").partitionBy(*HOUR_FOLDERS).option("path", output_path)
+    filed = records.withColumns({folder: F.format_string("%02d", part) for folder, part in zip(HOUR_FOLDERS, parts)})
+    if spread_hours:
+        tasks = records.sparkSession.sparkContext.defaultParallelism
+        filed = filed.withColumn("_split", F.spark_partition_id()).repartition(tasks, "_split", *HOUR_FOLDERS)
+    writer = filed.drop("_split").writeStream.format("parquet").partitionBy(*HOUR_FOLDERS).option("path", output_path)
     return start(records.sparkSession, writer, checkpoint_path, flush_seconds)
 
 

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlake.plans.refresh import Lake, refresh_lake
-from postlake.schemas import ATTRIBUTES
+from postlake.schemas import ATTRIBUTES, DETAILS
 from postlake.sources.raw import HOUR_FOLDERS, read_landed_records
 from postlake.sources.tables import Tables
 from postlake.sources.zones import curated_zone
 from postlake.storage import Scratch
 from postlake.streaming import alerts, authors, curated, daily, hashtags, health, ingest
-from postlake.streaming.runtime import DRAIN, read_records
+from postlake.streaming.runtime import DRAIN, Relay, read_records
 
 
 def ingest_stream_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone that the stream lands in, each record with the hour of its folder."""
-    landed = read_landed_records(spark, _drain(spark, data_dir, ingest.land_records))
+    landed = read_landed_records(spark, _land(spark, data_dir))
     hour = F.format_string("%s-%s-%sT%s:00:00Z", *HOUR_FOLDERS).cast("timestamp_ltz")
     return landed.select("seq_no", "partition_key", hour.alias("arrival_hour"), "payload")
 
@@ -29,7 +29,7 @@ def ingest_stream_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_refresh_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features zone after the whole way: the stream lands in the raw zone, and the three batch jobs follow."""
     tables, lake_path = Tables(spark, data_dir), Scratch(spark, "lake").root
-    raw_path = _drain(spark, data_dir, ingest.land_records)
+    raw_path = _land(spark, data_dir)
     refresh_lake(spark, raw_path, lake_path, tables.markers(), tables.terms(), layout="records")
     return Lake.at(spark, lake_path).features.read().drop("ingestion_timestamp")
 
@@ -43,7 +43,7 @@ def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated zone as the stream leaves it."""
     path = _drain(spark, data_dir, partial(curated.curate_stream, sole_writer=True), Tables(spark, data_dir).markers())
-    return curated_zone(spark, path).read().drop("display_name", "ingestion_timestamp", *ATTRIBUTES)
+    return curated_zone(spark, path).read().drop("display_name", "ingestion_timestamp", *ATTRIBUTES, *DETAILS)
 
 
 def stream_daily_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,12 @@ def stream_health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.read_health(spark, _drain(spark, data_dir, health.monitor_health))
 
 
-def _drain(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *arguments: object) -> str:
+def _land(spark: SparkSession, data_dir: str) -> str:
+    spread_hours = Tables(spark, data_dir).is_lone_file("stream_records")
+    return _drain(spark, data_dir, partial(ingest.land_records, spread_hours=spread_hours))
+
+
+def _drain(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery | Relay], *arguments: object) -> str:
     """Run a job over all records, and return the path of its output."""
     scratch = Scratch(spark, "stream")
     records = read_records(spark, Tables(spark, data_dir).path("stream_records"))

@@ -95,6 +95,34 @@ def start_batches(
     return start(rows.sparkSession, writer, checkpoint_path, flush_seconds)
 
 
+class Relay:
+    """Two queries that are waited for and stopped as one. The second reads what the first writes."""
+
+    def __init__(self, first: StreamingQuery, start_second: Callable[[], StreamingQuery], flush_seconds: int | None):
+        try:
+            if flush_seconds is DRAIN:
+                first.awaitTermination()
+            self.queries = (first, start_second())
+        except BaseException:
+            first.stop()
+            raise
+
+    def awaitTermination(self) -> None:
+        """Wait for the end, as for a single query. If either fails, the other is stopped and the error raised."""
+        first, second = self.queries
+        try:
+            while not second.awaitTermination(1):
+                if error := first.exception():
+                    raise error
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop both."""
+        for query in self.queries:
+            query.stop()
+
+
 def _missing_settings(spark: SparkSession) -> dict[str, str]:
     """The settings for state that the session does not choose itself."""
     wanted = dict(_STATE_SETTINGS)

@@ -40,7 +40,7 @@ def test_all_network_rules_choose_row_by_row_and_strip_tags(table):
 
 def test_absent_fields_are_typed_nulls_and_optional_flags_pass(table):
     posts = normalize_posts(table("id string, is_verified boolean", ("a", True)))
-    assert posts.drop("is_verified").schema.simpleString() == STAGING.simpleString()
+    assert posts.schema.simpleString() == STAGING.simpleString()
     assert values(posts, "is_verified") == [True]
 
 

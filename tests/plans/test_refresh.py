@@ -5,10 +5,12 @@ from unittest.mock import Mock, call
 
 import pytest
 
+from postlake.operators.lexicon import InlineLexicon
 from postlake.operators.staging import ALL_NETWORK_RULES
 from postlake.plans import jobs, refresh
 from postlake.plans.refresh import Lake, RefreshFailed, refresh_lake
-from postlake.schemas import CURATED
+from postlake.schemas import CURATED, DETAILS
+from postlake.sources.zones import features_zone
 from tests.failures import stopped_at
 from tests.samples import MARKERS, TERMS, at, curated_post, raw_post, tuples
 
@@ -71,3 +73,27 @@ def test_a_lasting_failure_is_reported_and_no_later_job_runs(run, steps):
 def test_canonical_features_wait_for_a_finished_curated_zone(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.derive_canonical_features(spark, str(tmp_path), f"{tmp_path}/features", TERMS)
+
+
+def test_a_changed_word_list_starts_over(spark, tmp_path, run, steps):
+    run(until="curated")
+    again = refresh_lake(spark, f"{tmp_path}/raw", f"{tmp_path}/lake", InlineLexicon([("the", "xx")]), TERMS)
+    assert list(again) == ["staging", "curated", "features"]
+
+
+def test_raw_text_sizes_and_flags_reach_the_curated_zone(spark, tmp_path, run):
+    post = raw_post("c", texto="so  good!!! #a #b @c", is_verified=True, is_sponsored=False)
+    (tmp_path / "raw/posts.json").write_text(json.dumps(post))
+    run(until="curated")
+    curated = Lake.at(spark, f"{tmp_path}/lake").curated.read()
+    assert tuples(curated, *DETAILS) == [(post["texto"], len("so good! #a #b @c"), 2, 1, True, False)]
+
+
+def test_both_layouts_of_a_curated_zone_give_the_same_features(spark, table, tmp_path):
+    posts = table(CURATED, curated_post("a"), curated_post("b", at(days=1), platform=None))
+    posts.write.partitionBy("event_date", "platform").parquet(f"{tmp_path}/new")
+    posts.drop("event_date").write.partitionBy("platform").parquet(f"{tmp_path}/old")
+    for layout in ("new", "old"):
+        jobs.derive_features(spark, f"{tmp_path}/{layout}", f"{tmp_path}/{layout}-features", TERMS)
+    new, old = (features_zone(spark, f"{tmp_path}/{layout}-features").read() for layout in ("new", "old"))
+    assert tuples(old) == tuples(new) and tuples(old, "active_days") == [(2,), (2,)]

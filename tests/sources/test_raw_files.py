@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from postlake.plans import jobs
 from postlake.schemas import LANDED_FILES, STREAM_RECORDS
 from postlake.sources.raw import RAW_READERS
 from postlake.sources.unpacking import unpack_files, unpack_records
@@ -62,3 +63,15 @@ def test_files_are_found_in_nested_folders(spark, tmp_path, reader, layout):
         ("b", "ñ", None),
         ("c", None, 7),
     ]
+
+
+def test_staging_reads_every_layout_by_default_and_lists_damaged_files(spark, tmp_path):
+    lines = list(map(json.dumps, [raw_post(name) for name in "defg"]))
+    damaged = {"cut": LAYOUTS["back to back"][:-3], "torn": "\n".join([lines[0], lines[1][:9], *lines[2:]])}
+    (tmp_path / "raw").mkdir()
+    for name, text in {**LAYOUTS, **damaged, "empty": ""}.items():
+        (tmp_path / "raw" / name).write_text(text, encoding="utf-8")
+    counts = jobs.stage(spark, f"{tmp_path}/raw", f"{tmp_path}/staging")
+    assert tuples(spark.read.parquet(f"{tmp_path}/staging"), "post_id") == sorted(zip("abc" * 4 + "ab" + "dfg"))
+    assert (counts["discarded"], counts["damaged"]) == (2, 2)
+    assert [path.rpartition("/")[2] for path in counts["damaged_files"]] == list(damaged)

@@ -9,7 +9,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from postlake.operators.lexicon import offensive_lexicon
+from postlake.operators.lexicon import MAX_INLINE_WORDS, offensive_lexicon
 from postlake.schemas import CURATED, STREAM_RECORDS
 from postlake.session import overridden
 from postlake.sources.raw import HOUR_FOLDERS, read_landed_records
@@ -20,7 +20,18 @@ from postlake.streaming import alerts, authors, curated, daily, hashtags, health
 from postlake.streaming.runtime import DRAIN, read_records
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import ODD_TABLES
-from tests.samples import MARKERS, TERMS, arrow_table, at, curated_post, day, raw_post, stream_record, tuples
+from tests.samples import (
+    MARKERS,
+    TERMS,
+    arrow_table,
+    at,
+    curated_post,
+    data_files,
+    day,
+    raw_post,
+    stream_record,
+    tuples,
+)
 
 RECORDS = ODD_TABLES["stream_records"]
 
@@ -134,3 +145,27 @@ def test_dropping_old_state_changes_nothing_for_an_ordered_source(spark, feed, o
     ordered = sorted(RECORDS, key=lambda record: record["arrived_at"])
     path = feed(job, [ordered[:70], ordered[70:]], max_disorder=timedelta(minutes=1))
     assert_same_rows(read(spark, path).toArrow(), run_sql(load_statements()[statement], odd_tables))
+
+
+def test_alerts_resume_while_the_list_grows_and_shrinks(spark, table, feed, tmp_path):
+    paths = f"{tmp_path}/output", f"{tmp_path}/checkpoint"
+    for run, size in enumerate([MAX_INLINE_WORDS, MAX_INLINE_WORDS + 1, MAX_INLINE_WORDS]):
+        records = [stream_record(n, raw_post(str(n), texto="you zork")) for n in range(run + 1)]
+        pq.write_table(arrow_table(STREAM_RECORDS, records), tmp_path / f"records/{run}.parquet")
+        terms = offensive_lexicon(table("term string", ("zork",), *[(f"term{n}",) for n in range(size - 1)]))
+        stream = read_records(spark, f"{tmp_path}/records")
+        alerts.raise_toxicity_alerts(stream, *paths, terms, DRAIN).awaitTermination()
+    assert tuples(alerts.read_alerts(spark, paths[0]), "post_id") == [("0",), ("1",), ("2",)]
+
+
+def test_the_state_of_the_daily_report_holds_no_text(spark, feed, tmp_path):
+    feed(daily.track_daily_evolution, [[], [stream_record(1, raw_post("a"))]], TERMS)
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
+    assert "string" not in state.schema["value"].dataType.simpleString()
+
+
+@pytest.mark.parametrize("spread_hours", [False, True])
+def test_a_minute_of_records_lands_as_one_file(spark, feed, spread_hours):
+    records = [stream_record(second, raw_post("a"), at(seconds=second)) for second in range(60)]
+    with overridden(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert len(data_files(feed(ingest.land_records, [[], records], spread_hours=spread_hours))) == 1

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from postlake import cli
+from postlake.schemas import LABELED_TEXTS
 from tests.samples import at, raw_post, tuples
 
 
@@ -66,3 +67,15 @@ def test_a_stream_drains_and_asks_for_its_word_list(run, odd_tables, tmp_path):
     assert (tmp_path / "out/year=2024/month=03/day=04/hour=06").is_dir()
     with pytest.raises(SystemExit, match="--terms"):
         run(f"stream alerts {paths}")
+
+
+def test_learned_models_stand_in_for_the_word_lists(spark, table, run, raw, tmp_path):
+    # The labels are made up for the test.
+    lessons = [("the cat and the hat", "cat", True), ("uno dos tres cuatro", "count", False)] * 40
+    table(LABELED_TEXTS, *[(n, *lesson) for n, lesson in enumerate(lessons)]).write.parquet(f"{tmp_path}/texts")
+    for model in ("language", "toxicity"):
+        run(f"learn {model} --input ~/texts --output ~/{model}")
+    run("stage --input ~/raw --output ~/staging")
+    run("curate --input ~/staging --output ~/curated --language-model ~/language")
+    run("features --input ~/curated --output ~/features --toxicity-model ~/toxicity")
+    assert tuples(spark.read.parquet(f"{tmp_path}/features"), "detected_language", "is_toxic") == [("cat", True)] * 2
