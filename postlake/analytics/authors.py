@@ -14,6 +14,7 @@ from postlake.operators.language import UNKNOWN
 from postlake.operators.pairs import comparison_grid
 from postlake.operators.ranking import top_overall
 from postlake.operators.timelines import prior_figures, session_slots
+from postlake.storage import materialize
 
 
 def top_authors(posts: DataFrame, top: int = 20) -> DataFrame:
@@ -50,6 +51,7 @@ def history_at_post(posts: DataFrame) -> DataFrame:
     )
     figures = {**dict.fromkeys(("posted", "days", "recent", "rate", "rated"), F.sum), "time": F.max}
     timeline = prior_figures(events.unionByName(day_openings, allowMissingColumns=True), ["user_id"], "at", figures)
+    timeline = materialize(timeline.where(F.col("posted") > 0))
     return join_lookup(timed, timeline, ["user_id", "at"], weight="posted", spread_by=["post_id"]).select(
         "post_id",
         "user_id",

@@ -15,6 +15,7 @@ from postlake.functions.times import week_start
 from postlake.operators.joins import join_lookup, join_null_safe
 from postlake.operators.pairs import frequent_pairs
 from postlake.operators.ranking import with_rank
+from postlake.storage import materialize
 
 
 def tag_uses(posts: DataFrame, *columns: Column | str) -> DataFrame:
@@ -24,15 +25,17 @@ def tag_uses(posts: DataFrame, *columns: Column | str) -> DataFrame:
 
 def top_hashtags(posts: DataFrame, top: int = 20) -> DataFrame:
     """Each network's most used tags, ties included, with their authors and their share of its posts."""
-    counts = (
-        tag_uses(posts, "platform", "user_id")
-        .groupBy("platform", "tag")
-        .agg(F.count("*").alias("posts"), F.count_distinct(none_if_empty("user_id")).alias("authors"))
-    )
+    counts = tag_uses(posts, "platform").groupBy("platform", "tag").agg(F.count("*").alias("posts"))
     # Spark applies the limit on the rank in each map task too, so only contenders are shuffled.
     rank = F.rank().over(Window.partitionBy("platform").orderBy(F.desc("posts")))
-    leaders = counts.withColumn("tag_rank", rank).where(F.col("tag_rank") <= top)
-    return join_null_safe(leaders, posts.groupBy("platform").count(), ["platform"]).select(
+    leaders = materialize(counts.withColumn("tag_rank", rank).where(F.col("tag_rank") <= top))
+    # Authors are counted for the leaders alone. Saved, those are broadcast unless ties make them too many.
+    counted = (
+        join_null_safe(tag_uses(posts, "platform", "user_id"), leaders, ["platform", "tag"])
+        .groupBy(leaders.columns)
+        .agg(F.count_distinct(none_if_empty("user_id")).alias("authors"))
+    )
+    return join_null_safe(counted, posts.groupBy("platform").count(), ["platform"]).select(
         "platform", "tag", "posts", "authors", (F.col("posts") / F.col("count")).alias("share"), "tag_rank"
     )
 

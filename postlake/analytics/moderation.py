@@ -12,10 +12,11 @@ from postlake.functions.names import has_author, targets_of_post
 from postlake.functions.text import matches
 from postlake.functions.times import MINUTE
 from postlake.operators.columns import as_rows, with_costly
-from postlake.operators.joins import join_lookup
+from postlake.operators.joins import MIN_HOT_ROWS, join_lookup, join_saved_lookup
 from postlake.operators.lexicon import Lexicon
 from postlake.operators.timelines import session_slots, slot_of
 from postlake.operators.toxicity import with_toxicity
+from postlake.storage import materialize
 
 THRESHOLDS_PCT = (1, 2, 5, 10, 15, 20, 30, 50)
 
@@ -83,7 +84,7 @@ def disguised_insults(posts: DataFrame, offensive_terms: DataFrame) -> DataFrame
     """How often each term is written plainly, and how often with look-alike signs. Repeated posts count once.
 
     A token can only match terms of the same skeleton, what is left when all exchangeable characters are
-    masked. That makes the search an equi-join, and only its few hits are checked sign by sign.
+    masked. So the distinct tokens meet the terms in an equi-join, and only its few hits are checked sign by sign.
     """
     exchangeable = "".join(sorted({*LOOK_ALIKES, *"".join(LOOK_ALIKES.values())}))
     stands_for = [sign + letter for sign, letters in LOOK_ALIKES.items() for letter in letters]
@@ -100,9 +101,19 @@ def disguised_insults(posts: DataFrame, offensive_terms: DataFrame) -> DataFrame
     )
     tokens = with_costly(runs, token=F.btrim(F.lower("run"), F.lit("*")))
     agreement = F.zip_with(matches(F.col("token"), "."), matches(F.col("term"), "."), fits)
-    hits = (
-        tokens.join(terms, skeleton("token") == skeleton("term"))
+    spellings = materialize(tokens.groupBy("token").count())
+    meanings = (
+        spellings.join(terms, skeleton("token") == skeleton("term"))
         .where(F.array_min(agreement))
+        .groupBy("token")
+        .agg(F.collect_list("term").alias("terms"))
+    )
+    # Common tokens stay even if harmless, so that the join knows them to be hot keys.
+    is_needed = F.isnotnull("terms") | (F.col("count") >= MIN_HOT_ROWS)
+    lookup = materialize(spellings.join(meanings, "token", "left").where(is_needed))
+    hits = (
+        join_saved_lookup(tokens, lookup, ["token"], weight="count", spread_by=["post_id", F.spark_partition_id()])
+        .withColumn("term", F.explode("terms"))
         .select("term", "post_id", "text", "place", (F.col("token") != F.col("term")).alias("disguised"))
         .distinct()
     )
@@ -148,7 +159,7 @@ def coordinated_waves(posts: DataFrame, gap_minutes: int = 10, min_authors: int
         .withColumn("digest", F.unhex(F.sha2("message", 256)))
     )
     slots = session_slots(messages, ["digest"], "event_timestamp", gap, F.count("*").alias("slot_posts"))
-    crowded = (
+    crowded = materialize(
         slots.withColumn("wave_posts", F.sum("slot_posts").over(Window.partitionBy("digest", "session_start")))
         .where(F.col("wave_posts") >= min_authors)
         .select("digest", "slot", "slot_posts", F.col("session_start").alias("wave_start"))

@@ -47,7 +47,7 @@ def answer_delays(posts: DataFrame, max_hours: int = 24) -> DataFrame:
     post = F.struct(at.alias("at"), "post_id")
     mentions, keys = _mentions(posts).withColumn("countdown", -at), ["low", "high"]
     events = mentions.withColumns({"made": F.lit(1), "up": F.when(upward, post), "down": F.when(~upward, post)})
-    timeline = prior_figures(events, keys, "countdown", {"made": F.sum, "up": F.min, "down": F.min})
+    timeline = materialize(prior_figures(events, keys, "countdown", {"made": F.sum, "up": F.min, "down": F.min}))
     answer = F.when(upward, F.col("prior_down")).otherwise(F.col("prior_up"))
     delay = answer["at"] - at
     in_time = delay <= max_hours * HOUR

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlake.functions.exact import digest
 from postlake.functions.names import account_name, platform_name
 from postlake.functions.payloads import field_kinds
-from postlake.operators.columns import as_rows
+from postlake.operators.columns import as_rows, with_costly
 from postlake.operators.curation import version
 from postlake.operators.decoding import decode_payloads
 from postlake.operators.staging import ALL_NETWORK_RULES, MIN_TEXT_LENGTH, normalize_posts
@@ -19,16 +19,35 @@ from postlake.storage import materialize
 
 DISCARD_REASONS = ("no_id", "no_text", "short_text", "no_time", "duplicate")
 
+# Ids are hashed to this many slots, whose broadcast takes at most about 100 MB.
+ID_SLOTS = 1 << 22
+
 RAW_COUNTERS = tuple(name for sources in ALL_NETWORK_RULES.counter_sources.values() for name in sources)
 
 
 def discarded_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that do not become a curated post, unchanged, each with its ``reason``.
 
+    Defective rows go straight from the scan to the result. Repeated ids are found on the id column alone, and a
+    broadcast of their hash slots, of which there is a fixed number, picks the rows that have to be shuffled.
+
     The copy to keep is found in two heats: first within each input split, then among the splits'
     winners. So no task sees more than a split's worth of one id, even if its copies are identical.
     A retried task reads the same split again, which makes the split a safe salt.
     """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS))
+    repeated = raw.dropna(subset="id").groupBy("id").count().where(F.col("count") > 1)
+    slots = F.broadcast(repeated.select(slot.alias("_slot")).distinct())
+    suspects = raw.join(slots, slot == F.col("_slot"), "left_semi")
+    copies = _with_defects(suspects).where(F.col("reason").isNull())
+    losers_stay_apart = F.when(F.col("reason").isNotNull(), F.col("_split"))
+    for salt in (F.col("_split"), losers_stay_apart):
+        place = F.row_number().over(Window.partitionBy("post_id", "reason", salt).orderBy("_version"))
+        copies = copies.withColumn("reason", F.coalesce("reason", F.when(place > 1, "duplicate")))
+    return _with_defects(raw).union(copies).where(F.col("reason").isNotNull()).select("_raw.*", "reason")
+
+
+def _with_defects(raw: DataFrame) -> DataFrame:
     packed = raw.withColumns({"_raw": F.struct(*raw.columns), "_split": F.spark_partition_id()})
     rows = normalize_posts(packed, keep=["_raw", "_split"]).withColumnsRenamed(
         {"content_clean": "content", "timestamp": "event_timestamp"}
@@ -39,12 +58,7 @@ def discarded_rows(raw: DataFrame) -> DataFrame:
         .when(F.col("text_length") < MIN_TEXT_LENGTH, "short_text")
         .when(F.col("event_timestamp").isNull(), "no_time")
     )
-    rows = rows.select("_raw", "_split", "post_id", version().alias("_version"), defect.alias("reason"))
-    losers_stay_apart = F.when(F.col("reason").isNotNull(), F.col("_split"))
-    for salt in (F.col("_split"), losers_stay_apart):
-        place = F.row_number().over(Window.partitionBy("post_id", "reason", salt).orderBy("_version"))
-        rows = rows.withColumn("reason", F.coalesce("reason", F.when(place > 1, "duplicate")))
-    return rows.where(F.col("reason").isNotNull()).select("_raw.*", "reason")
+    return with_costly(rows, reason=defect).select("_raw", "_split", "post_id", version().alias("_version"), "reason")
 
 
 def row_accounting(raw: DataFrame, discarded: DataFrame) -> DataFrame:

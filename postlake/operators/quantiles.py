@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.operators.joins import join_lookup
+from postlake.storage import materialize
+
+# A bracket that is still too wide is cut into this many slices, of which at most two stay.
+_SLICES = 64
 
 
 def exact_quantiles(
@@ -18,12 +22,14 @@ def exact_quantiles(
     *,
     row_id: str,
     accuracy: int = 20_000,
+    max_sorted: int = 20_000,
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null values: a row per group, a column per quantile.
 
     Spark's own ``percentile`` keeps all of a group's values in one buffer. Here a sketch first finds a
     narrow bracket that is sure to hold each quantile. The second pass only counts the values below the
-    bracket and sorts the distinct ones inside it, about eight in every ``accuracy``.
+    bracket and keeps the distinct ones inside it, about eight in every ``accuracy``. While those are more than
+    ``max_sorted``, the bracket is narrowed again, so no task ever sorts more of one group.
     """
     values = rows.where(F.col(value).isNotNull()).select(*groups, row_id, F.col(value).alias("_value"))
     margin = 4 / accuracy
@@ -39,12 +45,14 @@ def exact_quantiles(
     is_large = F.col("_n") > accuracy
     low, high = (F.col("_edges")[2 * F.col("_index") + side] for side in (0, 1))
     lumped = F.when(is_large & (F.col("_value") < low), float("-inf")).otherwise(F.col("_value"))
-    tallies = (
+    tallies = materialize(
         probes.where(~is_large | (F.col("_value") <= high))
         .groupBy(*groups, "_n", "_q", lumped.alias("_value"))
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_reached", F.sum("_copies").over(Window.partitionBy(*groups, "_q").orderBy("_value")))
     )
+    while not tallies.groupBy(*groups, "_q").count().where(F.col("count") > max(max_sorted, _SLICES)).isEmpty():
+        tallies = materialize(_narrowed(tallies, [*groups, "_n", "_q"]))
+    tallies = tallies.withColumn("_reached", F.sum("_copies").over(Window.partitionBy(*groups, "_q").orderBy("_value")))
 
     def interpolated(q: float) -> Column:
         position = q * (F.col("_n") - 1)
@@ -55,3 +63,26 @@ def exact_quantiles(
         return below + (above - below) * (position - F.floor(position))
 
     return tallies.groupBy(*groups, "_n").agg(*[interpolated(q).alias(n) for n, q in quantiles.items()]).drop("_n")
+
+
+def _narrowed(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the slices of each bracket that hold its quantile, and lump the values below them together."""
+    value, position = F.col("_value"), F.col("_q") * (F.col("_n") - 1)
+    cuts = tallies.groupBy(*keys).agg(
+        F.count("*").alias("_size"), F.percentile_approx(value, [n / _SLICES for n in range(_SLICES)]).alias("_cuts")
+    )
+    slices = (
+        join_lookup(tallies, cuts, keys, weight="_size", spread_by=[value])
+        .groupBy(*keys, "_size", F.size(F.filter("_cuts", lambda cut: cut < value)))
+        .agg(F.min(value).alias("_low"), F.max(value).alias("_high"), F.sum("_copies").alias("_copies"))
+        .withColumn("_reached", F.sum("_copies").over(Window.partitionBy(*keys).orderBy("_low")))
+    )
+    holds_it = (F.col("_reached") > F.floor(position)) & (F.col("_reached") - F.col("_copies") <= F.ceil(position))
+    kept = slices.where(holds_it).groupBy(*keys, "_size")
+    ends = kept.agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    return (
+        join_lookup(tallies, materialize(ends), keys, weight="_size", spread_by=[value])
+        .where(value <= F.col("_high"))
+        .groupBy(*keys, F.when(value < F.col("_low"), float("-inf")).otherwise(value).alias("_value"))
+        .agg(F.sum("_copies").alias("_copies"))
+    )

@@ -71,12 +71,12 @@ def test_top_rows_are_cut_before_the_shuffle(events):
     assert "3, Partial" in physical_plan(top_per_group(events, ["key"], ["value"], 3))
 
 
-@pytest.mark.parametrize("accuracy", [100, 20_000])
-def test_quantiles_are_exact_whatever_the_sketch(events, accuracy):
+@pytest.mark.parametrize(("accuracy", "max_sorted"), [(100, 20_000), (20_000, 20_000), (20_000, 64)])
+def test_quantiles_are_exact_whatever_the_sketch(events, accuracy, max_sorted):
     rows = events.select("id", F.coalesce(F.left("key", F.lit(2)), F.lit("")).alias("key"), F.sqrt("value").alias("x"))
     wanted = {"least": 0.0, "median": 0.5, "p90": 0.9, "most": 1.0}
     groups = rows.toPandas().groupby("key")["x"]
-    found = tuples(exact_quantiles(rows, ["key"], "x", wanted, row_id="id", accuracy=accuracy))
+    found = tuples(exact_quantiles(rows, ["key"], "x", wanted, row_id="id", accuracy=accuracy, max_sorted=max_sorted))
     assert {key: quantiles for key, *quantiles in found} == {
         key: pytest.approx(np.quantile(group, list(wanted.values())).tolist(), rel=1e-12) for key, group in groups
     }

@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from postlake.operators.quality import discarded_rows
 from postlake.queries import all_queries
+from postlake.sources.tables import Tables
 from postlake.sql_statements import load_statements
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import physical_plan
@@ -61,3 +63,15 @@ def test_query_equals_statement(request, runs, name, tables):
 def test_query_reads_only_the_columns_that_it_needs(spark, small_tables, name, columns):
     scans = re.findall("ReadSchema: .*", physical_plan(QUERIES[name](spark, small_tables)))
     assert set(re.findall(r"[<,](\w+):", " ".join(scans))) == columns
+
+
+@pytest.mark.parametrize("name", ["user_history_at_post", "mention_answer_delay", "coordinated_posting"])
+def test_a_timeline_is_saved_before_it_is_looked_up(spark, small_tables, name):
+    assert "Window" not in physical_plan(QUERIES[name](spark, small_tables))
+
+
+def test_whole_raw_rows_are_shuffled_only_behind_the_filter_for_repeated_ids(spark, small_tables):
+    tree = physical_plan(discarded_rows(Tables(spark, small_tables).read("raw_posts"))).split("\n\n")[0]
+    defective, repeated, _ids, _ = tree.split("Scan parquet")
+    assert "Exchange" not in defective
+    assert "Exchange" not in repeated.split("BroadcastHashJoin LeftSemi")[1]
