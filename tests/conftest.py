@@ -14,6 +14,13 @@ from tests.odd_tables import ODD_TABLES
 from tests.samples import arrow_table, write_tables
 
 
+def data_folder(name: str) -> str:
+    """One of the data folders below ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:
     """A session far from UTC, so that any dependence on the time zone shows."""
@@ -34,19 +41,19 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """A data folder with some hundred posts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     """A data folder with some thousand posts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
     """A data folder with enough posts to measure a model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
