@@ -49,7 +49,8 @@ def deduce_templates(
     spark = pages.sparkSession
     hosted = pages.select(host_of("url").alias("host"), whole_text("html")).where(F.isnotnull("host"))
     with Workspace(spark, "page-tokens") as scratch:
-        alike = map_rows(hosted, _list_tokens, _SEQUENCES).groupBy("host", F.xxhash64("tokens", "weights").alias("page"))
+        listed = map_rows(hosted, _list_tokens, _SEQUENCES)
+        alike = listed.groupBy("host", F.xxhash64("tokens", "weights").alias("page"))
         one_of_them = [F.first(name).alias(name) for name in ("tokens", "weights", "counts")]
         sequences = scratch.save(alike.agg(F.count("*").alias("copies"), *one_of_them))
         candidates = scratch.save(_candidate_classes(sequences, min_pages, min_share))

@@ -25,8 +25,8 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav template".
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
 _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup related replies share sidebar social subscribe widget".split()
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup related replies share sidebar social subscribe widget".split()
 )
 _CONTROLS = frozenset("audio button canvas object select svg video".split())
 
@@ -47,8 +47,11 @@ _ENDED_BY = {
 # Containers that look alike get roles of their own up to this many under one parent.
 _NUMBERED_SIBLINGS = 8
 
+# A comment, a declaration, or a tag with its slash, its name and its attributes.
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""", re.S
+    r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
+    re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")

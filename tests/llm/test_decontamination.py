@@ -24,7 +24,8 @@ def brute_force(docs: list[tuple], items: list[tuple], rule: MatchRule = MatchRu
         if rule.min_containment == 1:
             return window == stretch
         places = range(max(len(window) - 2, 1))
-        return sum(window[i : i + 3] == stretch[i : i + 3] for i in places) >= math.ceil(rule.min_containment * len(places))
+        overlap = sum(window[i : i + 3] == stretch[i : i + 3] for i in places)
+        return overlap >= math.ceil(rule.min_containment * len(places))
 
     windows = [
         (item_id, words[start : start + rule.window_words])

@@ -19,7 +19,8 @@ PAGES = "page_id long, url string, html string"
 
 def unmarked_page(number: int) -> tuple[str, str]:
     """A page whose markup says nothing about its parts, and its article."""
-    lines = [prose(number, 5), *[prose(100 * number + line, 3 if number == 1 else 60) for line in range(1 + number % 3)]]
+    length = 3 if number == 1 else 60
+    lines = [prose(number, 5), *[prose(100 * number + line, length) for line in range(1 + number % 3)]]
     paragraphs = "".join(f"<p>{line}</p>" for line in lines[1:])
     teasers = "".join(f"<li>{prose(-100 * number - line, 6)}</li>" for line in range(2 + number % 2))
     markup = (
@@ -49,8 +50,9 @@ def test_classes_nest_and_serve_for_new_pages(table):
 
 def test_a_class_whose_order_varies_is_not_valid(table):
     parts = ["<blockquote>Said once.</blockquote>", "<pre>Shown once.</pre>"]
-    rows = [(n, "http://example.org/", f"<p>{prose(n, 9)}</p>" + "".join(parts[:: (-1) ** n]) * (n > 0)) for n in range(7)]
-    assert all("Said once." in text for (text,) in tuples(extract_main_text(table(PAGES, *rows)).where("page_id > 0"), "text"))
+    endings = ["", *["".join(parts), "".join(reversed(parts))] * 3]
+    pages = table(PAGES, *[(n, "http://example.org/", f"<p>{prose(n, 9)}</p>{end}") for n, end in enumerate(endings)])
+    assert all("Said once." in text for (text,) in tuples(extract_main_text(pages).where("page_id > 0"), "text"))
 
 
 def test_copies_of_one_article_are_not_taken_for_the_template(table):
@@ -64,7 +66,7 @@ def test_copies_of_one_article_are_not_taken_for_the_template(table):
         ("<p>a &amp;amp;\n b&#33; <b>c</b>d&nbsp;e<br>f<p>g < h", "a &amp; b! cd e\nf\ng < h"),
         ("<title>t</title><script>s='</p><p>x'</script><style>p{}</style><!-- <p>c --><P a='>'>kept", "kept"),
         ("<header>h</header><nav>n</nav><aside>a</aside><p>kept</p><form>f</form><footer>f</footer>", "kept"),
-        ("<div id=cookieNotice>c</div><div class='x ad-slot'>a</div><p hidden>h<p>kept<ul class=comments><li>c", "kept"),
+        ("<div id=cookieBar>c</div><div class='x ad-slot'>a</div><p hidden>h<p>kept<ul class=comments><li>c", "kept"),
         ("<p>one <span class=ad><span>buy</span> now</span>two<button>press</button>", "one two"),
         ("<div>x</div><article><header><h1>Title</h1></header><ul><li>a<li>b</ul><footer>f</article>", "Title\na\nb"),
         ("<form><div class=with-sidebar><main><p>kept</p></main><div>a longer remark</div></div></form>", "kept"),

@@ -45,7 +45,8 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, odd_docs, tokenizer
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
     with overridden(spark, settings):
         write_token_files(odd_docs, shared, path, end_id, shard_tokens=500)
-    starts, doc_ids, lengths, ids = zip(*tuples(read_token_files(spark, path), "start", "doc_id", "n_tokens", "token_ids"))
+    stored = read_token_files(spark, path)
+    starts, doc_ids, lengths, ids = zip(*tuples(stored, "start", "doc_id", "n_tokens", "token_ids"))
 
     expected = [(i, [*plain.encode(text or "", add_special_tokens=False).ids, end_id]) for i, text in odd_documents()]
     assert in_order(zip(doc_ids, [np.frombuffer(own, "<u4").tolist() for own in ids])) == in_order(expected)
