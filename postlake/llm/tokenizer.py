@@ -67,9 +67,9 @@ class Codec:
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._separating = _load(definition), _load(definition)
-        self._separating.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._definition, self._tokenizer, self._unchanged = definition, _load(definition), None
         names = {number: token for token, number in self._tokenizer.get_vocab().items()}
+        self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self.id_count = max(names) + 1
         self._tokens = pa.array([names.get(number) for number in range(self.id_count)], pa.large_string())
         self._forget()
@@ -85,7 +85,8 @@ class Codec:
 
     def encode_each(self, texts: list[str]) -> list[bytes]:
         """The ids of a few texts, straight from the library."""
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        tokenizer = self._without_separator() if any(_SEPARATOR in text for text in texts) else self._tokenizer
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
     def decode(self, encoded: pa.Array) -> pa.Array:
@@ -97,7 +98,7 @@ class Codec:
             tokens = pa.LargeListArray.from_arrays(bounds, self._tokens.take(ids))
             return pc.binary_join(tokens, pa.scalar(" ", pa.large_string()))
         lists = [part.tolist() for part in np.split(ids, bounds[1:])[:-1]]
-        return pa.array(self._tokenizer.decode_batch(lists, skip_special_tokens=False), pa.large_string())
+        return pa.array(self._without_separator().decode_batch(lists, skip_special_tokens=False), pa.large_string())
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
@@ -129,13 +130,18 @@ class Codec:
 
     def _encode_together(self, words: list[str]) -> pa.Array:
         """The ids of each word. One call for all costs the library far less than one for each."""
-        (encoding,) = self._separating.encode_batch_fast([_SEPARATOR.join([*words, ""])], add_special_tokens=False)
+        (encoding,) = self._tokenizer.encode_batch_fast([_SEPARATOR.join([*words, ""])], add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE)
-        ends = np.flatnonzero(ids == self._separating.token_to_id(_SEPARATOR))
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
         if len(ends) != len(words):
             return pa.array(self.encode_each(words), pa.large_binary())
         return cut_bytes(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
+    def _without_separator(self) -> Tokenizer:
+        """The tokenizer as its file has it. Most workers never need this second copy."""
+        self._unchanged = self._unchanged or _load(self._definition)
+        return self._unchanged
+
     def _forget(self) -> None:
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
