@@ -161,7 +161,9 @@ def _averaged_round(pieces: DataFrame, network: WindowNetwork, weights: np.ndarr
         words = np.full(len(trained), len(places))
         return pa.table({"place": np.arange(len(trained)), "weight": trained, "words": words})
 
-    trained = pieces.groupBy("replica").applyInArrow(train, "place long, weight double, words long")
+    # A set number of tasks, because adaptive execution would size them by their few bytes and not by their work.
+    dealt = pieces.repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), "replica")
+    trained = dealt.groupBy("replica").applyInArrow(train, "place long, weight double, words long")
     mean = F.sum(F.col("weight") * F.col("words")) / F.sum("words")
     means = trained.groupBy("place").agg(mean.alias("weight")).toArrow().sort_by("place")
     return means["weight"].to_numpy().astype(np.float32) if len(means) else weights
