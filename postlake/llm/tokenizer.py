@@ -28,7 +28,8 @@ _SEPARATOR = "\uffff"
 _WORDS_PER_CALL = 256
 # By byte: whether the UTF-8 form of some white space ends in it.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
-_PROBE = "It's one of the  12 345 texts, isn't it?\nYes.\n\n \tNo!  \n(so) 's 中文 é \u0301 end \n"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_PROBE = "It's one of the  12 345 texts, i.e. isn't it?\nYes.\n\n \tNo!  \n(so) 's 中文 é \u0301 end \n"
 
 
 def bundled_tokenizer(name: str, folder: str | None = None) -> str:
@@ -61,8 +62,8 @@ class SharedTokenizer:
 class Codec:
     """Encodes and decodes as the library does, without added special tokens, truncation or padding.
 
-    Most tokenizers never merge a word with the white space after it. For those, texts are cut into words,
-    and the library sees each distinct word only once. Any other tokenizer gets whole texts.
+    Most tokenizers never merge a word with the white space or punctuation after it. For those, texts are cut into
+    words, and the library sees each distinct word only once. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -73,7 +74,8 @@ class Codec:
         self.id_count = max(names) + 1
         self._tokens = pa.array([names.get(number) for number in range(self.id_count)], pa.large_string())
         self._forget()
-        self._by_word = self._tokenizer.pre_tokenizer is not None and (
+        self._marks = [mark for mark in ".," if self._ends_a_word(mark)]
+        self._by_word = all(map(self._ends_a_word, " \n")) and (
             self._encode_by_word(pa.array([_PROBE])).to_pylist() == self.encode_each([_PROBE])
         )
 
@@ -100,11 +102,21 @@ class Codec:
         lists = [part.tolist() for part in np.split(ids, bounds[1:])[:-1]]
         return pa.array(self._without_separator().decode_batch(lists, skip_special_tokens=False), pa.large_string())
 
+    def _ends_a_word(self, character: str) -> bool:
+        """Whether no token can join a letter with this character after it."""
+        added, splitter = self._tokenizer.get_added_tokens_decoder().values(), self._tokenizer.pre_tokenizer
+        if splitter is None or any(character in token.content or token.rstrip for token in added):
+            return False
+        return splitter.pre_tokenize_str(f"a{character}b")[0][1] == (0, 1)
+
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
         gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[gaps[~_MAY_END_SPACE[data[gaps]]] + 1] = True
+        for mark in self._marks:
+            places = np.flatnonzero(data[1:] == ord(mark))
+            is_cut[places[_IS_LETTER[data[places]]] + 1] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
