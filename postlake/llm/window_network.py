@@ -39,14 +39,16 @@ class WindowNetwork:
 
     def gradient(self, weights: np.ndarray, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability at ``places``."""
-        _, into_hidden, _, into_output, _ = self._layers(weights)
+        embeddings, into_hidden, _, into_output, _ = self._layers(weights)
         context, inputs, hidden, errors = self._forward(weights, sequence, places)
-        errors /= errors.sum(axis=0)
+        errors *= 1 / errors.sum(axis=0)
         errors[sequence[places], np.arange(len(places))] -= 1
         hidden_errors = into_output.T @ errors * (1 - hidden**2)
-        cells = context.reshape(-1, 1).astype(np.intp) * self.embedding + np.arange(self.embedding)
+        by_cell = np.zeros(embeddings.size, weights.dtype)
+        cells = np.arange(embeddings.size).reshape(embeddings.shape).take(context, axis=0)
+        np.add.at(by_cell, cells.ravel(), (hidden_errors.T @ into_hidden).ravel())
         parts = (
-            np.bincount(cells.ravel(), (hidden_errors.T @ into_hidden).ravel(), self.symbols * self.embedding),
+            by_cell,
             hidden_errors @ inputs,
             hidden_errors.sum(axis=1),
             errors @ hidden.T,
@@ -67,7 +69,7 @@ class WindowNetwork:
     def _forward(self, weights: np.ndarray, sequence: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
         """Contexts and inputs with a row for each place; hidden values and unscaled probabilities with a column."""
         embeddings, into_hidden, hidden_bias, into_output, output_bias = self._layers(weights)
-        context = sequence[places[:, None] + [step for step in range(-self.reach, self.reach + 1) if step]]
+        context = sequence.take(places + [[step] for step in range(-self.reach, self.reach + 1) if step]).T
         inputs = embeddings.take(context, axis=0).reshape(len(places), -1)
         hidden = np.tanh(into_hidden @ inputs.T + hidden_bias)
         logits = into_output @ hidden
