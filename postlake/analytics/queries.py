@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.analytics import authors, engagement, hashtags, moderation, reports, sketches, vocabulary
+from postlake.analytics import authors, drift, engagement, hashtags, moderation, reports, sketches, vocabulary
+from postlake.functions.times import utc_hour
 from postlake.operators import features
 from postlake.operators.toxicity import with_toxicity
 from postlake.sources.tables import Tables
@@ -50,6 +51,12 @@ def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dashboard_totals(_scored_posts(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution moves from week to week on each network."""
+    simple = {"hashtag_count": features.hashtag_count(), "hour_of_day": utc_hour("event_timestamp")}
+    return drift.weekly_drift(_scored_posts(spark, data_dir).withColumns(simple))
+
+
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most used hashtags of each network, with their authors and share of posts."""
     return hashtags.top_hashtags(_posts(spark, data_dir))

@@ -12,14 +12,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake import storage
+from postlake.analytics.drift import weekly_drift
 from postlake.functions.metrics import CANONICAL_THRESHOLD, NETWORK_THRESHOLDS, UNIFORM_THRESHOLD, Thresholds
 from postlake.learning import text_labels
+from postlake.learning.text_labels import SavedModels
 from postlake.operators.curation import curate_posts
-from postlake.operators.lexicon import InlineLexicon, Lexicon
+from postlake.operators.lexicon import NO_WORDS, Lexicon
 from postlake.operators.staging import ALL_NETWORK_RULES, PER_LOAD_RULES, StagingRules
 from postlake.plans import compaction, jobs, merge, publishing
+from postlake.plans.agreement import compare_with_word_lists
+from postlake.plans.erasure import erase_accounts
 from postlake.plans.incremental import FileLoader
-from postlake.plans.refresh import RETRY_WAITS, refresh_lake
+from postlake.plans.refresh import RETRY_WAITS, Lake, refresh_lake
 from postlake.plans.reporting import Report
 from postlake.queries import all_queries
 from postlake.schemas import LABELED_TEXTS
@@ -43,20 +47,21 @@ def stage(spark: SparkSession, args: Namespace) -> Report:
 
 def curate(spark: SparkSession, args: Namespace) -> Report:
     """Keep the latest copy of each staged post in the curated zone."""
-    markers = InlineLexicon([]) if args.language_model else _markers(spark, args)
-    return jobs.curate(spark, args.input, args.output, markers, args.language_model)
+    return jobs.curate(spark, args.input, args.output, _markers(spark, args), _models(args).language)
 
 
 def features(spark: SparkSession, args: Namespace) -> Report:
     """Derive the features zone from the curated zone."""
-    thresholds = _thresholds(args, UNIFORM_THRESHOLD)
-    terms = InlineLexicon([]) if args.toxicity_model else _terms(spark, args)
-    return jobs.derive_features(spark, args.input, args.output, terms, thresholds, toxicity_model=args.toxicity_model)
+    terms, thresholds, model = _terms(spark, args), _thresholds(args, UNIFORM_THRESHOLD), _models(args).toxicity
+    return jobs.derive_features(spark, args.input, args.output, terms, thresholds, toxicity_model=model)
 
 
-def learn(spark: SparkSession, args: Namespace) -> dict[str, float]:
-    """Learn a model from a Parquet table of labelled texts, save it, and report its held-out quality."""
-    return MODELS[args.model](spark.read.schema(LABELED_TEXTS).parquet(args.input), args.output).quality
+def learn(spark: SparkSession, args: Namespace) -> dict:
+    """Learn both models, or the one named, from a Parquet table of labelled texts. Reports held-out quality."""
+    texts = spark.read.schema(LABELED_TEXTS).parquet(args.input)
+    if args.model:
+        return MODELS[args.model](texts, args.output).quality
+    return text_labels.learn_models(texts, args.output)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> dict[str, Report]:
@@ -68,12 +73,29 @@ def refresh(spark: SparkSession, args: Namespace) -> dict[str, Report]:
         _markers(spark, args),
         _terms(spark, args),
         rules=_rules(args),
-        thresholds=_thresholds(args, NETWORK_THRESHOLDS if args.all_networks else UNIFORM_THRESHOLD),
+        thresholds=_lake_thresholds(args),
+        models=_models(args),
         layout=args.layout,
         retry_waits=args.retry_waits,
     )
 
 
+def agreement(spark: SparkSession, args: Namespace) -> Report:
+    """Report how far the languages and toxicity that a lake stores agree with the word lists."""
+    return compare_with_word_lists(Lake.at(spark, args.input), _markers(spark, args), _terms(spark, args))
+
+
+def erase(spark: SparkSession, args: Namespace) -> Report:
+    """Erase accounts from the curated and features zones of a lake. Give the options that it was refreshed with."""
+    accounts = spark.read.parquet(args.accounts)
+    return erase_accounts(args.lake, accounts, _terms(spark, args), _lake_thresholds(args), _models(args).toxicity)
+
+
+def drift(spark: SparkSession, args: Namespace) -> None:
+    """Measure how far the features of a features zone move from week to week."""
+    _deliver(weekly_drift(zones.features_zone(spark, args.input).read()), args)
+
+
 def canonical_curate(spark: SparkSession, args: Namespace) -> Report:
     """Curate the feed that already has common field names."""
     return jobs.curate_canonical(spark, args.input, args.output, _markers(spark, args))
@@ -101,7 +123,8 @@ def upsert(spark: SparkSession, args: Namespace) -> Report:
 def update_features(spark: SparkSession, args: Namespace) -> Report:
     """Rewrite the partitions of the features zone that no longer fit the curated zone."""
     source, target = zones.curated_zone(spark, args.input), zones.features_zone(spark, args.output)
-    return merge.refresh_features(source, target, _terms(spark, args), _thresholds(args, UNIFORM_THRESHOLD))
+    terms, thresholds = _terms(spark, args), _thresholds(args, UNIFORM_THRESHOLD)
+    return merge.refresh_features(source, target, terms, thresholds, _models(args).toxicity)
 
 
 def compact(spark: SparkSession, args: Namespace) -> Report:
@@ -136,13 +159,22 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job(records, args.output, args.checkpoint, *lexicons, flush_seconds=flush_seconds).awaitTermination()
 
 
+def _models(args: Namespace) -> SavedModels:
+    both = SavedModels.at(args.models) if args.models else SavedModels()
+    return SavedModels(args.language_model or both.language, args.toxicity_model or both.toxicity)
+
+
 def _markers(spark: SparkSession, args: Namespace) -> Lexicon:
+    if _models(args).language:
+        return NO_WORDS
     if not args.markers:
         raise SystemExit("this job needs --markers")
     return read_markers(spark, args.markers)
 
 
 def _terms(spark: SparkSession, args: Namespace) -> Lexicon:
+    if _models(args).toxicity:
+        return NO_WORDS
     if not args.terms:
         raise SystemExit("this job needs --terms")
     return read_terms(spark, args.terms)
@@ -162,6 +194,10 @@ def _thresholds(args: Namespace, usual: Thresholds) -> Thresholds:
     return Thresholds(given.pop("", usual.default), {**usual.by_platform, **given})
 
 
+def _lake_thresholds(args: Namespace) -> Thresholds:
+    return _thresholds(args, NETWORK_THRESHOLDS if args.all_networks else UNIFORM_THRESHOLD)
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.save:
         rows.write.parquet(args.save)
@@ -184,13 +220,16 @@ STREAMS = {
 OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of %(choices)s"},
     "job": {"choices": STREAMS},
-    "model": {"choices": MODELS},
+    "model": {"choices": MODELS, "nargs": "?"},
     "file": {"type": Path, "help": "a local file with one SQL statement"},
     "--input": {"required": True, "help": "the folder to read"},
     "--output": {"required": True, "help": "the folder to write"},
     "--save": {"help": "a new folder for the whole result as Parquet; without it the first rows are shown"},
     "--markers": {"help": "common words by language: Parquet, or a .csv file of word,lang"},
     "--terms": {"help": "offensive terms: Parquet, or a .txt file with one on each line"},
+    "--lake": {"required": True, "help": "the folder that holds the zones"},
+    "--accounts": {"required": True, "help": "a Parquet table with the column user_id"},
+    "--models": {"help": "a folder with both models, saved by learn, in place of the word lists"},
     "--language-model": {"help": "a model saved by learn, in place of --markers"},
     "--toxicity-model": {"help": "a model saved by learn, in place of --terms"},
     "--layout": {"choices": RAW_READERS, "default": "any", "help": "the form of the raw files"},
@@ -210,15 +249,18 @@ OPTIONS = {
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], object], str] = {
     stage: "--input --output --layout --all-networks",
-    curate: "--input --output --markers --language-model",
-    features: "--input --output --terms --toxicity-model --threshold",
+    curate: "--input --output --markers --models --language-model",
+    features: "--input --output --terms --models --toxicity-model --threshold",
     learn: "model --input --output",
-    refresh: "--input --output --markers --terms --layout --all-networks --threshold --retry-waits",
+    refresh: "--input --output --markers --terms --models --layout --all-networks --threshold --retry-waits",
+    agreement: "--input --markers --terms",
+    erase: "--lake --accounts --terms --models --toxicity-model --all-networks --threshold",
+    drift: "--input --save",
     canonical_curate: "--input --output --markers",
     canonical_features: "--input --output --terms --threshold",
     load_files: "--input --output --ledger --all-networks",
     upsert: "--input --output --markers --from-load",
-    update_features: "--input --output --terms --threshold",
+    update_features: "--input --output --terms --models --toxicity-model --threshold",
     compact: "--input --zone --target-file-bytes",
     publish: "--input --output --table",
     sql: "file --input --table --save",
@@ -234,7 +276,7 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, options in COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, models=None, language_model=None, toxicity_model=None)
         for option in options.split():
             command.add_argument(option, **OPTIONS[option])
     return parser.parse_args(arguments)

@@ -35,9 +35,14 @@ def supplied_or_extracted(supplied: Column, text: Column, sign: str) -> Column:
     return F.coalesce(tidied, F.sort_array(F.array_distinct(lowered(found))))
 
 
+def bare_name(name: Column, sign: str) -> Column:
+    """A name in lower case and without leading signs."""
+    return F.lower(F.ltrim(name, F.lit(sign)))
+
+
 def bare_names(names: Column | str, sign: str) -> Column:
     """The distinct non-empty names of a list, in lower case and without leading signs."""
-    bare = F.transform(names, lambda name: F.lower(F.ltrim(name, F.lit(sign))))
+    bare = F.transform(names, lambda name: bare_name(name, sign))
     return F.array_distinct(F.filter(bare, lambda name: name != ""))
 
 

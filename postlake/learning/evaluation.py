@@ -35,7 +35,7 @@ def holdout_start(posts: DataFrame, days: int) -> date:
 
 def binary_quality(rows: DataFrame, probability: str, truth: str) -> dict[str, float | None]:
     """The area under the ROC curve, and precision and recall at one half, over the rows with a truth."""
-    known = rows.where(F.col(truth).isNotNull())
+    known = rows.where(F.col(truth).isNotNull()).withColumn(probability, F.col(probability).cast("double"))
     flagged, actual = F.col(probability) >= 0.5, F.col(truth)
     examples, positives, flags, hits = known.agg(
         F.count("*"), F.count_if(actual), F.count_if(flagged), F.count_if(flagged & actual)

@@ -3,15 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.text import is_longer_than
 from postlake.learning.evaluation import Evaluated, binary_quality, evaluated
 from postlake.learning.naive_bayes import apply_model, cross_fit
 from postlake.operators.language import MAX_UNTAGGED_LENGTH, UNKNOWN
-from postlake.storage import materialize
+from postlake.storage import children, materialize
+
+TOXIC_PROBABILITY = 0.5
+
+
+@dataclass(frozen=True)
+class SavedModels:
+    """The paths of a language and a toxicity model. Where one is ``None``, the word list serves."""
+
+    language: str | None = None
+    toxicity: str | None = None
+
+    @classmethod
+    def at(cls, path: str) -> SavedModels:
+        """Both models, as :func:`learn_models` saves them in the folder ``path``."""
+        return cls(f"{path}/language", f"{path}/toxicity")
+
+    def files(self, spark: SparkSession) -> list[str]:
+        """The models' files. Spark names them anew at each write, so they tell two models at one path apart."""
+        return [f"{path}/{name}" for path in (self.language, self.toxicity) if path for name in children(spark, path)]
+
+
+def learn_models(texts: DataFrame, path: str) -> dict[str, dict[str, float | None]]:
+    """Learn both models, save them in the folder ``path``, and return the held-out quality of each."""
+    models = SavedModels.at(path)
+    return {
+        "language": learn_language(texts, models.language).quality,
+        "toxicity": learn_toxicity(texts, models.toxicity).quality,
+    }
 
 
 def learn_language(texts: DataFrame, model_path: str) -> Evaluated:
@@ -58,4 +87,4 @@ def _language() -> Column:
 def _toxicity() -> list[Column]:
     toxic, harmless = (F.try_element_at("scores", F.lit(label)) for label in ("true", "false"))
     probability = F.coalesce(1 / (1 + F.exp(harmless - toxic)), toxic.isNotNull().cast("double"))
-    return [probability.alias("toxic_probability"), (probability >= 0.5).alias("predicted_toxic")]
+    return [probability.alias("toxic_probability"), (probability >= TOXIC_PROBABILITY).alias("predicted_toxic")]

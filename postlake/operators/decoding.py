@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.payloads import field_texts, typed
 from postlake.operators.columns import with_costly
-from postlake.schemas import RAW, RAW_WITH_FLAGS
+from postlake.schemas import OPTIONAL_FLAGS, RAW, RAW_WITH_FLAGS, record
 
 
 def decode_payloads(records: DataFrame, fields: Sequence[str] = tuple(RAW.names)) -> DataFrame:
@@ -19,8 +19,15 @@ def decode_payloads(records: DataFrame, fields: Sequence[str] = tuple(RAW.names)
     JSON object. The parser skips whatever ``fields`` leaves out, so name only what is needed.
     """
     texts = F.col("_texts")
+
+    def decoded(name: str) -> Column:
+        kind = RAW_WITH_FLAGS[name].dataType
+        value = typed(texts[name], kind)
+        if name not in OPTIONAL_FLAGS:
+            return value
+        # As text, true and "true" look alike. The few payloads with such a flag are parsed again to tell.
+        return F.when(value.isNotNull(), F.from_json("payload", record(**{name: kind}))[name])
+
     return with_costly(records, _texts=field_texts(F.col("payload"), fields)).select(
-        *records.columns,
-        texts.isNotNull().alias("readable"),
-        *[typed(texts[name], RAW_WITH_FLAGS[name].dataType).alias(name) for name in fields],
+        *records.columns, texts.isNotNull().alias("readable"), *[decoded(name).alias(name) for name in fields]
     )

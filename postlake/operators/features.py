@@ -63,9 +63,14 @@ def ranks_of_tagged_posts(posts: DataFrame, keys: Sequence[str] = ("post_id",))
     )
 
 
+def hashtag_count() -> Column:
+    """The length of a post's ``hashtags``; zero for a null list."""
+    return F.zeroifnull(F.array_size("hashtags"))
+
+
 def with_hashtag_ranks(posts: DataFrame, ranks: DataFrame) -> DataFrame:
     """Add each post's ``hashtag_count`` and its row of ``ranks``, if it has one."""
-    return posts.withColumn("hashtag_count", F.zeroifnull(F.array_size("hashtags"))).join(ranks, "post_id", "left")
+    return posts.withColumn("hashtag_count", hashtag_count()).join(ranks, "post_id", "left")
 
 
 def author_activity(rated: DataFrame) -> DataFrame:

@@ -57,3 +57,14 @@ def join_saved_lookup(
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return join_null_safe(rows, F.broadcast(lookup), keys, "left")
     return join_lookup(rows, lookup, keys, weight=weight, spread_by=spread_by)
+
+
+def semi_join_saved(
+    rows: DataFrame, listed: DataFrame, key: str, spread_by: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The rows whose ``key`` is in a written table of distinct keys. A short list is broadcast, a long one joined."""
+    if listed.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(listed), key, "left_semi")
+    uses = rows.groupBy(key).agg(F.count("*").alias("_uses"))
+    lookup = uses.join(listed.select(key, F.lit(True).alias("_listed")), key, "left")
+    return join_lookup(rows, lookup, [key], weight="_uses", spread_by=spread_by).where("_listed").select(rows.columns)

@@ -99,6 +99,10 @@ class JoinedLexicon(Lexicon):
         return self.among(letter_runs(text))
 
 
+# For a job in which a model does the work of the list.
+NO_WORDS = InlineLexicon([])
+
+
 def marker_lexicon(markers: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> Lexicon:
     """Common words by language, from a table of ``word`` and ``lang``."""
     return _load(markers.select("word", F.col("lang").alias("label")), max_inline)

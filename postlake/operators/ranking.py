@@ -58,3 +58,27 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     return join_null_safe(numbered, shifts, [*groups, "_stretch"], "left").select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias("position")
     )
+
+
+def with_running_sums(rows: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    """Add ``<amount>_so_far`` and ``<amount>_total`` within each group, however large. ``order`` is unique there.
+
+    As in :func:`with_position`, a range sort cuts each group into stretches. The windows run over one
+    stretch, or over one row per stretch.
+    """
+    stretched = materialize(rows.repartitionByRange(*groups, order).withColumn("_stretch", F.spark_partition_id()))
+    stretch = [*groups, "_stretch"]
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sums = stretched.groupBy(*stretch).agg(*[F.sum(name).alias(name) for name in amounts])
+    shifts = sums.select(
+        *stretch,
+        *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}_shift") for name in amounts],
+        *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
+    )
+    within = Window.partitionBy(*stretch).orderBy(order)
+    return join_null_safe(stretched, shifts, stretch).select(
+        *rows.columns,
+        *[(F.sum(name).over(within) + F.col(f"_{name}_shift")).alias(f"{name}_so_far") for name in amounts],
+        *[f"{name}_total" for name in amounts],
+    )

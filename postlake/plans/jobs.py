@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from postlake import schemas
 from postlake.functions.metrics import CANONICAL_THRESHOLD, UNIFORM_THRESHOLD, Thresholds
-from postlake.learning.text_labels import predict_language, predict_toxicity
+from postlake.learning.text_labels import TOXIC_PROBABILITY, predict_language, predict_toxicity
 from postlake.operators.columns import conform
 from postlake.operators.curation import curate_canonical_posts, curate_posts
 from postlake.operators.features import build_canonical_features, build_features
-from postlake.operators.lexicon import Lexicon
+from postlake.operators.lexicon import NO_WORDS, Lexicon
 from postlake.operators.quality import discarded_rows, row_accounting
 from postlake.operators.staging import PER_LOAD_RULES, StagingRules, stage_posts
 from postlake.plans.reporting import Report, report
 from postlake.sources import zones
-from postlake.sources.evolved import read_mixed_layouts
+from postlake.sources.evolved import has_older_layout, read_mixed_layouts
 from postlake.sources.raw import RAW_READERS, read_json_lines
-from postlake.storage import Scratch, children
+from postlake.storage import Scratch, write_note
+
+# The underscore hides this list from whatever reads the zone as a table.
+DAMAGED_FILES = "_damaged_files.txt"
 
 
 def stage(
@@ -27,13 +30,15 @@ def stage(
     """Clean and validate the raw posts at ``input_path``, and overwrite the staging zone with them.
 
     ``layout`` names the reader for the raw files; see :data:`postlake.sources.raw.RAW_READERS`. If files are
-    damaged, the report counts and lists them, and each damaged place is one discarded row.
+    damaged, the report counts and lists them, and each damaged place is one discarded row. Their paths also go
+    to the file ``DAMAGED_FILES`` in the zone's folder, one on each line.
     """
     loaded, raw = Observation(), RAW_READERS[layout](spark, input_path, rules.raw_fields())
     damaged_file = F.col("damaged_file") if "damaged_file" in raw.columns else F.lit(None).cast("string")
     raw = raw.observe(loaded, F.count("*").alias("rows"), F.collect_set(damaged_file).alias("damaged"))
     kept = zones.staging_zone(spark, output_path).overwrite(stage_posts(raw, rules), zones.as_they_come)
     read, damaged = loaded.get["rows"], sorted(loaded.get["damaged"])
+    write_note(spark, f"{output_path}/{DAMAGED_FILES}", "".join(f"{path}\n" for path in damaged))
     damage = {"damaged": len(damaged), "damaged_files": damaged} if damaged else {}
     return report("staging", read=read, kept=kept, discarded=read - kept, **damage)
 
@@ -45,7 +50,7 @@ def curate(
 
     With the path of a saved ``language_model``, that model tells the languages in place of the markers.
     """
-    posts = curate_posts(zones.staging_zone(spark, input_path).read(), markers)
+    posts = curate_posts(zones.staging_zone(spark, input_path).read(), NO_WORDS if language_model else markers)
     with Scratch(spark, "curate") as scratch:
         if language_model:
             posts = scratch.save(posts.drop("detected_language"))
@@ -68,20 +73,29 @@ def derive_features(
     The zone may also have folders by platform alone, as older loads left them. With the path of a saved
     ``toxicity_model``, the toxicity score is that model's probability in place of the share of listed terms.
     """
-    if any(name.startswith("platform=") for name in children(spark, input_path)):
+    if has_older_layout(spark, input_path):
         curated = read_mixed_layouts(spark, input_path, schemas.CURATED)
     else:
         curated = zones.curated_zone(spark, input_path).read()
-    features = build_features(curated, terms, thresholds)
-    if toxicity_model:
-        scores = predict_toxicity(curated, toxicity_model).toDF("post_id", "toxicity_score", "is_toxic")
-        features = conform(features.drop("toxicity_score", "is_toxic").join(scores, "post_id"), schemas.FEATURES)
+    features = feature_rows(curated, terms, thresholds, toxicity_model)
     zone = zones.features_zone(spark, output_path)
     written = zone.overwrite(features) if replace_all else zone.overwrite_partitions(features)
     # Every curated post has exactly one row of features.
     return report("features", read=written, written=written)
 
 
+def feature_rows(curated: DataFrame, terms: Lexicon, thresholds: Thresholds, toxicity_model: str | None) -> DataFrame:
+    """The rows of the features zone, with toxicity by the saved model if there is one, and else by the ``terms``."""
+    if not toxicity_model:
+        return build_features(curated, terms, thresholds)
+    score = F.round("toxic_probability", 4)
+    scores = predict_toxicity(curated, toxicity_model).select(
+        "post_id", score.alias("toxicity_score"), (score >= TOXIC_PROBABILITY).alias("is_toxic")
+    )
+    others = build_features(curated.withColumn("content", F.lit("")), NO_WORDS, thresholds)
+    return conform(others.drop("toxicity_score", "is_toxic").join(scores, "post_id"), schemas.FEATURES)
+
+
 def curate_canonical(spark: SparkSession, input_path: str, output_path: str, markers: Lexicon) -> Report:
     """Overwrite the canonical feed's curated zone from its JSON lines."""
     posts = curate_canonical_posts(read_json_lines(spark, input_path, schemas.CANONICAL), markers)

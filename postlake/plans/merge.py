@@ -13,8 +13,8 @@ from postlake.functions.exact import digest
 from postlake.functions.metrics import UNIFORM_THRESHOLD, Thresholds
 from postlake.operators.columns import conform
 from postlake.operators.curation import version
-from postlake.operators.features import build_features
 from postlake.operators.lexicon import Lexicon
+from postlake.plans.jobs import feature_rows
 from postlake.plans.reporting import Report, report
 from postlake.sources.zones import Zone
 
@@ -116,7 +116,11 @@ def _judge(zone: Zone, stored: DataFrame, incoming: DataFrame, days: list[date],
 
 
 def refresh_features(
-    curated: Zone, features: Zone, terms: Lexicon, thresholds: Thresholds = UNIFORM_THRESHOLD
+    curated: Zone,
+    features: Zone,
+    terms: Lexicon,
+    thresholds: Thresholds = UNIFORM_THRESHOLD,
+    toxicity_model: str | None = None,
 ) -> Report:
     """Make the features zone equal to the features of the whole curated zone.
 
@@ -125,8 +129,9 @@ def refresh_features(
     from the old features, so a refresh that stopped is mended by the next.
     """
     storage.make_folder(features.spark, features.path)
+    features.recover()
     with storage.Scratch(features.spark, "features") as scratch:
-        fresh = scratch.save(build_features(curated.read(), terms, thresholds))
+        fresh = scratch.save(feature_rows(curated.read(), terms, thresholds, toxicity_model))
         wanted, found = _checksums(features, fresh), _checksums(features, features.read())
         stale = [key for key, checksum in wanted.items() if found.get(key) != checksum]
         vacated = sorted(found.keys() - wanted.keys())

@@ -13,16 +13,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.analytics.moderation import watchlist
 from postlake.functions.metrics import NETWORK_THRESHOLDS, UNIFORM_THRESHOLD, Thresholds
+from postlake.learning.text_labels import SavedModels, learn_models
 from postlake.operators.curation import curate_posts
 from postlake.operators.features import build_features
 from postlake.operators.staging import ALL_NETWORK_RULES, PER_LOAD_RULES, StagingRules
 from postlake.plans import jobs
+from postlake.plans.agreement import compare_with_word_lists
+from postlake.plans.erasure import erase_accounts
 from postlake.plans.merge import merge_posts, refresh_features
 from postlake.plans.publishing import publish
 from postlake.plans.refresh import Lake, refresh_lake
 from postlake.schemas import DETAILS, OPTIONAL_FLAGS
 from postlake.sources import zones
+from postlake.sources.deliveries import write_delivery_files
 from postlake.sources.raw import write_json_lines
 from postlake.sources.tables import Tables
 from postlake.storage import Scratch
@@ -67,6 +72,15 @@ def staging_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return _without_load_time(box.lake.curated).drop(*DETAILS)
 
 
+def landed_files_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated zone, with all its columns, of the delivery files as they landed: in any layout, some damaged."""
+    box = Sandbox(spark, data_dir)
+    write_delivery_files(box.tables.read_spread("landed_files"), f"{box.root}/raw")
+    jobs.stage(spark, f"{box.root}/raw", box.lake.staging.path)
+    jobs.curate(spark, box.lake.staging.path, box.lake.curated.path, box.tables.markers())
+    return _without_load_time(box.lake.curated)
+
+
 def curated_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features zone: engagement, virality, hashtag, author and toxicity features of each curated post."""
     box = Sandbox(spark, data_dir)
@@ -89,6 +103,16 @@ def lake_refresh_all_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_refresh(spark, data_dir, ALL_NETWORK_RULES, NETWORK_THRESHOLDS)
 
 
+def lake_refresh_with_models(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+    """A full refresh with models learned from the labelled texts. Their agreement with the word lists is logged."""
+    box = Sandbox(spark, data_dir)
+    markers, terms, models_path = box.tables.markers(), box.tables.terms(), models_path or f"{box.root}/models"
+    learn_models(box.tables.read_spread("labeled_texts"), models_path)
+    refresh_lake(spark, box.land("raw_posts"), box.root, markers, terms, models=SavedModels.at(models_path))
+    compare_with_word_lists(box.lake, markers, terms)
+    return _without_load_time(box.lake.features)
+
+
 def resume_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post counts of all zones, after a refresh that was run up to the staging zone and then resumed."""
     box = Sandbox(spark, data_dir)
@@ -163,6 +187,18 @@ def refresh_features_after_upsert(spark: SparkSession, data_dir: str) -> DataFra
     return _without_load_time(features)
 
 
+def erase_authors(spark: SparkSession, data_dir: str, min_toxic_share: float = 0.25) -> DataFrame:
+    """The mentions and tag ranks of the posts that remain once the most toxic accounts are erased from the lake."""
+    box = Sandbox(spark, data_dir)
+    curated, features, terms = box.fill_curated(), box.fill_features(), box.tables.terms()
+    offenders = watchlist(box.tables.read_spread("curated_posts"), terms)
+    erase_accounts(box.root, offenders.where(F.col("toxic_share") >= min_toxic_share), terms)
+    posts = features.read().join(curated.read().select("post_id", "mentions"), "post_id", "full")
+    return posts.select(
+        "post_id", "platform", "event_date", "user_id", "mentions", "avg_hashtag_rank", "best_hashtag_rank"
+    )
+
+
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipt for the CSV exports of the five standard reports on the registered features zone."""
     box = Sandbox(spark, data_dir)

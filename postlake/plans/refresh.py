@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postlake import storage
 from postlake.functions.metrics import UNIFORM_THRESHOLD, Thresholds
+from postlake.learning.text_labels import SavedModels
 from postlake.operators.lexicon import Lexicon
 from postlake.operators.staging import PER_LOAD_RULES, StagingRules
 from postlake.plans import jobs
@@ -74,26 +75,35 @@ def refresh_lake(
     *,
     rules: StagingRules = PER_LOAD_RULES,
     thresholds: Thresholds = UNIFORM_THRESHOLD,
+    models: SavedModels = SavedModels(),
     layout: str = "any",
     retry_waits: Sequence[float] = RETRY_WAITS,
     until: str = "features",
 ) -> dict[str, Report]:
     """Rebuild the zones of the lake from the raw posts, and return the report of each job that ran.
 
-    Every job that ends leaves a marker. If the last refresh had the same arguments and word lists but
+    Saved ``models`` take the place of the word lists; they are applied as they are and never learned again.
+
+    Every job that ends leaves a marker. If the last refresh had the same arguments, word lists and models but
     did not get to the end, because it failed, was stopped or ran only ``until`` an earlier zone, this one
     begins at its first unmarked job. That job overwrites its zone, so a half-written zone is never read.
     """
     lake = Lake.at(spark, lake_path)
     steps: dict[str, Callable[[], Report]] = {
         "staging": lambda: jobs.stage(spark, raw_path, lake.staging.path, rules, layout),
-        "curated": lambda: jobs.curate(spark, lake.staging.path, lake.curated.path, markers),
+        "curated": lambda: jobs.curate(spark, lake.staging.path, lake.curated.path, markers, models.language),
         "features": lambda: jobs.derive_features(
-            spark, lake.curated.path, lake.features.path, terms, thresholds, replace_all=True
+            spark,
+            lake.curated.path,
+            lake.features.path,
+            terms,
+            thresholds,
+            replace_all=True,
+            toxicity_model=models.toxicity,
         ),
     }
     wanted = list(steps)[: list(steps).index(until) + 1]
-    arguments = (raw_path, rules, thresholds, layout, markers.digest(), terms.digest())
+    arguments = (raw_path, rules, thresholds, layout, markers.digest(), terms.digest(), *models.files(spark))
     run = _current_run(spark, f"{lake_path}/_refreshes", repr(arguments))
     reports = {}
     for job in wanted:

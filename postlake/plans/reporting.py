@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 
-Report = dict[str, int | list[str]]
+Figure = int | float | list[str] | None
+Report = dict[str, Figure]
 
 log = logging.getLogger("postlake")
 
 
-def report(job: str, **counts: int | list[str]) -> Report:
+def report(job: str, **counts: Figure) -> Report:
     """Log a job's counts and return them."""
     log.info("%s: %s", job, ", ".join(f"{name}={count}" for name, count in counts.items()))
     return counts

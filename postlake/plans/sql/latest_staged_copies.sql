@@ -1,18 +1,8 @@
 -- The latest complete copy of each staged post.
+WITH copies AS (SELECT *, 0 AS last_resort FROM staged_posts)
 SELECT post_id, nullif(platform, '') AS platform, user_id, display_name, content_clean AS content,
        likes, comments, followers, impressions, reach, saves, hashtags, mentions,
        make_timestamp(epoch_us("timestamp")) AS event_timestamp,
        make_timestamp(epoch_us("timestamp"))::DATE AS event_date,
        cuenta_verificada, es_patrocinado, tipo_contenido, ubicacion, filtro_usado
-FROM staged_posts AS copy
-WHERE post_id IS NOT NULL AND content_clean IS NOT NULL AND "timestamp" IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY post_id
-    ORDER BY "timestamp" DESC, content_clean, copy.platform NULLS FIRST, user_id NULLS FIRST, display_name NULLS FIRST,
-             likes NULLS FIRST, comments NULLS FIRST, followers NULLS FIRST,
-             impressions NULLS FIRST, reach NULLS FIRST, saves NULLS FIRST,
-             [coalesce('>' || name, '') FOR name IN hashtags] NULLS FIRST,
-             [coalesce('>' || name, '') FOR name IN mentions] NULLS FIRST,
-             cuenta_verificada NULLS FIRST, es_patrocinado NULLS FIRST,
-             tipo_contenido NULLS FIRST, ubicacion NULLS FIRST, filtro_usado NULLS FIRST
-) = 1
+FROM (WITH staged_posts AS (SELECT * FROM copies) SELECT * FROM ${kept_staged_rows})

@@ -29,6 +29,13 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_delivery_files(files: DataFrame, path: str) -> None:
+    """Land each ``file_text`` as a file of its own below a new folder, in folders named after its ``file_path``."""
+    folder, name = (F.regexp_extract("file_path", r"(?s)\A(.*/)?(.*)\z", part) for part in (1, 2))
+    named = files.select(folder.alias("folder"), name.alias("file"), "file_text")
+    named.write.partitionBy("folder", "file").text(path)
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by its ``payloads``, up to the first damage, and whether it is ``damaged``."""
 

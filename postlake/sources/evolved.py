@@ -8,11 +8,17 @@ from pyspark.sql import types as T
 
 from postlake.functions.names import none_if_empty
 from postlake.functions.times import utc_date
+from postlake.storage import children
 
 # The folder name that Spark and Hive give to a null or empty partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+def has_older_layout(spark: SparkSession, path: str) -> bool:
+    """Whether some of a zone's folders go by platform alone, without a date above them."""
+    return any(name.startswith("platform=") for name in children(spark, path))
+
+
 def read_mixed_layouts(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """All Parquet files below ``path`` as one table, although partition discovery would refuse their folders.
 

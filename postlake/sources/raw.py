@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlake.functions.listed import is_listed
-from postlake.functions.payloads import typed
+from postlake.functions.payloads import field_texts, typed
 from postlake.operators.decoding import decode_payloads
 from postlake.schemas import LONG, RAW_WITH_FLAGS, STREAM_RECORDS, STRING, retyped
 from postlake.sources.deliveries import read_delivery_files, split_files, with_damage_marked
+from postlake.storage import materialize
 
 HOUR_FOLDERS = ("year", "month", "day", "hour")
 ALL_FIELDS = tuple(RAW_WITH_FLAGS.names)
 
+# The file that a line is from, and where the part of it begins that one task reads.
+_SPLIT = ("file_path", "file_block_start")
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = RAW_WITH_FLAGS) -> DataFrame:
     """JSON files with one object per line, in any depth of folders. Counters may be sent in quotes."""
@@ -36,29 +41,30 @@ def read_inferred_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", True).json(path)
 
 
-def read_any_files(spark: SparkSession, path: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
-    """Every post in files of any layout. Damage gives a row of nulls that names its ``damaged_file``.
+def read_any_files(
+    spark: SparkSession, path: str, fields: Sequence[str] = ALL_FIELDS, salvage: bool = False
+) -> DataFrame:
+    """Every post in files of any layout, up to a file's first damage: a row of nulls that names its ``damaged_file``.
 
-    A first scan, which parses nothing, finds the files that are not mostly one object per line. Only those are
-    read whole. All others are read by the line, so they can be split, and damage costs them just that line.
+    A first scan, which decodes no field, finds the files in which objects may span lines. Only those are read
+    whole. All others are read by the line, so they can be split; with ``salvage``, damage costs them just that line.
     """
 
     def read(whole: bool) -> DataFrame:
         texts = spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
-        return texts.select("_metadata.file_path", F.make_valid_utf8("value").alias("file_text"))
-
-    text = F.col("file_text")
-    lines = read(whole=False).where(F.trim(text) != "")
-    is_one_object = text.startswith("{") & F.rtrim(text).endswith("}") & ~text.rlike(r"\}\s*\{")
-    shares = lines.groupBy("file_path").agg(F.avg((~is_one_object).cast("int")).alias("share"))
-    # These are no more names than Spark has listed for the scan.
-    odd = shares.where(F.col("share") > 0).collect()
-    is_read_whole = is_listed(F.col("file_path"), [file.file_path for file in odd if file.share >= 0.5])
-
-    payloads = lines.where(~is_read_whole & is_one_object) if odd else lines
-    if odd:
-        unsplit = read(whole=True).where(is_read_whole).union(lines.where(~is_read_whole & ~is_one_object))
-        payloads = payloads.union(_payloads(unsplit))
+        return texts.select(*[f"_metadata.{name}" for name in _SPLIT], F.make_valid_utf8("value").alias("file_text"))
+
+    def of_files(rows: DataFrame, names: list[str]) -> DataFrame:
+        return rows.where(is_listed(F.col("file_path"), names))
+
+    lines = read(whole=False).where(F.trim("file_text") != "")
+    whole, torn = _odd_files(lines)
+    plain = lines.where(~is_listed(F.col("file_path"), whole + torn)) if whole or torn else lines
+    payloads = plain.select("file_path", "file_text")
+    if whole:
+        payloads = payloads.union(_payloads(of_files(read(whole=True), whole)))
+    if torn:
+        payloads = payloads.union((_payloads if salvage else _payloads_up_to_damage)(of_files(lines, torn)))
     return _decoded(payloads, fields)
 
 
@@ -77,6 +83,39 @@ def read_landed_posts(spark: SparkSession, path: str, fields: Sequence[str] = AL
     return decode_payloads(read_landed_records(spark, path), fields).select(*fields)
 
 
+def _odd_files(lines: DataFrame) -> tuple[list[str], list[str]]:
+    """The files with lines that are not one object: those to read whole, and those in which no object spans lines.
+
+    An object that spans lines makes two or more of them odd, and one of these begins or ends in mid-object.
+    The lists have no more names than Spark has listed for the scan.
+    """
+    text, odd = F.col("file_text"), F.col("odd")
+    files = lines.groupBy("file_path").agg(
+        F.count("*").alias("lines"),
+        F.count_if(~_is_object(text)).alias("odd"),
+        F.bool_or(~F.ltrim(text).startswith("{") | ~F.rtrim(text).endswith("}")).alias("has_fragment"),
+        F.bool_or(text.rlike(r"\A\s*+\[")).alias("has_array"),
+    )
+    is_whole = (2 * odd >= F.col("lines")) | F.col("has_array") | (odd > 1) & F.col("has_fragment")
+    found = files.where(odd > 0).select("file_path", is_whole).collect()
+    return [name for name, whole in found if whole], [name for name, whole in found if not whole]
+
+
+def _is_object(text: Column) -> Column:
+    return field_texts(text, []).isNotNull()
+
+
+def _payloads_up_to_damage(lines: DataFrame) -> DataFrame:
+    """The places are written down first, so that both sides of the join see the same ones."""
+    split = with_damage_marked(split_files(lines.withColumn("line", F.monotonically_increasing_id())))
+    pieces = split.select(*_SPLIT, "line", F.posexplode("payloads").alias("position", "payload"))
+    place = F.struct("file_block_start", "line", "position").alias("place")
+    placed = materialize(pieces.select("file_path", place, "payload", _is_object(F.col("payload")).alias("is_whole")))
+    damage = placed.where(~F.col("is_whole")).groupBy("file_path").agg(F.min("place").alias("end"))
+    is_reached = F.isnull("end") | (F.col("place") <= F.col("end"))
+    return placed.join(damage, "file_path", "left").where(is_reached).select("file_path", "payload")
+
+
 def _payloads(files: DataFrame) -> DataFrame:
     return with_damage_marked(split_files(files)).select("file_path", F.explode("payloads"))
 
@@ -89,6 +128,7 @@ def _decoded(payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
 # Each takes a session, a path and, if not all are needed, the fields. Spark's own reader prunes those by itself.
 RAW_READERS: dict[str, Callable[..., DataFrame]] = {
     "any": read_any_files,
+    "salvage": partial(read_any_files, salvage=True),
     "lines": lambda spark, path, fields=(): read_json_lines(spark, path),
     "inferred": lambda spark, path, fields=(): read_inferred_json(spark, path),
     "deliveries": read_deliveries,

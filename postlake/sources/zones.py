@@ -110,13 +110,24 @@ class Zone:
             self._apply(journal)
             storage.write_note(self.spark, f"{journal}/closed")
 
+    def abandoned_journals(self) -> dict[str, DataFrame]:
+        """The rows in each journal that a stopped run left behind and that the zone no longer needs, by its path."""
+        return {
+            journal: self._scan(f"{journal}/rows")
+            for journal in self._journals()
+            if not self._is_open(journal) and storage.exists(self.spark, f"{journal}/rows")
+        }
+
     def _open_journals(self) -> list[str]:
-        def is_open(journal: str) -> bool:
-            names = storage.children(self.spark, journal)
-            return "closed" not in names and any(name.startswith("open-") for name in names)
+        return list(filter(self._is_open, self._journals()))
 
+    def _journals(self) -> list[str]:
         folder = f"{self.path}/_journal"
-        return list(filter(is_open, (f"{folder}/{name}" for name in storage.children(self.spark, folder))))
+        return [f"{folder}/{name}" for name in storage.children(self.spark, folder)]
+
+    def _is_open(self, journal: str) -> bool:
+        names = storage.children(self.spark, journal)
+        return "closed" not in names and any(name.startswith("open-") for name in names)
 
     def _keys_in(self, journal: str) -> list[str]:
         return json.loads(storage.read_note(self.spark, f"{journal}/keys.json"))

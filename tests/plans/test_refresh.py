@@ -5,6 +5,7 @@ from unittest.mock import Mock, call
 
 import pytest
 
+from postlake.learning.text_labels import SavedModels
 from postlake.operators.lexicon import InlineLexicon
 from postlake.operators.staging import ALL_NETWORK_RULES
 from postlake.plans import jobs, refresh
@@ -97,3 +98,13 @@ def test_both_layouts_of_a_curated_zone_give_the_same_features(spark, table, tmp
         jobs.derive_features(spark, f"{tmp_path}/{layout}", f"{tmp_path}/{layout}-features", TERMS)
     new, old = (features_zone(spark, f"{tmp_path}/{layout}-features").read() for layout in ("new", "old"))
     assert tuples(old) == tuples(new) and tuples(old, "active_days") == [(2,), (2,)]
+
+
+def test_a_model_learned_anew_starts_over(tmp_path, run, steps):
+    models = SavedModels(language=f"{tmp_path}/model")
+    (tmp_path / "model").mkdir()
+    (tmp_path / "model/part-1").touch()
+    run(until="staging", models=models)
+    assert list(run(until="curated", models=models)) == ["curated"]
+    (tmp_path / "model/part-2").touch()
+    assert list(run(models=models)) == ["staging", "curated", "features"]

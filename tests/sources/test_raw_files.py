@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from postlake.operators.decoding import decode_payloads
 from postlake.plans import jobs
 from postlake.schemas import LANDED_FILES, STREAM_RECORDS
+from postlake.sources.deliveries import write_delivery_files
 from postlake.sources.raw import RAW_READERS
 from postlake.sources.unpacking import unpack_files, unpack_records
-from tests.samples import MONDAY, raw_post, stream_record, tuples
+from tests.samples import MONDAY, raw_post, stream_record, tuples, values
 
 POSTS = [raw_post("a", texto='}{"id": "fake"} \\'), raw_post("b", musica={"artista": "ñ"}), raw_post("c", likes="7")]
 LAYOUTS = {
@@ -65,13 +68,41 @@ def test_files_are_found_in_nested_folders(spark, tmp_path, reader, layout):
     ]
 
 
-def test_staging_reads_every_layout_by_default_and_lists_damaged_files(spark, tmp_path):
+@pytest.mark.parametrize(("options", "from_torn"), [({}, "d"), ({"layout": "salvage"}, "dfg")])
+def test_staging_reads_every_layout_and_lists_damaged_files(spark, tmp_path, options, from_torn):
     lines = list(map(json.dumps, [raw_post(name) for name in "defg"]))
     damaged = {"cut": LAYOUTS["back to back"][:-3], "torn": "\n".join([lines[0], lines[1][:9], *lines[2:]])}
     (tmp_path / "raw").mkdir()
     for name, text in {**LAYOUTS, **damaged, "empty": ""}.items():
         (tmp_path / "raw" / name).write_text(text, encoding="utf-8")
-    counts = jobs.stage(spark, f"{tmp_path}/raw", f"{tmp_path}/staging")
-    assert tuples(spark.read.parquet(f"{tmp_path}/staging"), "post_id") == sorted(zip("abc" * 4 + "ab" + "dfg"))
+    counts = jobs.stage(spark, f"{tmp_path}/raw", f"{tmp_path}/staging", **options)
+    assert tuples(spark.read.parquet(f"{tmp_path}/staging"), "post_id") == sorted(zip("abc" * 4 + "ab" + from_torn))
     assert (counts["discarded"], counts["damaged"]) == (2, 2)
     assert [path.rpartition("/")[2] for path in counts["damaged_files"]] == list(damaged)
+    assert (tmp_path / "staging" / jobs.DAMAGED_FILES).read_text().splitlines() == counts["damaged_files"]
+
+
+def test_reading_by_the_line_finds_what_reading_whole_files_finds(spark, table, tmp_path):
+    a, b, c, d, e = (json.dumps({"id": name}) for name in "abcde")
+    middles = [
+        '{"id": "x"}{"id": "y"}',
+        '{"id": "x"}{"id": "y"',
+        '{"id": oops}',
+        '{"id":',
+        '{"id": "x", "musica":\n{"id": "nested"}\n}',
+        json.dumps({"id": "x"}, indent=2),
+        '[{"id": "x"}]',
+        '  {"id": "x"}\t',
+        "oops",
+    ]
+    texts = ["\n".join(lines) for odd in middles for lines in ([a, b, odd, c, d, e], [a, b, c, d, odd], [odd, a, b, c])]
+    files = table(LANDED_FILES, *[(f"2024/0 {n % 2}/_{n}%.json", MONDAY, text) for n, text in enumerate(texts)])
+    write_delivery_files(files, f"{tmp_path}/raw")
+    by_line, whole = (RAW_READERS[name](spark, f"{tmp_path}/raw", ["id"]) for name in ("any", "deliveries"))
+    assert tuples(by_line, "id", F.isnull("damaged_file")) == tuples(whole, "id", F.isnull("damaged_file"))
+
+
+def test_a_flag_must_be_a_true_boolean(table):
+    sent = [True, False, "true", 1, None, {"is_verified": True}]
+    records = table(STREAM_RECORDS, *[stream_record(n, {"is_verified": value}) for n, value in enumerate(sent)])
+    assert values(decode_payloads(records, ["is_verified"]), "is_verified") == [True, False, *[None] * 4]

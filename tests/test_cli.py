@@ -79,3 +79,19 @@ def test_learned_models_stand_in_for_the_word_lists(spark, table, run, raw, tmp_
     run("curate --input ~/staging --output ~/curated --language-model ~/language")
     run("features --input ~/curated --output ~/features --toxicity-model ~/toxicity")
     assert tuples(spark.read.parquet(f"{tmp_path}/features"), "detected_language", "is_toxic") == [("cat", True)] * 2
+
+
+def test_one_command_learns_both_models_and_an_erasure_keeps_their_verdicts(spark, table, run, raw, tmp_path):
+    # The labels are made up for the test.
+    lessons = [("the cat and the hat", "en", True), ("uno dos tres cuatro", "es", False)] * 40
+    table(LABELED_TEXTS, *[(n, *lesson) for n, lesson in enumerate(lessons)]).write.parquet(f"{tmp_path}/texts")
+    (tmp_path / "raw/more").write_text(json.dumps(raw_post("c", usuario="bo")))
+    assert list(json.loads(run("learn --input ~/texts --output ~/models"))) == ["language", "toxicity"]
+    run("refresh --input ~/raw --output ~/lake --models ~/models --retry-waits")
+    agreement = json.loads(run("agreement --input ~/lake --markers MARKERS --terms TERMS"))
+    assert (agreement["language_agreement"], agreement["toxicity_agreement"]) == (1, 0)
+
+    table("user_id string", ("bo",)).write.parquet(f"{tmp_path}/accounts")
+    assert json.loads(run("erase --lake ~/lake --accounts ~/accounts --models ~/models"))["posts_removed"] == 1
+    assert tuples(spark.read.parquet(f"{tmp_path}/lake/features"), "post_id", "is_toxic") == [("a", True), ("b", True)]
+    assert "hour_of_day" in run("drift --input ~/lake/features")
