@@ -2,25 +2,38 @@
 
 The table holds the distance of every vector to a few dozen pivots. By the triangle inequality, a query is at
 least as far from a vector as their distances to any pivot differ, and that caps their inner product. Vectors
-are scored in the order of their caps, until no cap reaches the k-th best score. How much that saves depends on
-the data: most of the work where vectors cluster, and little where they fill their space evenly.
+are scored in the order of their caps, until no cap reaches the k-th best score.
+
+The same argument rules out whole cells, the vectors that share their nearest pivot. So a query first searches one
+block of its own cell, and takes the k-th best score there as a bar to just those cells that may still reach it.
+How much all this saves depends on the data: most of the work where vectors cluster, and little where they fill
+their space evenly.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.llm.corpus import Workspace, arrow_schema
+from postlake.llm.corpus import Workspace, arrow_schema, map_batches
+
+# Pivots are chosen among this many vectors. The choice bears on the speed, never on the result.
+PIVOT_SAMPLE_ROWS = 2048
 
 # Below this squared length, no inner product and none of its partial sums overflows a long.
 _MAX_SQUARED_LENGTH = 9.2e18
-# Distances come from doubles. Caps are raised by this share of the squared lengths, far more than rounding takes.
+# Distances are single precision. Caps are raised by this share of the squared lengths, far more than rounding takes.
 _SLACK = 1e-5
+# Single precision holds every integer up to here.
+_EXACT_IN_FLOAT = 2**24
+_NO_BAR = -(2**63)
+_TABLE = "vec_id long, vector array<long>, distances array<float>, square double, cell int"
 _SCORES = "query_id long, vec_id long, score long"
 
 
@@ -44,79 +57,202 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, pivots: int = 32, bloc
     searches one block of vectors for one block of queries, so neither table has to fit anywhere.
 
     Ties go to the smaller id, and no vector with the query's own id is returned. A shorter vector is filled up
-    with zeros. Repeated vectors each count; of queries with one id, the least vector is searched for.
+    with zeros. Repeated vectors each count; of queries with one id, the least vector is searched for. If either
+    table is empty, so is the result.
     """
-    if min(k, pivots, block_rows) < 1:
-        raise ValueError("k, pivots and block_rows must be positive")
-    scratch, schema = Workspace(vectors.sparkSession, "vectors"), arrow_schema(_SCORES)
-
-    def in_blocks(rows: DataFrame, name: str) -> tuple[DataFrame, Column]:
-        saved, size = scratch.save_measured(rows.withColumn("row", F.monotonically_increasing_id()), F.count("*"))
-        blocks = max(math.ceil(size / block_rows), 1)
-        own = saved.select("vec_id", "vector", F.pmod(F.hash("row"), F.lit(blocks)).alias(name))
-        return own, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
-
-    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(asked) or not len(block):
-            return schema.empty_table()
-        matrix = _matrix(pa.concat_arrays(asked["vector"].chunks + block["vector"].chunks))
-        table = PivotTable(block["vec_id"].to_numpy(), matrix[len(asked) :], pivots)
-        query_ids = asked["vec_id"].to_numpy()
-        ids, scores = zip(*(table.search(vector, k, own_id) for own_id, vector in zip(query_ids, matrix)))
-        columns = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
-        return pa.table(columns, schema=schema)
-
-    asked, each_query_block = in_blocks(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")), "query_block")
-    searched, each_block = in_blocks(vectors.select("vec_id", "vector"), "block")
-    tiles = asked.select("*", each_block).groupBy("query_block", "block")
-    tiles = tiles.cogroup(searched.select("*", each_query_block).groupBy("query_block", "block"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = tiles.applyInArrow(search, _SCORES).select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    return PivotIndex.build(vectors, pivots, block_rows).search(queries, k)
+
+
+@dataclass(frozen=True)
+class PivotIndex:
+    """The pivot table of all vectors, written once to the shared folder for any number of searches."""
+
+    table: DataFrame
+    pivots: np.ndarray
+    cells: Cells
+    block_rows: int
+
+    @classmethod
+    def build(cls, vectors: DataFrame, pivots: int = 32, block_rows: int = 4096) -> PivotIndex:
+        """Index every vector. Only the sample for the pivots and a summary of each cell leave the executors."""
+        if min(pivots, block_rows) < 1:
+            raise ValueError("pivots and block_rows must be positive")
+        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE_ROWS).select("vector").toArrow()
+        chosen = choose_pivots(_matrix(sample["vector"].combine_chunks()), pivots)
+        rows = _with_distances(vectors, chosen).withColumn("row", F.monotonically_increasing_id())
+        table = Workspace(vectors.sparkSession, "pivot-table").save(rows)
+        return cls(table, chosen, Cells.of(table, len(chosen)), block_rows)
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """See :func:`top_k`."""
+        near, visits = self.plan_visits(queries, k)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        ranked = near.union(self._visit(visits, k)).select("query_id", rank.alias("rank"), "vec_id", "score")
+        return ranked.where(F.col("rank") <= k)
+
+    def plan_visits(self, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """Each query's best scores in its home block, and the query again for each block that they do not rule out."""
+        if k < 1:
+            raise ValueError("k must be positive")
+        scratch, cells = Workspace(queries.sparkSession, "queries"), self.cells
+
+        def open_cells(batch: pa.RecordBatch) -> list:
+            reachable = [cells.reaching(*query) for query in zip(*_geometry(batch), batch["bar"].to_numpy())]
+            return [*batch.columns, reachable]
+
+        distinct = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        home = F.pmod(F.hash("vec_id"), F.greatest(self._parts(), F.lit(1)))
+        asked = scratch.save(_with_distances(distinct, self.pivots).withColumn("part", home))
+        near = scratch.save(self._visit(asked.withColumn("bar", F.lit(_NO_BAR)), k))
+
+        bar = F.when(F.count("*") >= k, F.min("score")).alias("bar")
+        bars = near.groupBy(F.col("query_id").alias("vec_id")).agg(bar)
+        barred = asked.join(bars, "vec_id", "left").withColumn("bar", F.coalesce("bar", F.lit(_NO_BAR)))
+        routed = scratch.save(map_batches(barred, open_cells, f"{_TABLE}, part int, bar long, open array<int>"))
+        visits = (
+            routed.withColumn("home", F.array("cell", "part"))
+            .withColumn("cell", F.explode("open"))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), self._parts() - 1)))
+        )
+        return near, visits.where(F.array("cell", "part") != F.col("home")).drop("home", "open")
+
+    def _parts(self) -> Column:
+        """Into how many blocks a row's ``cell`` is cut."""
+        return _by_cell([math.ceil(size / self.block_rows) for size in self.cells.sizes])
+
+    def _visit(self, visits: DataFrame, k: int) -> DataFrame:
+        """The best scores of each query in each block that it visits. A much visited block goes to many tasks."""
+        schema, block = arrow_schema(_SCORES), ["cell", "part"]
+
+        def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
+            if not len(asked) or not len(rows):
+                return schema.empty_table()
+            matrix = _matrix(pa.concat_arrays(asked["vector"].chunks + rows["vector"].chunks))
+            table = PivotTable(rows["vec_id"].to_numpy(), matrix[len(asked) :], _geometry(rows)[0])
+            query_ids = asked["vec_id"].to_numpy()
+            questions = zip(matrix, _geometry(asked)[0], query_ids, asked["bar"].to_numpy())
+            ids, scores = zip(*(table.search(vector, far, k, own_id, bar) for vector, far, own_id, bar in questions))
+            columns = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
+            return pa.table(columns, schema=schema)
+
+        # Home blocks are dealt out evenly, so all blocks of a cell get about as many visits.
+        needed = F.ceil(F.count("*") / F.greatest(self._parts(), F.lit(1)) / self.block_rows)
+        traffic = dict(visits.groupBy("cell").agg(needed).collect())
+        lanes = _by_cell([traffic.get(cell, 0) for cell in range(len(self.pivots))])
+        asked = visits.withColumn("lane", F.pmod(F.xxhash64("vec_id"), lanes).cast("int"))
+        copies = self.table.where(lanes > 0).withColumns(
+            {"part": F.pmod(F.hash("row"), self._parts()), "lane": F.explode(F.sequence(F.lit(0), lanes - 1))}
+        )
+        return asked.groupBy(*block, "lane").cogroup(copies.groupBy(*block, "lane")).applyInArrow(search, _SCORES)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """By cell: its size, its least and greatest distance to each pivot, and its greatest squared length."""
+
+    sizes: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, pivots: int) -> Cells:
+        """Sum a pivot table up, in one row for each two pivots."""
+        cells = cls(np.zeros(pivots, np.int64), *np.zeros((2, pivots, pivots)), np.zeros(pivots))
+        pairs = table.select("cell", "square", F.posexplode("distances").alias("pivot", "distance"))
+        ranges = pairs.groupBy("cell", "pivot").agg(F.count("*"), F.max("square"), F.min("distance"), F.max("distance"))
+        for cell, pivot, size, square, nearest, farthest in ranges.collect():
+            cells.sizes[cell], cells.squares[cell] = size, square
+            cells.nearest[cell, pivot], cells.farthest[cell, pivot] = nearest, farthest
+        return cells
+
+    def reaching(self, distances: np.ndarray, square: float, bar: int) -> list[int]:
+        """The cells in which a vector may score ``bar`` or more with a query."""
+        least = np.maximum(self.nearest - distances, distances - self.farthest).max(axis=1, initial=0)
+        return np.flatnonzero((self.sizes > 0) & (_caps(square, distances, self.squares, least) >= bar)).tolist()
 
 
 class PivotTable:
-    """A block of integer vectors with their distances to pivots, each chosen as far from the earlier ones as can be."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: int):
-        self._ids, self._vectors = ids, vectors
-        points = vectors.astype(np.float64)
-        self._squares = (points**2).sum(axis=1)
-        chosen, distances, nearest = [], [], np.full(len(points), np.inf)
-        for _ in range(min(pivots, len(points))):
-            chosen.append(nearest.argmax())
-            distances.append(np.linalg.norm(points - points[chosen[-1]], axis=1))
-            nearest = np.minimum(nearest, distances[-1])
-        self._pivots, self._distances = points[chosen], np.array(distances, np.float32)
+    """One block of the table: integer vectors with their ids and their distances to the pivots."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
+        self._ids, self._vectors, self._floats = ids, vectors, vectors.astype(np.float32)
+        self._distances, self._squares = np.ascontiguousarray(distances.T), _squares(vectors)
+        self._longest = self._squares.max()
         # How many inner products the searches have taken so far.
         self.evaluated = 0
 
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` vectors but those with ``own_id``, best first."""
-        caps = self._caps(query.astype(np.float64))
-        waiting = np.argsort(-caps)
-        waiting = waiting[self._ids[waiting] != own_id]
-        ids, scores, step = self._ids[:0], np.empty(0, np.int64), 4 * k
+    def search(
+        self, query: np.ndarray, distances: np.ndarray, k: int, own_id: int, bar: int = _NO_BAR
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best ``k`` vectors that reach ``bar``, but those with ``own_id``, best first."""
+        square = _squares(query)
+        least = np.abs(self._distances - distances[:, None]).max(axis=0).astype(np.float64)
+        caps = _caps(square, distances, self._squares, least)
+        waiting = np.flatnonzero((caps >= bar) & (self._ids != own_id))
+        waiting = waiting[np.argsort(-caps[waiting])]
+        # No partial sum exceeds the product of the two lengths.
+        vectors = self._floats if square * self._longest < _EXACT_IN_FLOAT**2 else self._vectors
+        query, ids, scores, step = query.astype(vectors.dtype), self._ids[:0], np.empty(0, np.int64), 4 * k
         while len(waiting):
-            turn, waiting, step = waiting[:step], waiting[step:], 4 * step
+            turn, waiting, step = waiting[:step], waiting[step:], 8 * step
             self.evaluated += len(turn)
-            ids, scores = np.append(ids, self._ids[turn]), np.append(scores, self._vectors[turn] @ query)
+            ids = np.concatenate([ids, self._ids[turn]])
+            scores = np.concatenate([scores, (vectors[turn] @ query).astype(np.int64)])
             if len(scores) >= k:
-                bar = np.partition(scores, -k)[-k]
-                ids, scores, waiting = ids[scores >= bar], scores[scores >= bar], waiting[caps[waiting] >= bar]
+                bar = max(bar, np.partition(scores, -k)[-k])
+            ids, scores, waiting = ids[scores >= bar], scores[scores >= bar], waiting[caps[waiting] >= bar]
         best = np.lexsort((ids, -scores))[:k]
         return ids[best], scores[best]
 
-    def _caps(self, query: np.ndarray) -> np.ndarray:
-        """The most that each vector can score: ``q·x = (|q|² + |x|² - |q - x|²) / 2``, at the least distance."""
-        to_pivots = np.linalg.norm(self._pivots - query, axis=1).astype(np.float32)
-        least = np.abs(self._distances - to_pivots[:, None]).max(axis=0).astype(np.float64)
-        square = query @ query
-        return (square + self._squares - least**2) / 2 + _SLACK * (square + self._squares.max())
+
+def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The distance of each vector to each pivot. The narrower of the two is filled up with zeros."""
+    width = max(vectors.shape[1], pivots.shape[1])
+    points, pivots = (np.pad(rows.astype(float), [(0, 0), (0, width - rows.shape[1])]) for rows in (vectors, pivots))
+    return np.sqrt(np.stack([_squares(points - pivot) for pivot in pivots], axis=1)).astype(np.float32)
+
+
+def choose_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` distinct vectors, each as far from the earlier ones as can be; the origin if there are none."""
+    chosen, nearest = [], np.full(len(vectors), np.inf)
+    while len(chosen) < count and nearest.any():
+        chosen.append(nearest.argmax())
+        nearest = np.minimum(nearest, _squares(vectors - vectors[chosen[-1]]))
+    return vectors[chosen] if chosen else np.zeros((1, 0), np.int64)
+
+
+def _by_cell(numbers: list[int]) -> Column:
+    return F.lit(numbers).cast("array<int>")[F.col("cell")]
+
+
+def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    def measure(batch: pa.RecordBatch) -> tuple:
+        matrix = _matrix(batch["vector"])
+        distances = pivot_distances(matrix, pivots)
+        lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * len(pivots), distances.ravel())
+        return *batch.columns, lists, _squares(matrix), distances.argmin(axis=1).astype(np.int32)
+
+    return map_batches(vectors.select("vec_id", "vector"), measure, _TABLE)
+
+
+def _caps(square: float, distances: np.ndarray, squares: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The most that vectors can score: ``q·x = (|q|² + |x|² - |q - x|²) / 2``, at their ``least`` distance."""
+    return (square + squares - least**2) / 2 + _SLACK * (square + squares + float(distances.max()) ** 2)
+
+
+def _geometry(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The distances to the pivots and the squared length of each row."""
+    return pc.list_flatten(rows["distances"]).to_numpy().reshape(len(rows), -1), rows["square"].to_numpy()
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    points = vectors.astype(np.float64, copy=False)
+    return np.einsum("...i,...i", points, points)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=0)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix

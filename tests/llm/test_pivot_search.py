@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from postlake.llm.pivot_search import PivotTable, quantize, top_k
+from postlake.llm.pivot_search import PivotIndex, PivotTable, choose_pivots, pivot_distances, quantize, top_k
 from tests.llm.corpora import with_clashing_columns
 from tests.samples import tuples
 
@@ -20,28 +20,31 @@ def brute_force(vectors: np.ndarray, query: int, k: int) -> list[tuple[int, int]
     return sorted(scores, key=lambda pair: (-pair[1], pair[0]))[:k]
 
 
-@pytest.mark.parametrize(("size", "dimensions"), [(2, 2), (3, 1), (300, 16), (10**9, 3)])
+@pytest.mark.parametrize(("size", "dimensions"), [(2, 2), (3, 1), (300, 16), (2500, 8), (10**9, 3)])
 def test_the_table_is_exact_with_ties_and_long_vectors(size, dimensions):
     vectors = np.random.default_rng(size).integers(-size, size, (400, dimensions))
-    table = PivotTable(np.arange(400), vectors, pivots=8)
+    distances = pivot_distances(vectors, choose_pivots(vectors, 8))
+    table = PivotTable(np.arange(400), vectors, distances)
     for query in range(60):
-        assert list(zip(*table.search(vectors[query], 5, query))) == brute_force(vectors, query, 5)
+        assert list(zip(*table.search(vectors[query], distances[query], 5, query))) == brute_force(vectors, query, 5)
 
 
 def test_most_of_a_clustered_block_is_never_scored():
     chance = np.random.default_rng(0)
     vectors = np.repeat(chance.integers(-99, 99, (40, 32)), 50, axis=0) + chance.integers(-3, 3, (2000, 32))
-    table = PivotTable(np.arange(2000), vectors, pivots=32)
+    distances = pivot_distances(vectors, choose_pivots(vectors, 32))
+    table = PivotTable(np.arange(2000), vectors, distances)
     for query in range(0, 2000, 100):
-        assert list(zip(*table.search(vectors[query], 5, query))) == brute_force(vectors, query, 5)
+        assert list(zip(*table.search(vectors[query], distances[query], 5, query))) == brute_force(vectors, query, 5)
     assert table.evaluated < 0.1 * 20 * 2000
 
 
-def test_blocks_of_queries_and_vectors_are_merged(table):
+@pytest.mark.parametrize("pivots", [1, 32])
+def test_blocks_of_queries_and_vectors_are_merged(table, pivots):
     vectors = np.random.default_rng(1).integers(-2, 3, (120, 3))
     rows = table(VECTORS, *enumerate(vectors.tolist()))
     expected = [(q, rank, *pair) for q in range(0, 120, 2) for rank, pair in enumerate(brute_force(vectors, q, 4), 1)]
-    assert tuples(top_k(rows.where("vec_id % 2 = 0"), rows, 4, block_rows=25)) == expected
+    assert tuples(top_k(rows.where("vec_id % 2 = 0"), rows, 4, pivots, block_rows=25)) == expected
 
 
 def test_odd_rows_and_no_rows(table):
@@ -51,3 +54,14 @@ def test_odd_rows_and_no_rows(table):
     found = top_k(vectors.where("vec_id = 0"), vectors, 5)
     assert tuples(found) == [(0, 1, 1, 256 * 128), (0, 2, 2, 0), (0, 3, 3, -256), (0, 4, 3, -256)]
     assert top_k(vectors, table(VECTORS), 5).count() == top_k(table(VECTORS), vectors, 5).count() == 0
+
+
+def test_a_query_never_travels_to_far_clusters(table):
+    chance = np.random.default_rng(2)
+    vectors = np.repeat(chance.integers(-99, 99, (16, 32)), 60, axis=0) + chance.integers(-3, 3, (960, 32))
+    rows = table(VECTORS, *enumerate(vectors.tolist()))
+    index, queries = PivotIndex.build(rows, pivots=16, block_rows=30), rows.where("vec_id % 20 = 0")
+    expected = [(q, rank, *pair) for q in range(0, 960, 20) for rank, pair in enumerate(brute_force(vectors, q, 5), 1)]
+    assert tuples(index.search(queries, 5)) == expected
+    # Of the 31 blocks besides its home, each query visits just the other half of its own cluster.
+    assert index.plan_visits(queries, 5)[1].count() == queries.count()
