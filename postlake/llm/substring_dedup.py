@@ -5,7 +5,8 @@ size, so hashes first narrow down what has to meet what:
 
 1. Equal windows have the same minimizer, so only passages around repeated minimizers can hold a repeat.
 2. The passages in which a repeated window first occurs are the reference, cut into shards of bounded size.
-3. Each passage is streamed through the automata of the shards that its windows point to.
+3. Each passage is streamed through the automata of the shards that its windows point to. Those of the most visited
+   shards are broadcast. The reference grows with the corpus, so the others go only to the tasks that need them.
 
 What is removed is decided by the automata alone, on the words themselves.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from postlake.llm.corpus import (
     keep,
     map_batches,
     map_rows,
+    map_task,
     rows_of,
     whole_text,
 )
@@ -42,9 +44,10 @@ MINIMIZER_WORDS = 8
 # A passage has at most this many windows, and a shard at most this many passages: about 70,000 words.
 PASSAGE_WINDOWS = 256
 SHARD_PASSAGES = 256
-# The automata of a reference up to this many bytes of text are broadcast; they take about ten times as much.
+# Automata are broadcast for at most this many shards and bytes of text; they take about ten times as much.
+MAX_BROADCAST_SHARDS = 1024
 MAX_BROADCAST_BYTES = 2 << 20
-# Beyond that, a shard is sent to one task for every so many passages that have to be streamed through it.
+# Any other shard is sent to one task for every so many passages that have to be streamed through it.
 LANE_PASSAGES = 1024
 
 _SPANS = "key_id long, key_text long, start int, end int"
@@ -142,13 +145,25 @@ def _match(passages: DataFrame, window: int, max_broadcast_bytes: int, scratch:
     links = links.withColumn("shard", F.expr(f"source div {SHARD_PASSAGES}"))
 
     sources = links.select(F.col("source").alias("passage"), "shard").distinct()
-    reference, size = scratch.save_measured(
-        passages.join(sources, "passage").select("shard", "passage", "text"), F.zeroifnull(F.sum(F.length("text")))
-    )
+    reference = scratch.save(passages.join(sources, "passage").select("shard", "passage", "text"))
     routes = links.select("passage", "shard").distinct()
-    if size <= max_broadcast_bytes:
-        return _stream_past_broadcast(passages.join(routes, "passage"), reference, window)
-    return _stream_in_lanes(passages, routes, reference, window)
+    sizes = reference.groupBy("shard").agg(F.sum(F.length("text")).alias("bytes"))
+    traffic = routes.groupBy("shard").agg(F.count("*").alias("visits")).join(sizes, "shard")
+    traffic, shards = scratch.save_measured(traffic, F.count("*"))
+
+    busiest = _busiest_shards(traffic, max_broadcast_bytes)
+    is_busy = F.col("shard").isin(busiest)
+    spans = _stream_past_broadcast(passages.join(routes.where(is_busy), "passage"), reference.where(is_busy), window)
+    if len(busiest) == shards:
+        return spans
+    others = [table.where(~is_busy) for table in (routes, reference, traffic.drop("bytes"))]
+    return spans.union(_stream_in_lanes(passages, *others, window))
+
+
+def _busiest_shards(traffic: DataFrame, max_bytes: int) -> list[int]:
+    """The shards with most ``visits``, as many as have ``max_bytes`` of text together."""
+    ranked = traffic.orderBy(F.desc("visits"), "shard").take(MAX_BROADCAST_SHARDS)
+    return [row.shard for row, total in zip(ranked, accumulate(row.bytes for row in ranked)) if total <= max_bytes]
 
 
 def _join_hashes(rows: DataFrame, repeated: DataFrame, value: Column) -> DataFrame:
@@ -166,7 +181,7 @@ def _join_hashes(rows: DataFrame, repeated: DataFrame, value: Column) -> DataFra
 
 
 def _stream_past_broadcast(visits: DataFrame, reference: DataFrame, min_words: int) -> DataFrame:
-    """Build each shard's automaton in a task, and broadcast them all."""
+    """Build each shard's automaton in a task, and broadcast them all. A task unpacks each of them only once."""
 
     def build(shard: pa.Table) -> pa.Table:
         return pa.table({"shard": shard["shard"][:1], "automaton": [cloudpickle.dumps(_automaton(shard))]})
@@ -174,18 +189,21 @@ def _stream_past_broadcast(visits: DataFrame, reference: DataFrame, min_words: i
     built = reference.groupBy("shard").applyInArrow(build, "shard long, automaton binary")
     automata = reference.sparkSession.sparkContext.broadcast(dict(built.collect()))
 
-    def stream(batch: pa.RecordBatch) -> Iterator[tuple]:
-        shards = groupby(batch.sort_by("shard").to_pylist(), lambda visit: visit["shard"])
-        found = (_spans(pickle.loads(automata.value[shard]), own, min_words) for shard, own in shards)
-        return zip(*(span for spans in found for span in spans))
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (visit for batch in batches for visit in batch.to_pylist())
+        for shard, own in groupby(rows, lambda visit: visit["shard"]):
+            automaton = pickle.loads(automata.value[shard])
+            while some := list(islice(own, LANE_PASSAGES)):
+                yield zip(*_spans(automaton, some, min_words))
 
-    return map_batches(visits, stream, _SPANS)
+    return map_task(visits.sortWithinPartitions("shard"), stream, _SPANS)
 
 
-def _stream_in_lanes(passages: DataFrame, routes: DataFrame, reference: DataFrame, min_words: int) -> DataFrame:
+def _stream_in_lanes(
+    passages: DataFrame, routes: DataFrame, reference: DataFrame, traffic: DataFrame, min_words: int
+) -> DataFrame:
     """Send each shard only to the tasks that need it, and a much visited one to many."""
     schema = arrow_schema(_SPANS)
-    traffic = routes.groupBy("shard").agg(F.count("*").alias("visits"))
     lanes = F.ceil(F.col("visits") / LANE_PASSAGES)
     routes = join_lookup(routes, traffic, ["shard"], weight="visits", spread_by=["passage"])
     visits = passages.join(routes.withColumn("lane", F.pmod(F.xxhash64("passage"), lanes)), "passage")

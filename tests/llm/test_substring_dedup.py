@@ -44,7 +44,7 @@ def test_matching_statistics_look_only_backwards(texts, holds_it):
     assert automaton.matching_statistics(2, own) == expected
 
 
-@pytest.mark.parametrize(("window", "max_broadcast_bytes"), [(20, 1 << 20), (20, 0), (5, 0)])
+@pytest.mark.parametrize(("window", "max_broadcast_bytes"), [(20, 1 << 20), (20, 1500), (20, 0), (5, 0)])
 def test_documents_pieced_together_from_each_other(table, monkeypatch, window, max_broadcast_bytes):
     for name, size in {"PASSAGE_WINDOWS": 16, "SHARD_PASSAGES": 4, "LANE_PASSAGES": 8, "MIN_HOT_ROWS": 8}.items():
         monkeypatch.setattr(substring_dedup, name, size)
