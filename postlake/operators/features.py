@@ -16,11 +16,12 @@ from postlake.functions.metrics import CANONICAL_THRESHOLD, UNIFORM_THRESHOLD, T
 from postlake.functions.names import none_if_empty
 from postlake.functions.times import utc_hour
 from postlake.operators.columns import conform
-from postlake.operators.joins import join_lookup
+from postlake.operators.joins import join_lookup, join_saved_lookup
 from postlake.operators.lexicon import Lexicon
 from postlake.operators.ranking import with_rank
 from postlake.operators.toxicity import with_toxicity
 from postlake.schemas import CANONICAL_FEATURES, FEATURES
+from postlake.storage import materialize
 
 # The decimals that the features zone keeps.
 STORED_DECIMALS = {
@@ -45,19 +46,18 @@ def rank_hashtags(posts: DataFrame) -> DataFrame:
     return ranked.withColumn("hashtag_rank", F.col("hashtag_rank").cast("int"))
 
 
-def ranks_of_tagged_posts(posts: DataFrame, keys: Sequence[str] = ("post_id",)) -> DataFrame:
+def ranks_of_tagged_posts(posts: DataFrame, keys: Sequence[str] = ("post_id",), save: bool = False) -> DataFrame:
     """The mean and best hashtag rank of each post that has a platform and a tag. Repeats count each time.
 
-    Add 'platform' to the ``keys`` to have it in the result.
+    Add 'platform' to the ``keys`` to have it in the result. With ``save`` the ranking is written down first.
+    It is then computed only once, and if it proves small, no use of a tag is shuffled.
     """
     placed = posts.where(F.col("platform").isNotNull())
-    uses = join_lookup(
-        _hashtag_uses(placed),
-        rank_hashtags(placed),
-        ["platform", "hashtag"],
-        weight="hashtag_frequency",
-        spread_by=["post_id"],
-    )
+    ranking, join = rank_hashtags(placed), join_lookup
+    if save:
+        ranking, join = materialize(ranking), join_saved_lookup
+    tag = ["platform", "hashtag"]
+    uses = join(_hashtag_uses(placed), ranking, tag, weight="hashtag_frequency", spread_by=["post_id"])
     return uses.groupBy(*keys).agg(
         F.avg("hashtag_rank").alias("avg_hashtag_rank"), F.min("hashtag_rank").alias("best_hashtag_rank")
     )
@@ -115,7 +115,7 @@ def build_features(curated: DataFrame, terms: Lexicon, thresholds: Thresholds =
     """The rows of the features zone: one for each curated post."""
     rated = with_engagement(as_filed(curated), thresholds)
     posts = as_stored(_with_own_features(rated, "content", terms))
-    ranked = with_hashtag_ranks(posts, as_stored(ranks_of_tagged_posts(rated)))
+    ranked = with_hashtag_ranks(posts, as_stored(ranks_of_tagged_posts(rated, save=True)))
     return conform(with_author_activity(ranked, as_stored(author_activity(rated))), FEATURES)
 
 
@@ -131,7 +131,8 @@ def build_canonical_features(
             "is_trending": thresholds.exceeded_by(rate.cast("double")),
         }
     )
-    ranked = with_hashtag_ranks(_with_own_features(rated, "content_clean", terms), ranks_of_tagged_posts(rated))
+    posts = _with_own_features(rated, "content_clean", terms)
+    ranked = with_hashtag_ranks(posts, ranks_of_tagged_posts(rated, save=True))
     return conform(with_author_activity(ranked, author_activity(rated)), CANONICAL_FEATURES)
 
 

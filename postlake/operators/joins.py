@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 4096
 # A key with fewer rows than this cannot hold up a task.
 MIN_HOT_ROWS = 1000
-# A written lookup of narrow rows is broadcast whole up to this size, about 100 MB.
+# A written lookup is broadcast whole up to this many rows, and this many bytes when they are spelled as JSON.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 100 << 20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,11 +51,17 @@ def join_lookup(
     )
 
 
+def fits_broadcast(saved: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a written table is small enough to broadcast, both in rows and in bytes."""
+    rows, size = saved.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    return rows <= max_rows and size <= max_bytes
+
+
 def join_saved_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, weight: str, spread_by: Sequence[Column | str]
 ) -> DataFrame:
     """:func:`join_lookup` for a written table, whose size is cheap to check. If it is small, nothing is shuffled."""
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(lookup, MAX_BROADCAST_ROWS):
         return join_null_safe(rows, F.broadcast(lookup), keys, "left")
     return join_lookup(rows, lookup, keys, weight=weight, spread_by=spread_by)
 
@@ -63,7 +70,7 @@ def semi_join_saved(
     rows: DataFrame, listed: DataFrame, key: str, spread_by: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """The rows whose ``key`` is in a written table of distinct keys. A short list is broadcast, a long one joined."""
-    if listed.count() <= max_broadcast_rows:
+    if fits_broadcast(listed, max_broadcast_rows):
         return rows.join(F.broadcast(listed), key, "left_semi")
     uses = rows.groupBy(key).agg(F.count("*").alias("_uses"))
     lookup = uses.join(listed.select(key, F.lit(True).alias("_listed")), key, "left")

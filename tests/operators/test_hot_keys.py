@@ -115,3 +115,10 @@ def test_pairs_count_long_baskets_in_full(table):
 def test_null_safe_join_matches_null_keys(table):
     left, right = table("key string", (None,), ("a",)), table("key string, found int", (None, 1))
     assert values(joins.join_null_safe(left, right, ["key"]), "found") == [1]
+
+
+def test_a_few_wide_rows_are_not_broadcast(table):
+    rows = table("key int, value string", (1, "x" * 600), (2, "y" * 600))
+    assert joins.fits_broadcast(rows, max_rows=2, max_bytes=2000)
+    assert not joins.fits_broadcast(rows, max_rows=2, max_bytes=1000)
+    assert not joins.fits_broadcast(rows, max_rows=1, max_bytes=2000)
