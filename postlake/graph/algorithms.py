@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,20 +91,28 @@ def _small_star(links: DataFrame) -> DataFrame:
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that the ``origins`` reach, with the least ``hops`` and the least ``origin`` that near.
 
-    A breadth-first search from all origins at once. Each step follows only the newly reached nodes.
+    A breadth-first search from all origins at once. Each step follows only the newly reached nodes. Whenever half
+    of the nodes that were still open have been reached, the edges into them are dropped, and with those edges goes
+    the need to check against the levels so far.
     """
-    levels = Scratch(edges.sparkSession, "levels")
-    frontier = levels.save(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")).distinct())
-    steps = edges.select("source", "target").distinct()
-    with Scratch(edges.sparkSession, "search") as scratch, Links(scratch.save(steps)) as links:
-        for hops in count(1):
-            offers = links.follow(frontier).groupBy(F.col("target").alias("node"))
-            best = offers.agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
-            frontier, reached = levels.save_measured(
-                best.join(levels.read_all(frontier.schema), "node", "left_anti"), F.count("*")
-            )
-            if reached == 0:
-                return levels.read_all(frontier.schema)
+    levels, hops = Scratch(edges.sparkSession, "levels"), 0
+    starts = origins.select("node", F.lit(hops).alias("hops"), F.col("node").alias("origin")).distinct()
+    frontier, reached = levels.save_measured(starts, F.count("*"))
+    steps, recent = edges.select("source", "target").distinct(), frontier.select(F.col("node").alias("target"))
+    with Scratch(edges.sparkSession, "search") as scratch:
+        while reached:
+            onward = steps.join(recent, "target", "left_anti")
+            steps, open_nodes = scratch.save_measured(onward, F.approx_count_distinct("target"))
+            recent, closed = recent.limit(0), 0
+            with Links(steps) as links:
+                while reached and 2 * closed <= open_nodes:
+                    hops += 1
+                    offers = links.follow(frontier).groupBy("target")
+                    best = offers.agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
+                    fresh = best.join(recent, "target", "left_anti").withColumnRenamed("target", "node")
+                    frontier, reached = levels.save_measured(fresh, F.count("*"))
+                    recent, closed = recent.union(frontier.select("node")), closed + reached
+    return levels.read_all(frontier.schema)
 
 
 def propagate_labels(edges: DataFrame) -> DataFrame:

@@ -63,3 +63,9 @@ def test_labels_do_not_cross_a_weak_bridge(table):
 def test_a_label_travels_as_far_as_it_takes(table):
     labels = algorithms.propagate_labels(table(EDGES, *[(a, b, 1) for a, b in pairwise(range(16))]))
     assert tuples(labels) == [(node, 0) for node in range(16)]
+
+
+def test_links_back_to_earlier_levels_reach_nothing_twice(table):
+    edges = [*pairwise(range(8)), *[(high, low) for low, high in combinations(range(8), 2)]]
+    reached = algorithms.nearest_origins(table("source int, target int", *edges), table("node int", (0,)))
+    assert tuples(reached) == [(node, node, 0) for node in range(8)]
