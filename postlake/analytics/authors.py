@@ -12,7 +12,7 @@ from postlake.operators.columns import as_rows
 from postlake.operators.joins import join_lookup
 from postlake.operators.language import UNKNOWN
 from postlake.operators.pairs import comparison_grid
-from postlake.operators.ranking import top_overall
+from postlake.operators.ranking import top_overall, with_position
 from postlake.operators.timelines import prior_figures, session_slots
 from postlake.storage import materialize
 
@@ -131,14 +131,12 @@ def platform_overlap(posts: DataFrame) -> DataFrame:
         .agg(*sums)
     )
     figures = F.struct("other", F.struct("authors", F.try_divide("total", "rated").alias("engagement")))
-    networks = (
-        shared.groupBy("platform")
-        .agg(F.max("authors").alias("authors"), F.map_from_entries(F.collect_list(figures)).alias("shared"))
-        .withColumn("position", F.row_number().over(Window.orderBy("platform")))
+    networks = shared.groupBy("platform").agg(
+        F.max("authors").alias("authors"), F.map_from_entries(F.collect_list(figures)).alias("shared")
     )
     on_a, on_b = F.try_element_at("shared_a", "platform_b"), F.try_element_at("shared_b", "platform_a")
     both = F.zeroifnull(on_a["authors"])
-    return comparison_grid(networks).select(
+    return comparison_grid(with_position(networks, [], ["platform"])).select(
         "platform_a",
         "platform_b",
         "authors_a",
