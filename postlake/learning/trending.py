@@ -19,11 +19,12 @@ from postlake.storage import materialize
 _PRIOR_POSTS = 2
 
 
-def predict_trending(posts: DataFrame, model_path: str, test_days: int = 14) -> Evaluated:
+def predict_trending(posts: DataFrame, model_path: str, test_days: int = 14, max_steps: int = 1000) -> Evaluated:
     """A ``trend_probability`` for each rated post of the last ``test_days``, learned from earlier posts.
 
     A logistic regression reads what is known when a post goes out: network, format, audience, hour, tags,
     and the author's record on earlier days. No reaction to a test post ever enters a feature.
+    It is fitted until it converges, and fails rather than save a model that ``max_steps`` cut short.
     """
     rated = with_engagement(posts).where(F.col("is_trending").isNotNull())
     is_test = F.col("event_date") >= holdout_start(posts, test_days)
@@ -37,7 +38,10 @@ def predict_trending(posts: DataFrame, model_path: str, test_days: int = 14) ->
     train = vectors.where(~F.col("is_test")).withColumn("label", F.col("is_trending").cast("double"))
     test, probability = vectors.where("is_test"), F.lit(0.5)
     if train.select("label").distinct().count() == 2:
-        LogisticRegression(maxIter=15, regParam=0.005, tol=1e-4).fit(train).save(model_path)
+        fitted = LogisticRegression(maxIter=max_steps, regParam=0.005, tol=1e-4).fit(train)
+        if fitted.summary.totalIterations >= max_steps:
+            raise RuntimeError(f"the trending model did not converge in {max_steps} steps")
+        fitted.save(model_path)
         # Unlike the fitted model, the saved one has no training summary, which Spark cannot always ship to tasks.
         model = LogisticRegressionModel.load(model_path)
         test, probability = model.transform(test), vector_to_array("probability")[1]

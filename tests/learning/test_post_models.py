@@ -135,3 +135,9 @@ def test_topics_learned_without_hashtags_agree_with_the_themes_of_the_hashtags(s
     purity = counts.groupby("topic")["count"].max().sum() / counts["count"].sum()
     by_chance = counts.groupby("theme")["count"].sum().max() / counts["count"].sum()
     assert purity > 2 * by_chance and 10 <= counts.topic.nunique() <= 150
+
+
+def test_a_trending_model_that_has_not_converged_is_not_saved(posts, tmp_path):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        trending.predict_trending(posts, f"{tmp_path}/model", max_steps=2)
+    assert not (tmp_path / "model").exists()
