@@ -4,7 +4,7 @@ The corpus is its own reference. Streaming all of it through automata of all of
 size, so hashes first narrow down what has to meet what:
 
 1. Equal windows have the same minimizer, so only passages around repeated minimizers can hold a repeat.
-2. The passages in which a repeated window first occurs are the reference, cut into shards of bounded size.
+2. Each repeated window points to a passage that has it earlier. Those are the reference, in shards of bounded size.
 3. Each passage is streamed through the automata of the shards that its windows point to. Those of the most visited
    shards are broadcast. The reference grows with the corpus, so the others go only to the tasks that need them.
 
@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.arrays import Words, as_bytes, rolling_hashes, runs
+from postlake.llm.arrays import Words, as_bytes, cut_bytes, flat_bytes, ranges, rolling_hashes, runs
 from postlake.llm.corpus import (
     KEY,
     Workspace,
@@ -32,13 +32,13 @@ from postlake.llm.corpus import (
     document_key,
     keep,
     map_batches,
-    map_rows,
     map_task,
     rows_of,
     whole_text,
 )
+from postlake.llm.hash_matching import match_hashes
 from postlake.llm.suffix_automaton import SuffixAutomaton
-from postlake.operators.joins import MAX_HOT_KEYS, MIN_HOT_ROWS, join_lookup
+from postlake.operators.joins import join_lookup
 
 MINIMIZER_WORDS = 8
 # A passage has at most this many windows, and a shard at most this many passages: about 70,000 words.
@@ -50,6 +50,7 @@ MAX_BROADCAST_BYTES = 2 << 20
 # Any other shard is sent to one task for every so many passages that have to be streamed through it.
 LANE_PASSAGES = 1024
 
+_PASSAGES = "key_id long, key_text long, offset long, windows long, text binary"
 _SPANS = "key_id long, key_text long, start int, end int"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
@@ -98,50 +99,81 @@ def _cut_rows(docs: DataFrame, min_words: int, max_broadcast_bytes: int) -> Data
     return boxed(docs).join(by_document, KEY, "left").select("row", result.alias("cut"))
 
 
-def _numbered_passages(texts: DataFrame, window: int, scratch: Workspace) -> DataFrame:
-    """The stretches that may hold a repeated window, with their first word's ``offset`` and a rising ``passage``."""
-    reach = max(window - MINIMIZER_WORDS, 0)
+def _repeated_minimizers(texts: DataFrame, window: int, scratch: Workspace) -> DataFrame:
+    """For each ``KEY`` that has any, the ``places`` of its minimizers that the corpus has more than once."""
+    reach = _reach(window)
 
-    def pick_minimizers(batch: pa.RecordBatch) -> tuple:
+    def pick(batch: pa.RecordBatch) -> tuple:
         words = Words.of(batch["text"])
         hashes = rolling_hashes(words.hashes(), window - reach)
         picks = _least_within(hashes, reach)[words.window_starts(window)]
         picks = picks[np.diff(picks, prepend=-1) != 0]
-        rows = words.texts_at(picks)
-        return *batch.select(KEY).take(rows).columns, hashes[picks].view(np.int64), picks - words.bounds[rows]
+        places = (picks - words.bounds[words.texts_at(picks)]).astype(np.int32)
+        bounds = np.searchsorted(picks, words.bounds)
+        return *batch.select(KEY).columns, cut_bytes(hashes[picks], bounds), cut_bytes(places, bounds)
+
+    def list_picks(batch: pa.RecordBatch) -> tuple:
+        (hashes, bounds), (places, _) = flat_bytes(batch["hashes"]), flat_bytes(batch["places"])
+        keys = [np.repeat(batch[name].to_numpy(), np.diff(bounds) // 8) for name in KEY]
+        return hashes.view(np.int64), *keys, places.view(np.int32)
 
-    def cut_passages(key_id: int, key_text: int, text: bytes, places: list[int]) -> Iterator[tuple]:
-        words, places = text.split(), np.array(places)
-        suspect = _covered(np.maximum(places - reach, 0), places + 1, len(words))[: len(words) - window + 1]
-        for first, last in runs(suspect).tolist():
-            for start in range(first, last, PASSAGE_WINDOWS):
-                end = min(start + PASSAGE_WINDOWS, last) + window - 1
-                yield key_id, key_text, start, b" ".join(words[start:end])
+    def both_sides(picks: np.ndarray, matched: np.ndarray, partners: np.ndarray) -> tuple:
+        _, *keys, places = picks[np.flatnonzero(np.bincount(np.append(matched, partners)))].T
+        return *keys, places.astype(np.int32)
 
     with Workspace(texts.sparkSession, "minimizers") as own:
-        picked = own.save(map_batches(texts, pick_minimizers, "key_id long, key_text long, hash long, place int"))
-        repeated = own.save(picked.groupBy("hash").agg(F.count("*").alias("uses")).where(F.col("uses") > 1))
-        found = _join_hashes(picked, repeated, F.lit(True).alias("is_repeated"))
-        places = own.save(found.groupBy(*KEY).agg(F.collect_set("place").alias("places")))
-        suspects = texts.join(places, KEY).select(*KEY, F.col("text").cast("binary"), "places")
-        passages = map_rows(suspects, cut_passages, "key_id long, key_text long, offset int, text binary")
+        picked = map_batches(texts, pick, "key_id long, key_text long, hashes binary, places binary")
+        picked, size = own.save_measured(picked, F.zeroifnull(F.sum(F.length("hashes"))))
+        found = match_hashes(picked, list_picks, size // 8, both_sides, "key_id long, key_text long, place int")
+        return scratch.save(found.groupBy(*KEY).agg(F.collect_set("place").alias("places")))
+
+
+def _numbered_passages(texts: DataFrame, window: int, scratch: Workspace) -> DataFrame:
+    """The stretches that may hold a repeated window, with their first word's ``offset`` and a rising ``passage``."""
+    with Workspace(texts.sparkSession, "passages") as own:
+        suspects = texts.join(_repeated_minimizers(texts, window, own), KEY)
+        spaced = suspects.withColumn("text", F.concat("text", F.lit(" ")))
+        passages = map_batches(spaced, lambda batch: _cut_passages(batch, window), _PASSAGES)
         ordered = own.save(passages.distinct()).orderBy(*KEY, "offset")
         return scratch.save(ordered.withColumn("passage", F.monotonically_increasing_id()))
 
 
+def _cut_passages(batch: pa.RecordBatch, window: int) -> tuple:
+    """The passages of all windows around the ``places`` of some texts, each of which ends in a space."""
+    data, bounds = flat_bytes(batch["text"])
+    words = runs(~_IS_SPACE.take(data))
+    # Words are numbered through the batch with a gap after each text, so that no run of them spans two.
+    origins = np.searchsorted(words[:, 0], bounds) + np.arange(len(bounds))
+    rows = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
+    places = origins[rows] + batch["places"].flatten().to_numpy()
+    lows, highs = np.maximum(places - _reach(window), origins[rows]), np.minimum(places + 1, origins[rows + 1] - window)
+    firsts, lasts = runs(_covered(lows, highs, origins[-1])).T
+
+    counts = -((firsts - lasts) // PASSAGE_WINDOWS)
+    starts = np.repeat(firsts, counts) + PASSAGE_WINDOWS * ranges(np.zeros_like(counts), counts)
+    windows = np.minimum(np.repeat(lasts, counts) - starts, PASSAGE_WINDOWS)
+    rows = np.searchsorted(origins, starts, "right") - 1
+    first_words = starts - rows
+    extents = zip(words[first_words, 0].tolist(), words[first_words + windows + window - 2, 1].tolist())
+    texts = [data[start:end].tobytes() for start, end in extents]
+    return *batch.select(KEY).take(rows).columns, starts - origins[rows], windows, texts
+
+
 def _match(passages: DataFrame, window: int, max_broadcast_bytes: int, scratch: Workspace) -> DataFrame:
     """The maximal spans of the passages that occur earlier, as word positions in their documents."""
 
-    def hash_windows(batch: pa.RecordBatch) -> tuple:
+    def list_windows(batch: pa.RecordBatch) -> tuple:
         words = Words.of(batch["text"].cast(pa.string()))
         starts = words.window_starts(window)
         hashes = rolling_hashes(words.hashes(), window)[starts]
-        return hashes.view(np.int64), batch["passage"].take(words.texts_at(starts))
+        return hashes.view(np.int64), np.repeat(batch["passage"].to_numpy(), batch["windows"])
+
+    def link(windows: np.ndarray, matched: np.ndarray, partners: np.ndarray) -> tuple:
+        return windows[matched, 1], windows[partners, 1]
 
-    windows = map_batches(passages.select("passage", "text"), hash_windows, "hash long, passage long")
-    firsts = windows.groupBy("hash").agg(F.min("passage").alias("source"), F.count("*").alias("uses"))
-    firsts = scratch.save(firsts.where(F.col("uses") > 1))
-    links = scratch.save(_join_hashes(windows, firsts, F.col("source")).distinct())
+    (count,) = passages.select(F.zeroifnull(F.sum("windows"))).first()
+    texts = passages.select("passage", "windows", "text")
+    links = scratch.save(match_hashes(texts, list_windows, count, link, "passage long, source long").distinct())
     links = links.withColumn("shard", F.expr(f"source div {SHARD_PASSAGES}"))
 
     sources = links.select(F.col("source").alias("passage"), "shard").distinct()
@@ -166,20 +198,6 @@ def _busiest_shards(traffic: DataFrame, max_bytes: int) -> list[int]:
     return [row.shard for row, total in zip(ranked, accumulate(row.bytes for row in ranked)) if total <= max_bytes]
 
 
-def _join_hashes(rows: DataFrame, repeated: DataFrame, value: Column) -> DataFrame:
-    """The rows whose ``hash`` is among the ``repeated``, with that table's ``value`` in place of the hash.
-
-    The most used hashes are served from a broadcast. Their rows cross the shuffle under a hash of their own,
-    which spreads them and keeps the join key a single long.
-    """
-    (name,) = repeated.select(value).columns
-    hot = repeated.where(F.col("uses") >= MIN_HOT_ROWS).orderBy(F.desc("uses"), "hash").limit(MAX_HOT_KEYS)
-    served = rows.join(F.broadcast(hot.select("hash", value.alias("hot"))), "hash", "left")
-    salted = served.withColumn("hash", F.when(F.isnull("hot"), F.col("hash")).otherwise(F.xxhash64(*rows.columns)))
-    joined = salted.join(repeated.select("hash", value), "hash", "left")
-    return joined.withColumn(name, F.coalesce("hot", name)).where(F.isnotnull(name)).drop("hash", "hot")
-
-
 def _stream_past_broadcast(visits: DataFrame, reference: DataFrame, min_words: int) -> DataFrame:
     """Build each shard's automaton in a task, and broadcast them all. A task unpacks each of them only once."""
 
@@ -228,6 +246,11 @@ def _spans(automaton: SuffixAutomaton, visits: Iterator[dict], min_words: int) -
     ]
 
 
+def _reach(window: int) -> int:
+    """How many words after the start of a window its minimizer may begin."""
+    return max(window - MINIMIZER_WORDS, 0)
+
+
 def _least_within(hashes: np.ndarray, reach: int) -> np.ndarray:
     """For each place, where the least hash from there to ``reach`` places on lies; the leftmost of equal ones."""
     least = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postlake.llm import substring_dedup
+from postlake.llm import hash_matching, substring_dedup
 from postlake.llm.substring_dedup import remove_repeats, repeat_report
 from postlake.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import DOCS, in_order, odd_documents, prose, with_clashing_columns
@@ -44,10 +44,12 @@ def test_matching_statistics_look_only_backwards(texts, holds_it):
     assert automaton.matching_statistics(2, own) == expected
 
 
-@pytest.mark.parametrize(("window", "max_broadcast_bytes"), [(20, 1 << 20), (20, 1500), (20, 0), (5, 0)])
+@pytest.mark.parametrize(("window", "max_broadcast_bytes"), [(20, 1 << 20), (20, 1500), (20, 0), (5, 0), (1, 0)])
 def test_documents_pieced_together_from_each_other(table, monkeypatch, window, max_broadcast_bytes):
-    for name, size in {"PASSAGE_WINDOWS": 16, "SHARD_PASSAGES": 4, "LANE_PASSAGES": 8, "MIN_HOT_ROWS": 8}.items():
+    for name, size in {"PASSAGE_WINDOWS": 16, "SHARD_PASSAGES": 4, "LANE_PASSAGES": 8}.items():
         monkeypatch.setattr(substring_dedup, name, size)
+    for name, size in {"BUCKET_ENTRIES": 200, "HOT_ENTRIES": 2}.items():
+        monkeypatch.setattr(hash_matching, name, size)
     chance, stock = random.Random(0), (prose(0, 400) + " " + prose(1, 200, vocabulary=2)).split()
 
     def piece() -> str:
