@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,8 @@ import xxhash
 
 # Any odd number with well mixed bits will do; this is 2**64 divided by the golden ratio.
 _HASH_BASE = 0x9E3779B97F4A7C15
+# By a number of bytes: the mask that keeps as many of a little-endian integer's eight.
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +67,15 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.bincount(np.repeat(np.arange(len(lengths)), lengths), values, len(lengths))
 
 
+def word_extents(data: np.ndarray, bounds: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in the bytes of some texts. ASCII white space and ``bounds`` separate words."""
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[:-1] & in_word[1:]
+    goes_on[bounds] = False
+    return np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:]) + 1
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, which ASCII white space separates."""
@@ -83,14 +95,43 @@ class Words:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls(coded.dictionary, coded.indices.to_numpy(), np.append(0, np.cumsum(lengths)))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word of all texts in a row."""
-        return hash_each(self.distinct)[self.codes]
+
+@dataclass(frozen=True)
+class HashedWords:
+    """The words of some texts as 64-bit hashes, which cost far less than :class:`Words` with their spellings."""
+
+    hashes: np.ndarray
+    # Where each text's words lie in ``hashes``.
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> HashedWords:
+        """Split and hash texts. A word of up to 16 bytes is read as two integers; longer ones go one by one."""
+        data, bounds = flat_bytes(texts)
+        starts, ends = word_extents(data, bounds)
+        lengths, padded = ends - starts, data.tobytes() + bytes(16)
+        integer_at = np.ndarray(len(data) + 8, "<u8", padded, strides=(1,))
+        hashes = lengths.view(np.uint64) * np.uint64(_HASH_BASE)
+        for skipped in (0, 8):
+            hashes ^= integer_at[starts + skipped] & _BYTE_MASKS.take(lengths - skipped, mode="clip")
+            _scramble(hashes)
+        long = np.flatnonzero(lengths > 16)
+        extents = zip(starts[long].tolist(), ends[long].tolist())
+        hashes[long] = np.fromiter((xxhash.xxh3_64_intdigest(padded[start:end]) for start, end in extents), np.uint64)
+        return cls(hashes, np.searchsorted(starts, bounds))
 
     def window_starts(self, width: int) -> np.ndarray:
-        """The places in ``codes`` where ``width`` words of one text begin."""
+        """The places in ``hashes`` where ``width`` words of one text begin."""
         return ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - width + 1, 0))
 
     def texts_at(self, places: np.ndarray) -> np.ndarray:
-        """The number of the text that each place in ``codes`` belongs to."""
+        """The number of the text that each place in ``hashes`` belongs to."""
         return np.searchsorted(self.bounds, places, "right") - 1
+
+
+def _scramble(values: np.ndarray) -> None:
+    """Make every bit of each value depend on all of them, in place. Different values stay different."""
+    for _ in range(2):
+        values ^= values >> 32
+        values *= np.uint64(_HASH_BASE)
+    values ^= values >> 29

@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.arrays import Words, as_bytes, cut_bytes, flat_bytes, ranges, rolling_hashes, runs
+from postlake.llm.arrays import HashedWords, as_bytes, cut_bytes, flat_bytes, ranges, rolling_hashes, runs, word_extents
 from postlake.llm.corpus import (
     KEY,
     Workspace,
@@ -53,7 +53,6 @@ LANE_PASSAGES = 1024
 _PASSAGES = "key_id long, key_text long, offset long, windows long, text binary"
 _SPANS = "key_id long, key_text long, start int, end int"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 def repeat_report(docs: DataFrame, min_words: int = 20, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -104,8 +103,8 @@ def _repeated_minimizers(texts: DataFrame, window: int, scratch: Workspace) -> D
     reach = _reach(window)
 
     def pick(batch: pa.RecordBatch) -> tuple:
-        words = Words.of(batch["text"])
-        hashes = rolling_hashes(words.hashes(), window - reach)
+        words = HashedWords.of(batch["text"])
+        hashes = rolling_hashes(words.hashes, window - reach)
         picks = _least_within(hashes, reach)[words.window_starts(window)]
         picks = picks[np.diff(picks, prepend=-1) != 0]
         places = (picks - words.bounds[words.texts_at(picks)]).astype(np.int32)
@@ -132,18 +131,17 @@ def _numbered_passages(texts: DataFrame, window: int, scratch: Workspace) -> Dat
     """The stretches that may hold a repeated window, with their first word's ``offset`` and a rising ``passage``."""
     with Workspace(texts.sparkSession, "passages") as own:
         suspects = texts.join(_repeated_minimizers(texts, window, own), KEY)
-        spaced = suspects.withColumn("text", F.concat("text", F.lit(" ")))
-        passages = map_batches(spaced, lambda batch: _cut_passages(batch, window), _PASSAGES)
+        passages = map_batches(suspects, lambda batch: _cut_passages(batch, window), _PASSAGES)
         ordered = own.save(passages.distinct()).orderBy(*KEY, "offset")
         return scratch.save(ordered.withColumn("passage", F.monotonically_increasing_id()))
 
 
 def _cut_passages(batch: pa.RecordBatch, window: int) -> tuple:
-    """The passages of all windows around the ``places`` of some texts, each of which ends in a space."""
+    """The passages of all windows around the ``places`` of some texts."""
     data, bounds = flat_bytes(batch["text"])
-    words = runs(~_IS_SPACE.take(data))
+    word_starts, word_ends = word_extents(data, bounds)
     # Words are numbered through the batch with a gap after each text, so that no run of them spans two.
-    origins = np.searchsorted(words[:, 0], bounds) + np.arange(len(bounds))
+    origins = np.searchsorted(word_starts, bounds) + np.arange(len(bounds))
     rows = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
     places = origins[rows] + batch["places"].flatten().to_numpy()
     lows, highs = np.maximum(places - _reach(window), origins[rows]), np.minimum(places + 1, origins[rows + 1] - window)
@@ -154,7 +152,7 @@ def _cut_passages(batch: pa.RecordBatch, window: int) -> tuple:
     windows = np.minimum(np.repeat(lasts, counts) - starts, PASSAGE_WINDOWS)
     rows = np.searchsorted(origins, starts, "right") - 1
     first_words = starts - rows
-    extents = zip(words[first_words, 0].tolist(), words[first_words + windows + window - 2, 1].tolist())
+    extents = zip(word_starts[first_words].tolist(), word_ends[first_words + windows + window - 2].tolist())
     texts = [data[start:end].tobytes() for start, end in extents]
     return *batch.select(KEY).take(rows).columns, starts - origins[rows], windows, texts
 
@@ -163,9 +161,9 @@ def _match(passages: DataFrame, window: int, max_broadcast_bytes: int, scratch:
     """The maximal spans of the passages that occur earlier, as word positions in their documents."""
 
     def list_windows(batch: pa.RecordBatch) -> tuple:
-        words = Words.of(batch["text"].cast(pa.string()))
+        words = HashedWords.of(batch["text"])
         starts = words.window_starts(window)
-        hashes = rolling_hashes(words.hashes(), window)[starts]
+        hashes = rolling_hashes(words.hashes, window)[starts]
         return hashes.view(np.int64), np.repeat(batch["passage"].to_numpy(), batch["windows"])
 
     def link(windows: np.ndarray, matched: np.ndarray, partners: np.ndarray) -> tuple:
@@ -269,7 +267,7 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 def _cut(text: bytes | None, spans: list[list[int]] | None) -> tuple:
     if not spans:
         return text, len((text or b"").split()), 0, []
-    starts = np.append(runs(~_IS_SPACE[np.frombuffer(text, np.uint8)])[:, 0], len(text))
+    starts = np.append(word_extents(np.frombuffer(text, np.uint8), [0])[0], len(text))
     gone = _covered(*np.array(spans).T, len(starts) - 1)
     removed = runs(gone)
     kept = np.concatenate([[0], starts[removed.ravel()], [len(text)]]).reshape(-1, 2)
