@@ -84,9 +84,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 20 words or more, with a digest of the words that stay."""
-    report = repeat_report(read_table(spark, data_dir, "documents"), min_words=20)
-    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+", " "))
-    return report.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    report = repeat_report(read_table(spark, data_dir, "documents"), min_words=20, keep_spacing=False)
+    return report.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def token_file_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, groupby, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -55,17 +55,20 @@ _SPANS = "key_id long, key_text long, start int, end int"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
 
-def repeat_report(docs: DataFrame, min_words: int = 20, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def repeat_report(
+    docs: DataFrame, min_words: int = 20, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, keep_spacing: bool = True
+) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without repeats, ``n_words``, ``n_removed`` and the ``removed`` word spans.
 
     A word goes if it lies in a run of ``min_words`` words that also starts earlier in the input: in a document
     with a smaller id, or further to the front of its own. ASCII white space separates words. What stays keeps
-    its spacing, and a text without repeats is unchanged, also if it is null or empty.
+    its spacing, and a text without repeats is unchanged, also if it is null or empty. Without ``keep_spacing``,
+    the words that stay are joined by single spaces, and null becomes empty.
 
     Null ids come last, and different texts under one id go by their hash. Rows that repeat both id and text
     are one document, and each gets its result. Other columns are ignored, and no rows give none.
     """
-    return _cut_rows(docs, min_words, max_broadcast_bytes).select("row.doc_id", "cut.*")
+    return _cut_rows(docs, min_words, max_broadcast_bytes, keep_spacing).select("row.doc_id", "cut.*")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
@@ -73,12 +76,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     A document that loses all of its words goes.
     """
-    cut = _cut_rows(docs, min_words, MAX_BROADCAST_BYTES)
+    cut = _cut_rows(docs, min_words, MAX_BROADCAST_BYTES, keep_spacing=True)
     left = cut.where((F.col("cut.n_removed") == 0) | (F.col("cut.n_removed") < F.col("cut.n_words")))
     return left.select(F.col("row").withField("text", F.col("cut.text")).alias("row")).select("row.*")
 
 
-def _cut_rows(docs: DataFrame, min_words: int, max_broadcast_bytes: int) -> DataFrame:
+def _cut_rows(docs: DataFrame, min_words: int, max_broadcast_bytes: int, keep_spacing: bool) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = docs.select(*document_key(), whole_text())
@@ -91,7 +94,7 @@ def _cut_rows(docs: DataFrame, min_words: int, max_broadcast_bytes: int) -> Data
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_cut, as_bytes(texts), spans.to_pylist()), result_type)
+        return pa.array(map(_cut, as_bytes(texts), spans.to_pylist(), repeat(keep_spacing)), result_type)
 
     # Marked so, the function is not run a second time for a filter on its result.
     result = cut.asNondeterministic()(F.make_valid_utf8("row.text"), "spans")
@@ -264,12 +267,15 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
 
 
-def _cut(text: bytes | None, spans: list[list[int]] | None) -> tuple:
+def _cut(text: bytes | None, spans: list[list[int]] | None, keep_spacing: bool) -> tuple:
     if not spans:
-        return text, len((text or b"").split()), 0, []
+        words = (text or b"").split()
+        return text if keep_spacing else b" ".join(words), len(words), 0, []
     starts = np.append(word_extents(np.frombuffer(text, np.uint8), [0])[0], len(text))
     gone = _covered(*np.array(spans).T, len(starts) - 1)
     removed = runs(gone)
     kept = np.concatenate([[0], starts[removed.ravel()], [len(text)]]).reshape(-1, 2)
     left = b"".join(text[start:end] for start, end in kept.tolist())
+    if not keep_spacing:
+        left = b" ".join(left.split())
     return left.rstrip() if gone[-1] else left, len(gone), int(gone.sum()), list(map(tuple, removed.tolist()))

@@ -70,3 +70,9 @@ def test_what_stays_keeps_its_spacing_and_its_columns(table):
     left = [docs[0], (2, "x\n\ny z  z"), *docs[3:]]
     cut = remove_repeats(with_clashing_columns(table(DOCS, *docs)), min_words=3)
     assert tuples(cut) == tuples(with_clashing_columns(table(DOCS, *left)))
+
+
+def test_what_stays_can_be_joined_by_single_spaces(table):
+    docs = table(DOCS, (1, " a  b\tc d\n"), (2, " x\n\ny a b c z  z\n"), (3, "b c d"), (4, None), (5, " "))
+    report = repeat_report(docs, min_words=3, keep_spacing=False)
+    assert tuples(report, "doc_id", "text") == [(1, "a b c d"), (2, "x y z z"), (3, ""), (4, ""), (5, "")]
