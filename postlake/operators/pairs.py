@@ -51,6 +51,9 @@ def comparison_grid(numbered: DataFrame) -> DataFrame:
 
     ``numbered`` has a ``position`` from 1. Its other columns come back with the suffix ``_a`` for the
     earlier row and ``_b`` for the later one.
+
+    The rows meet in a shuffle. Left to itself, the planner takes the side with a row per cell for no
+    larger than the list, and broadcasts it.
     """
 
     def side(suffix: str) -> list[Column]:
@@ -58,4 +61,4 @@ def comparison_grid(numbered: DataFrame) -> DataFrame:
 
     earlier_positions = F.explode(F.sequence(F.lit(1), F.col("position") - 1))
     later = numbered.where(F.col("position") > 1).select(*side("_b"), earlier_positions.alias("position"))
-    return numbered.select("position", *side("_a")).join(later, "position").drop("position")
+    return numbered.select("position", *side("_a")).hint("shuffle_hash").join(later, "position").drop("position")

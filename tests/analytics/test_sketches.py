@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlake.analytics import sketches
 from postlake.operators.columns import conform
 from postlake.schemas import CURATED
-from tests.samples import day, tuples
+from tests.samples import day, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +77,9 @@ def test_author_overlap_is_within_five_percent_of_the_union(posts, frame):
     for a, b, either, both in estimates:
         exact = len(authors[a] | authors[b]), len(authors[a] & authors[b])
         assert (either, both) == pytest.approx(exact, abs=0.05 * exact[0])
+
+
+def test_author_sketches_are_compared_without_a_broadcast(posts):
+    overlap = sketches.hashtag_author_overlap(posts)
+    assert len(overlap.collect()) == 50 * 49 // 2
+    assert "Broadcast" not in physical_plan(overlap)
