@@ -17,7 +17,7 @@ from postlake.operators.staging import PER_LOAD_RULES, StagingRules, stage_posts
 from postlake.plans.reporting import Report, report
 from postlake.sources import zones
 from postlake.sources.evolved import has_older_layout, read_mixed_layouts
-from postlake.sources.raw import RAW_READERS, read_json_lines
+from postlake.sources.raw import RAW_READERS, read_json_lines, tuned_for_small_files
 from postlake.storage import Scratch, write_note
 
 # The underscore hides this list from whatever reads the zone as a table.
@@ -33,10 +33,11 @@ def stage(
     damaged, the report counts and lists them, and each damaged place is one discarded row. Their paths also go
     to the file ``DAMAGED_FILES`` in the zone's folder, one on each line.
     """
-    loaded, raw = Observation(), RAW_READERS[layout](spark, input_path, rules.raw_fields())
-    damaged_file = F.col("damaged_file") if "damaged_file" in raw.columns else F.lit(None).cast("string")
-    raw = raw.observe(loaded, F.count("*").alias("rows"), F.collect_set(damaged_file).alias("damaged"))
-    kept = zones.staging_zone(spark, output_path).overwrite(stage_posts(raw, rules), zones.as_they_come)
+    with tuned_for_small_files(spark):
+        loaded, raw = Observation(), RAW_READERS[layout](spark, input_path, rules.raw_fields())
+        damaged_file = F.col("damaged_file") if "damaged_file" in raw.columns else F.lit(None).cast("string")
+        raw = raw.observe(loaded, F.count("*").alias("rows"), F.collect_set(damaged_file).alias("damaged"))
+        kept = zones.staging_zone(spark, output_path).overwrite(stage_posts(raw, rules), zones.as_they_come)
     read, damaged = loaded.get["rows"], sorted(loaded.get["damaged"])
     write_note(spark, f"{output_path}/{DAMAGED_FILES}", "".join(f"{path}\n" for path in damaged))
     damage = {"damaged": len(damaged), "damaged_files": damaged} if damaged else {}

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from pathlib import Path
+from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from postlake import storage
 from postlake.operators.columns import with_costly
 from postlake.operators.decoding import decode_payloads
 from postlake.schemas import RAW
@@ -33,7 +38,11 @@ def write_delivery_files(files: DataFrame, path: str) -> None:
     """Land each ``file_text`` as a file of its own below a new folder, in folders named after its ``file_path``."""
     folder, name = (F.regexp_extract("file_path", r"(?s)\A(.*/)?(.*)\z", part) for part in (1, 2))
     named = files.select(folder.alias("folder"), name.alias("file"), "file_text")
-    named.write.partitionBy("folder", "file").text(path)
+    scheme, _, root = storage.qualified(files.sparkSession, path).partition(":")
+    if scheme == "file":
+        _write_to_mounted_folder(named, root)
+    else:
+        named.write.partitionBy("folder", "file").text(path)
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -81,3 +90,24 @@ def posts_in(split: DataFrame, fields: Sequence[str] = tuple(RAW.names)) -> Data
     """The raw posts of split files, each with its ``file_path`` and its ``position`` there, from 1."""
     payloads = split.select("file_path", F.posexplode("payloads").alias("position", "payload"))
     return decode_payloads(payloads, fields).withColumn("position", F.col("position") + 1).drop("payload")
+
+
+def _write_to_mounted_folder(named: DataFrame, root: str) -> None:
+    """The tasks create the files themselves. Hadoop, without its native library, starts processes for each one.
+
+    Names are escaped, so that none is hidden or leads out of the folder, and numbered, so that none is given twice.
+    A retried task gives the same names again, and a file gets its name only once it is complete.
+    """
+
+    def land(rows: Iterator[Row]) -> None:
+        task, given = TaskContext.get(), Counter()
+        for folder, name, text in rows:
+            folder, name = (quote(part, safe="")[-200:] for part in (folder, name))
+            given[folder, name] += 1
+            draft = Path(root, f"folder={folder}", f".attempt-{task.taskAttemptId()}")
+            draft.parent.mkdir(exist_ok=True)
+            draft.write_bytes(text + b"\n")
+            draft.replace(draft.with_name(f"part-{task.partitionId()}-{given[folder, name]}-{name}.txt"))
+
+    Path(root).mkdir(parents=True)
+    named.fillna("").withColumn("file_text", F.col("file_text").cast("binary")).foreachPartition(land)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,10 @@ from pyspark.sql import types as T
 
 from postlake.functions.listed import is_listed
 from postlake.functions.payloads import field_texts, typed
+from postlake.operators.columns import with_costly
 from postlake.operators.decoding import decode_payloads
 from postlake.schemas import LONG, RAW_WITH_FLAGS, STREAM_RECORDS, STRING, retyped
+from postlake.session import overridden
 from postlake.sources.deliveries import read_delivery_files, split_files, with_damage_marked
 from postlake.storage import materialize
 
@@ -22,6 +25,29 @@ ALL_FIELDS = tuple(RAW_WITH_FLAGS.names)
 # The file that a line is from, and where the part of it begins that one task reads.
 _SPLIT = ("file_path", "file_block_start")
 
+# A file of up to this size is not worth sharing among tasks, so it is read whole whatever its layout.
+SMALL_FILE_BYTES = 1 << 20
+
+# The kinds of lines whose counts tell the layout of a file.
+_LINE_KINDS: dict[str, Callable[[Column], Column]] = {
+    "odd": lambda line: ~_is_object(line),
+    "fragments": lambda line: ~F.ltrim(line).startswith("{") | ~F.rtrim(line).endswith("}"),
+    "arrays": lambda line: line.rlike(r"\A\s*+\["),
+}
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for listing and scanning a raw zone. By default, each folder and every 32 files take a task."""
+    return overridden(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": "32k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+                max(spark.sparkContext.defaultParallelism, 8)
+            ),
+        },
+    )
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = RAW_WITH_FLAGS) -> DataFrame:
     """JSON files with one object per line, in any depth of folders. Counters may be sent in quotes."""
@@ -46,23 +72,27 @@ def read_any_files(
 ) -> DataFrame:
     """Every post in files of any layout, up to a file's first damage: a row of nulls that names its ``damaged_file``.
 
-    A first scan, which decodes no field, finds the files in which objects may span lines. Only those are read
-    whole. All others are read by the line, so they can be split; with ``salvage``, damage costs them just that line.
+    Small files are read once, and whole. A first scan of the large ones, which decodes no field, finds those in which
+    objects may span lines. They are read whole too, and all others by the line, so they can be split. With
+    ``salvage``, damage costs a file of any size just that line, unless its objects may span lines.
     """
 
     def read(whole: bool) -> DataFrame:
         texts = spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
-        return texts.select(*[f"_metadata.{name}" for name in _SPLIT], F.make_valid_utf8("value").alias("file_text"))
+        origin = [f"_metadata.{name}" for name in (*_SPLIT, "file_size")]
+        return texts.select(*origin, F.make_valid_utf8("value").alias("file_text"))
 
     def of_files(rows: DataFrame, names: list[str]) -> DataFrame:
         return rows.where(is_listed(F.col("file_path"), names))
 
-    lines = read(whole=False).where(F.trim("file_text") != "")
+    files, is_small = read(whole=True), F.col("file_size") <= SMALL_FILE_BYTES
+    small = _cut_into_lines(files.where(is_small)) if salvage else files.where(is_small)
+    lines = read(whole=False).where(~is_small & (F.trim("file_text") != ""))
     whole, torn = _odd_files(lines)
     plain = lines.where(~is_listed(F.col("file_path"), whole + torn)) if whole or torn else lines
-    payloads = plain.select("file_path", "file_text")
+    payloads = plain.select("file_path", "file_text").union(_payloads(small))
     if whole:
-        payloads = payloads.union(_payloads(of_files(read(whole=True), whole)))
+        payloads = payloads.union(_payloads(of_files(files, whole)))
     if torn:
         payloads = payloads.union((_payloads if salvage else _payloads_up_to_damage)(of_files(lines, torn)))
     return _decoded(payloads, fields)
@@ -86,21 +116,29 @@ def read_landed_posts(spark: SparkSession, path: str, fields: Sequence[str] = AL
 def _odd_files(lines: DataFrame) -> tuple[list[str], list[str]]:
     """The files with lines that are not one object: those to read whole, and those in which no object spans lines.
 
-    An object that spans lines makes two or more of them odd, and one of these begins or ends in mid-object.
-    The lists have no more names than Spark has listed for the scan.
+    The lists become part of the plan that every task receives, so give this the lines of large files only.
     """
-    text, odd = F.col("file_text"), F.col("odd")
-    files = lines.groupBy("file_path").agg(
-        F.count("*").alias("lines"),
-        F.count_if(~_is_object(text)).alias("odd"),
-        F.bool_or(~F.ltrim(text).startswith("{") | ~F.rtrim(text).endswith("}")).alias("has_fragment"),
-        F.bool_or(text.rlike(r"\A\s*+\[")).alias("has_array"),
-    )
-    is_whole = (2 * odd >= F.col("lines")) | F.col("has_array") | (odd > 1) & F.col("has_fragment")
-    found = files.where(odd > 0).select("file_path", is_whole).collect()
+    counts = [F.count_if(test(F.col("file_text"))).alias(name) for name, test in _LINE_KINDS.items()]
+    files = lines.groupBy("file_path").agg(F.count("*").alias("lines"), *counts)
+    found = files.where(F.col("odd") > 0).select("file_path", _may_span_lines()).collect()
     return [name for name, whole in found if whole], [name for name, whole in found if not whole]
 
 
+def _cut_into_lines(files: DataFrame) -> DataFrame:
+    """A row for each line of the files, except that a file in which objects may span lines stays one row."""
+    pieces = F.split(F.regexp_replace("file_text", r"\A\uFEFF", ""), r"[\r\n]")
+    lined = files.withColumn("texts", F.filter(pieces, lambda line: F.trim(line) != ""))
+    counts = {name: F.size(F.filter("texts", test)) for name, test in _LINE_KINDS.items()}
+    texts = F.when(_may_span_lines(), F.array("file_text")).otherwise(F.col("texts"))
+    return with_costly(lined, lines=F.size("texts"), **counts).select("file_path", F.explode(texts).alias("file_text"))
+
+
+def _may_span_lines() -> Column:
+    """An object that spans lines makes two or more of them odd, and one of these begins or ends in mid-object."""
+    odd = F.col("odd")
+    return (2 * odd >= F.col("lines")) | (F.col("arrays") > 0) | (odd > 1) & (F.col("fragments") > 0)
+
+
 def _is_object(text: Column) -> Column:
     return field_texts(text, []).isNotNull()
 

@@ -11,9 +11,9 @@ from postlake.operators.decoding import decode_payloads
 from postlake.plans import jobs
 from postlake.schemas import LANDED_FILES, STREAM_RECORDS
 from postlake.sources.deliveries import write_delivery_files
-from postlake.sources.raw import RAW_READERS
+from postlake.sources.raw import RAW_READERS, SMALL_FILE_BYTES
 from postlake.sources.unpacking import unpack_files, unpack_records
-from tests.samples import MONDAY, raw_post, stream_record, tuples, values
+from tests.samples import MONDAY, physical_plan, raw_post, stream_record, tuples, values
 
 POSTS = [raw_post("a", texto='}{"id": "fake"} \\'), raw_post("b", musica={"artista": "ñ"}), raw_post("c", likes="7")]
 LAYOUTS = {
@@ -102,6 +102,44 @@ def test_reading_by_the_line_finds_what_reading_whole_files_finds(spark, table,
     assert tuples(by_line, "id", F.isnull("damaged_file")) == tuples(whole, "id", F.isnull("damaged_file"))
 
 
+@pytest.mark.parametrize("small_bytes", [0, 60])
+def test_large_files_of_lines_end_at_the_same_damage(spark, table, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr("postlake.sources.raw.SMALL_FILE_BYTES", small_bytes)
+    test_reading_by_the_line_finds_what_reading_whole_files_finds(spark, table, tmp_path)
+
+
+@pytest.mark.parametrize(("reader", "from_torn"), [("any", "abc"), ("salvage", "abcabc")])
+def test_the_size_of_a_file_does_not_matter(spark, tmp_path, reader, from_torn):
+    texts = {**LAYOUTS, "torn": "\ufeff" + LAYOUTS["lines"] + '{"id":\r' + LAYOUTS["lines"]}
+    for name, text in texts.items():
+        (tmp_path / f"small {name}").write_text(text, encoding="utf-8")
+        (tmp_path / f"large {name}").write_text(text + " " * SMALL_FILE_BYTES, encoding="utf-8")
+    rows = RAW_READERS[reader](spark, str(tmp_path), ["id"]).collect()
+    assert sorted(row.id for row in rows if row.id) == sorted(2 * ("abc" * len(LAYOUTS) + from_torn))
+    assert sorted(row.damaged_file.rpartition("/")[2] for row in rows if not row.id) == ["large%20torn", "small%20torn"]
+
+
+@pytest.mark.parametrize("reader", ["any", "salvage"])
+def test_many_small_files_share_tasks_and_stay_out_of_the_plan(spark, tmp_path, reader):
+    cores = spark.sparkContext.defaultParallelism
+    (tmp_path / "raw").mkdir()
+    for n in range(100 * cores):
+        (tmp_path / "raw" / f"delivery-{n}").write_text(json.dumps(raw_post(str(n)), indent=1))
+    assert jobs.stage(spark, f"{tmp_path}/raw", f"{tmp_path}/staging", layout=reader)["kept"] == 100 * cores
+    assert len(list((tmp_path / "staging").rglob("*.parquet"))) <= cores + 1
+    assert "delivery-" not in physical_plan(RAW_READERS[reader](spark, f"{tmp_path}/raw", ["id"]))
+
+
+def test_each_delivery_lands_as_a_visible_file_without_a_folder_of_its_own(spark, table, tmp_path):
+    paths = ["a/one", "a/one", "a/_hidden", "a/.hidden", "a/packed.gz", "a/", "a/" + "ñ" * 120, "../../out:side"]
+    files = table(LANDED_FILES, *[(path, MONDAY, json.dumps({"id": str(n)})) for n, path in enumerate(paths)])
+    write_delivery_files(files.coalesce(1), f"{tmp_path}/raw")
+    assert sum(entry.is_dir() for entry in (tmp_path / "raw").rglob("*")) == 2
+    assert tuples(RAW_READERS["any"](spark, f"{tmp_path}/raw", ["id"]), "id") == list(zip("01234567"))
+    with pytest.raises(FileExistsError):
+        write_delivery_files(files, f"{tmp_path}/raw")
+
+
 def test_a_flag_must_be_a_true_boolean(table):
     sent = [True, False, "true", 1, None, {"is_verified": True}]
     records = table(STREAM_RECORDS, *[stream_record(n, {"is_verified": value}) for n, value in enumerate(sent)])
